@@ -1,0 +1,41 @@
+"""Column statistics of any flat table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from paysieve.functions.numeric import finite, sum_or_zero
+from paysieve.operators.frames import one_row_each, with_placeholders
+
+
+def profile_columns(rows: DataFrame) -> DataFrame:
+    """Per numeric or text column: its missing values, its exact number of distinct values, and its range and mean.
+
+    Text is measured by its length. All columns share one scan and one shuffle of their distinct values.
+    """
+    nothing = F.lit(None)
+    cells = (
+        {
+            "position": F.lit(position),
+            "text": F.col(name) if data_type == "string" else nothing.cast("string"),
+            "number": (F.length(name) if data_type == "string" else F.col(name)).cast("double"),
+        }
+        for position, (name, data_type) in enumerate(rows.dtypes)
+    )
+    values = rows.select(one_row_each(*cells)).groupBy("position", "text", "number").count()
+
+    count, number, is_null = F.col("count"), finite("number"), F.col("number").isNull()
+    return (
+        with_placeholders(values, "position", range(len(rows.columns)))
+        .groupBy(F.get(F.lit(rows.columns), F.col("position")).alias("column_name"))
+        .agg(
+            sum_or_zero(count).alias("row_count"),
+            sum_or_zero(F.when(is_null, count)).alias("null_count"),
+            sum_or_zero(F.when(~is_null & number.isNull(), count)).alias("non_finite_count"),
+            F.count(number).alias("distinct_count"),
+            F.min(number).alias("min_value"),
+            F.max(number).alias("max_value"),
+            F.try_divide(F.sum(number * count), F.sum(F.when(number.isNotNull(), count))).alias("mean_value"),
+        )
+    )

@@ -1,0 +1,74 @@
+"""A table of messages served to a stream in portions, one micro-batch each."""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from paysieve.functions.numeric import floor_divide
+from paysieve.functions.times import utc_date
+from paysieve.operators.ordered import with_row_index
+from paysieve.schemas import MESSAGES
+from paysieve.sources.files import Files
+from paysieve.sources.topics import FolderTopic, MessageSource, run_sinks
+
+_PORTION = "portion="
+_ALL_FILES = 2**31 - 1
+
+
+class PacedBacklog(MessageSource):
+    """Paces a backlog by message count or by date, where the file source could only count files.
+
+    The messages are written once, in parallel, to a folder per portion. Running a job moves the next portion into
+    the folder that the stream watches as soon as the previous one is committed. A job that is restarted on the same
+    ``folder`` carries on with the portion it was at.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._files = Files(spark)
+        self._waiting, self._released = f"{folder}/waiting", f"{folder}/released"
+
+    @classmethod
+    def by_date(cls, messages: DataFrame, folder: str) -> PacedBacklog:
+        """One portion per UTC date of ``sent_at``, oldest first."""
+        backlog = cls(messages.sparkSession, folder)
+        if not backlog._is_laid_out():
+            backlog._lay_out(messages.withColumn("portion", F.unix_date(utc_date("sent_at"))))
+        return backlog
+
+    @classmethod
+    def by_count(cls, messages: DataFrame, folder: str, max_messages: int) -> PacedBacklog:
+        """Portions of at most ``max_messages`` that keep every topic partition in offset order."""
+        if max_messages < 1:
+            raise ValueError("a portion must hold at least one message")
+        backlog = cls(messages.sparkSession, folder)
+        if not backlog._is_laid_out():
+            numbered = with_row_index(messages, ["msg_offset", "msg_partition"], "index")
+            backlog._lay_out(numbered.withColumn("portion", floor_divide("index", max_messages)))
+        return backlog
+
+    @classmethod
+    def in_parts(cls, messages: DataFrame, folder: str, parts: int) -> PacedBacklog:
+        """``by_count`` with portions just large enough that there are at most ``parts`` of them."""
+        return cls.by_count(messages, folder, max(1, math.ceil(messages.count() / parts)))
+
+    def read_stream(self, spark: SparkSession) -> DataFrame:
+        return FolderTopic(self._released, max_files_per_batch=_ALL_FILES).read_stream(spark)
+
+    def run(self, *sinks: DataStreamWriter) -> None:
+        if self._files.names(self._released, _PORTION):
+            run_sinks(sinks)
+        waiting = self._files.names(self._waiting, _PORTION)
+        for name in sorted(waiting, key=lambda name: int(name.removeprefix(_PORTION))):
+            self._files.move(f"{self._waiting}/{name}", f"{self._released}/{name}")
+            run_sinks(sinks)
+
+    def _is_laid_out(self) -> bool:
+        return self._files.exists(self._released)
+
+    def _lay_out(self, portioned: DataFrame) -> None:
+        portioned.select(*MESSAGES, "portion").write.mode("overwrite").partitionBy("portion").parquet(self._waiting)
+        self._files.make_folder(self._released)

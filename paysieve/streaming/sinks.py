@@ -1,0 +1,29 @@
+"""Connecting a stream to the code that writes its micro-batches."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
+
+from paysieve.schemas import TRANSACTIONS
+from paysieve.sources.store import Store
+
+
+def batch_sink(
+    stream: DataFrame, write: Callable[[DataFrame, int], object], progress_folder: str, output_mode: str = "append"
+) -> DataStreamWriter:
+    """A sink that calls ``write(rows, batch_id)`` and records its progress. ``write`` must tolerate a repeat."""
+    return stream.writeStream.outputMode(output_mode).option("checkpointLocation", progress_folder).foreachBatch(write)
+
+
+def store_sink(stamped: DataFrame, store: Store, consumer: str, output_mode: str = "append") -> DataStreamWriter:
+    """A sink that appends each micro-batch of standard, stamped rows and its summary to ``store``."""
+    store.create()
+    rows = stamped.select(*(name for name in TRANSACTIONS if name in stamped.columns))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        store.append_batch(batch, consumer, batch_id)
+
+    return batch_sink(rows, write, store.progress_folder(consumer), output_mode)
