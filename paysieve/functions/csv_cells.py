@@ -6,6 +6,8 @@ order, and a rejected line has to be reported with its cause, so lines are split
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,19 +17,26 @@ from paysieve.functions.numeric import finite, whole_number
 MISSING_CELLS = ("", "NA", "NaN", "null")
 
 _CELL_AND_COMMA = r'\G("(?:[^"]++|"")*+"|[^,]*+),'
+_ONLY_NEEDLESS_QUOTES = r'\A(?:(?:"[^",]*+"|[^",]*+)(?:,|\z))*+\z'
 _DECIMAL = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
 _INTEGER = r"\A *+[+-]?+\d++ *+\z"
+# Everyday spellings that are too short to overflow their type.
+_PLAINLY_VALID = {"double": r"-?+\d{1,300}+(?:\.\d++)?+", "int": r"-?+\d{1,9}+(?:\.0++)?+"}
 
 
 def split_cells(line: Column) -> Column:
     """The unquoted cells of a line, following RFC 4180. A stray quote reads as ordinary text."""
     raw = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL_AND_COMMA), 1)
-    return F.when(line.contains('"'), F.transform(raw, _unquote)).otherwise(F.split(line, ","))
+    return (
+        F.when(~line.contains('"'), F.split(line, ","))
+        .when(line.rlike(_ONLY_NEEDLESS_QUOTES), F.split(F.replace(line, F.lit('"'), F.lit("")), ","))
+        .otherwise(F.transform(raw, _unquote))
+    )
 
 
 def header_cells(line: Column) -> Column:
     """The column names in a file's first line, less any byte order mark."""
-    return split_cells(F.regexp_replace(line, r"\A﻿", ""))
+    return split_cells(F.regexp_replace(line, r"\A\x{FEFF}", ""))
 
 
 def is_missing(cell: Column) -> Column:
@@ -43,9 +52,15 @@ def cell_value(cell: Column, data_type: str) -> Column:
     return whole_number(number) if data_type == "int" else finite(number)
 
 
+def are_plain_numbers(cells: Sequence[Column], data_types: Sequence[str]) -> Column:
+    """A quick test that settles most lines: if true, every cell is a valid number of its type. False says nothing."""
+    pattern = ",".join(_PLAINLY_VALID[data_type] for data_type in data_types)
+    return F.concat_ws(",", *cells).rlike(rf"\A{pattern}\z")
+
+
 def is_integer_text(cell: Column) -> Column:
     """Whether a cell is written without point or exponent and fits 64 bits."""
-    return cell.rlike(_INTEGER) & cell.try_cast("bigint").isNotNull()
+    return ~cell.contains(".") & cell.rlike(_INTEGER) & cell.try_cast("bigint").isNotNull()
 
 
 def _unquote(cell: Column) -> Column:

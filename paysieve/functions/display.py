@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,5 +24,21 @@ def percent_text(value: Column, decimals: int = 4) -> Column:
 
 
 def _fixed(value: Column, decimals: int) -> Column:
-    """``format_number`` rounds the exact binary value, ties to even; ``format_string`` rounds its decimal form."""
-    return F.replace(F.format_number(value, decimals), F.lit(","), F.lit(""))
+    """The exact binary value with up to five ``decimals``, rounded to the nearest and ties to even.
+
+    ``format_number`` alone drops digits of large values and misjudges some near-ties, so it only serves for values
+    that are too large for a bigint.
+    """
+    size, unit = F.abs(value), Decimal(1).scaleb(-decimals)
+    rounded = size.try_cast("bigint") + _nearest_multiple(size % 1, 10**decimals) * F.lit(unit)
+    beyond_bigint = F.replace(F.format_number(size, decimals), F.lit(","), F.lit(""))
+    return F.concat(F.when(value < 0, "-").otherwise(""), F.coalesce(rounded.cast("string"), beyond_bigint))
+
+
+def _nearest_multiple(fraction: Column, scale: int) -> Column:
+    """``fraction * scale`` rounded half to even. High and low bits are scaled apart so that neither product rounds."""
+    low_bits = fraction % 2.0**-34
+    scaled_high_bits = (fraction - low_bits) * scale
+    below = scaled_high_bits.try_cast("int")
+    over_half = (scaled_high_bits - below - 0.5) + low_bits * scale
+    return below + F.when(over_half == 0, below % 2).otherwise((over_half > 0).cast("int"))

@@ -3,14 +3,15 @@
 A body is readable if it is valid UTF-8 and exactly one JSON object; bare NaN and Infinity are allowed. Left to itself
 ``from_json`` is more forgiving in two ways that this module corrects:
 
-* It stops after the first value, so it accepts trailing junk. Bodies are therefore parsed as the first item of a
-  list whose second item, the seal, can only be reached through a well-formed body.
+* It stops after the first value, so it accepts trailing junk. An extra member, the seal, is therefore put in front of
+  a body's last brace. The parser only sees the seal if the first object runs to the very end.
 * It cannot say which type a value had, and when a repeated key ends on a mistyped value it keeps the earlier one.
   Where that matters, string values get a leading mark and everything is read as text.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
@@ -18,8 +19,11 @@ from pyspark.sql import functions as F
 
 from paysieve.feeds import Field
 
-_SEAL = "paysieve_seal"
-_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true", "columnNameOfCorruptRecord": "fault"}
+# Keys that no message can be expected to hold.
+_SEAL = f"seal_{uuid.uuid4().hex[:12]}"
+_FAULT = f"{_SEAL}_fault"
+_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true", "columnNameOfCorruptRecord": _FAULT}
+_JSON_WHITE_SPACE = " \t\r\n"
 
 _MARK = "'"
 _REST_OF_STRING = r'(?:[^"\\]++|\\.)*+"'
@@ -27,46 +31,72 @@ _UP_TO_STRING_VALUE = rf'\G((?:[^"]++|"{_REST_OF_STRING}(?=\s*+:))*+")'
 
 
 def read_fields(body: Column, fields: Sequence[Field]) -> Column:
-    """A struct of the top-level ``fields`` under their column names; null for an unreadable body.
+    """A struct with the top-level ``fields`` under their column names; null for an unreadable body.
 
     Numeric fields are doubles, null unless the value is a JSON number, and may be NaN or infinite. Text fields give
     any other value as its JSON text. Well-typed bodies, nearly all of them, are parsed once.
     """
-    text = _utf8_text(body)
-    types = ["string" if field.data_type == "string" else "double" for field in fields]
-    well_typed = _parse_struct(text, fields, types)
-    as_marked_text = _parse_struct(_mark_strings(text), fields, ["string"] * len(fields))
-
-    def typed(record: Column) -> Column:
-        values = (
-            _plain_text(record[field.column]) if kind == "string" else record[field.column].try_cast(kind)
-            for field, kind in zip(fields, types)
-        )
-        return F.when(record.isNotNull(), F.struct(*(v.alias(f.column) for v, f in zip(values, fields))))
+    columns = [field.column for field in fields]
+    texts = [field.column for field in fields if field.data_type == "string"]
+
+    def struct_type(names: Sequence[str], number_type: str) -> str:
+        types = ("string" if field.column in texts else number_type for field in fields)
+        members = ", ".join(f"`{name}` {data_type}" for name, data_type in zip(names, types))
+        return f"struct<{members}, {_SEAL} string, {_FAULT} string>"
+
+    def parse(text: Column, number_type: str) -> Column:
+        # The cast renames by position, which keeps Amount and amount apart in a case-insensitive session.
+        sent = F.from_json(text, struct_type([field.name for field in fields], number_type), _OPTIONS)
+        return sent.cast(struct_type(columns, number_type))
+
+    def if_well_typed(record: Column) -> Column:
+        # Read as text, a bare NaN or Infinity comes back in quotes, just like a string that holds quotes.
+        is_plain = _is_intact(record)
+        for name in texts:
+            is_plain &= ~record[name].startswith('"').eqNullSafe(True)
+        return F.when(is_plain, record)
+
+    def from_marked_text(record: Column) -> Column:
+        values = (_plain_text(record[name]) if name in texts else record[name].try_cast("double") for name in columns)
+        typed = F.struct(*values, record[_SEAL], record[_FAULT]).cast(struct_type(columns, "double"))
+        return F.when(_is_intact(record), typed)
+
+    sealed = _sealed_text(body)
+    return F.coalesce(
+        _let(parse(sealed, "double"), if_well_typed), _let(parse(_mark_strings(sealed), "string"), from_marked_text)
+    )
 
-    def if_unambiguous(record: Column) -> Column:
-        # Read as text, a bare NaN or Infinity comes back in quotes, like a string that holds quotes.
-        quoted = [record[field.column].startswith('"') for field in fields if field.data_type == "string"]
-        return F.when(~F.array_max(F.array(F.lit(False), *quoted)), record.dropFields(_SEAL))
 
-    return F.coalesce(_let(well_typed, if_unambiguous), _let(as_marked_text, typed))
+def read_members(body: Column) -> Column:
+    """All top-level members in order, as ``(key, value)`` structs for the functions below."""
+    wrapped = F.concat(F.lit('{"body":'), _mark_strings(_sealed_text(body)), F.lit("}"))
 
+    def unsealed(parsed: Column) -> Column:
+        members = parsed["body"]
+        is_intact = parsed[_FAULT].isNull() & members[_SEAL].isNotNull()
+        return F.when(is_intact, F.slice(F.map_entries(members), 1, F.size(members) - 1))
 
-def read_members(body: Column) -> Column:
-    """All top-level members in order, as ``(key, value)`` structs for ``member_types`` and ``member_text``."""
-    return F.map_entries(_parse(_mark_strings(_utf8_text(body)), "map<string, string>"))
+    return _let(F.from_json(wrapped, f"body map<string, string>, {_FAULT} string", _OPTIONS), unsealed)
 
 
-def member_types(members: Column) -> Column:
-    """One ``(field_name, json_type)`` struct per distinct key of ``members``, typed by the key's last value."""
+def last_members(members: Column) -> Column:
+    """``members`` with each repeated key reduced to its last occurrence."""
     latest_first = F.reverse(members)
     keys = latest_first["key"]
-    latest = F.when(F.size(F.array_distinct(members["key"])) == F.size(members), members).otherwise(
+    return F.when(F.size(F.array_distinct(members["key"])) == F.size(members), members).otherwise(
         F.filter(latest_first, lambda member, index: F.array_position(keys, member["key"]) == index + 1)
     )
-    return F.transform(
-        latest,
-        lambda member: F.struct(member["key"].alias("field_name"), _json_type(member["value"]).alias("json_type")),
+
+
+def json_type(value: Column) -> Column:
+    """The JSON type of a member's value. Bare NaN and Infinity are numbers."""
+    return (
+        F.when(value.isNull(), "null")
+        .when(value.startswith(_MARK), "string")
+        .when(value.startswith("{"), "object")
+        .when(value.startswith("["), "array")
+        .when(value.isin("true", "false"), "boolean")
+        .otherwise("number")
     )
 
 
@@ -80,26 +110,20 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), 0)
 
 
-def _utf8_text(body: Column) -> Column:
-    return F.try_validate_utf8(body.cast("string"))
+def _sealed_text(body: Column) -> Column:
+    """The body as text with the seal before its closing brace; null if it has no such brace or isn't UTF-8."""
 
+    def before_brace(data: Column) -> Column:
+        return F.when(F.substring(data, -1, 1) == F.lit(b"}"), F.substring(data, 1, F.length(data) - 1))
 
-def _parse(text: Column, item_type: str) -> Column:
-    sealed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":""}}]}}'))
-    parsed = F.from_json(sealed, f"{_SEAL} array<{item_type}>, fault string", _OPTIONS)
+    trimmed = F.rtrim(body.cast("string"), F.lit(_JSON_WHITE_SPACE)).cast("binary")
+    opening = F.try_validate_utf8(F.coalesce(before_brace(body), before_brace(trimmed)).cast("string"))
+    has_members = body.cast("string").contains('"')
+    return F.concat(opening, F.when(has_members, ",").otherwise(""), F.lit(f'"{_SEAL}":""}}'))
 
-    def first_item(result: Column) -> Column:
-        items = result[_SEAL]
-        return F.when(result["fault"].isNull() & F.get(items, 1)[_SEAL].isNotNull(), F.get(items, 0))
 
-    return _let(parsed, first_item)
-
-
-def _parse_struct(text: Column, fields: Sequence[Field], types: Sequence[str]) -> Column:
-    """The cast renames by position, which keeps ``Amount`` and ``amount`` apart in a case-insensitive session."""
-    sent = ", ".join(f"`{field.name}` {kind}" for field, kind in zip(fields, types))
-    renamed = ", ".join(f"`{field.column}` {kind}" for field, kind in zip(fields, types))
-    return _parse(text, f"struct<{sent}, {_SEAL} string>").cast(f"struct<{renamed}, {_SEAL} string>")
+def _is_intact(record: Column) -> Column:
+    return record[_SEAL].isNotNull() & record[_FAULT].isNull()
 
 
 def _mark_strings(text: Column) -> Column:
@@ -112,14 +136,3 @@ def _plain_text(value: Column) -> Column:
         .when(value.startswith('"'), F.btrim(value, F.lit('"')))
         .otherwise(F.regexp_replace(value, f"{_UP_TO_STRING_VALUE}{_MARK}?({_REST_OF_STRING})", "$1$2"))
     )
-
-
-def _json_type(value: Column) -> Column:
-    return (
-        F.when(value.isNull(), "null")
-        .when(value.startswith(_MARK), "string")
-        .when(value.startswith("{"), "object")
-        .when(value.startswith("["), "array")
-        .when(value.isin("true", "false"), "boolean")
-        .otherwise("number")
-    )

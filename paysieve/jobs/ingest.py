@@ -47,10 +47,11 @@ def load_feeds(lines: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Append sound lines to the tables ``card_feed`` and ``bank_feed``, and all others to ``quarantine``.
 
     Each table takes only the lines beyond those it already has of a file, so a rerun, even after a failure between
-    two of the writes, adds nothing twice. Returns the three tables by name.
+    two of the writes, adds nothing twice. A loaded row's ``record_id`` rises with load, file name and line number.
+    Returns the three tables by name.
     """
-    checked = deliveries.check_lines(lines)
-    tables = {feed.table: deliveries.sound_rows(checked, feed) for feed in FEEDS}
+    checked = deliveries.check_lines(deliveries.with_record_ids(lines))
+    tables = {feed.table: deliveries.sound_rows(checked, feed, also=["record_id"]) for feed in FEEDS}
     tables[QUARANTINE] = deliveries.rejected_lines(checked)
     appends = (functools.partial(_append_new_lines, rows, table_path(folder, name)) for name, rows in tables.items())
     return dict(zip(tables, run_together(lines.sparkSession, appends)))
@@ -67,8 +68,12 @@ def _append_new_lines(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
     new = rows
     if Files(spark).exists(path):
-        loaded = spark.read.schema(rows.schema).parquet(path).groupBy("file_name").agg(F.max("line_no").alias("_last"))
+        loaded = spark.read.schema(rows.schema).parquet(path)
+        last_lines = loaded.groupBy("file_name").agg(F.max("line_no").alias("_last"))
         is_new = F.col("_last").isNull() | (F.col("line_no") > F.col("_last"))
-        new = Lookup(loaded, ["file_name"]).attach_to(rows).where(is_new).drop("_last")
+        new = Lookup(last_lines, ["file_name"]).attach_to(rows).where(is_new).drop("_last")
+        if "record_id" in rows.columns:
+            last_id = loaded.agg(F.max("record_id")).first()[0] or 0
+            new = new.withColumn("record_id", F.col("record_id") + last_id)
     new.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

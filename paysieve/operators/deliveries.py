@@ -7,15 +7,24 @@ are read, with their file's header attached, so one huge file is spread over the
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysieve.feeds import FEEDS, Feed
-from paysieve.functions.csv_cells import cell_value, header_cells, is_integer_text, is_missing, split_cells
+from paysieve.functions.csv_cells import (
+    are_plain_numbers,
+    cell_value,
+    header_cells,
+    is_integer_text,
+    is_missing,
+    split_cells,
+)
 from paysieve.operators.frames import literal_array, union_all, with_column_once
 from paysieve.operators.joins import Lookup
+from paysieve.operators.ordered import running_sums
+from paysieve.workspace import checkpoint
 
 REJECT_COLUMNS = ("file_name", "line_no", "reason", "bad_field", "line_text")
 
@@ -84,7 +93,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
             F.count("*").alias("cells"),
             F.count_if(is_missing(cell)).alias("missing"),
             F.count_if(is_integer_text(cell)).alias("integers"),
-            F.count(cell_value(cell, "double")).alias("numbers"),
+            F.count_if(are_plain_numbers([cell], ["double"]) | cell_value(cell, "double").isNotNull()).alias("numbers"),
         )
     )
     inferred_type = (
@@ -103,6 +112,14 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     )
 
 
+def with_record_ids(lines: DataFrame) -> DataFrame:
+    """Add ``record_id``: a line's number if all files were joined end to end in the order of their names."""
+    lengths = checkpoint(lines.groupBy("file_name").agg(F.max("line_no").alias("lines")))
+    starts = running_sums(lengths, [], ["file_name"], ["lines"]).select("file_name", "lines_before")
+    placed = Lookup(starts, ["file_name"]).attach_to(lines)
+    return placed.withColumn("record_id", F.col("lines_before") + F.col("line_no")).drop("lines_before")
+
+
 def check_lines(lines: DataFrame) -> DataFrame:
     """Judge every data line. ``reason`` is null for a line that can be loaded, else the first of:
 
@@ -124,6 +141,10 @@ def check_lines(lines: DataFrame) -> DataFrame:
         number = F.when(data_type == "int", cell_value(cell, "int")).otherwise(cell_value(cell, "double"))
         return F.when((data_type != "string") & number.isNull() & ~is_missing(cell), index)
 
+    def is_plain(feed: Feed) -> Column:
+        numeric = {position: field.data_type for position, field in enumerate(feed.fields) if field.data_type != "string"}
+        return are_plain_numbers([_field_cell(position) for position in numeric], list(numeric.values()))
+
     field_types = per_feed(lambda feed: literal_array([field.data_type for field in feed.fields]))
     layout_fault = (
         F.when(field_types.isNull(), "unknown_feed")
@@ -132,7 +153,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
     )
     bad_field = F.get("header", F.array_min(F.zip_with("field_cells", field_types, index_if_bad)))
     split = _with_cells(Lookup(layouts, ["file_name"]).attach_to(_data_lines(lines)))
-    judged = with_column_once(split, "bad_field", F.when(layout_fault.isNull(), bad_field))
+    judged = with_column_once(split, "bad_field", F.when(layout_fault.isNull() & ~per_feed(is_plain), bad_field))
     return judged.withColumn("reason", layout_fault.when(F.col("bad_field").isNotNull(), "bad_number"))
 
 
@@ -145,16 +166,16 @@ def sound_values(feed: Feed) -> dict[str, Column]:
     """The typed fields of a sound, checked line of ``feed``, by column name. Its numbers need no second check."""
 
     def value(position: int, data_type: str) -> Column:
-        text = cell_value(F.get("cells", F.get("field_cells", position)), "string")
+        text = cell_value(_field_cell(position), "string")
         return text if data_type == "string" else text.try_cast("double").try_cast(data_type)
 
     return {field.column: value(position, field.data_type) for position, field in enumerate(feed.fields)}
 
 
-def sound_rows(checked: DataFrame, feed: Feed) -> DataFrame:
+def sound_rows(checked: DataFrame, feed: Feed, also: Sequence[str] = ()) -> DataFrame:
     """The loadable lines of ``feed`` as typed rows, with the ``file_name`` and ``line_no`` they came from."""
     values = (value.alias(column) for column, value in sound_values(feed).items())
-    return checked.where(is_file_of(feed) & is_sound()).select("file_name", "line_no", *values)
+    return checked.where(is_file_of(feed) & is_sound()).select(*also, *values, "file_name", "line_no")
 
 
 def rejected_lines(checked: DataFrame) -> DataFrame:
@@ -209,6 +230,11 @@ def _with_cells(lines: DataFrame) -> DataFrame:
     return with_column_once(lines, "cells", split_cells(F.col("line_text")))
 
 
+def _field_cell(position: int) -> Column:
+    """The cell of a checked line that holds its feed's field at ``position``."""
+    return F.expr(f"get(cells, get(field_cells, {position}))")
+
+
 def _index_of(name: Column) -> Column:
     """Where the header first has ``name``, from 0; null if it hasn't."""
     position = F.array_position("header", name)

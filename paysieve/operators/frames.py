@@ -28,9 +28,9 @@ def with_column_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
     """``withColumn`` for a costly expression.
 
     The optimizer copies a projected expression into every later filter on it. It doesn't look through a generator,
-    so producing the column with one keeps it to one evaluation per row.
+    so passing the column through one keeps it to one evaluation per row.
     """
-    return frame.withColumn(name, F.explode(F.array(value)))
+    return frame.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
 def with_placeholders(frame: DataFrame, key: str, values: Sequence[str | int]) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import math
 from collections.abc import Sequence
 
@@ -10,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions.numeric import sum_or_zero
+from paysieve.operators.frames import literal_array
 from paysieve.session import broadcast_limit, hot_key_rows, shuffle_partitions
 from paysieve.workspace import checkpoint
 
@@ -52,7 +52,7 @@ class HotKeys:
         """
         if not self.shares:
             return null_safe_join(facts, other, self._keys, how)
-        by_hash = F.from_json(F.lit(json.dumps(self.shares)), "map<string, int>").cast("map<bigint, int>")
+        by_hash = F.map_from_arrays(literal_array(list(self.shares), "bigint"), literal_array(list(self.shares.values())))
         shares = F.when(self._key_hash.isin(*self.shares), by_hash[self._key_hash]).otherwise(1)
         salted = facts.withColumn("_salt", F.pmod(F.spark_partition_id(), shares))
         copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from paysieve.operators.frames import literal_array
+from paysieve.operators.frames import literal_array, with_column_once
 from paysieve.operators.joins import null_safe_join
 from paysieve.session import shuffle_partitions
 
@@ -40,14 +40,17 @@ class Slices:
         text, self._cut_count = sample.agg(F.to_json(cuts), F.size(cuts)).first()
         self._cuts = F.sort_array(F.from_json(F.lit(text), ArrayType(positions.schema)))
 
-    def number(self) -> Column:
-        """A row's slice: the number of cuts at or before it, found by binary search."""
-        strides = [1 << bit for bit in reversed(range(max(1, self._cut_count.bit_length())))]
+    def assign(self, frame: DataFrame, name: str) -> DataFrame:
+        """Add each row's slice number: how many cuts lie at or before it.
 
-        def advance(passed: Column, stride: Column) -> Column:
-            return F.when(F.get(self._cuts, passed + stride - 1) <= self._position, passed + stride).otherwise(passed)
-
-        return F.aggregate(F.lit(strides), F.lit(0), advance)
+        The binary search takes one projection per bit of the number, which keeps it in generated code.
+        """
+        passed = F.lit(0)
+        for bit in reversed(range(self._cut_count.bit_length())):
+            further = passed + (1 << bit)
+            frame = frame.withColumn(name, F.when(F.get(self._cuts, further - 1) <= self._position, further).otherwise(passed))
+            passed = F.col(name)
+        return with_column_once(frame, name, passed)
 
     def may_span(self, number: Column, keys: Sequence[str]) -> Column:
         """Whether a row's ``keys``, the leading sort columns, may also occur outside its slice ``number``."""
@@ -115,7 +118,7 @@ def _scan(
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
     slices = Slices(frame if like is None else like, [*keys, *order])
-    sliced = frame.withColumn("_slice", slices.number())
+    sliced = slices.assign(frame, "_slice")
 
     whole_key = Window.partitionBy(*keys)
     earlier_slices = whole_key.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -139,7 +142,7 @@ def _scan(
         local[before] = aggregate(name).over(earlier_rows)
         local[total] = aggregate(name).over(whole_slice)
         completed[before] = combine(F.col(before), F.col("_earlier")[name])
-        completed[total] = F.coalesce(F.col("_overall")[name], F.col(total))
+        completed[total] = combine(F.coalesce(F.col("_overall")[name], F.col(total)), F.lit(None))
 
     # Only the keys at a slice's two edges are carried, so MAX_SLICES bounds the broadcast.
     joined = null_safe_join(sliced.withColumns(local), F.broadcast(carried), [*keys, "_slice"])

@@ -22,7 +22,7 @@ def exact_quantiles(frame: DataFrame, keys: Sequence[str], column: str, fraction
     wanted ranks, and only the distinct values of those few slices are shuffled.
     """
     values = _finite_values(frame, keys, column)
-    sliced = values.withColumn("slice", Slices(values, [*keys, "value"]).number())
+    sliced = Slices(values, [*keys, "value"]).assign(values, "slice")
 
     whole_key = Window.partitionBy(*keys)
     positions = [(F.col("value_count") - 1) * fraction for fraction in fractions.values()]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.feeds import BANK
-from paysieve.functions.json_bodies import member_text, member_types, read_members
+from paysieve.functions.json_bodies import json_type, last_members, member_text, read_members
 from paysieve.functions.numeric import finite
 from paysieve.functions.times import MICROS_PER_MINUTE, MICROS_PER_SECOND, utc_date
 from paysieve.operators.frames import with_column_once
@@ -40,9 +40,9 @@ def key_census(messages: DataFrame) -> DataFrame:
     members = F.col("members")
     return (
         with_column_once(messages, "members", read_members(F.col("body")))
-        .select("sent_at", "members", member_text(members, "data_source").alias("data_source"))
-        .select("sent_at", "data_source", F.inline(member_types(members)))
-        .groupBy("data_source", "field_name", "json_type")
+        .select("sent_at", last_members(members).alias("members"), member_text(members, "data_source").alias("data_source"))
+        .select("sent_at", "data_source", F.inline("members"))
+        .groupBy("data_source", F.col("key").alias("field_name"), json_type(F.col("value")).alias("json_type"))
         .agg(
             F.count("*").alias("message_count"),
             F.min("sent_at").alias("first_sent"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.feeds import CARD, CARD_FEATURES
@@ -16,7 +16,7 @@ from paysieve.sources.files import Files
 from paysieve.sources.store import Store
 from paysieve.sources.topics import MessageSource
 from paysieve.streaming.sinks import batch_sink
-from paysieve.workspace import cached
+from paysieve.workspace import cached, checkpoint
 
 CARD_SCORES: Schema = {"msg_partition": "bigint", "msg_offset": "bigint", "is_fraud": "int", "fraud_score": "double"}
 REFRESH_LOG: Schema = {
@@ -51,18 +51,23 @@ def consume_with_scores(source: MessageSource, store: Store, model_path: str) ->
     return scores.read().drop("batch_id")
 
 
+def is_test_row() -> Column:
+    """Whether a row of card inputs is in the quarter kept for comparing models. Copies fall on the same side."""
+    return F.pmod(F.xxhash64(*CARD_FEATURES, "amount"), F.lit(4)) == 0
+
+
 def refresh_model(history: DataFrame, source: MessageSource, folder: str, recent_batches: int = 100) -> DataFrame:
     """Retrain the card model after each micro-batch with labels, and adopt the result only if it predicts better.
 
-    Models learn from the labelled card ``history`` and the labelled card messages of the ``recent_batches``. A quarter
-    of those rows is kept for comparing models; it is chosen by content, so copies of a payment stay on one side. The
-    model in use is always at ``<folder>/current.json``. Returns the log of decisions by ``batch_id``.
+    Models learn from the labelled card ``history`` and the labelled card messages of the ``recent_batches``. They are
+    compared on held-out messages only, since it is live traffic that they have to predict. The model in use is always
+    at ``<folder>/current.json``. Returns the log of decisions by ``batch_id``.
     """
     spark = history.sparkSession
     inputs = card_inputs()
     prepared = {name: F.col(name) for name in inputs}
-    is_test = F.pmod(F.xxhash64(*prepared), F.lit(4)) == 0
-    known = with_inputs(history, inputs)
+    is_test = is_test_row()
+    known = checkpoint(with_inputs(history, inputs))
     cards = of_source(_with_card_fields(spark, source), CARD.tag)
     arriving = with_inputs(cards.withColumn("is_fraud", F.col("card_label")), inputs)
     examples = AppendTable(spark, f"{folder}/examples", dict(arriving.dtypes))
@@ -78,10 +83,9 @@ def refresh_model(history: DataFrame, source: MessageSource, folder: str, recent
     def refresh(batch: DataFrame, batch_id: int) -> None:
         current = FraudModel.load(spark, model_before(batch_id))
         if not examples.append(batch, batch_id).isEmpty():
-            recent = examples.read().where(F.col("batch_id") > batch_id - recent_batches)
-            rows = known.unionByName(recent.drop("batch_id"))
-            challenger = fit(rows.where(~is_test), prepared, CARD_RECIPE.penalty)
-            if decisions.append(_contest(rows.where(is_test), current, challenger), batch_id).first()["is_promoted"]:
+            recent = examples.read().where(F.col("batch_id") > batch_id - recent_batches).drop("batch_id")
+            challenger = fit(known.unionByName(recent).where(~is_test), prepared, CARD_RECIPE.penalty)
+            if decisions.append(_contest(recent.where(is_test), current, challenger), batch_id).first()["is_promoted"]:
                 current = challenger
         adopt(current, batch_id + 1)
 
