@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paysieve.feeds import FEEDS
 from paysieve.jobs import ingest, maintenance, reporting, training
 from paysieve.jobs.daily_run import daily_run
-from paysieve.models.fraud_scores import BANK_RECIPE, CARD_RECIPE
+from paysieve.models.fraud_scores import RECIPES
 from paysieve.operators.enrichment import amount_standing
 from paysieve.plans.catalog import named_queries
 from paysieve.session import build_session
@@ -42,7 +42,7 @@ _WATCHES_OF_TOPIC = {
     "cash-out-alerts": alerts.cash_out_alerts,
 }
 _WATCHES_WITH_STORE = {"totals": live_tables.running_totals, "fraud-alerts": alerts.fraud_alerts}
-_RECIPES = {recipe.feed.name: recipe for recipe in (CARD_RECIPE, BANK_RECIPE)}
+_RECIPES = {recipe.feed.name: recipe for recipe in RECIPES}
 
 _OPTIONS = {
     "input": {"required": True, "help": "folder with the CSV files in card/ and bank/, or a .parquet table of lines"},

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import operator
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from paysieve.operators.frames import union_all
 from paysieve.operators.joins import Lookup
 from paysieve.operators.messages import encode_messages
 from paysieve.operators.sampling import capped_sample
-from paysieve.session import run_together
+from paysieve.session import map_together
 from paysieve.sources.files import Files
 from paysieve.sources.tables import table_path, write_table
 from paysieve.sources.topics import Topic
@@ -31,7 +32,7 @@ def publish_feeds(
 
     The other lines are first written to the table ``rejected_lines``. Returns their number per file and reason.
     """
-    own_lines = lines.where(functools.reduce(lambda a, b: a | b, map(deliveries.is_file_of, feeds)))
+    own_lines = lines.where(functools.reduce(operator.or_, map(deliveries.is_file_of, feeds)))
     checked = deliveries.check_lines(own_lines)
     rejected = write_table(deliveries.rejected_lines(checked), rejects_folder, REJECTED_LINES)
 
@@ -53,8 +54,11 @@ def load_feeds(lines: DataFrame, folder: str) -> dict[str, DataFrame]:
     checked = deliveries.check_lines(deliveries.with_record_ids(lines))
     tables = {feed.table: deliveries.sound_rows(checked, feed, also=["record_id"]) for feed in FEEDS}
     tables[QUARANTINE] = deliveries.rejected_lines(checked)
-    appends = (functools.partial(_append_new_lines, rows, table_path(folder, name)) for name, rows in tables.items())
-    return dict(zip(tables, run_together(lines.sparkSession, appends)))
+
+    def append(name: str) -> DataFrame:
+        return _append_new_lines(tables[name], table_path(folder, name))
+
+    return dict(zip(tables, map_together(lines.sparkSession, append, tables)))
 
 
 def standardize_files(lines: DataFrame, rejects_folder: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -19,8 +19,11 @@ from paysieve.workspace import checkpoint
 def daily_report(transactions: DataFrame, reports: ReportFolder, run_date: date) -> dict[str, DataFrame]:
     """Save the headline figures, the summary table and the four chart series of the detail table."""
     totals = checkpoint(summaries.group_totals(transactions))
-    tables = {"headline": summaries.headline_metrics(totals), "summary": summaries.fraud_summary(totals)}
-    return reports.save(run_date, {**tables, **_chart_series(transactions, totals)})
+    tables = {
+        "headline": lambda: summaries.headline_metrics(totals),
+        "summary": lambda: summaries.fraud_summary(totals),
+    }
+    return reports.save_all(run_date, {**tables, **_chart_series(transactions, totals)})
 
 
 def report_figures(report: Mapping[str, DataFrame], run_date: date) -> DataFrame:
@@ -54,15 +57,18 @@ def export_totals(transactions: DataFrame, reports: ReportFolder, run_date: date
 
 def overview_report(transactions: DataFrame, reports: ReportFolder, run_date: date) -> DataFrame:
     """Save the overview of everything stored and of each feed."""
-    return reports.save(run_date, {"overview": summaries.source_overview(transactions)})["overview"]
+    return reports.save(run_date, "overview", summaries.source_overview(transactions))
 
 
 def comparison_report(card: DataFrame, bank: DataFrame, reports: ReportFolder, run_date: date) -> dict[str, DataFrame]:
     """Save the side-by-side figures and the chart series of the two whole feeds, without topic or store."""
     transactions = union_feeds(card, bank)
     totals = checkpoint(summaries.group_totals(transactions))
-    tables = {"comparison": comparison.compare_as_text(transactions, totals), **_chart_series(transactions, totals)}
-    return reports.save(run_date, {f"feed_{name}": table for name, table in tables.items()})
+    tables = {
+        "comparison": lambda: comparison.compare_as_text(transactions, totals),
+        **_chart_series(transactions, totals),
+    }
+    return reports.save_all(run_date, {f"feed_{name}": build for name, build in tables.items()})
 
 
 def backfill_summaries(transactions: DataFrame, reports: ReportFolder) -> DataFrame:
@@ -70,10 +76,10 @@ def backfill_summaries(transactions: DataFrame, reports: ReportFolder) -> DataFr
     return reports.save_dates("summary_to_date", trends.summaries_to_date(transactions))
 
 
-def _chart_series(transactions: DataFrame, totals: DataFrame) -> dict[str, DataFrame]:
+def _chart_series(transactions: DataFrame, totals: DataFrame) -> dict[str, Callable[[], DataFrame]]:
     return {
-        "class_counts": summaries.class_counts(totals),
-        "amount_boxes": summaries.amount_boxes(transactions),
-        "source_shares": summaries.source_shares(totals),
-        "mean_amounts": summaries.mean_amounts(totals),
+        "class_counts": lambda: summaries.class_counts(totals),
+        "amount_boxes": lambda: summaries.amount_boxes(transactions),
+        "source_shares": lambda: summaries.source_shares(totals),
+        "mean_amounts": lambda: summaries.mean_amounts(totals),
     }

@@ -6,7 +6,7 @@ import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysieve.feeds import BANK, CARD, CARD_FEATURES, PAY_TYPES, Feed
@@ -16,7 +16,7 @@ from paysieve.functions.times import HOURS_PER_DAY, SECONDS_PER_DAY
 from paysieve.models.logistic import FraudModel, Inputs, fit
 from paysieve.operators.accounts import HALF_CENT
 from paysieve.operators.feature_stats import auc
-from paysieve.operators.frames import one_row_each
+from paysieve.operators.frames import one_row_each, with_column_once
 
 # A score from which a payment is worth a look: about ten times the usual share of frauds.
 ALERT_SCORE = 0.2
@@ -67,6 +67,7 @@ class Recipe:
 
 CARD_RECIPE = Recipe(CARD, card_inputs, lambda: finite("elapsed_s") < SECONDS_PER_DAY, penalty=0.01)
 BANK_RECIPE = Recipe(BANK, bank_inputs, lambda: F.col("step") <= 24 * HOURS_PER_DAY, penalty=0.001)
+RECIPES = (CARD_RECIPE, BANK_RECIPE)
 
 
 def detector_quality(rows: DataFrame, detectors: Mapping[str, Column], alert_from: float = ALERT_SCORE) -> DataFrame:
@@ -88,6 +89,33 @@ def detector_quality(rows: DataFrame, detectors: Mapping[str, Column], alert_fro
     )
 
 
+def calibration(scored: DataFrame, bands: int = 10) -> DataFrame:
+    """Whether scores can be read as probabilities, and what alerting from each band of scores upward would achieve.
+
+    One row per equally wide band that holds labelled rows, starting at ``score_from``.
+    """
+    band = F.least(F.floor(F.col("fraud_score") * bands), F.lit(bands - 1))
+    from_here_up = Window.orderBy(F.desc("score_from"))
+    all_bands = from_here_up.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    caught = F.sum("fraud_count").over(from_here_up)
+    return (
+        scored.where(is_labelled())
+        .groupBy((band / bands).alias("score_from"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_if(is_fraud()).alias("fraud_count"),
+            F.avg("fraud_score").alias("predicted_rate"),
+        )
+        .withColumns(
+            {
+                "observed_rate": F.col("fraud_count") / F.col("row_count"),
+                "alert_precision": caught / F.sum("row_count").over(from_here_up),
+                "alert_recall": F.try_divide(caught, F.sum("fraud_count").over(all_bands)),
+            }
+        )
+    )
+
+
 def score_reasons(
     rows: DataFrame, model: FraudModel, inputs: Inputs, min_score: float = ALERT_SCORE, reasons: int = 3
 ) -> DataFrame:
@@ -96,7 +124,7 @@ def score_reasons(
     all_parts = F.array(*parts).cast("array<struct<contribution: double, input_name: string>>")
     strongest = F.slice(F.sort_array(all_parts, asc=False), 1, reasons)
     return (
-        rows.withColumn("fraud_score", model.score(inputs))
+        with_column_once(rows, "fraud_score", model.score(inputs))
         .where(F.col("fraud_score") >= min_score)
         .select("record_id", "is_fraud", "fraud_score", F.posexplode(strongest).alias("index", "reason"))
         .where(F.col("reason.contribution") > 0)

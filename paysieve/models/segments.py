@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-import functools
-
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.feeds import PAY_TYPES
 from paysieve.functions.payments import account, is_fraud
-from paysieve.session import run_together
+from paysieve.session import map_together
 from paysieve.workspace import checkpoint
 
 
@@ -36,7 +34,9 @@ def account_segments(bank: DataFrame, segments: int = 6, starts: int = 3) -> Dat
     if mixes.isEmpty():
         return senders.withColumn("segment", F.lit(0)).drop("mix")
 
-    estimators = (KMeans(k=segments, seed=seed, weightCol="count", predictionCol="segment", maxIter=50) for seed in range(starts))
-    models = run_together(bank.sparkSession, (functools.partial(estimator.fit, mixes) for estimator in estimators))
+    def cluster(seed: int) -> KMeansModel:
+        return KMeans(k=segments, seed=seed, weightCol="count", predictionCol="segment", maxIter=50).fit(mixes)
+
+    models = map_together(bank.sparkSession, cluster, range(starts))
     tightest = min(models, key=lambda model: model.summary.trainingCost)
     return tightest.transform(senders.withColumn("features", features)).drop("mix", "features")

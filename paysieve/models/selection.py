@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import functools
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,7 +12,7 @@ from paysieve.feeds import CARD_FEATURES
 from paysieve.functions.numeric import finite
 from paysieve.models.logistic import Inputs, as_examples, fit_weights, log_loss, with_inputs
 from paysieve.operators.frames import literal_array, with_placeholders
-from paysieve.session import run_together
+from paysieve.session import map_together
 from paysieve.workspace import checkpoint
 
 PENALTIES = (0.001, 0.01, 0.1, 1.0)
@@ -36,12 +36,13 @@ def cross_validate(rows: DataFrame, inputs: Inputs, penalties: Sequence[float] =
     log_odds = F.lit(None).cast("double")
     if folds_by_class.where(F.col("folds") > 1).count() == 2:
         examples = as_examples(labelled, names)
-        fits = (
-            functools.partial(fit_weights, examples.where(F.col("fold") != fold), penalty, standardize=False)
-            for penalty in penalties
-            for fold in range(folds)
-        )
-        models = run_together(rows.sparkSession, fits, _FITS_AT_ONCE)
+
+        def fit_without_fold(choice: tuple[float, int]) -> tuple[float, list[float]]:
+            penalty, fold = choice
+            return fit_weights(examples.where(F.col("fold") != fold), penalty, standardize=False)
+
+        choices = itertools.product(penalties, range(folds))
+        models = map_together(rows.sparkSession, fit_without_fold, choices, _FITS_AT_ONCE)
         log_odds = _log_odds_of(models, F.col("candidate") * folds + F.col("fold"), names)
 
     candidates = range(len(penalties))

@@ -1,12 +1,16 @@
-"""Column statistics of any flat table."""
+"""Health checks of the loaded feeds: column statistics, repeated rows and late rows."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paysieve.feeds import Feed
 from paysieve.functions.numeric import finite, sum_or_zero
+from paysieve.functions.times import SECONDS_PER_HOUR
 from paysieve.operators.frames import one_row_each, with_placeholders
+from paysieve.operators.ordered import running_maxima
+from paysieve.operators.standardize import seconds_since_start
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
@@ -39,3 +43,29 @@ def profile_columns(rows: DataFrame) -> DataFrame:
             F.try_divide(F.sum(number * count), F.sum(F.when(number.isNotNull(), count))).alias("mean_value"),
         )
     )
+
+
+def repeated_rows(rows: DataFrame, feed: Feed) -> DataFrame:
+    """One row per payment that occurs, equal in every field, under several record ids."""
+    extra_copies = F.count("*") - 1
+    return (
+        rows.groupBy(*(field.column for field in feed.fields))
+        .agg(
+            F.min("record_id").alias("first_record_id"),
+            F.max("record_id").alias("last_record_id"),
+            extra_copies.alias("extra_copies"),
+            (extra_copies * finite("amount")).alias("extra_amount"),
+        )
+        .where(F.col("extra_copies") > 0)
+        .select("first_record_id", "last_record_id", "extra_copies", "extra_amount", "is_fraud")
+    )
+
+
+def late_rows(feeds: DataFrame, tolerance_s: float = SECONDS_PER_HOUR) -> DataFrame:
+    """The standardized feed rows whose time lies over ``tolerance_s`` behind that of a row which arrived earlier."""
+    arrivals = feeds.select("data_source", "record_id", "is_fraud", seconds_since_start().alias("time"))
+    return (
+        running_maxima(arrivals, ["data_source"], ["record_id"], ["time"])
+        .select("data_source", "record_id", (F.col("time_before") - F.col("time")).alias("lateness_s"), "is_fraud")
+        .where(F.col("lateness_s") > tolerance_s)
+    )

@@ -24,6 +24,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return functools.reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def union_labelled(column: str, frames: Mapping[str, DataFrame]) -> DataFrame:
+    """``union_all`` with a first ``column`` that names the frame each row came from."""
+    return union_all(frame.select(F.lit(label).alias(column), "*") for label, frame in frames.items())
+
+
 def with_column_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
     """``withColumn`` for a costly expression.
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from paysieve.feeds import BANK, CARD, FEEDS, Feed
 from paysieve.functions.numeric import finite
 from paysieve.functions.payments import LABEL_NAMES
+from paysieve.functions.times import SECONDS_PER_HOUR
 from paysieve.operators.messages import decode_messages
 
 # The decoded columns that can supply each standard column; the first one present wins.
@@ -73,6 +74,12 @@ def union_feeds(card: DataFrame, bank: DataFrame) -> DataFrame:
     return map_feed(card, CARD).unionByName(map_feed(bank, BANK))
 
 
+def seconds_since_start() -> Column:
+    """``transaction_time`` of a mapped feed row in one unit for both feeds. The bank counts its first hour as 1."""
+    time = F.col("transaction_time")
+    return F.when(F.col("data_source") == CARD.tag, time).otherwise((time - 1) * SECONDS_PER_HOUR)
+
+
 def of_source(rows: DataFrame, tag: str) -> DataFrame:
     """The rows that carry exactly this tag."""
     return rows.where(F.col("data_source") == tag)

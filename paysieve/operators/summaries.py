@@ -16,7 +16,7 @@ from paysieve.feeds import FEEDS
 from paysieve.functions.numeric import finite, percent, sum_or_zero
 from paysieve.functions.payments import LABEL_NAMES, label_name
 from paysieve.operators.frames import union_all, with_placeholders
-from paysieve.operators.quantiles import box_stats
+from paysieve.operators.quantiles import box_stats, exact_quantiles
 from paysieve.schemas import LABEL_AND_SOURCE, TRANSACTIONS, Schema, conform
 
 COMBINED = "Combined"
@@ -159,6 +159,11 @@ def mean_amounts(totals: DataFrame) -> DataFrame:
     return totals.select("data_source", "is_fraud", label_name("is_fraud").alias("fraud_label"), mean.alias("avg_amount"))
 
 
+def class_medians(transactions: DataFrame) -> DataFrame:
+    """The number of finite amounts and their exact median per label."""
+    return exact_quantiles(transactions, ["is_fraud"], "transaction_amount", {"median_amount": 0.5})
+
+
 def amount_boxes(transactions: DataFrame) -> DataFrame:
     """The exact box plot of the amounts per label, for all rows and for each feed."""
     return box_stats(with_datasets(transactions), ["dataset", "is_fraud"], "transaction_amount")

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paysieve.feeds import CARD
 from paysieve.functions.numeric import finite, percent, sum_or_zero
 from paysieve.functions.payments import is_fraud
 from paysieve.functions.times import HOURS_PER_DAY, SECONDS_PER_HOUR, date_stamp, utc_date, utc_week_start
+from paysieve.operators.standardize import seconds_since_start
 from paysieve.operators.summaries import MERGE_TOTALS, amount_figures, group_totals
 from paysieve.schemas import LABEL_AND_SOURCE
 from paysieve.workspace import checkpoint
@@ -35,8 +35,7 @@ def daily_fraud_trend(transactions: DataFrame, baseline_days: int = 7) -> DataFr
 
 def hourly_fraud_profile(feeds: DataFrame) -> DataFrame:
     """Rows, frauds and amounts of standardized feeds per hour of day, taking each feed to begin at midnight."""
-    time = F.col("transaction_time")
-    hours = F.when(F.col("data_source") == CARD.tag, time / SECONDS_PER_HOUR).otherwise(time - 1)
+    hours = seconds_since_start() / SECONDS_PER_HOUR
     hour_of_day = F.pmod(F.floor(hours % HOURS_PER_DAY), F.lit(HOURS_PER_DAY)).cast("int")
     return feeds.groupBy("data_source", hour_of_day.alias("hour_of_day")).agg(
         *fraud_counts(),

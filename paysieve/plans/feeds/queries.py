@@ -5,15 +5,22 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from paysieve.feeds import CARD, CARD_FEATURES, FEEDS, Feed
 from paysieve.functions.numeric import finite
 from paysieve.functions.times import SECONDS_PER_DAY
 from paysieve.jobs.reporting import comparison_report
-from paysieve.operators import comparison, feature_stats, fraud_patterns, sampling, standardize, trends
-from paysieve.operators.frames import union_all
-from paysieve.operators.profiling import profile_columns
+from paysieve.operators import (
+    comparison,
+    feature_stats,
+    feed_audits,
+    fraud_patterns,
+    messages,
+    sampling,
+    standardize,
+    trends,
+)
+from paysieve.operators.frames import union_all, union_labelled
 from paysieve.operators.summaries import group_totals
 from paysieve.sources.reports import ReportFolder, today
 from paysieve.sources.tables import read_table
@@ -57,8 +64,24 @@ def feed_comparison_report(spark: SparkSession, data_dir: str, run_date: date |
 
 def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values, distinct values and range of every column of both feeds."""
-    profiles = ((feed, profile_columns(_feed(spark, data_dir, feed).drop("record_id"))) for feed in FEEDS)
-    return union_all(profile.select(F.lit(feed.table).alias("table_name"), "*") for feed, profile in profiles)
+    profiles = {feed.table: feed_audits.profile_columns(_feed(spark, data_dir, feed).drop("record_id")) for feed in FEEDS}
+    return union_labelled("table_name", profiles)
+
+
+def repeated_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payments that a feed holds more than once, and by how much they inflate its total."""
+    repeats = {feed.tag: feed_audits.repeated_rows(_feed(spark, data_dir, feed), feed) for feed in FEEDS}
+    return union_labelled("data_source", repeats)
+
+
+def late_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payments that arrived more than an hour after their feed had moved past their time."""
+    return feed_audits.late_rows(union_feeds(spark, data_dir))
+
+
+def encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both loaded feeds as the tagged JSON bodies that a topic takes."""
+    return union_all(messages.encode_messages(_feed(spark, data_dir, feed), feed) for feed in FEEDS)
 
 
 def hourly_fraud_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import functools
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +9,9 @@ from paysieve.feeds import CARD_FEATURES
 from paysieve.jobs import training
 from paysieve.models import segments
 from paysieve.models.anomalies import with_anomaly_score
-from paysieve.models.fraud_scores import BANK_RECIPE, CARD_RECIPE, Recipe, score_reasons
-from paysieve.session import run_together
+from paysieve.models.fraud_scores import BANK_RECIPE, CARD_RECIPE, RECIPES, Recipe, calibration, score_reasons
+from paysieve.operators.frames import union_all
+from paysieve.session import map_together
 from paysieve.sources.backlog import PacedBacklog
 from paysieve.sources.store import ParquetStore
 from paysieve.sources.tables import read_table, table_path
@@ -45,8 +44,18 @@ def fraud_score_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
         explained = score_reasons(recipe.held_out(rows), recipe.train(rows), recipe.inputs())
         return explained.select(F.lit(recipe.feed.tag).alias("data_source"), "*")
 
-    card, bank = run_together(spark, (functools.partial(reasons, recipe) for recipe in (CARD_RECIPE, BANK_RECIPE)))
-    return card.unionByName(bank)
+    return union_all(map_together(spark, reasons, RECIPES))
+
+
+def fraud_score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed and tenth of the score range, the fraud rate that the model predicts and the one that was observed."""
+
+    def bands(recipe: Recipe) -> DataFrame:
+        rows = read_table(spark, data_dir, recipe.feed.table)
+        scored = recipe.held_out(rows).withColumn("fraud_score", recipe.train(rows).score(recipe.inputs()))
+        return calibration(scored).select(F.lit(recipe.feed.tag).alias("data_source"), "*")
+
+    return union_all(map_together(spark, bands, RECIPES))
 
 
 def card_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,15 +14,15 @@ from paysieve.operators import store_audits
 from paysieve.operators.enrichment import ScoringRule, amount_standing
 from paysieve.operators.frames import one_row_each, union_all
 from paysieve.operators.joins import salted_join
-from paysieve.operators.summaries import group_totals
+from paysieve.operators.summaries import batch_summaries
 from paysieve.schemas import LABEL_AND_SOURCE, STANDARD_COLUMNS
 from paysieve.sources import source_layout
-from paysieve.sources.database import DatabaseStore, embedded_database
+from paysieve.sources.database import Connection, DatabaseStore, embedded_database
 from paysieve.sources.store import DETAIL_TABLE, SUMMARY_TABLE, ParquetStore
 from paysieve.sources.tables import read_table
 from paysieve.workspace import checkpoint, working_folder
 
-_INPUT_TABLES = {DETAIL_TABLE: "stored_transactions", SUMMARY_TABLE: "stored_summaries"}
+_INPUT_NAMES = {DETAIL_TABLE: "stored_transactions", SUMMARY_TABLE: "stored_summaries"}
 
 
 def enrich_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,33 +57,22 @@ def split_store_by_source(spark: SparkSession, data_dir: str, tag: str = BANK.ta
     return source_layout.read_source(spark, folder, tag).select("id", *STANDARD_COLUMNS, "processed_timestamp")
 
 
-def database_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy both tables into an embedded database, and total them by three routes that should agree.
+def database_round_trip(spark: SparkSession, data_dir: str, connection: Connection | None = None) -> DataFrame:
+    """Copy both tables into a SQL database; returns its totals by scan, by query and from its summary table.
 
-    ``scan`` reads the detail rows back, ``query`` has the database aggregate them, and ``summary`` adds up the summary
-    table. The database lives in the session's own process, so this query needs a local session; on a cluster use
-    ``DatabaseStore`` with a connection to a shared database.
+    Without a ``connection`` an embedded database is used. Only the session's own process sees that one, so on a
+    cluster a connection to a shared database has to be given.
     """
-    figures = ["transaction_count", "total_amount"]
-    with embedded_database(spark) as connection:
-        store = DatabaseStore(spark, working_folder(spark, "database"), connection)
-        store.create()
-        for table, name in _INPUT_TABLES.items():
-            store.append(table, read_table(spark, data_dir, name))
-        routes = {
-            "scan": group_totals(store.transactions()),
-            "query": store.totals(),
-            "summary": store.summaries().groupBy(*LABEL_AND_SOURCE).agg(*(F.sum(name).alias(name) for name in figures)),
-        }
-        labelled = (totals.select(F.lit(route).alias("route"), *LABEL_AND_SOURCE, *figures) for route, totals in routes.items())
-        return checkpoint(union_all(labelled))
+    with nullcontext(connection) if connection else embedded_database(spark) as database:
+        store = DatabaseStore(spark, working_folder(spark, "database"), database)
+        return checkpoint(maintenance.copy_to_database(*_both_tables(spark, data_dir), store))
 
 
 def reset_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill a store and reset it; returns each table's columns afterwards, and its row counts before and after."""
     store = _working_store(spark)
     rows_before = {}
-    for table, name in _INPUT_TABLES.items():
+    for table, name in _INPUT_NAMES.items():
         store.write(table, read_table(spark, data_dir, name))
         rows_before[table] = store.read(table).count()
     store.reset()
@@ -93,18 +84,23 @@ def reset_store(spark: SparkSession, data_dir: str) -> DataFrame:
             for position, (name, data_type) in enumerate(rows.dtypes, start=1)
         )
         return rows.agg(F.count("*").alias("rows_after")).select(
-            F.lit(_INPUT_TABLES[table]).alias("table_name"),
+            F.lit(_INPUT_NAMES[table]).alias("table_name"),
             one_row_each(*columns),
             F.lit(rows_before[table]).cast("bigint").alias("rows_before"),
             "rows_after",
         )
 
-    return union_all(map(describe, _INPUT_TABLES))
+    return union_all(map(describe, _INPUT_NAMES))
 
 
 def store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which the summary table and the detail table disagree."""
-    return store_audits.reconcile(*(read_table(spark, data_dir, name) for name in _INPUT_TABLES.values()))
+    return store_audits.reconcile(*_both_tables(spark, data_dir))
+
+
+def batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summary table as it should be, rebuilt from the detail rows for when the log has lost or doubled batches."""
+    return batch_summaries(_transactions(spark, data_dir)).drop("batch_id")
 
 
 def drop_replayed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +109,11 @@ def drop_replayed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, _INPUT_TABLES[DETAIL_TABLE])
+    return read_table(spark, data_dir, _INPUT_NAMES[DETAIL_TABLE])
+
+
+def _both_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return [read_table(spark, data_dir, name) for name in _INPUT_NAMES.values()]
 
 
 def _working_store(spark: SparkSession) -> ParquetStore:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysieve.operators.frames import union_all
+from paysieve.operators.frames import union_all, union_labelled
 from paysieve.operators.summaries import group_totals
 from paysieve.schemas import LABEL_AND_SOURCE, MESSAGE_KEY, STANDARD_COLUMNS
 from paysieve.sources.backlog import PacedBacklog
@@ -53,9 +53,7 @@ def stream_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _new_store(spark)
     monitored = consumers.consume_and_monitor(_topic(data_dir), store)
     sinks = {"store": group_totals(store.transactions()), "monitor": monitored}
-    return union_all(
-        totals.select(F.lit(sink).alias("sink"), *LABEL_AND_SOURCE, *_COUNT_AND_TOTAL) for sink, totals in sinks.items()
-    )
+    return union_labelled("sink", sinks).select("sink", *LABEL_AND_SOURCE, *_COUNT_AND_TOTAL)
 
 
 def stream_rate_limit(spark: SparkSession, data_dir: str, batches: int = 8) -> DataFrame:

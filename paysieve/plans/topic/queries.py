@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paysieve.operators import messages, topic_audits
-from paysieve.schemas import MESSAGE_KEY
+from paysieve.operators.standardize import standardize
+from paysieve.schemas import MESSAGE_KEY, STANDARD_COLUMNS
 from paysieve.sources.tables import read_table
 
 
@@ -15,6 +16,11 @@ def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded.select(*MESSAGE_KEY, "is_readable", *messages.MESSAGE_FIELDS)
 
 
+def standardize_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the consumer would store for each message, computed as a batch and with the message's position."""
+    return standardize(_messages(spark, data_dir)).select(*MESSAGE_KEY, *STANDARD_COLUMNS)
+
+
 def default_fill_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and source, where standardized values came from and how many were defaults."""
     return topic_audits.default_fill_audit(_messages(spark, data_dir))

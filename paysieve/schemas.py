@@ -1,4 +1,4 @@
-"""Declared columns of the topic and of the store's two tables."""
+"""Declared columns of the topic, the store and the other input tables."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paysieve.feeds import FEEDS
+
 Schema = Mapping[str, str]
 
 MESSAGES: Schema = {"msg_offset": "bigint", "msg_partition": "bigint", "sent_at": "timestamp", "body": "binary"}
@@ -38,6 +40,14 @@ SUMMARIES: Schema = {
     "processed_timestamp": "timestamp",
 }
 
+INPUT_TABLES: dict[str, Schema] = {
+    "feed_lines": {"file_name": "string", "line_no": "bigint", "line_text": "string"},
+    **{feed.table: {"record_id": "bigint", **{f.column: f.data_type for f in feed.fields}} for feed in FEEDS},
+    "topic_messages": MESSAGES,
+    "stored_transactions": TRANSACTIONS,
+    "stored_summaries": SUMMARIES,
+}
+
 MESSAGE_KEY = ("msg_partition", "msg_offset")
 STANDARD_COLUMNS = ("transaction_time", "transaction_amount", "is_fraud", "data_source")
 LABEL_AND_SOURCE = ("is_fraud", "data_source")

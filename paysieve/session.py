@@ -9,6 +9,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 SESSION_DEFAULTS = {
@@ -59,8 +60,10 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.paysieve.hotKeyRows", "20000"))
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]], at_once: int = 8) -> list[Result]:
-    """Submit independent Spark actions side by side and return their results in order; a failure is raised."""
+def map_together(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
+) -> list[Result]:
+    """``map`` for independent Spark actions: they are submitted side by side. A failure is raised."""
     with ThreadPoolExecutor(at_once) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]

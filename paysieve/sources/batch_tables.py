@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from paysieve.schemas import Schema, conform, ddl
 from paysieve.sources.files import Files
 
+_WRITE_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 def empty_frame(spark: SparkSession, schema: Schema) -> DataFrame:
     """A frame with the columns of ``schema`` and no rows."""
@@ -82,7 +84,8 @@ class KeyedTable:
         return conform(rows.withColumn("version", F.lit(version)), self._written_schema)
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        self._versioned(rows, version).write.mode("overwrite").parquet(f"{self._path}/v{version:012d}-{kind}")
+        writer = self._versioned(rows, version).write.option(_WRITE_SUCCESS_MARKER, True)
+        writer.mode("overwrite").parquet(f"{self._path}/v{version:012d}-{kind}")
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         return self._spark.read.schema(ddl(self._written_schema)).parquet(*folders)

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-import functools
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysieve.session import run_together
+from paysieve.session import map_together
 from paysieve.sources.files import Files
 
 # White space is data, and an empty text ("") is not a null (nothing between the tabs).
@@ -40,10 +39,19 @@ class ReportFolder:
     def __init__(self, spark: SparkSession, root: str):
         self._spark, self._root = spark, root.rstrip("/")
 
-    def save(self, run_date: date, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Write the named ``tables`` side by side and return them as written."""
-        writes = (functools.partial(self._save_table, run_date, name, rows) for name, rows in tables.items())
-        return dict(zip(tables, run_together(self._spark, writes)))
+    def save(self, run_date: date, name: str, rows: DataFrame) -> DataFrame:
+        """Write one table of a date's report and return it as written."""
+        path = f"{self._root}/{name}/report_date={stamp(run_date)}"
+        rows.write.mode("overwrite").parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path)
+
+    def save_all(self, run_date: date, builders: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+        """Build and save several tables side by side, and return them by name."""
+
+        def build_and_save(name: str) -> DataFrame:
+            return self.save(run_date, name, builders[name]())
+
+        return dict(zip(builders, map_together(self._spark, build_and_save, builders)))
 
     def save_dates(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a table whose ``report_date`` column names many dates, and return all of the table's dates."""
@@ -63,8 +71,3 @@ class ReportFolder:
         # The reader turns every cell equal to nullValue into null, so it is given one that no cell can equal.
         reader = self._spark.read.options(**_TAB_SEPARATED, multiLine=True, nullValue=uuid.uuid4().hex)
         return reader.schema(rows.schema).csv(path)
-
-    def _save_table(self, run_date: date, name: str, rows: DataFrame) -> DataFrame:
-        path = f"{self._root}/{name}/report_date={stamp(run_date)}"
-        rows.write.mode("overwrite").parquet(path)
-        return self._spark.read.schema(rows.schema).parquet(path)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paysieve.schemas import INPUT_TABLES, ddl
+
 
 def table_path(folder: str, name: str) -> str:
     """Where the table ``name`` lies: a Parquet file, or a folder of them, called ``<name>.parquet``."""
@@ -11,8 +13,9 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read the table ``name``."""
-    return spark.read.parquet(table_path(folder, name))
+    """Read the table ``name``, with its declared schema if it is one of the input tables."""
+    reader = spark.read.schema(ddl(INPUT_TABLES[name])) if name in INPUT_TABLES else spark.read
+    return reader.parquet(table_path(folder, name))
 
 
 def write_table(frame: DataFrame, folder: str, name: str) -> DataFrame:

@@ -14,17 +14,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from paysieve.feeds import FEEDS
 from paysieve.plans.equivalent_sql import statements
-from paysieve.schemas import MESSAGES, SUMMARIES, TRANSACTIONS, Schema
-
-TABLES: dict[str, Schema] = {
-    **{feed.table: {"record_id": "bigint", **{f.column: f.data_type for f in feed.fields}} for feed in FEEDS},
-    "feed_lines": {"file_name": "string", "line_no": "bigint", "line_text": "string"},
-    "topic_messages": MESSAGES,
-    "stored_transactions": TRANSACTIONS,
-    "stored_summaries": SUMMARIES,
-}
+from paysieve.schemas import INPUT_TABLES, Schema
+
 STATEMENTS = statements()
 
 _ARROW_TYPES = {
@@ -44,7 +36,7 @@ def at(**since_start: float) -> datetime:
 
 def arrow_table(schema: Schema | str, rows: Iterable[Mapping | tuple]) -> pa.Table:
     """Rows, as tuples or as mappings whose absent columns are null, under a schema or the name of an input table."""
-    columns = TABLES[schema] if isinstance(schema, str) else schema
+    columns = INPUT_TABLES[schema] if isinstance(schema, str) else schema
     named = [row if isinstance(row, Mapping) else dict(zip(columns, row)) for row in rows]
     return pa.Table.from_pylist(named, pa.schema({name: _ARROW_TYPES[kind] for name, kind in columns.items()}))
 
@@ -56,7 +48,7 @@ def frame(spark: SparkSession, schema: Schema | str, rows: Iterable[Mapping | tu
 
 def write_tables(folder: Path, tables: Mapping[str, list], files: int = 3) -> str:
     """Write every input table, empty unless given, as a folder of several files."""
-    for name in TABLES:
+    for name in INPUT_TABLES:
         (folder / f"{name}.parquet").mkdir(parents=True)
         for part in range(files):
             rows = tables.get(name, [])[part::files]
@@ -72,7 +64,7 @@ def read_pandas(folder: str, name: str) -> pd.DataFrame:
 def sql_result(folder: str, name: str) -> pa.Table:
     """What the SQL statement of a query returns on the tables in ``folder``."""
     with duckdb.connect() as database:
-        for table in TABLES:
+        for table in INPUT_TABLES:
             path = Path(folder) / f"{table}.parquet"
             database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
         return database.sql(STATEMENTS[name]).to_arrow_table()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from paysieve.feeds import CARD_FEATURES, PAY_TYPES
 from paysieve.jobs import training
 from paysieve.models.anomalies import with_anomaly_score
-from paysieve.models.fraud_scores import ALERT_SCORE, BANK_RECIPE, CARD_RECIPE, score_reasons
+from paysieve.models.fraud_scores import ALERT_SCORE, BANK_RECIPE, CARD_RECIPE, calibration, score_reasons
 from paysieve.models.logistic import FraudModel
 from paysieve.operators.feature_stats import correlations
 from paysieve.plans.scoring import queries
@@ -127,6 +127,13 @@ def test_reasons_by_hand(spark):
     assert sorted_rows(reasons) == [(1, 1, 0.5, 1, "b", 1.5), (1, 1, 0.5, 2, "a", 0.5)]
 
 
+def test_calibration_by_hand(spark):
+    rows = [(0, 0.0), (0, 0.2), (1, 0.4), (0, 0.5), (1, 1.0), (None, 0.9), (2, 0.9)]
+    found = calibration(frame(spark, {"is_fraud": "int", "fraud_score": "double"}, rows), bands=2).orderBy("score_from")
+    expected = [(0.0, 3, 1, 0.2, 1 / 3, 0.4, 1.0), (0.5, 2, 1, 0.75, 0.5, 0.5, 0.5)]
+    assert [tuple(row) for row in found.collect()] == [pytest.approx(row) for row in expected]
+
+
 def test_explained_payments_are_mostly_frauds(spark, sample_dir):
     reasons = queries.fraud_score_reasons(spark, sample_dir).toPandas()
     assert set(reasons["data_source"]) == {"kaggle_fraud", "bank_sim"}
@@ -140,6 +147,7 @@ def test_explained_payments_are_mostly_frauds(spark, sample_dir):
         queries.card_fraud_model,
         queries.bank_fraud_model,
         queries.fraud_score_reasons,
+        queries.fraud_score_calibration,
         queries.card_anomaly_scores,
         queries.account_segments,
         queries.stream_model_scores,

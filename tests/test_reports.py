@@ -81,7 +81,7 @@ def test_a_backfill_covers_quiet_days_and_can_be_repeated(transactions, reports,
 
 def test_the_daily_run_can_be_retried(spark, awkward_dir, reports, tmp_path):
     class BrokenReports(ReportFolder):
-        def save(self, run_date, tables):
+        def save(self, run_date, name, rows):
             raise OSError("the report folder is unreachable")
 
     lines = read_table(spark, awkward_dir, "feed_lines")
