@@ -1,3 +1 @@
 """Spark jobs that load, stream, store and analyse labelled card and bank payments."""
-
-__version__ = "0.1.0"

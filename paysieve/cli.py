@@ -117,7 +117,8 @@ def _daily_run(spark: SparkSession, options: Namespace) -> None:
 def _publish(spark: SparkSession, options: Namespace) -> None:
     """Publish CSV files to a topic; the lines that can't be published go to the output folder."""
     feeds = [feed for feed in FEEDS if options.feed in (None, feed.name)]
-    rejects = ingest.publish_feeds(_lines(spark, options), open_topic(options.topic), options.output, feeds, options.trial)
+    topic = open_topic(options.topic)
+    rejects = ingest.publish_feeds(_lines(spark, options), topic, options.output, feeds, options.trial)
     rejects.show(truncate=False)
 
 

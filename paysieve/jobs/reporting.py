@@ -32,7 +32,7 @@ def report_figures(report: Mapping[str, DataFrame], run_date: date) -> DataFrame
     classes = report["class_counts"].join(medians, "is_fraud", "left")
 
     def section(name: str, table: DataFrame, **metrics: str) -> DataFrame:
-        figures = ({"metric": F.lit(metric), "figure": F.col(column).cast("double")} for metric, column in metrics.items())
+        figures = ({"metric": F.lit(key), "figure": F.col(column).cast("double")} for key, column in metrics.items())
         keys = (key for key in LABEL_AND_SOURCE if key in table.columns)
         return table.select(F.lit(name).alias("section"), *keys, one_row_each(*figures))
 

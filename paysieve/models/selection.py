@@ -24,7 +24,9 @@ def unscaled_card_inputs() -> Inputs:
     return {name: F.coalesce(finite(name), F.lit(0.0)) for name in CARD_FEATURES}
 
 
-def cross_validate(rows: DataFrame, inputs: Inputs, penalties: Sequence[float] = PENALTIES, folds: int = 3) -> DataFrame:
+def cross_validate(
+    rows: DataFrame, inputs: Inputs, penalties: Sequence[float] = PENALTIES, folds: int = 3
+) -> DataFrame:
     """Per penalty, the mean log loss of all labelled rows, each predicted by the model that left its fold out.
 
     A row's fold is its ``record_id`` modulo ``folds``. The loss is null if some fold's training rows lack a class.
@@ -59,5 +61,6 @@ def cross_validate(rows: DataFrame, inputs: Inputs, penalties: Sequence[float] =
 def _log_odds_of(models: Sequence[tuple[float, list[float]]], chosen: Column, names: Sequence[str]) -> Column:
     """The log odds under the ``chosen`` one of ``models``, so that a single scan evaluates them all."""
     intercepts, weights = zip(*models)
-    terms = (F.get(literal_array(by_model, "double"), chosen) * F.col(name) for name, by_model in zip(names, zip(*weights)))
+    chosen_weights = (F.get(literal_array(by_model, "double"), chosen) for by_model in zip(*weights))
+    terms = (weight * F.col(name) for weight, name in zip(chosen_weights, names))
     return sum(terms, F.get(literal_array(intercepts, "double"), chosen))

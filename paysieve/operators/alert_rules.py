@@ -27,7 +27,8 @@ def suspicious_payments(payments: DataFrame, baselines: Lookup, large_ratio: flo
         .when(F.col("is_flagged") == 1, "flagged")
         .when(F.col("amount_to_avg_ratio") > large_ratio, "large")
     )
-    compared = baselines.attach_to(payments).withColumn("amount_to_avg_ratio", F.try_divide("transaction_amount", "baseline"))
+    ratio = F.try_divide("transaction_amount", "baseline")
+    compared = baselines.attach_to(payments).withColumn("amount_to_avg_ratio", ratio)
     return compared.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
@@ -54,10 +55,9 @@ def with_recent_activity(payments: DataFrame, window_micros: int) -> DataFrame:
     lined_up = instants.select("*", entries).withColumns(
         {name: F.when(F.col("adds"), F.col(name)).otherwise(0) for name in figures}
     )
+    ungrouped = payments.select("*", entries)
     recent = (
-        running_sums(
-            lined_up, ["name_orig", "period", "is_tail"], ["phase", "adds"], list(figures), payments.select("*", entries)
-        )
+        running_sums(lined_up, ["name_orig", "period", "is_tail"], ["phase", "adds"], list(figures), like=ungrouped)
         .where("asks")
         .groupBy("name_orig", "sent")
         .agg(*(F.sum(F.col(f"{name}_before") + F.col(name)).alias(f"recent_{name}") for name in figures))

@@ -31,6 +31,7 @@ def feed_fraud_rates(totals: DataFrame) -> DataFrame:
 
 def compare_as_numbers(totals: DataFrame) -> DataFrame:
     """Size, fraud rate and mean, least and greatest amount of each dataset, unrounded."""
+    # The table's row titles, in order.
     metrics = {
         "Total Transactions": "transaction_count",
         "Fraud Transactions": "fraud_count",
@@ -47,6 +48,7 @@ def compare_as_text(transactions: DataFrame, totals: DataFrame) -> DataFrame:
     """Size, fraud rate and mean, exact median and greatest amount of each dataset, formatted for display."""
     medians = exact_quantiles(with_datasets(transactions), ["dataset"], "transaction_amount", {"median": 0.5})
     figures = _dataset_figures(union_all([with_datasets(totals), medians]), F.max("median").alias("median"))
+    # The table's row titles, in order.
     metrics = {
         "Total Transactions": count_text(F.col("transaction_count")),
         "Fraud Transactions": count_text(F.col("fraud_count")),

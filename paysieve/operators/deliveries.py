@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paysieve.feeds import FEEDS, Feed
+from paysieve.feeds import FEEDS, Feed, Field
 from paysieve.functions.csv_cells import (
     are_plain_numbers,
     cell_value,
@@ -21,32 +21,27 @@ from paysieve.functions.csv_cells import (
     is_missing,
     split_cells,
 )
-from paysieve.operators.frames import literal_array, union_all, with_column_once
+from paysieve.operators.frames import literal_array, with_column_once
 from paysieve.operators.joins import Lookup
 from paysieve.operators.ordered import running_sums
 from paysieve.workspace import checkpoint
 
-REJECT_COLUMNS = ("file_name", "line_no", "reason", "bad_field", "line_text")
-
 
 def is_file_of(feed: Feed) -> Column:
     """Whether a line's file belongs to ``feed``."""
     return F.col("file_name").startswith(f"{feed.name}/")
 
 
-def per_feed(value: Callable[[Feed], Column], feeds: tuple[Feed, ...] = FEEDS) -> Column:
-    """``value`` for the feed that a line's file belongs to; null for a file of none of ``feeds``."""
-    return F.coalesce(*(F.when(is_file_of(feed), value(feed)) for feed in feeds))
+def per_feed(value: Callable[[Feed], Column]) -> Column:
+    """``value`` for the feed that a line's file belongs to; null for a file of no feed."""
+    return F.coalesce(*(F.when(is_file_of(feed), value(feed)) for feed in FEEDS))
 
 
 def profile_files(lines: DataFrame) -> DataFrame:
     """Per file: its number of data lines, its columns, and whether it has every field of its feed."""
-    files = union_all([_data_lines(lines).groupBy("file_name").count(), _headers(lines), _blank_files(lines)])
-    described = files.groupBy("file_name").agg(
-        F.coalesce(F.sum("count"), F.lit(0)).alias("row_count"),
-        F.coalesce(F.first("header", ignorenulls=True), F.array().cast("array<string>")).alias("header"),
-    )
-    return described.select(
+    counts = lines.groupBy("file_name").agg(F.count_if(_is_data_line()).alias("row_count"))
+    files = counts.join(_headers(lines), "file_name", "left")
+    return files.withColumn("header", F.coalesce("header", literal_array([], "string"))).select(
         "file_name",
         "row_count",
         F.size("header").alias("column_count"),
@@ -128,12 +123,12 @@ def check_lines(lines: DataFrame) -> DataFrame:
     * ``cell_count``: the line has more or fewer cells than the header;
     * ``bad_number``: a numeric field, the leftmost of which is ``bad_field``, is neither missing nor a valid number.
 
-    Pass the result to ``sound_values`` or ``rejected_lines``.
+    Pass the result to ``sound_rows`` or ``rejected_lines``.
     """
     layouts = _headers(lines).select(
         "*",
         _is_complete().alias("is_complete"),
-        per_feed(lambda feed: F.transform(literal_array([f.name for f in feed.fields]), _index_of)).alias("field_cells"),
+        F.transform(_field_names(), _index_of).alias("field_cells"),
     )
 
     def index_if_bad(index: Column, data_type: Column) -> Column:
@@ -142,7 +137,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
         return F.when((data_type != "string") & number.isNull() & ~is_missing(cell), index)
 
     def is_plain(feed: Feed) -> Column:
-        numeric = {position: field.data_type for position, field in enumerate(feed.fields) if field.data_type != "string"}
+        numeric = {index: field.data_type for index, field in enumerate(feed.fields) if field.data_type != "string"}
         return are_plain_numbers([_field_cell(position) for position in numeric], list(numeric.values()))
 
     field_types = per_feed(lambda feed: literal_array([field.data_type for field in feed.fields]))
@@ -157,30 +152,22 @@ def check_lines(lines: DataFrame) -> DataFrame:
     return judged.withColumn("reason", layout_fault.when(F.col("bad_field").isNotNull(), "bad_number"))
 
 
-def is_sound() -> Column:
-    """Whether a checked line can be loaded."""
-    return F.col("reason").isNull()
-
-
-def sound_values(feed: Feed) -> dict[str, Column]:
-    """The typed fields of a sound, checked line of ``feed``, by column name. Its numbers need no second check."""
+def sound_rows(checked: DataFrame, feed: Feed, also: Sequence[str] = ()) -> DataFrame:
+    """The loadable lines of ``feed`` as typed rows, with the ``file_name`` and ``line_no`` they came from."""
 
-    def value(position: int, data_type: str) -> Column:
+    def value(position: int, field: Field) -> Column:
+        # The numbers were checked already, so a cast is enough.
         text = cell_value(_field_cell(position), "string")
-        return text if data_type == "string" else text.try_cast("double").try_cast(data_type)
-
-    return {field.column: value(position, field.data_type) for position, field in enumerate(feed.fields)}
+        typed = text if field.data_type == "string" else text.try_cast("double").try_cast(field.data_type)
+        return typed.alias(field.column)
 
-
-def sound_rows(checked: DataFrame, feed: Feed, also: Sequence[str] = ()) -> DataFrame:
-    """The loadable lines of ``feed`` as typed rows, with the ``file_name`` and ``line_no`` they came from."""
-    values = (value.alias(column) for column, value in sound_values(feed).items())
-    return checked.where(is_file_of(feed) & is_sound()).select(*also, *values, "file_name", "line_no")
+    values = (value(position, field) for position, field in enumerate(feed.fields))
+    return checked.where(is_file_of(feed) & F.col("reason").isNull()).select(*also, *values, "file_name", "line_no")
 
 
 def rejected_lines(checked: DataFrame) -> DataFrame:
     """The checked lines that can't be loaded, unchanged and with their reason."""
-    return checked.where(~is_sound()).select(*REJECT_COLUMNS)
+    return checked.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "bad_field", "line_text")
 
 
 def resolve_columns(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -217,11 +204,6 @@ def _data_lines(lines: DataFrame) -> DataFrame:
     return lines.where(_is_data_line())
 
 
-def _blank_files(lines: DataFrame) -> DataFrame:
-    """The names of files with a blank line, which may be all they have."""
-    return lines.where(~_is_data_line() & (F.col("line_no") != 1)).select("file_name")
-
-
 def _headers(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line_no") == 1).select("file_name", header_cells(F.col("line_text")).alias("header"))
 
@@ -241,6 +223,9 @@ def _index_of(name: Column) -> Column:
     return F.when(position > 0, position - 1).cast("int")
 
 
+def _field_names() -> Column:
+    return per_feed(lambda feed: literal_array([field.name for field in feed.fields]))
+
+
 def _is_complete() -> Column:
-    lacking = per_feed(lambda feed: F.array_except(literal_array([field.name for field in feed.fields]), "header"))
-    return F.array_size(lacking).eqNullSafe(0)
+    return F.array_size(F.array_except(_field_names(), "header")).eqNullSafe(0)

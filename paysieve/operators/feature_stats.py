@@ -39,7 +39,8 @@ def auc(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """
     ranked = _ranked_values(_feature_values(rows.where(is_labelled()), features, is_fraud()))
     wins = F.sum(F.col("first") * (F.col("second_before") + F.col("second") / 2))
-    return _per_feature(ranked, features, F.try_divide(wins, F.sum("first").cast("double") * F.sum("second")).alias("auc"))
+    pairs = F.sum("first").cast("double") * F.sum("second")
+    return _per_feature(ranked, features, F.try_divide(wins, pairs).alias("auc"))
 
 
 def drift(rows: DataFrame, features: Sequence[str], is_early: Column) -> DataFrame:
@@ -115,7 +116,7 @@ def _per_feature(values: DataFrame, features: Sequence[str], *figures: Column) -
 def _moments_per_task(numbers: DataFrame) -> DataFrame:
     """Per task and pair of columns ``a`` and ``b``: count, means, central moments and ranges over their common rows."""
     width = len(numbers.columns)
-    figures = ["n", "mean_a", "mean_b", "moment_aa", "moment_bb", "moment_ab", "min_a", "min_b", "max_a", "max_b"]
+    figures = ["n", "moment_ab", "mean_a", "mean_b", "moment_aa", "moment_bb", "min_a", "min_b", "max_a", "max_b"]
 
     # Nested, so that it travels to the executors by value and they need no copy of this package.
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,7 +149,8 @@ def _moments_per_task(numbers: DataFrame) -> DataFrame:
         offsets = sums / np.maximum(n, 1)
         means, spreads = origin[:, None] + offsets, squares - sums * offsets
         cross = products - sums * offsets.T
-        columns = [n[ab], means[ab], means[ba], spreads[ab], spreads[ba], cross[ab], lows[ab], lows[ba], highs[ab], highs[ba]]
+        by_side = [matrix[side] for matrix in (means, spreads, lows, highs) for side in (ab, ba)]
+        columns = [n[ab], cross[ab], *by_side]
         yield pa.record_batch([pairs.astype(np.int32), *columns], names=["pair", *figures])
 
     return numbers.mapInArrow(summarize, ", ".join(["pair int", *(f"{name} double" for name in figures)]))

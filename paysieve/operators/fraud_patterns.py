@@ -76,7 +76,7 @@ def flag_quality(bank: DataFrame) -> DataFrame:
 
 def amount_threshold_curve(feeds: DataFrame) -> DataFrame:
     """Per source, the exact precision and recall of alerting at or above each amount at which a fraud occurs."""
-    amounts = feeds.where(is_labelled()).select("data_source", finite("transaction_amount").alias("threshold"), "is_fraud")
+    amounts = feeds.where(is_labelled()).withColumn("threshold", finite("transaction_amount"))
     amounts = amounts.where(F.col("threshold").isNotNull())
     counts = amounts.groupBy("data_source", "threshold").agg(
         F.count("*").alias("rows"), F.count_if(is_fraud()).alias("frauds")

@@ -52,7 +52,8 @@ class HotKeys:
         """
         if not self.shares:
             return null_safe_join(facts, other, self._keys, how)
-        by_hash = F.map_from_arrays(literal_array(list(self.shares), "bigint"), literal_array(list(self.shares.values())))
+        hashes, counts = zip(*self.shares.items())
+        by_hash = F.map_from_arrays(literal_array(hashes, "bigint"), literal_array(counts))
         shares = F.when(self._key_hash.isin(*self.shares), by_hash[self._key_hash]).otherwise(1)
         salted = facts.withColumn("_salt", F.pmod(F.spark_partition_id(), shares))
         copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))

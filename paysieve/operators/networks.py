@@ -41,7 +41,7 @@ def transfer_components(bank: DataFrame) -> DataFrame:
     counts = ["transfer_count", "fraud_count"]
     with scratch_tables(bank.sparkSession) as keep:
         pairs = keep(account_pairs(bank))
-        ends = [pairs.select(F.col("sender").alias("account"), *counts), pairs.select(F.col("recipient").alias("account"))]
+        ends = [pairs.withColumnRenamed("sender", "account"), pairs.select(F.col("recipient").alias("account"))]
         sent = union_all(ends).groupBy("account").agg(*(F.sum(name).alias(name) for name in counts))
         accounts = keep(sent.withColumn("node", F.monotonically_increasing_id()))
 
@@ -145,11 +145,9 @@ def fraud_rings(bank: DataFrame, passes: int = 10, min_accounts: int = 3) -> Dat
         )
         by_suspicion = keep(rings.withColumns({"by_suspicion": -F.col("suspicion"), "by_cohesion": -F.col("cohesion")}))
         ranked = with_row_index(by_suspicion, ["by_suspicion", "by_cohesion", "ring"], "index")
-        return checkpoint(
-            salted_join(members, ranked, ["group"], "inner").select(
-                (F.col("index") + 1).alias("ring_rank"), "ring", "account", "account_count", *figures, "cohesion", "suspicion"
-            )
-        )
+        ranked = ranked.withColumn("ring_rank", F.col("index") + 1)
+        columns = ["ring_rank", "ring", "account", "account_count", *figures, "cohesion", "suspicion"]
+        return checkpoint(salted_join(members, ranked, ["group"], "inner").select(*columns))
 
 
 def _relabel(edges: DataFrame, names: DataFrame) -> DataFrame:
@@ -183,7 +181,8 @@ def _propagate_labels(pairs: DataFrame, passes: int, keep: Keep) -> DataFrame:
     does, which stops pairs from swapping groups for ever. Ties go by a hash that changes from pass to pass.
     """
     directions = one_row_each({"account": "sender", "voter": "recipient"}, {"account": "recipient", "voter": "sender"})
-    ties = keep(pairs.select(directions, "transfer_count").groupBy("account", "voter").agg(F.sum("transfer_count").alias("n")))
+    both_ways = pairs.select(directions, "transfer_count")
+    ties = keep(both_ways.groupBy("account", "voter").agg(F.sum("transfer_count").alias("n")))
     volumes = ties.groupBy("voter").agg(F.sum("n").alias("volume"))
     weight = F.ceil(F.col("n") / F.col("volume") * _WEIGHT_UNITS)
     neighbours = salted_join(ties, volumes, ["voter"]).select("account", "voter", weight.alias("weight"))

@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from paysieve.operators.frames import literal_array, with_column_once
 from paysieve.operators.joins import null_safe_join
@@ -29,8 +29,9 @@ class Slices:
     """Ranges of the sort order of ``columns`` that each hold a similar share of the rows of ``frame``."""
 
     def __init__(self, frame: DataFrame, columns: Sequence[str]):
-        self._position = F.struct(*columns)
         positions = frame.select(*columns)
+        position_type = StructType([StructField(field.name, field.dataType) for field in positions.schema])
+        self._position = F.struct(*columns).cast(position_type)
         row_count = positions.count()
         wanted = max(MIN_SLICES_PER_TASK * shuffle_partitions(frame.sparkSession), row_count // ROWS_PER_SLICE)
         sample_size = min(wanted, MAX_SLICES) * _SAMPLED_ROWS_PER_SLICE
@@ -38,19 +39,20 @@ class Slices:
         in_order = F.sort_array(F.collect_list(self._position))
         cuts = F.filter(in_order, lambda _, index: index % _SAMPLED_ROWS_PER_SLICE == 0)
         text, self._cut_count = sample.agg(F.to_json(cuts), F.size(cuts)).first()
-        self._cuts = F.sort_array(F.from_json(F.lit(text), ArrayType(positions.schema)))
+        self._cuts = F.sort_array(F.from_json(F.lit(text), ArrayType(position_type)))
 
     def assign(self, frame: DataFrame, name: str) -> DataFrame:
         """Add each row's slice number: how many cuts lie at or before it.
 
         The binary search takes one projection per bit of the number, which keeps it in generated code.
         """
-        passed = F.lit(0)
+        frame, passed = frame.withColumn("_position", self._position), F.lit(0)
         for bit in reversed(range(self._cut_count.bit_length())):
             further = passed + (1 << bit)
-            frame = frame.withColumn(name, F.when(F.get(self._cuts, further - 1) <= self._position, further).otherwise(passed))
+            reaches_further = F.get(self._cuts, further - 1) <= F.col("_position")
+            frame = frame.withColumn(name, F.when(reaches_further, further).otherwise(passed))
             passed = F.col(name)
-        return with_column_once(frame, name, passed)
+        return with_column_once(frame.drop("_position"), name, passed)
 
     def may_span(self, number: Column, keys: Sequence[str]) -> Column:
         """Whether a row's ``keys``, the leading sort columns, may also occur outside its slice ``number``."""

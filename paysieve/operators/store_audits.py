@@ -70,7 +70,8 @@ def replayed_batches(transactions: DataFrame, row_hash: Column | None = None) ->
 
     replays = []
     while not replays or not undecided.isEmpty():
-        earliest = undecided.groupBy("row_count", "hash_sum").agg(F.min(_BATCH).alias(_ORIGINAL), F.count("*").alias("n"))
+        alike = undecided.groupBy("row_count", "hash_sum")
+        earliest = alike.agg(F.min(_BATCH).alias(_ORIGINAL), F.count("*").alias("n"))
         suspects = undecided.join(earliest.where(F.col("n") > 1).drop("n"), ["row_count", "hash_sum"])
         verdicts = checkpoint(_compare_with_originals(rows, Lookup(suspects, [_BATCH])))
         replays.append(verdicts.where("is_equal").select(_BATCH, _ORIGINAL, "row_count"))

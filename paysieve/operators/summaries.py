@@ -145,7 +145,8 @@ def source_class_counts(totals: DataFrame) -> DataFrame:
 def source_shares(totals: DataFrame) -> DataFrame:
     """Each source's rows and their percentage of all rows, numbered from the largest source down."""
     by_size = Window.orderBy(F.desc("transaction_count"), F.asc_nulls_last("data_source"))
-    all_rows = F.sum("transaction_count").over(by_size.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    all_sources = by_size.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    all_rows = F.sum("transaction_count").over(all_sources)
     return (
         totals.groupBy("data_source")
         .agg(F.sum("transaction_count").alias("transaction_count"))
@@ -156,7 +157,8 @@ def source_shares(totals: DataFrame) -> DataFrame:
 def mean_amounts(totals: DataFrame) -> DataFrame:
     """The mean amount per source and named label."""
     mean = F.try_divide("total_amount", "amount_count")
-    return totals.select("data_source", "is_fraud", label_name("is_fraud").alias("fraud_label"), mean.alias("avg_amount"))
+    fraud_label = label_name("is_fraud").alias("fraud_label")
+    return totals.select("data_source", "is_fraud", fraud_label, mean.alias("avg_amount"))
 
 
 def class_medians(transactions: DataFrame) -> DataFrame:

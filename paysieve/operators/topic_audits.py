@@ -40,7 +40,7 @@ def key_census(messages: DataFrame) -> DataFrame:
     members = F.col("members")
     return (
         with_column_once(messages, "members", read_members(F.col("body")))
-        .select("sent_at", last_members(members).alias("members"), member_text(members, "data_source").alias("data_source"))
+        .withColumns({"data_source": member_text(members, "data_source"), "members": last_members(members)})
         .select("sent_at", "data_source", F.inline("members"))
         .groupBy("data_source", F.col("key").alias("field_name"), json_type(F.col("value")).alias("json_type"))
         .agg(

@@ -113,7 +113,8 @@ def trace_fraud_money(bank: DataFrame, within_steps: int = 24) -> DataFrame:
                 settled.append(keep(union_all(recent)))
                 unreached, recent = keep(unreached.join(settled[-1], "record_id", "anti")), []
             recent.append(reached)
-        return checkpoint(union_all(settled + recent).select("record_id", "name_orig", "name_dest", "hops", "origin_id"))
+        traced = union_all(settled + recent)
+        return checkpoint(traced.select("record_id", "name_orig", "name_dest", "hops", "origin_id"))
 
 
 def _with_step(payments: DataFrame) -> DataFrame:
@@ -197,7 +198,7 @@ def _triangles(links: DataFrame, within_steps: int) -> DataFrame:
     for end in ("name_orig", "name_dest"):
         ranked = HotKeys(links, [end]).join(ranked, standings.toDF(end, f"{end}_standing"), "inner")
     is_uphill = F.col("name_orig_standing") < F.col("name_dest_standing")
-    ranked = checkpoint(ranked.select(F.struct("name_orig", "name_dest", "step").alias("link"), is_uphill.alias("uphill")))
+    ranked = checkpoint(ranked.select(F.struct(*links.columns).alias("link"), is_uphill.alias("uphill")))
 
     x, y, z = map(F.col, "xyz")
     into = ranked.where(~F.col("uphill")).select(F.col("link").alias("x"))

@@ -22,7 +22,8 @@ def fraud_counts() -> list[Column]:
 
 def daily_fraud_trend(transactions: DataFrame, baseline_days: int = 7) -> DataFrame:
     """Each source's fraud rate per processing date, its rate over the days before, and the ``lift`` between them."""
-    days_before = Window.partitionBy("data_source").orderBy(F.unix_date("processed_date")).rangeBetween(-baseline_days, -1)
+    by_date = Window.partitionBy("data_source").orderBy(F.unix_date("processed_date"))
+    days_before = by_date.rangeBetween(-baseline_days, -1)
     baseline_rate = percent(F.sum("fraud_count").over(days_before), F.sum("transaction_count").over(days_before))
     return (
         transactions.where(F.col("processed_timestamp").isNotNull())

@@ -1,6 +1,7 @@
 -- One row per data line and header cell. A missing cell is null.
 SELECT *,
-    CASE WHEN regexp_full_match(cell, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *') AND isfinite(try_cast(cell AS DOUBLE))
+    CASE WHEN regexp_full_match(cell, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
+        AND isfinite(try_cast(cell AS DOUBLE))
         THEN cell::DOUBLE END AS number,
     CASE WHEN number = trunc(number) THEN try_cast(number AS INTEGER) END AS whole_number
 FROM (

@@ -1,5 +1,6 @@
 -- The key figures of the card feed, the bank feed and both together.
-SELECT dataset, count(record_id) AS row_count, coalesce(sum(is_fraud), 0)::BIGINT AS frauds, avg(is_fraud) * 100 AS rate,
+SELECT dataset, count(record_id) AS row_count,
+    coalesce(sum(is_fraud), 0)::BIGINT AS frauds, avg(is_fraud) * 100 AS rate,
     avg(transaction_amount) AS mean, min(transaction_amount) AS lowest, max(transaction_amount) AS highest,
     (quantile_disc(transaction_amount, 0.5) - quantile_disc(-transaction_amount, 0.5)) / 2 AS middle
 FROM (

@@ -9,7 +9,8 @@ SELECT feature,
     (avg(mean_rank) FILTER (label = 1) - (fraud_count + 1) / 2) / nullif(normal_count, 0) AS auc
 FROM card_columns
 LEFT JOIN (
-    SELECT *, rank() OVER (PARTITION BY feature ORDER BY x) + (count(*) OVER (PARTITION BY feature, x) - 1) / 2 AS mean_rank
+    SELECT *,
+        rank() OVER (PARTITION BY feature ORDER BY x) + (count(*) OVER (PARTITION BY feature, x) - 1) / 2 AS mean_rank
     FROM card_values
     WHERE label IN (0, 1)
 ) USING (feature)

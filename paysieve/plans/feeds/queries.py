@@ -64,7 +64,8 @@ def feed_comparison_report(spark: SparkSession, data_dir: str, run_date: date |
 
 def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values, distinct values and range of every column of both feeds."""
-    profiles = {feed.table: feed_audits.profile_columns(_feed(spark, data_dir, feed).drop("record_id")) for feed in FEEDS}
+    tables = {feed.table: _feed(spark, data_dir, feed).drop("record_id") for feed in FEEDS}
+    profiles = {name: feed_audits.profile_columns(rows) for name, rows in tables.items()}
     return union_labelled("table_name", profiles)
 
 

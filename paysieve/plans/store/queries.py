@@ -30,7 +30,8 @@ def enrich_store(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _working_store(spark)
     maintenance.enrich_store(_transactions(spark, data_dir), store)
     filled = ["processed_hour", "processed_day", "avg_amount_by_source", "amount_to_avg_ratio"]
-    return store.transactions().select("id", "data_source", finite("transaction_amount").alias("transaction_amount"), *filled)
+    amount = finite("transaction_amount").alias("transaction_amount")
+    return store.transactions().select("id", "data_source", amount, *filled)
 
 
 def score_store(spark: SparkSession, data_dir: str, rule: ScoringRule | None = amount_standing) -> DataFrame:

@@ -6,5 +6,7 @@ SELECT msg_partition, msg_offset, data_source,
     END AS reason,
     transaction_amount, transaction_amount / baseline AS amount_to_avg_ratio
 FROM read_messages
-LEFT JOIN (SELECT data_source, avg(amount) AS baseline FROM detail_rows GROUP BY ALL HAVING baseline > 0) USING (data_source)
+LEFT JOIN (
+    SELECT data_source, avg(amount) AS baseline FROM detail_rows GROUP BY ALL HAVING baseline > 0
+) USING (data_source)
 WHERE reason IS NOT NULL

@@ -8,13 +8,19 @@ from pyspark.sql import functions as F
 from paysieve.operators.joins import Lookup
 from paysieve.sources.files import Files
 
+_MIN_SPLITS = "spark.sql.files.minPartitionNum"
+
 
 def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of every file under ``folder``: ``file_name`` (relative), ``line_no`` (from 1) and ``line_text``.
 
     Large files are read in parallel blocks. A first pass counts the lines of each block, which numbers the lines
-    without shuffling them. The session's file split settings must not change while the result is in use.
+    without shuffling them. Every pass has to split the files alike, whereas Spark's default split follows the number
+    of live executors. ``spark.sql.files.minPartitionNum`` is therefore fixed at its current default if it is unset.
     """
+    if spark.conf.get(_MIN_SPLITS, None) is None:
+        spark.conf.set(_MIN_SPLITS, spark.sparkContext.defaultParallelism)
+
     path = F.regexp_replace("_metadata.file_path", r"\A[^/]*(//[^/]*)?", "")
     decoded_path = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
     root = Files(spark).qualified(folder).rstrip("/") + "/"
@@ -26,7 +32,8 @@ def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
     block = ["file_name", "block_start"]
-    earlier_lines = F.sum("line_count").over(Window.partitionBy("file_name").orderBy("block_start")) - F.col("line_count")
+    up_to_block = Window.partitionBy("file_name").orderBy("block_start")
+    earlier_lines = F.sum("line_count").over(up_to_block) - F.col("line_count")
     shifts = (
         lines.groupBy(*block)
         .agg(F.count("*").alias("line_count"), F.min("scan_position").alias("first_position"))

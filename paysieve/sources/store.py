@@ -89,11 +89,15 @@ class ParquetStore(Store):
         super().__init__(spark, root)
         self._next_id: int | None = None
 
+    def create(self) -> None:
+        super().create()
+        # Every job starts here, and another one may have written since this object last did.
+        self._next_id = None
+
     def reset(self) -> None:
         self._open_generation()
         for table, schema in TABLE_SCHEMAS.items():
             self.write(table, empty_frame(self.spark, schema), load="schema")
-        self._next_id = 1
 
     def read(self, table: str) -> DataFrame:
         path = f"{self._generation()}/{table}"
@@ -104,7 +108,6 @@ class ParquetStore(Store):
     def write(self, table: str, rows: DataFrame, load: str | None = None) -> None:
         """Add ``rows``, which bring their own ids, to a table. Writing under the same ``load`` name replaces them."""
         self.create()
-        self._next_id = None
         folder = f"{self._generation()}/{table}/load={load or f'bulk-{uuid.uuid4().hex}'}"
         conform(rows, TABLE_SCHEMAS[table]).write.mode("overwrite").parquet(folder)
 

@@ -58,7 +58,8 @@ def consume_strictly(source: MessageSource, store: Store) -> DataFrame:
     def write(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             quarantine.append(batch.where(~is_valid), batch_id)
-            store.append_batch(batch.where(is_valid).select(*STANDARD_COLUMNS, "processed_timestamp"), consumer, batch_id)
+            valid = batch.where(is_valid).select(*STANDARD_COLUMNS, "processed_timestamp")
+            store.append_batch(valid, consumer, batch_id)
 
     rows = judged.select(*TRACEABLE_ROWS, "sent_at", "reason", F.when(~is_valid, F.col("body")).alias("body"))
     source.run(batch_sink(rows, write, store.progress_folder(consumer)))

@@ -109,4 +109,5 @@ def _contest(test_rows: DataFrame, current: FraudModel, challenger: FraudModel)
         *(F.avg(log_loss(F.col(name))).alias(f"{name}_log_loss") for name in odds),
     )
     has_both_classes = F.col("test_frauds").between(1, F.col("test_rows") - 1)
-    return figures.withColumn("is_promoted", has_both_classes & (F.col("challenger_log_loss") < F.col("current_log_loss")))
+    is_better = F.col("challenger_log_loss") < F.col("current_log_loss")
+    return figures.withColumn("is_promoted", has_both_classes & is_better)

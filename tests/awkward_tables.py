@@ -14,7 +14,8 @@ ODD_TAGS = [None, "", " ", "bank_sim ", "BANK_SIM", "Combined", "é/ü=%", "😀
 TAGS = [CARD.tag] * 10 + [BANK.tag] * 18 + ODD_TAGS
 LABELS = [0] * 12 + [1] * 3 + [2, -1, None]
 NAMES = ["C0"] * 12 + [f"C{n}" for n in range(1, 16)] + ["M1", "M2", "m1", "c1", "C1 ", "", None, "😀", "ｚ"]
-AMOUNTS = [0.0, -0.0, -3.0, 0.001, 0.99, 9.0, 10.0, 89.99, 90.0, 93.5, 97.0, 100.0, 100.0, 100.01, 111.11, 999.99, 1000.0]
+AROUND_A_CASH_OUT = [89.99, 90.0, 93.5, 97.0, 100.0, 100.0, 100.01, 111.11]
+AMOUNTS = [0.0, -0.0, -3.0, 0.001, 0.99, 9.0, 10.0, *AROUND_A_CASH_OUT, 999.99, 1000.0]
 
 
 def awkward_tables(seed: int = 0) -> dict[str, list]:
@@ -69,14 +70,15 @@ def _card(random: Random) -> list[dict]:
         has_v4 = random.random() < 0.5
         special = {"v2": 0.1, "v3": None, "v4": random.random() if has_v4 else None, "v5": 0.3 if has_v4 else 7.0}
         elapsed = random.choice([-1.0, 0.0, 86_399.5, 86_400.0, *NOT_FINITE, *random.sample(range(172_800), 20)])
-        return {"record_id": record_id, "elapsed_s": elapsed, "amount": _amount(random), "is_fraud": label} | features | special
+        payment = {"record_id": record_id, "elapsed_s": elapsed, "amount": _amount(random), "is_fraud": label}
+        return payment | features | special
 
     return [row(record_id) for record_id in _ids(random, 300)]
 
 
 def _lines(random: Random) -> list[tuple]:
     valid = ["", "NA", "NaN", "null", '""', '"NA"', " 7 ", "+3", "1.", "1.0", "2e1", '"4"', "-0", "007", "2147483647"]
-    doubtful = [".5", "1e-2", "2147483648", "9223372036854775808", "1e999", "inf", "nan", "1d", "0x1", " ", "\t1", '"1,5"']
+    doubtful = [".5", "1e-2", str(2**31), str(2**63), "1e999", "inf", "nan", "1d", "0x1", " ", "\t1", '"1,5"']
     texts = ["C1", " C2 ", "ü", '"a,b"', '"say ""hi"""', '""""', "NA", "", "na", "12"]
 
     def cell(name: str) -> str:
@@ -92,6 +94,7 @@ def _lines(random: Random) -> list[tuple]:
     def files_of(feed: Feed) -> dict[str, list[str]]:
         names = [field.name for field in feed.fields]
         standard = {field.name: column for column, field in feed.standard_fields.items()}
+        quoted_header = ",".join(f'"{name}"' for name in names)
         layouts = {
             "shuffled": random.sample(names, len(names)),
             "memo": ["memo", *names],
@@ -102,8 +105,8 @@ def _lines(random: Random) -> list[tuple]:
             "cased": [name.swapcase() for name in names],
         }
         return {
-            **{f"{feed.name}/{name}.csv": [",".join(header), *data_lines(header, 12)] for name, header in layouts.items()},
-            f"{feed.name}/large.csv": ["\N{BYTE ORDER MARK}" + ",".join(f'"{name}"' for name in names), *data_lines(names, 120)],
+            **{f"{feed.name}/{kind}.csv": [",".join(head), *data_lines(head, 12)] for kind, head in layouts.items()},
+            f"{feed.name}/large.csv": ["\N{BYTE ORDER MARK}" + quoted_header, *data_lines(names, 120)],
             f"{feed.name}/header_only.csv": [",".join(names)],
             f"{feed.name}/blank_header.csv": ["", *data_lines(names, 2)],
             f"{feed.name.upper()}/elsewhere.csv": [",".join(names), *data_lines(names, 2)],
@@ -119,7 +122,8 @@ def _messages(random: Random) -> list[dict]:
     unreadable = [None, b"", b"null", b"[1]", b'[{"Amount": 1}]', b'{"Amount": 1', b'{"Amount": 1} x', b'{"a": "\xff"}']
 
     def body() -> bytes | None:
-        card = {"Time": 5.0, "V1": random.random(), "V28": -1, "Amount": _amount(random), "Class": random.choice(LABELS)}
+        features = {"V1": random.random(), "V28": -1}
+        card = {"Time": 5.0, **features, "Amount": _amount(random), "Class": random.choice(LABELS)}
         bank = {
             "step": random.choice([1, 2, 24]),
             "type": random.choice(["TRANSFER", "CASH_OUT", "PAYMENT"]),
@@ -131,10 +135,12 @@ def _messages(random: Random) -> list[dict]:
             "isFraud": random.choice(LABELS),
             "isFlaggedFraud": random.choice(LABELS),
         }
-        fields = {**random.choice([card, bank, bank, bank, card | bank, {}]), "data_source": random.choice([*TAGS, 7, False])}
+        payment = random.choice([card, bank, bank, bank, card | bank, {}])
+        fields = {**payment, "data_source": random.choice([*TAGS, 7, False])}
         members = list(fields.items())
         if random.random() < 0.3:
-            members.insert(random.randint(0, len(members)), (random.choice([*fields, "AMOUNT"]), random.choice(mistyped)))
+            place = random.randint(0, len(members))
+            members.insert(place, (random.choice([*fields, "AMOUNT"]), random.choice(mistyped)))
         text = "{" + ", ".join(f"{json.dumps(key)}: {json.dumps(value)}" for key, value in members) + "}"
         return random.choice(unreadable) if random.random() < 0.05 else (text + random.choice(["", "", "\n"])).encode()
 
@@ -163,12 +169,14 @@ def _transactions(random: Random) -> list[dict]:
     batches = [[payment() for _ in range(size)] for size in (200, 40, 30, 20, 12, 8, 5, 3, 2, 1)]
     one, other = batches[0][:2]
     batches += [random.sample(batch, len(batch)) for batch in (batches[1], batches[1], batches[4], batches[9])]
-    batches += [batches[2][1:], [one, one, other], [one, other, other], [{"transaction_time": 1.0}], [{"transaction_amount": 1.0}]]
+    batches += [batches[2][1:], [one, one, other], [one, other, other]]
+    batches += [[{"transaction_time": 1.0}], [{"transaction_amount": 1.0}]]
     days = [-9, -8, -7, -1, 0, 1, 6, 7, 12]
     times = random.sample([at(days=day, seconds=second) for day in days for second in (-1, 0, 3600)], len(batches))
     rows = [{**row, "processed_timestamp": time} for time, batch in zip(times, batches) for row in batch]
     rows += batches[5] * 2
-    return [{"id": row_id, "fraud_score": 0.5, "processed_hour": 99, **row} for row_id, row in zip(_ids(random, len(rows)), rows)]
+    stale = {"fraud_score": 0.5, "processed_hour": 99}
+    return [{"id": row_id, **stale, **row} for row_id, row in zip(_ids(random, len(rows)), rows)]
 
 
 def _summaries(random: Random, transactions: list[dict]) -> list[dict]:

@@ -110,4 +110,5 @@ def pairwise_auc(rows: pd.DataFrame, score: str) -> float:
 def transfer(record_id: int, sender: str, recipient: str, step: int = 1, **other: object) -> dict:
     """A row of the bank feed."""
     names = {"name_orig": sender, "name_dest": recipient}
-    return {"record_id": record_id, "step": step, "pay_type": "TRANSFER", "amount": 100.0, "is_fraud": 0, **names, **other}
+    usual = {"pay_type": "TRANSFER", "amount": 100.0, "is_fraud": 0}
+    return {"record_id": record_id, "step": step, **usual, **names, **other}

@@ -88,6 +88,7 @@ def test_heavy_recipients_are_found(spark, folder):
 
 
 def test_heavy_recipients_survive_more_names_than_the_sketch_holds(spark):
-    name = "case when id < 2000 then 'early' when id % 200 = 0 then 'thin' when id % 300 = 1 then 'light' else id || '' end"
+    name = """case when id < 2000 then 'early' when id % 200 = 0 then 'thin' when id % 300 = 1 then 'light'
+        else cast(id as string) end"""
     bank = spark.range(400_000, numPartitions=5).select(F.expr(name).alias("name_dest"))
     assert_heavy_recipients(sketches.approx_heavy_recipients(bank).collect(), bank.toPandas()["name_dest"])

@@ -108,7 +108,8 @@ def test_key_census_agrees_with_python(spark):
         for members in filter(None, map(python_members, bodies))
         for key, value in members.items()
     )
-    assert {tuple(row[:3]): row["message_count"] for row in key_census(as_messages(spark, bodies)).collect()} == expected
+    census = key_census(as_messages(spark, bodies)).collect()
+    assert {tuple(row[:3]): row["message_count"] for row in census} == expected
 
 
 @pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.name)
@@ -129,7 +130,7 @@ def test_standard_columns_and_rejection_reasons(spark):
     cases = {
         b'{"Time":10,"Amount":5.5,"Class":1.0,"data_source":"kaggle_fraud"}': (10, 5.5, 1, "kaggle_fraud", None),
         b'{"step":3,"amount":7.5,"isFraud":1,"data_source":"bank_sim"}': (3, 7.5, 1, "bank_sim", None),
-        b'{"step":3,"amount":1,"bank_amount":2,"isFraud":2,"data_source":"bank_sim"}': (3, 2, 2, "bank_sim", "bad_label"),
+        b'{"amount":1,"bank_amount":2,"isFraud":2,"data_source":"bank_sim"}': (0, 2, 2, "bank_sim", "bad_label"),
         b'{"Time":1,"step":2,"Amount":0,"amount":9,"Class":0,"isFraud":1}': (1, 0, 0, None, "unknown_source"),
         b'{"Time":1,"Amount":"12.5","Class":0,"data_source":"bank_sim"}': (1, 0, 0, "bank_sim", "no_amount"),
         b'{"amount":4,"isFlaggedFraud":1,"data_source":"bank_sim"}': (0, 4, 0, "bank_sim", "no_label"),

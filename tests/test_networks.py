@@ -58,7 +58,8 @@ def test_a_hub_is_matched_without_pairing_its_payments(spark):
 
     through_hub = hub_payments(spark, count, "TRANSFER")
     closing = frame(spark, "bank_feed", [transfer(2 * count, f"C{count}", "C0")]).select(through_hub.columns)
-    assert [row[:3] for row in sorted_rows(transfers.round_trips(through_hub.union(closing)))] == [(0, count, 2 * count)]
+    (trip,) = transfers.round_trips(through_hub.union(closing)).collect()
+    assert trip[:3] == (0, count, 2 * count)
     assert transfers.trace_fraud_money(through_hub).where("hops = 1 and origin_id = 0").count() == count
 
 
@@ -68,7 +69,8 @@ def test_planted_rings_are_separated_and_ranked_by_their_fraud(spark):
     bridges = [("A0", "B0"), ("B1", "C1"), ("C2", "D2")]
     payroll = [("hub", name) for name in ["A3", "B3", "C3", "D3", *(f"P{number}" for number in range(40))]]
     frauds = {pair for pair in inner if pair[0][0] == "C"} | {("A1", "A2")}
-    rows = [transfer(index, *pair, is_fraud=int(pair in frauds)) for index, pair in enumerate(inner + bridges + payroll)]
+    pairs = inner + bridges + payroll
+    rows = [transfer(index, *pair, is_fraud=int(pair in frauds)) for index, pair in enumerate(pairs)]
 
     members = networks.fraud_rings(frame(spark, "bank_feed", rows)).toPandas()
     found = [sorted(accounts) for _, accounts in members.groupby("ring_rank")["account"]]

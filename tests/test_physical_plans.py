@@ -37,7 +37,9 @@ def test_scans_read_only_the_columns_in_use(plan_of, name, columns):
     assert {column for schema in schemas for column in re.findall(r"(\w+):", schema)} == columns
 
 
-@pytest.mark.parametrize("name, condition", [("largest_frauds", "EqualNullSafe(is_fraud,1)"), ("preview_rows", "EqualTo(line_no,1)")])
+@pytest.mark.parametrize(
+    "name, condition", [("largest_frauds", "EqualNullSafe(is_fraud,1)"), ("preview_rows", "EqualTo(line_no,1)")]
+)
 def test_top_lists_filter_at_the_scan_and_cut_before_the_shuffle(plan_of, name, condition):
     plan = plan_of(name)
     assert condition in plan

@@ -17,7 +17,12 @@ from paysieve.sources.topics import FolderTopic
 from tests.support import assert_same_rows, at, frame, sorted_rows, sql_result
 
 MONDAY, TUESDAY = date(2024, 3, 25), date(2024, 3, 26)
-AMOUNTS = {("kaggle_fraud", 0): [0, 10, 20], ("kaggle_fraud", 1): [250], ("bank_sim", 0): [30, 1000], ("bank_sim", 1): [500, 750]}
+AMOUNTS = {
+    ("kaggle_fraud", 0): [0, 10, 20],
+    ("kaggle_fraud", 1): [250],
+    ("bank_sim", 0): [30, 1000],
+    ("bank_sim", 1): [500, 750],
+}
 
 
 @pytest.fixture
@@ -66,7 +71,8 @@ def test_the_export_is_one_file_that_a_rerun_replaces(transactions, reports, tmp
 
 
 def test_any_tag_survives_the_export(spark, reports):
-    tags = [None, "", " ", '""', '"', "\t", "a\nb", "a\r\nb", "a\rb", "\r", "\\", "\\N", "NULL", "#x", " é ", 'a"b', "\0"]
+    control_characters = ["\t", "a\nb", "a\r\nb", "a\rb", "\r", "\0"]
+    tags = [None, "", " ", '""', '"', "\\", "\\N", "NULL", "#x", " é ", 'a"b', *control_characters]
     rows = frame(spark, "stored_transactions", [{"data_source": tag, "transaction_amount": 0.1 + 0.2} for tag in tags])
     exported = reporting.export_totals(rows, reports, MONDAY)
     assert set(sorted_rows(exported)) == {(None, tag, 1, 0.1 + 0.2) for tag in tags}

@@ -37,7 +37,8 @@ def test_slices_split_a_hot_key(spark):
 @pytest.mark.parametrize("sample", ["all", "unrepresentative", "none"])
 def test_running_figures_equal_plain_windows_whatever_the_cuts(spark, sample):
     rows = skewed(spark)
-    like = {"all": rows, "unrepresentative": rows.withColumn("position", F.lit(7).cast("bigint")), "none": rows.limit(0)}
+    one_position = rows.withColumn("position", F.lit(7).cast("bigint"))
+    like = {"all": rows, "unrepresentative": one_position, "none": rows.limit(0)}
     whole = Window.partitionBy("key")
     before = whole.orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
 

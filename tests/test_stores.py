@@ -94,7 +94,8 @@ def test_a_keyed_table_keeps_the_latest_row_across_snapshots(spark, tmp_path):
 
 def test_appending_feeds_leaves_stored_rows_alone(spark, awkward_dir, stored, target):
     target.write(DETAIL_TABLE, stored)
-    new = maintenance.append_feeds(*(read_table(spark, awkward_dir, name) for name in ("card_feed", "bank_feed")), target)
+    card, bank = (read_table(spark, awkward_dir, name) for name in ("card_feed", "bank_feed"))
+    new = maintenance.append_feeds(card, bank, target)
     assert new.where("processed_timestamp is null").isEmpty()
     assert_same_rows(target.transactions().join(new, "id", "anti"), stored)
 
@@ -122,7 +123,7 @@ def test_the_repaired_table_has_no_replays(stored, target):
 
 def test_replays_are_exact_even_if_all_hashes_collide(spark):
     amounts = [[1.0, 2.0], [1.0, 1.0], [2.0, 1.0], [1.0, 1.0], [3.0, 3.0]]
-    rows = [{"processed_timestamp": at(days=day), "transaction_amount": x} for day, xs in enumerate(amounts) for x in xs]
+    rows = [{"processed_timestamp": at(days=n), "transaction_amount": x} for n, xs in enumerate(amounts) for x in xs]
     found = replayed_batches(frame(spark, "stored_transactions", rows), row_hash=F.lit(0))
     assert sorted_rows(found) == [(at(days=2), at(days=0), 2), (at(days=3), at(days=1), 2)]
 
@@ -133,9 +134,11 @@ def test_the_source_layout_is_lossless_and_pruned(spark, stored, tmp_path):
     source_layout.write_by_source(stored, folder)
     assert_same_rows(source_layout.read_all(spark, folder).select(stored.columns), stored)
     for tag in (None, "", "bank_sim ", "é/ü=%", "x" * 400):
-        assert_same_rows(source_layout.read_source(spark, folder, tag), stored.where(F.col("data_source").eqNullSafe(tag)))
+        expected = stored.where(F.col("data_source").eqNullSafe(tag))
+        assert_same_rows(source_layout.read_source(spark, folder, tag), expected)
 
-    one_source, one_day = source_layout.read_source(spark, folder, ""), source_layout.read_date(spark, folder, date(2024, 3, 25))
+    one_source = source_layout.read_source(spark, folder, "")
+    one_day = source_layout.read_date(spark, folder, date(2024, 3, 25))
     assert_same_rows(one_day, stored.where(F.col("processed_timestamp").between(at(), at(days=1, seconds=-1))))
     assert "PartitionFilters: [isnotnull(source_folder" in physical_plan(one_source)
     assert "PartitionFilters: [isnotnull(processed_date" in physical_plan(one_day)

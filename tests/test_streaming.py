@@ -185,7 +185,8 @@ def test_the_model_is_replaced_only_by_a_better_one(spark, tmp_path):
             for label in labels
         ]
 
-    history = frame(spark, "card_feed", [{"is_fraud": p["Class"], "v1": p["V1"], "v2": p["V2"]} for p in payments("V1")])
+    earlier = [{"is_fraud": payment["Class"], "v1": payment["V1"], "v2": payment["V2"]} for payment in payments("V1")]
+    history = frame(spark, "card_feed", earlier)
     deliveries = Deliveries(tmp_path / "topic")
     deliveries.add(card_messages(payments("V2")))
     (decision,) = scoring.refresh_model(history, deliveries.topic, f"{tmp_path}/job").collect()
