@@ -119,7 +119,8 @@ def _publish(spark: SparkSession, options: Namespace) -> None:
     feeds = [feed for feed in FEEDS if options.feed in (None, feed.name)]
     topic = open_topic(options.topic)
     rejects = ingest.publish_feeds(_lines(spark, options), topic, options.output, feeds, options.trial)
-    rejects.show(truncate=False)
+    rejects[ingest.REJECTED_FILES].show(truncate=80)
+    rejects[ingest.REJECTED_LINES].groupBy("reason").count().show()
 
 
 def _load(spark: SparkSession, options: Namespace) -> None:

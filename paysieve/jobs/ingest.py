@@ -27,21 +27,26 @@ QUARANTINE = "quarantine"
 
 def publish_feeds(
     lines: DataFrame, topic: Topic, rejects_folder: str, feeds: Sequence[Feed] = FEEDS, trial: bool = False
-) -> DataFrame:
+) -> dict[str, DataFrame]:
     """Publish every sound line of the files of ``feeds`` as a tagged JSON message; a ``trial`` publishes a sample.
 
-    The other lines are first written to the table ``rejected_lines``. Returns their number per file and reason.
+    The tables ``rejected_files`` and ``rejected_lines`` are written first, so that nothing is published unless its
+    rejects are on record. Returns the two tables by name.
     """
     own_lines = lines.where(functools.reduce(operator.or_, map(deliveries.is_file_of, feeds)))
     checked = deliveries.check_lines(own_lines)
-    rejected = write_table(deliveries.rejected_lines(checked), rejects_folder, REJECTED_LINES)
+    rejects = {
+        REJECTED_FILES: deliveries.incomplete_files(own_lines),
+        REJECTED_LINES: deliveries.rejected_lines(checked),
+    }
+    written = map_together(lines.sparkSession, lambda name: write_table(rejects[name], rejects_folder, name), rejects)
 
     def bodies(feed: Feed) -> DataFrame:
         rows = deliveries.sound_rows(checked, feed)
         return encode_messages(capped_sample(rows, ["file_name", "line_no"]) if trial else rows, feed)
 
     topic.publish(union_all(map(bodies, feeds)))
-    return rejected.groupBy("file_name", "reason").agg(F.count("*").alias("line_count"))
+    return dict(zip(rejects, written))
 
 
 def load_feeds(lines: DataFrame, folder: str) -> dict[str, DataFrame]:

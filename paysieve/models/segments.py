@@ -35,7 +35,9 @@ def account_segments(bank: DataFrame, segments: int = 6, starts: int = 3) -> Dat
         return senders.withColumn("segment", F.lit(0)).drop("mix")
 
     def cluster(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, weightCol="count", predictionCol="segment", maxIter=50).fit(mixes)
+        # Unlike the block solver, the row solver copes with fewer distinct mixes than segments.
+        estimator = KMeans(k=segments, seed=seed, weightCol="count", predictionCol="segment", maxIter=50, solver="row")
+        return estimator.fit(mixes)
 
     models = map_together(bank.sparkSession, cluster, range(starts))
     tightest = min(models, key=lambda model: model.summary.trainingCost)

@@ -39,9 +39,7 @@ def per_feed(value: Callable[[Feed], Column]) -> Column:
 
 def profile_files(lines: DataFrame) -> DataFrame:
     """Per file: its number of data lines, its columns, and whether it has every field of its feed."""
-    counts = lines.groupBy("file_name").agg(F.count_if(_is_data_line()).alias("row_count"))
-    files = counts.join(_headers(lines), "file_name", "left")
-    return files.withColumn("header", F.coalesce("header", literal_array([], "string"))).select(
+    return _files(lines).select(
         "file_name",
         "row_count",
         F.size("header").alias("column_count"),
@@ -50,6 +48,12 @@ def profile_files(lines: DataFrame) -> DataFrame:
     )
 
 
+def incomplete_files(lines: DataFrame) -> DataFrame:
+    """The feeds' files that can't be loaded at all, each with the ``missing_columns`` of its header."""
+    lacking = F.array_except(_field_names(), "header").alias("missing_columns")
+    return _files(lines).select("file_name", lacking).where(F.size("missing_columns") > 0)
+
+
 def preview_files(lines: DataFrame, rows: int = 5) -> DataFrame:
     """The first ``rows`` data lines of each file, one row per header cell; a missing cell is null.
 
@@ -208,6 +212,13 @@ def _headers(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line_no") == 1).select("file_name", header_cells(F.col("line_text")).alias("header"))
 
 
+def _files(lines: DataFrame) -> DataFrame:
+    """Every file with its ``row_count`` and its ``header``, which is empty if it has none."""
+    counts = lines.groupBy("file_name").agg(F.count_if(_is_data_line()).alias("row_count"))
+    files = counts.join(_headers(lines), "file_name", "left")
+    return files.withColumn("header", F.coalesce("header", literal_array([], "string")))
+
+
 def _with_cells(lines: DataFrame) -> DataFrame:
     return with_column_once(lines, "cells", split_cells(F.col("line_text")))
 

@@ -14,6 +14,7 @@ from paysieve.session import broadcast_limit, hot_key_rows, shuffle_partitions
 from paysieve.workspace import checkpoint
 
 _SAMPLED_ROWS_PER_SHARE = 50
+_EXACT_TYPES = ("int", "bigint", "string")
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -43,20 +44,22 @@ class HotKeys:
             .orderBy(F.desc("count"))
             .take(tasks)
         )
-        self.shares = {key_hash: min(tasks, math.ceil(count / sampled_per_share)) for key_hash, count in hottest}
+        self._shares = {key_hash: min(tasks, math.ceil(count / sampled_per_share)) for key_hash, count in hottest}
 
     def join(self, facts: DataFrame, other: DataFrame, how: str = "left") -> DataFrame:
         """Join with the hot keys salted; only for them are the rows of ``other`` copied.
 
-        The salt is the fact's input partition, which a retried task reproduces and which splits even identical rows.
+        A retried task must salt its rows as before. The salt therefore comes from the row's exactly computed columns
+        and from its input partition, which also splits identical rows.
         """
-        if not self.shares:
+        if not self._shares:
             return null_safe_join(facts, other, self._keys, how)
-        hashes, counts = zip(*self.shares.items())
-        by_hash = F.map_from_arrays(literal_array(hashes, "bigint"), literal_array(counts))
-        shares = F.when(self._key_hash.isin(*self.shares), by_hash[self._key_hash]).otherwise(1)
-        salted = facts.withColumn("_salt", F.pmod(F.spark_partition_id(), shares))
-        copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
+        hashes, counts = zip(*self._shares.items())
+        is_hot = self._key_hash.isin(*hashes)
+        shares = F.map_from_arrays(literal_array(hashes, "bigint"), literal_array(counts))[self._key_hash]
+        spread = F.hash(F.spark_partition_id(), *(name for name, kind in facts.dtypes if kind in _EXACT_TYPES))
+        salted = facts.withColumn("_salt", F.when(is_hot, F.pmod(spread, shares)).otherwise(0))
+        copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, shares - 1).otherwise(0))))
         return null_safe_join(salted, copied, [*self._keys, "_salt"], how).drop("_salt")
 
 

@@ -15,6 +15,7 @@ from paysieve.operators.frames import one_row_each, union_all
 from paysieve.operators.joins import HotKeys, salted_join
 from paysieve.operators.ordered import with_row_index
 from paysieve.operators.transfers import transfers
+from paysieve.session import hot_key_rows
 from paysieve.workspace import Keep, checkpoint, scratch_tables
 
 _PASSES_BETWEEN_WRITES = 5
@@ -64,11 +65,11 @@ def connected_components(edges: DataFrame, keep: Keep) -> DataFrame:
     separate components never meet.
     """
     levels = []
-    while not levels or not edges.isEmpty():
+    while (edge_count := edges.count()) or not levels:
         lowest = F.least(F.xxhash64("a"), F.xxhash64("b"))
         ends = edges.select(F.explode(F.array("a", "b")).alias("node"), lowest.alias("leader"))
         levels.append(keep(ends.groupBy("node").agg(F.min("leader").alias("leader"))))
-        edges = keep(_relabel(edges, levels[-1]))
+        edges = keep(_relabel(edges, levels[-1], may_have_hubs=edge_count > hot_key_rows(edges.sparkSession)))
 
     labels = None
     for depth, level in reversed(list(enumerate(levels))):
@@ -150,12 +151,15 @@ def fraud_rings(bank: DataFrame, passes: int = 10, min_accounts: int = 3) -> Dat
         return checkpoint(salted_join(members, ranked, ["group"], "inner").select(*columns))
 
 
-def _relabel(edges: DataFrame, names: DataFrame) -> DataFrame:
-    """The distinct undirected edges left when both ends take their new name from ``names`` (old, new).
-
-    Both inputs are written tables, so adaptive execution splits a hub's partition in these joins.
-    """
-    renamed = edges.toDF("a", "b").join(names.toDF("a", "new_a"), "a").join(names.toDF("b", "new_b"), "b")
+def _relabel(edges: DataFrame, names: DataFrame, may_have_hubs: bool = True) -> DataFrame:
+    """The distinct undirected edges left when both ends take their new name from ``names`` (old, new)."""
+    renamed = edges = edges.toDF("a", "b")
+    for end in edges.columns:
+        new_names = names.toDF(end, f"new_{end}")
+        if may_have_hubs:
+            renamed = HotKeys(edges, [end]).join(renamed, new_names, "inner")
+        else:
+            renamed = renamed.join(new_names, end)
     ends = [F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")]
     return renamed.where(F.col("new_a") != F.col("new_b")).select(*ends).distinct()
 

@@ -7,9 +7,8 @@ from collections.abc import Callable, Mapping
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from paysieve.session import map_together
+from paysieve.session import map_together, shuffle_partitions
 from paysieve.sources.files import Files
 
 # White space is data, and an empty text ("") is not a null (nothing between the tabs).
@@ -56,7 +55,7 @@ class ReportFolder:
     def save_dates(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a table whose ``report_date`` column names many dates, and return all of the table's dates."""
         path = f"{self._root}/{name}"
-        writer = rows.hint("rebalance", F.col("report_date")).write.partitionBy("report_date")
+        writer = rows.repartition(shuffle_partitions(self._spark), "report_date").write.partitionBy("report_date")
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from paysieve.functions.times import utc_date
 from paysieve.schemas import TRANSACTIONS, conform, ddl
+from paysieve.session import shuffle_partitions
 from paysieve.sources.tables import table_path
 
 _TABLE = "transactions_by_source"
@@ -18,12 +19,13 @@ _FOLDERS = {"source_folder": "string", "processed_date": "date"}
 def write_by_source(transactions: DataFrame, folder: str) -> None:
     """Lay out all of ``transactions`` under ``folder``, in place of an earlier layout.
 
-    Rebalancing gives each folder few files, yet splits a source and date that is too large for one task.
+    Range partitioning gives each folder few files, yet splits a source and date that is too large for one task.
     """
     keyed = conform(transactions, TRANSACTIONS).withColumns(
         {"source_folder": _folder_name(F.col("data_source")), "processed_date": utc_date("processed_timestamp")}
     )
-    writer = keyed.hint("rebalance", *map(F.col, _FOLDERS)).write.partitionBy(*_FOLDERS)
+    tasks = shuffle_partitions(transactions.sparkSession)
+    writer = keyed.repartitionByRange(tasks, *_FOLDERS, "id").write.partitionBy(*_FOLDERS)
     writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(table_path(folder, _TABLE))
 
 

@@ -78,7 +78,10 @@ def test_published_and_rejected_lines_add_up(spark, awkward_dir, tmp_path):
     rejects = ingest.publish_feeds(lines, topic, str(tmp_path), [BANK])
 
     rejected = read_table(spark, str(tmp_path), ingest.REJECTED_LINES).count()
-    assert rejects.agg(F.sum("line_count")).first()[0] == rejected
+    missing_columns = dict(rejects[ingest.REJECTED_FILES].collect())
+    assert missing_columns["bank/short.csv"] == ["step"]
+    assert len(missing_columns["bank/headless.csv"]) == len(BANK.fields)
+    assert "bank/header_only.csv" not in missing_columns
     assert topic.read(spark).count() + rejected == data_line_count(lines.where(is_file_of(BANK)))
 
 

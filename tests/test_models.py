@@ -11,6 +11,7 @@ from paysieve.jobs import training
 from paysieve.models.anomalies import with_anomaly_score
 from paysieve.models.fraud_scores import ALERT_SCORE, BANK_RECIPE, CARD_RECIPE, calibration, score_reasons
 from paysieve.models.logistic import FraudModel
+from paysieve.models.segments import account_segments
 from paysieve.operators.feature_stats import correlations
 from paysieve.plans.scoring import queries
 from paysieve.sources.tables import read_table
@@ -119,6 +120,12 @@ def test_segments_are_tight_and_stable(spark, request, tables):
     assert to_own.sum() <= ((points - points.mean()) ** 2).to_numpy().sum() / 2
 
 
+@pytest.mark.parametrize("pay_types", [["DEBIT"], ["DEBIT", "PAYMENT", "DEBIT"]])
+def test_fewer_mixes_than_segments_get_one_segment_each(spark, pay_types):
+    rows = [{"name_orig": f"C{number}", "pay_type": pay_type} for number, pay_type in enumerate(pay_types)]
+    assert account_segments(frame(spark, "bank_feed", rows)).select("segment").distinct().count() == len(set(pay_types))
+
+
 def test_reasons_by_hand(spark):
     model = FraudModel(-4.0, {"a": 2.0, "b": -1.0, "c": 1.0}, {"a": 1.0, "b": 0.0, "c": 1.0})
     schema = {"record_id": "bigint", "is_fraud": "int", "a": "double", "b": "double", "c": "double"}
