@@ -18,8 +18,8 @@ def is_fraud() -> Column:
 
 
 def is_labelled() -> Column:
-    """Whether a row belongs to one of the two classes."""
-    return F.coalesce(F.col("is_fraud").isin(*LABEL_NAMES), F.lit(False))
+    """Whether a row belongs to one of the two classes; null without a label."""
+    return F.col("is_fraud").isin(*LABEL_NAMES)
 
 
 def label_name(label: Column | str) -> Column:

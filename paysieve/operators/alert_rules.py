@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysieve.functions.numeric import finite, floor_divide
@@ -32,6 +32,26 @@ def suspicious_payments(payments: DataFrame, baselines: Lookup, large_ratio: flo
     return compared.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
+def in_busy_periods(payments: DataFrame, is_new: Column, window_micros: int, min_payments: int) -> DataFrame:
+    """The payments that have to be looked at after the new ones came in, with ``may_alert`` set.
+
+    A window that ends in one period reaches back into the one before. Its alert can only appear or change if those
+    two periods hold a new payment, and ``min_payments`` in all. Most senders never do.
+    """
+    dated = payments.withColumn("own_period", floor_divide("sent", window_micros))
+    by_period = Window.partitionBy("name_orig").orderBy("own_period")
+    with_previous, with_next = by_period.rangeBetween(-1, 0), by_period.rangeBetween(0, 1)
+    may_alert = F.max("has_new").over(with_previous) & (F.sum("count").over(with_previous) >= min_payments)
+    periods = (
+        dated.groupBy("name_orig", "own_period")
+        .agg(F.count("*").alias("count"), F.max(is_new).alias("has_new"))
+        .select("name_orig", "own_period", may_alert.alias("may_alert"))
+        .withColumn("is_needed", F.max("may_alert").over(with_next))
+        .where("is_needed")
+    )
+    return salted_join(dated, periods, ["name_orig", "own_period"], "inner").drop("own_period", "is_needed")
+
+
 def with_recent_activity(payments: DataFrame, window_micros: int) -> DataFrame:
     """Add ``recent_count`` and ``recent_amount``: the sender's payments in the window that ends at each ``sent``.
 

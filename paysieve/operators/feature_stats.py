@@ -39,7 +39,7 @@ def auc(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """
     ranked = _ranked_values(_feature_values(rows.where(is_labelled()), features, is_fraud()))
     wins = F.sum(F.col("first") * (F.col("second_before") + F.col("second") / 2))
-    pairs = F.sum("first").cast("double") * F.sum("second")
+    pairs = F.max("first_total").cast("double") * F.max("second_total")
     return _per_feature(ranked, features, F.try_divide(wins, pairs).alias("auc"))
 
 

@@ -68,7 +68,7 @@ def connected_components(edges: DataFrame, keep: Keep) -> DataFrame:
     while (edge_count := edges.count()) or not levels:
         lowest = F.least(F.xxhash64("a"), F.xxhash64("b"))
         ends = edges.select(F.explode(F.array("a", "b")).alias("node"), lowest.alias("leader"))
-        levels.append(keep(ends.groupBy("node").agg(F.min("leader").alias("leader"))))
+        levels.append(ends.groupBy("node").agg(F.min("leader").alias("leader")))
         edges = keep(_relabel(edges, levels[-1], may_have_hubs=edge_count > hot_key_rows(edges.sparkSession)))
 
     labels = None

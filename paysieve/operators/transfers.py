@@ -94,19 +94,28 @@ def trace_fraud_money(bank: DataFrame, within_steps: int = 24) -> DataFrame:
 
     A transfer follows another if its sender received that one at most ``within_steps`` earlier. The search is breadth
     first and runs until nothing new is reached. Each hop reduces the money's arrivals to one row per account and
-    step before the join, so incoming and outgoing transfers are never paired.
+    period before the join, so incoming and outgoing transfers are never paired.
     """
     timed = _with_step(transfers(bank))
     columns = ["record_id", "name_orig", "name_dest", "step"]
-    departure = ["name_orig", "step"]
+
+    def origin_if_followed(arrival: Column) -> Column:
+        return F.when((F.col("step") - arrival["step"]).between(0, within_steps), arrival["origin_id"])
+
     with scratch_tables(bank.sparkSession) as keep:
-        unreached = keep(timed.where(~is_fraud()).select(*columns))
-        busy_senders = HotKeys(unreached, departure)
+        period = _period(F.col("step"), within_steps).alias("period")
+        unreached = keep(timed.where(~is_fraud()).select(*columns, period))
+        busy_senders = HotKeys(unreached, ["name_orig", "period"])
         frauds = timed.where(is_fraud()).select(*columns, F.col("record_id").alias("origin_id"), F.lit(0).alias("hops"))
         settled, recent = [], [keep(frauds)]
         for hops in itertools.count(1):
-            onward = busy_senders.join(unreached, _tainted_hours(recent[-1], within_steps), "inner")
-            reached = keep(onward.join(union_all(recent), "record_id", "anti").withColumn("hops", F.lit(hops)))
+            reached = keep(
+                busy_senders.join(unreached, _arrivals(recent[-1], within_steps), "inner")
+                .select(*columns, F.array_min(F.transform("arrivals", origin_if_followed)).alias("origin_id"))
+                .where(F.col("origin_id").isNotNull())
+                .join(union_all(recent), "record_id", "anti")
+                .withColumn("hops", F.lit(hops))
+            )
             if reached.isEmpty():
                 break
             if len(recent) == _HOPS_BETWEEN_MERGES:
@@ -121,22 +130,27 @@ def _with_step(payments: DataFrame) -> DataFrame:
     return payments.where(F.col("step").isNotNull()).withColumn("step", F.col("step").cast("bigint"))
 
 
+def _period(step: Column, within_steps: int) -> Column:
+    """Time in blocks just long enough that two steps within reach lie in the same block or in adjacent ones."""
+    return floor_divide(step, within_steps + 1)
+
+
+def _each_period(first_step: Column, last_step: Column, within_steps: int) -> Column:
+    return F.explode(F.sequence(_period(first_step, within_steps), _period(last_step, within_steps)))
+
+
 def _cells_with_a_match(sent: DataFrame, cash_outs: DataFrame, within_steps: int) -> DataFrame:
     """Per transfer and amount band, the earliest step at which the recipient has a matching cash-out."""
     step, transfer = F.col("step"), F.col("transfer")
-
-    def period(hour: Column) -> Column:
-        return floor_divide(hour, within_steps + 1)
-
     cells = (
         cash_outs.groupBy("account", "band", "step")
         .agg(F.min("amount").alias("least"), F.max("amount").alias("greatest"))
-        .withColumn("period", F.explode(F.sequence(period(step - within_steps), period(step))))
+        .withColumn("period", _each_period(step - within_steps, step, within_steps))
     )
     wanted = sent.withColumn("bands_down", F.explode(F.lit(list(range(_BANDS_IN_RANGE))))).select(
         F.col("name_dest").alias("account"),
         (F.col("band") - F.col("bands_down")).alias("band"),
-        period(step).alias("period"),
+        _period(step, within_steps).alias("period"),
         (F.col("bands_down") == 0).alias("is_top_band"),
         F.struct("record_id", "step", "amount", "is_fraud").alias("transfer"),
     )
@@ -208,9 +222,15 @@ def _triangles(links: DataFrame, within_steps: int) -> DataFrame:
     return paths.join(closing, (y["name_dest"] == z["name_orig"]) & (z["name_dest"] == x["name_orig"]))
 
 
-def _tainted_hours(reached: DataFrame, within_steps: int) -> DataFrame:
-    """The senders and steps that follow the ``reached`` transfers, each with the lowest origin that leads to it."""
-    lowest_origin = F.min("origin_id").alias("origin_id")
-    arrivals = reached.groupBy(F.col("name_dest").alias("name_orig"), "step").agg(lowest_origin)
-    hours = arrivals.withColumn("step", F.explode(F.sequence("step", F.col("step") + within_steps)))
-    return hours.groupBy("name_orig", "step").agg(lowest_origin)
+def _arrivals(reached: DataFrame, within_steps: int) -> DataFrame:
+    """Per sender and period, the steps at which traced money arrived in time for it, each with its lowest origin.
+
+    A list holds at most two periods' steps.
+    """
+    return (
+        reached.groupBy(F.col("name_dest").alias("name_orig"), "step")
+        .agg(F.min("origin_id").alias("origin_id"))
+        .withColumn("period", _each_period(F.col("step"), F.col("step") + within_steps, within_steps))
+        .groupBy("name_orig", "period")
+        .agg(F.collect_list(F.struct("step", "origin_id")).alias("arrivals"))
+    )

@@ -9,16 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysieve.functions.numeric import floor_divide
 from paysieve.functions.payments import account
 from paysieve.functions.times import MICROS_PER_HOUR, MICROS_PER_MINUTE
 from paysieve.operators.alert_rules import (
+    in_busy_periods,
     matching_cash_outs,
     source_baselines,
     suspicious_payments,
     with_recent_activity,
 )
-from paysieve.operators.joins import salted_join
 from paysieve.operators.standardize import standardize
 from paysieve.schemas import MESSAGE_KEY, Schema
 from paysieve.sources.batch_tables import AppendTable, KeyedTable
@@ -83,21 +82,13 @@ def velocity_alerts(
     )
     history = AppendTable(spark, f"{folder}/history", dict(payments.dtypes))
     alerts = KeyedTable(spark, f"{folder}/alerts", VELOCITY_ALERTS, MESSAGE_KEY)
-    period = floor_divide("sent", window)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        # A new payment changes the windows that end in its own period or the next; those reach one period back.
-        new = history.append(batch, batch_id)
-        touched = (
-            new.withColumn("ahead", F.explode(F.lit([-1, 0, 1])))
-            .groupBy("name_orig", (period + F.col("ahead")).alias("touched_period"))
-            .agg((F.max("ahead") >= 0).alias("may_change"))
-        )
-        nearby = _history_around(history, new, 2 * window).withColumn("touched_period", period)
+        nearby = _history_around(history, history.append(batch, batch_id), 2 * window)
         with scratch_tables(spark) as keep:
-            context = keep(salted_join(nearby, touched, ["name_orig", "touched_period"], "inner"))
-            counted = with_recent_activity(context, window)
-            alerts.upsert(counted.where(F.col("may_change") & (F.col("recent_count") >= min_payments)), batch_id)
+            busy = keep(in_busy_periods(nearby, F.col("batch_id") == batch_id, window, min_payments))
+            counted = with_recent_activity(busy, window)
+            alerts.upsert(counted.where(F.col("may_alert") & (F.col("recent_count") >= min_payments)), batch_id)
 
     source.run(batch_sink(payments, write, f"{folder}/progress"))
     return alerts.read()
