@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -62,6 +63,8 @@ _OPTIONS = {
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the subcommand that ``arguments``, by default the process's own, name."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("paysieve").setLevel(logging.INFO)
     options.run(build_session(f"paysieve {options.command}"), options)
 
 

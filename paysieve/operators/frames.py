@@ -14,7 +14,7 @@ from paysieve.functions.numeric import as_column
 _ITEM_TYPES = {bool: "boolean", int: "int", str: "string"}
 
 
-def literal_array(values: Sequence[str | int], item_type: str | None = None) -> Column:
+def literal_array(values: Sequence, item_type: str | None = None) -> Column:
     """A constant array that enters the plan as one value, where ``lit`` would build an expression per item."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{item_type or _ITEM_TYPES[type(values[0])]}>")
 

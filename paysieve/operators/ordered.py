@@ -8,19 +8,20 @@ attached from a table with at most two rows per slice. The cuts affect only the
 from __future__ import annotations
 
 import itertools
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType
 
 from paysieve.operators.frames import literal_array, with_column_once
 from paysieve.operators.joins import null_safe_join
+from paysieve.schemas import ddl
 from paysieve.session import shuffle_partitions
 
 ROWS_PER_SLICE = 5_000_000
 MIN_SLICES_PER_TASK = 4
-MAX_SLICES = 50_000
+MAX_SLICES = 20_000
 _SAMPLED_ROWS_PER_SLICE = 16
 _ROW_INDEX_BITS = 33
 
@@ -30,37 +31,41 @@ class Slices:
 
     def __init__(self, frame: DataFrame, columns: Sequence[str]):
         positions = frame.select(*columns)
-        position_type = StructType([StructField(field.name, field.dataType) for field in positions.schema])
-        self._position = F.struct(*columns).cast(position_type)
+        self._types = dict(positions.dtypes)
         row_count = positions.count()
         wanted = max(MIN_SLICES_PER_TASK * shuffle_partitions(frame.sparkSession), row_count // ROWS_PER_SLICE)
         sample_size = min(wanted, MAX_SLICES) * _SAMPLED_ROWS_PER_SLICE
         sample = positions.sample(min(1.0, sample_size / max(row_count, 1)), seed=0)
-        in_order = F.sort_array(F.collect_list(self._position))
+
+        # The cuts return to Spark as JSON, so they are sorted as they will read back.
+        as_read_back = F.from_json(F.to_json(F.struct(*columns)), ddl(self._types))
+        in_order = F.sort_array(F.collect_list(as_read_back))
         cuts = F.filter(in_order, lambda _, index: index % _SAMPLED_ROWS_PER_SLICE == 0)
-        text, self._cut_count = sample.agg(F.to_json(cuts), F.size(cuts)).first()
-        self._cuts = F.sort_array(F.from_json(F.lit(text), ArrayType(position_type)))
+        self._cuts = json.loads(sample.agg(F.to_json(cuts)).first()[0])
 
     def assign(self, frame: DataFrame, name: str) -> DataFrame:
         """Add each row's slice number: how many cuts lie at or before it.
 
-        The binary search takes one projection per bit of the number, which keeps it in generated code.
+        A binary search finds one bit of the number per projection, which keeps it in generated code.
         """
-        frame, passed = frame.withColumn("_position", self._position), F.lit(0)
-        for bit in reversed(range(self._cut_count.bit_length())):
-            further = passed + (1 << bit)
-            reaches_further = F.get(self._cuts, further - 1) <= F.col("_position")
-            frame = frame.withColumn(name, F.when(reaches_further, further).otherwise(passed))
-            passed = F.col(name)
-        return with_column_once(frame.drop("_position"), name, passed)
+        position = F.struct(*self._types).cast(f"struct<{ddl(self._types)}>")
+        frame, higher_bits = frame.withColumn("_position", position), F.lit(0)
+        for bit in reversed(range(len(self._cuts).bit_length())):
+            deciding_cuts = self._literal(self._cuts[2**bit - 1 :: 2 ** (bit + 1)], list(self._types))
+            is_set = F.when(F.get(deciding_cuts, higher_bits) <= F.col("_position"), 1).otherwise(0)
+            frame, higher_bits = frame.withColumn(name, higher_bits * 2 + is_set), F.col(name)
+        return with_column_once(frame.drop("_position"), name, higher_bits)
 
     def may_span(self, number: Column, keys: Sequence[str]) -> Column:
         """Whether a row's ``keys``, the leading sort columns, may also occur outside its slice ``number``."""
         if not keys:
             return F.lit(True)
-        edges = (F.get(self._cuts, number - 1), F.get(self._cuts, number))
-        lower, upper = (F.struct(*(edge[key].alias(key) for key in keys)) == F.struct(*keys) for edge in edges)
-        return lower | upper
+        keys_at_cuts = self._literal(self._cuts, keys)
+        return (F.get(keys_at_cuts, number - 1) == F.struct(*keys)) | (F.get(keys_at_cuts, number) == F.struct(*keys))
+
+    def _literal(self, cuts: Sequence[dict], columns: Sequence[str]) -> Column:
+        types = {name: self._types[name] for name in columns}
+        return literal_array([{name: cut.get(name) for name in columns} for cut in cuts], f"struct<{ddl(types)}>")
 
 
 def running_sums(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from abc import ABC, abstractmethod
 
@@ -22,6 +23,8 @@ TABLE_SCHEMAS: dict[str, Schema] = {DETAIL_TABLE: TRANSACTIONS, SUMMARY_TABLE: S
 
 _GENERATION = "generation-"
 
+logger = logging.getLogger(__name__)
+
 
 class Store(ABC):
     """What the jobs need from a store. One job writes to it at a time.
@@ -127,3 +130,4 @@ class ParquetStore(Store):
                 self.write(DETAIL_TABLE, detail, load)
                 self.write(SUMMARY_TABLE, batch_summaries(detail, batch_id), load)
         self._next_id = first_id + row_count
+        logger.info("%s stored %d rows from batch %d", consumer, row_count, batch_id)

@@ -66,18 +66,26 @@ def consume_strictly(source: MessageSource, store: Store) -> DataFrame:
     return quarantine.read()
 
 
-def consume_first_copies(source: MessageSource, store: Store) -> None:
+def consume_first_copies(source: MessageSource, store: Store, forget_after: str | None = None) -> None:
     """Store each distinct body once, however far apart its copies are sent. Null bodies are dropped.
 
     The state holds a SHA-256 digest per body, with the first and last batch time it was seen at; a body is new while
     the two are equal. Unlike ``dropDuplicates``, an aggregation merges copies before the shuffle, so a flood of one
     message doesn't land on one task.
+
+    A time ``forget_after``, such as ``"30 days"``, bounds the state instead. Copies sent further apart may then be
+    stored again, and a message that is later than that is dropped.
     """
     stream = standard_stream(store.spark, source).where(F.col("body").isNotNull())
-    sightings = stream.groupBy(F.unhex(F.sha2("body", 256)).alias("digest"), *STANDARD_COLUMNS).agg(
-        F.min("processed_timestamp").alias("first_seen"), F.max("processed_timestamp").alias("processed_timestamp")
-    )
-    first_copies = sightings.where(F.col("first_seen") == F.col("processed_timestamp"))
+    digest = F.unhex(F.sha2("body", 256)).alias("digest")
+    rows = stream.select(digest, "sent_at", *STANDARD_COLUMNS, "processed_timestamp")
+    if forget_after:
+        first_copies = rows.withWatermark("sent_at", forget_after).dropDuplicatesWithinWatermark(["digest"])
+    else:
+        sightings = rows.groupBy("digest", *STANDARD_COLUMNS).agg(
+            F.min("processed_timestamp").alias("first_seen"), F.max("processed_timestamp").alias("processed_timestamp")
+        )
+        first_copies = sightings.where(F.col("first_seen") == F.col("processed_timestamp"))
     source.run(store_sink(first_copies, store, "first-copy-consumer", output_mode="update"))
 
 

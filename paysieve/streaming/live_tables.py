@@ -1,7 +1,7 @@
 """Tables that a stream keeps current. Each job keeps its table and its progress under ``folder`` and returns the table.
 
-Messages can be days late and must still count, so no watermark is set. The state stays small regardless: one row per
-time slot and source, or one per account.
+Messages can be days late and must still count, so by default no watermark is set. The state doesn't grow with the
+messages regardless: it has one row per time slot and source, or one per account.
 """
 
 from __future__ import annotations
@@ -42,13 +42,24 @@ def running_totals(stored: DataFrame, source: MessageSource, folder: str) -> Dat
 
 
 def window_fraud_rates(
-    spark: SparkSession, source: MessageSource, folder: str, length: str = "1 hour", every: str = "15 minutes"
+    spark: SparkSession,
+    source: MessageSource,
+    folder: str,
+    length: str = "1 hour",
+    every: str = "15 minutes",
+    close_after: str | None = None,
 ) -> DataFrame:
-    """Each source's volume and fraud rate in sliding windows of sending time. Late messages correct their windows."""
+    """Each source's volume and fraud rate in sliding windows of sending time.
+
+    Late messages correct their windows, for ever or for the time ``close_after``, such as ``"3 days"``.
+    """
+    messages = source.read_stream(spark)
     windows = (
-        standardize(source.read_stream(spark))
-        .groupBy(F.window("sent_at", length, every)["start"].alias("window_start"), "data_source")
+        standardize(messages.withWatermark("sent_at", close_after) if close_after else messages)
+        .groupBy(F.window("sent_at", length, every), "data_source")
         .agg(*fraud_counts(), F.sum("transaction_amount").alias("total_amount"))
+        .select(F.col("window.start").alias("window_start"), "*")
+        .drop("window")
     )
     return _keep_current(windows, ["window_start", "data_source"], source, folder)
 

@@ -152,6 +152,19 @@ def test_a_failing_sink_ends_a_running_job(spark, awkward_dir, tmp_path):
     assert "healthy" not in [query.name for query in spark.streams.active]
 
 
+def test_state_can_be_bounded_at_the_price_of_very_late_messages(spark, tmp_path):
+    deliveries, store = Deliveries(tmp_path / "topic"), ParquetStore(spark, f"{tmp_path}/store")
+    amounts_and_days = [[(1, 0), (1, 0), (2, 10)], [(2, 10), (3, 9)], [(4, 0), (1, 10)]]
+    for batch in amounts_and_days:
+        rows = [(0, 0, at(days=day), json.dumps({"Amount": amount}).encode()) for amount, day in batch]
+        deliveries.add(arrow_table("topic_messages", rows))
+        consumers.consume_first_copies(deliveries.topic, store, forget_after="2 days")
+        days = live_tables.window_fraud_rates(spark, deliveries.topic, f"{tmp_path}/days", "1 day", "1 day", "2 days")
+
+    assert sorted_rows(store.transactions().select("transaction_amount")) == [(1,), (1,), (2,), (3,)]
+    assert [row[-1] for row in sorted_rows(days)] == [2, 3, 5]
+
+
 def test_live_scores_find_frauds(spark, large_sample_dir):
     scores = stream_model_scores(spark, large_sample_dir).toPandas()
     assert scores["fraud_score"].between(0, 1).all()
