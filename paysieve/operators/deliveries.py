@@ -24,7 +24,7 @@ from paysieve.functions.csv_cells import (
 from paysieve.operators.frames import literal_array, with_column_once
 from paysieve.operators.joins import Lookup
 from paysieve.operators.ordered import running_sums
-from paysieve.workspace import checkpoint
+from paysieve.workspace import checkpoint, spread_if_small
 
 
 def is_file_of(feed: Feed) -> Column:
@@ -84,7 +84,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     headers = Lookup(_headers(lines), ["file_name"])
     cell = F.col("cell")
     counts = (
-        _with_cells(headers.attach_to(_data_lines(lines), "inner"))
+        _split_data_lines(lines, headers)
         .where(F.size("cells") == F.size("header"))
         .select("file_name", F.posexplode("cells").alias("index", "cell"))
         .groupBy("file_name", "index")
@@ -151,7 +151,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
         .when(F.size("cells") != F.size("header"), "cell_count")
     )
     bad_field = F.get("header", F.array_min(F.zip_with("field_cells", field_types, index_if_bad)))
-    split = _with_cells(Lookup(layouts, ["file_name"]).attach_to(_data_lines(lines)))
+    split = _split_data_lines(lines, Lookup(layouts, ["file_name"]))
     judged = with_column_once(split, "bad_field", F.when(layout_fault.isNull() & ~per_feed(is_plain), bad_field))
     return judged.withColumn("reason", layout_fault.when(F.col("bad_field").isNotNull(), "bad_number"))
 
@@ -192,8 +192,8 @@ def resolve_columns(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     values = (cell_value(F.get("cells", F.col(f"{name}_cell")), kind).alias(name) for name, kind in types.items())
     resolved = (
-        _with_cells(layouts.attach_to(_data_lines(lines), "inner").where(F.size(missing) == 0))
-        .where(F.size("cells") == F.col("width"))
+        _split_data_lines(lines, layouts)
+        .where((F.size(missing) == 0) & (F.size("cells") == F.col("width")))
         .select("file_name", "line_no", *values, per_feed(lambda feed: F.lit(feed.tag)).alias("data_source"))
     )
     files = layouts.attach_to(lines.select("file_name").distinct())
@@ -219,8 +219,10 @@ def _files(lines: DataFrame) -> DataFrame:
     return files.withColumn("header", F.coalesce("header", literal_array([], "string")))
 
 
-def _with_cells(lines: DataFrame) -> DataFrame:
-    return with_column_once(lines, "cells", split_cells(F.col("line_text")))
+def _split_data_lines(lines: DataFrame, layouts: Lookup) -> DataFrame:
+    """The data lines with their ``cells`` and their file's row of ``layouts``."""
+    placed = layouts.attach_to(spread_if_small(_data_lines(lines)))
+    return with_column_once(placed, "cells", split_cells(F.col("line_text")))
 
 
 def _field_cell(position: int) -> Column:

@@ -27,6 +27,11 @@ class Files:
         system, location = self._resolve(path)
         return system.isFile(location)
 
+    def size(self, path: str) -> int:
+        """The length of a file in bytes."""
+        system, location = self._resolve(path)
+        return system.getFileStatus(location).getLen()
+
     def qualified(self, path: str) -> str:
         """The absolute path of ``path`` within its file system."""
         system, location = self._resolve(path)

@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,10 @@ from paysieve.sources.files import Files
 
 Keep = Callable[[DataFrame], DataFrame]
 
+_FEW_FILES = 16
+_BYTES_WORTH_A_TASK = 256 * 2**10
+_SMALL_INPUT_BYTES = 256 * 2**20
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without the setting."""
@@ -56,6 +61,17 @@ def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
         yield keep
 
 
+def spread_if_small(frame: DataFrame) -> DataFrame:
+    """Share the rows of a few small files among all cores before costly work. Large inputs are never shuffled."""
+    spark, paths = frame.sparkSession, frame.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if len(paths) >= min(cores, _FEW_FILES):
+        return frame
+    size = sum(Files(spark).size(unquote(path)) for path in paths)
+    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+    return frame.repartition(tasks) if len(paths) < tasks and size <= _SMALL_INPUT_BYTES else frame
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache ``frame`` for the length of a block. Its lineage stays, so lost blocks are computed again."""
