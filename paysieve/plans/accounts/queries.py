@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paysieve.operators import accounts, networks, sketches, transfers
+from paysieve.operators import accounts, backtest, networks, sketches, transfers
 from paysieve.sources.tables import read_table, write_table
 from paysieve.workspace import working_folder
 
@@ -65,6 +65,12 @@ def transfer_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return transfers.round_trips(_bank(spark, data_dir))
 
 
+def fraud_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The precision and recall of each detection rule, and how many frauds only it catches."""
+    bank = _bank(spark, data_dir)
+    return backtest.backtest(bank, backtest.standard_rules(bank))
+
+
 def fraud_money_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transfer that stolen money can have reached, and from which fraud."""
     return transfers.trace_fraud_money(_bank(spark, data_dir))

@@ -5,12 +5,13 @@ from __future__ import annotations
 import itertools
 from random import Random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from paysieve.operators import networks, transfers
-from paysieve.plans.accounts.queries import fraud_ring_discovery, pseudonymize_bank_feed
-from tests.support import frame, read_pandas, sorted_rows, transfer
+from paysieve.plans.accounts.queries import fraud_ring_discovery, fraud_rule_backtest, pseudonymize_bank_feed
+from tests.support import frame, read_pandas, sorted_rows, sql_result, transfer
 
 
 def test_a_long_chain_is_one_component(spark):
@@ -92,6 +93,30 @@ def test_ring_figures_equal_a_recount(spark, sample_dir):
     assert rings.sort_values("ring_rank")["suspicion"].is_monotonic_decreasing
 
 
+def test_the_backtest_equals_set_arithmetic(spark, awkward_dir):
+    def ids(query, *columns):
+        return {record_id for row in sorted_rows(sql_result(awkward_dir, query).select(columns)) for record_id in row}
+
+    bank = read_pandas(awkward_dir, "bank_feed").set_index("record_id").replace([np.inf, -np.inf], np.nan)
+    rules = {
+        "bank_flag": set(bank.query("is_flagged == 1").index),
+        "empties_sender": set(bank.query("amount > 0 and abs(amount - old_balance_orig) <= 0.005").index),
+        "balance_mismatch": ids("balance_mismatches", "record_id"),
+        "cash_out_pair": ids("transfer_cash_out_pairs", "transfer_id", "cash_out_id"),
+        "round_trip": ids("transfer_round_trips", "first_id", "second_id", "third_id"),
+    }
+    frauds, labelled = (set(bank.index[bank["is_fraud"].isin(labels)]) for labels in ([1], [0, 1]))
+
+    def figures(rule):
+        alerts, caught = rules[rule] & labelled, rules[rule] & frauds
+        alone = caught.difference(*(other for name, other in rules.items() if name != rule))
+        amount = bank.loc[list(caught), "amount"].sum()
+        return len(alerts), len(caught), len(alone), amount, len(caught) / len(alerts), len(caught) / len(frauds)
+
+    found = {row[0]: row[1:] for row in fraud_rule_backtest(spark, awkward_dir).collect()}
+    assert found == {rule: pytest.approx(figures(rule)) for rule in rules}
+
+
 def test_released_tokens_link_exactly_the_same_names(spark, awkward_dir):
     # The keys are made up for the test.
     released, other = (pseudonymize_bank_feed(spark, awkward_dir, key).toPandas() for key in ("one", "two"))

@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 import re
-from pathlib import Path
 
 import pytest
 
 from paysieve.operators.standardize import standardize
 from paysieve.plans.catalog import named_queries
 from paysieve.sources.tables import read_table
-from paysieve.workspace import scratch_tables
 from tests.support import physical_plan
 
 QUERIES = named_queries()
@@ -55,10 +53,3 @@ def test_filters_do_not_parse_messages_again(spark, sample_dir):
     rows = standardize(read_table(spark, sample_dir, "topic_messages"))
     filtered = rows.where("transaction_amount > 5 and data_source = 'bank_sim'")
     assert physical_plan(filtered).count("from_json") == physical_plan(rows).count("from_json") == 2
-
-
-def test_scratch_tables_are_removed(spark):
-    with scratch_tables(spark) as keep:
-        files = [Path(uri.removeprefix("file:")) for uri in keep(spark.range(3)).inputFiles()]
-        assert files and all(file.exists() for file in files)
-    assert not any(file.exists() for file in files)

@@ -67,6 +67,21 @@ def test_a_reset_forgets_rows_and_progress(store, awkward_dir):
         assert_same_rows(store.transactions().select(*STANDARD_COLUMNS), sql_result(awkward_dir, "consume_to_store"))
 
 
+def test_a_batch_survives_the_loss_of_its_cached_rows(spark, tmp_path):
+    class ForgetfulStore(ParquetStore):
+        def write(self, table, rows, load=None):
+            block_managers = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().master()
+            for cached_id in list(spark.sparkContext._jsc.getPersistentRDDs()):
+                block_managers.removeRdd(cached_id, True)
+            super().write(table, rows, load)
+
+    store = ForgetfulStore(spark, str(tmp_path))
+    store.append_batch(batch(spark, 0, range(100)).repartition(5, "transaction_amount"), "consumer", 0)
+    detail = store.transactions().toPandas()
+    assert sorted(detail["id"] - 1) == sorted(detail["transaction_amount"]) == list(range(100))
+    assert sorted_rows(store.summaries().select("transaction_count")) == [(100,)]
+
+
 def test_a_missing_store_is_an_error(target):
     with pytest.raises(FileNotFoundError):
         target.transactions()
