@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from paysieve.functions.numeric import finite, sum_or_zero
 from paysieve.functions.payments import is_fraud
 from paysieve.operators.frames import one_row_each, union_all
-from paysieve.operators.joins import HotKeys, salted_join
+from paysieve.operators.joins import HotKeys, null_safe_join, salted_join
 from paysieve.operators.ordered import with_row_index
 from paysieve.operators.transfers import transfers
 from paysieve.session import hot_key_rows
@@ -68,15 +68,19 @@ def connected_components(edges: DataFrame, keep: Keep) -> DataFrame:
     while (edge_count := edges.count()) or not levels:
         lowest = F.least(F.xxhash64("a"), F.xxhash64("b"))
         ends = edges.select(F.explode(F.array("a", "b")).alias("node"), lowest.alias("leader"))
-        levels.append(ends.groupBy("node").agg(F.min("leader").alias("leader")))
-        edges = keep(_relabel(edges, levels[-1], may_have_hubs=edge_count > hot_key_rows(edges.sparkSession)))
+        leaders = ends.groupBy("node").agg(F.min("leader").alias("leader"))
+        may_have_hubs = edge_count > hot_key_rows(edges.sparkSession)
+        levels.append((len(levels), leaders, may_have_hubs))
+        edges = keep(_relabel(edges, leaders, may_have_hubs))
 
+    # Back from the last pass: a node takes its leader's label, or names the component if that leader was all of it.
     labels = None
-    for depth, level in reversed(list(enumerate(levels))):
+    for depth, leaders, may_have_hubs in reversed(levels):
         label = F.struct(F.lit(depth).alias("depth"), "leader")
         if labels is not None:
-            level, label = level.join(labels.toDF("leader", "label"), "leader", "left"), F.coalesce("label", label)
-        labels = level.select("node", label.alias("label"))
+            join = salted_join if may_have_hubs else null_safe_join
+            leaders, label = join(leaders, labels.toDF("leader", "label"), ["leader"]), F.coalesce("label", label)
+        labels = leaders.select("node", label.alias("label"))
     return labels
 
 

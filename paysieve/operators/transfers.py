@@ -168,7 +168,8 @@ def _first_match_in_cell(searches: DataFrame, cash_outs: DataFrame) -> DataFrame
     """The matching cash-out with the lowest id in each searched cell.
 
     Within one band only one end of the range can exclude a cash-out. Sorted toward that end, the matches are exactly
-    the cash-outs that come before the transfer, so a running extreme finds the one wanted.
+    the cash-outs that come before the transfer, so a running maximum, with the ids' order reversed, finds the one
+    wanted.
     """
     cell = ["account", "band", "step"]
     is_top_band, amount, sent = F.col("is_top_band"), F.col("amount"), F.col("transfer")["amount"]
@@ -197,7 +198,7 @@ def _triangles(links: DataFrame, within_steps: int) -> DataFrame:
     """Each cycle of three links ``x``, ``y``, ``z`` once, unless ``x`` and ``y`` lie too far apart in time.
 
     A cycle is looked for only from its least connected account, between ``x`` and ``y``. An account has few
-    neighbours that are better connected than itself, so a hub's links are never combined with each other.
+    neighbours that are better connected than itself, so a hub's links to its many customers are never paired up.
     """
     links = checkpoint(links)
     ends = one_row_each({"name": "name_orig", "sends": F.lit(True)}, {"name": "name_dest", "sends": F.lit(False)})
@@ -214,12 +215,16 @@ def _triangles(links: DataFrame, within_steps: int) -> DataFrame:
     is_uphill = F.col("name_orig_standing") < F.col("name_dest_standing")
     ranked = checkpoint(ranked.select(F.struct(*links.columns).alias("link"), is_uphill.alias("uphill")))
 
-    x, y, z = map(F.col, "xyz")
+    x, y = F.col("x"), F.col("y")
     into = ranked.where(~F.col("uphill")).select(F.col("link").alias("x"))
     out_of = ranked.where("uphill").select(F.col("link").alias("y"))
-    closing = ranked.select(F.col("link").alias("z"))
-    paths = into.join(out_of, (x["name_dest"] == y["name_orig"]) & (F.abs(x["step"] - y["step"]) <= within_steps))
-    return paths.join(closing, (y["name_dest"] == z["name_orig"]) & (z["name_dest"] == x["name_orig"]))
+    open_paths = (
+        into.join(out_of, x["name_dest"] == y["name_orig"])
+        .where((x["name_orig"] != y["name_dest"]) & (F.abs(x["step"] - y["step"]) <= within_steps))
+        .withColumns({"name_orig": y["name_dest"], "name_dest": x["name_orig"]})
+    )
+    closing = ranked.select("link.name_orig", "link.name_dest", F.col("link").alias("z"))
+    return salted_join(open_paths, closing, ["name_orig", "name_dest"], "inner")
 
 
 def _arrivals(reached: DataFrame, within_steps: int) -> DataFrame:

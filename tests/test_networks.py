@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from paysieve.operators import networks, transfers
 from paysieve.plans.accounts.queries import fraud_ring_discovery, fraud_rule_backtest, pseudonymize_bank_feed
+from paysieve.sources.tables import read_table
 from tests.support import frame, read_pandas, sorted_rows, sql_result, transfer
 
 
@@ -79,6 +80,17 @@ def test_planted_rings_are_separated_and_ranked_by_their_fraud(spark):
     assert rings["B"] in found and rings["D"] in found
 
 
+def test_suspect_rings_hold_frauds_whose_labels_were_hidden(spark, large_sample_dir):
+    bank = read_table(spark, large_sample_dir, "bank_feed").withColumn("is_hidden", F.xxhash64("record_id") < 0)
+    rings = networks.fraud_rings(bank.withColumn("is_fraud", F.when(~F.col("is_hidden"), F.col("is_fraud"))))
+    ring_of = rings.where("suspicion > 0").toPandas().set_index("account")["ring"]
+
+    hidden = transfers.transfers(bank).where("is_hidden").toPandas()
+    is_fraud = hidden["is_fraud"] == 1
+    in_suspect_ring = hidden["name_orig"].map(ring_of) == hidden["name_dest"].map(ring_of)
+    assert is_fraud[in_suspect_ring].mean() > 2 * is_fraud.mean()
+
+
 def test_ring_figures_equal_a_recount(spark, sample_dir):
     members = fraud_ring_discovery(spark, sample_dir).toPandas().set_index("account", verify_integrity=True)
     bank = read_pandas(sample_dir, "bank_feed").query("pay_type == 'TRANSFER' and name_orig != name_dest")
