@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+from contextlib import nullcontext
 from datetime import date
 
 import pytest
@@ -82,6 +84,23 @@ def test_a_batch_survives_the_loss_of_its_cached_rows(spark, tmp_path):
     assert sorted_rows(store.summaries().select("transaction_count")) == [(100,)]
 
 
+@pytest.mark.parametrize("doubled_attempts, stored_rows", [(1, 3), (99, 0)])
+def test_retried_tasks_double_nothing_in_a_database(spark, tmp_path, doubled_attempts, stored_rows):
+    attempts = itertools.count()
+
+    class RetryingStore(DatabaseStore):
+        def _insert(self, table, rows):
+            super()._insert(table, rows.union(rows.limit(1)) if next(attempts) < doubled_attempts else rows)
+
+    with embedded_database(spark) as connection:
+        store = RetryingStore(spark, str(tmp_path), connection)
+        store.create()
+        with nullcontext() if stored_rows else pytest.raises(OSError):
+            store.append(DETAIL_TABLE, batch(spark, 0, [1.0, 2.0, 3.0]))
+        assert store.transactions().count() == stored_rows
+        assert store.table_names() == {"transactions", "transaction_summary"}
+
+
 def test_a_missing_store_is_an_error(target):
     with pytest.raises(FileNotFoundError):
         target.transactions()
