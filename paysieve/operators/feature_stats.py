@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from paysieve.functions.numeric import finite, sum_or_zero
 from paysieve.functions.payments import is_fraud, is_labelled
 from paysieve.operators.frames import literal_array, with_placeholders
+from paysieve.operators.joins import null_safe_join
 from paysieve.operators.ordered import running_sums
 
 
@@ -29,7 +30,7 @@ def separation(rows: DataFrame, features: Sequence[str]) -> DataFrame:
             F.avg(value).alias(f"{name}_mean"),
             F.stddev_samp(value).alias(f"{name}_stddev"),
         ]
-    return _per_feature(values, features, *figures).join(auc(rows, features), "feature")
+    return null_safe_join(_per_feature(values, features, *figures), auc(rows, features), ["feature"])
 
 
 def auc(rows: DataFrame, features: Sequence[str]) -> DataFrame:

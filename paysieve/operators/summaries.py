@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from paysieve.feeds import FEEDS
 from paysieve.functions.numeric import finite, percent, sum_or_zero
 from paysieve.functions.payments import LABEL_NAMES, label_name
-from paysieve.operators.frames import union_all, with_placeholders
+from paysieve.operators.frames import one_row_each, union_all, with_placeholders
 from paysieve.operators.quantiles import box_stats, exact_quantiles
 from paysieve.schemas import LABEL_AND_SOURCE, TRANSACTIONS, Schema, conform
 
@@ -130,13 +130,16 @@ def class_counts(totals: DataFrame) -> DataFrame:
 
 def source_class_counts(totals: DataFrame) -> DataFrame:
     """Each source's rows per label, most frequent first; either class is listed even where it is absent."""
-    both_classes = totals.select("data_source", F.explode(F.lit(list(LABEL_NAMES))).alias("is_fraud"))
+    counted_or_absent = one_row_each(
+        {"is_fraud": "is_fraud", "rows": "transaction_count"},
+        *({"is_fraud": F.lit(label), "rows": F.lit(0)} for label in LABEL_NAMES),
+    )
     source = Window.partitionBy("data_source")
     by_frequency = source.orderBy(F.desc("transaction_count"), F.asc_nulls_last("is_fraud"))
     return (
-        union_all([totals, both_classes])
+        totals.select("data_source", counted_or_absent)
         .groupBy("data_source", "is_fraud")
-        .agg(sum_or_zero("transaction_count").alias("transaction_count"))
+        .agg(F.sum("rows").alias("transaction_count"))
         .withColumn("pct", percent("transaction_count", F.sum("transaction_count").over(source)))
         .withColumn("position", F.row_number().over(by_frequency))
     )

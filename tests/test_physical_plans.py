@@ -49,6 +49,13 @@ def test_row_wise_queries_do_not_shuffle(plan_of, name):
     assert "Exchange" not in plan_of(name)
 
 
+@pytest.mark.parametrize("name", ["card_feature_separation", "card_feature_drift", "amount_threshold_curve"])
+def test_both_branches_of_a_running_sum_share_one_shuffle(spark, sample_dir, name):
+    result = QUERIES[name](spark, sample_dir)
+    result.collect()
+    assert "ReusedExchange" in physical_plan(result)
+
+
 def test_filters_do_not_parse_messages_again(spark, sample_dir):
     rows = standardize(read_table(spark, sample_dir, "topic_messages"))
     filtered = rows.where("transaction_amount > 5 and data_source = 'bank_sim'")
