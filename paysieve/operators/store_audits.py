@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from paysieve.functions.numeric import finite, sum_or_zero
 from paysieve.functions.times import utc_date
 from paysieve.operators.frames import union_all
-from paysieve.operators.joins import Lookup
+from paysieve.operators.joins import Lookup, salted_join
 from paysieve.schemas import LABEL_AND_SOURCE, STANDARD_COLUMNS
 from paysieve.workspace import checkpoint
 
@@ -18,6 +18,7 @@ RELATIVE_TOLERANCE = 1e-9
 
 _BATCH = "processed_timestamp"
 _ORIGINAL = "original_timestamp"
+_FINGERPRINT = ("row_count", "hash_sum")
 
 
 def reconcile(transactions: DataFrame, summaries: DataFrame) -> DataFrame:
@@ -70,12 +71,11 @@ def replayed_batches(transactions: DataFrame, row_hash: Column | None = None) ->
 
     replays = []
     while not replays or not undecided.isEmpty():
-        alike = undecided.groupBy("row_count", "hash_sum")
-        earliest = alike.agg(F.min(_BATCH).alias(_ORIGINAL), F.count("*").alias("n"))
-        suspects = undecided.join(earliest.where(F.col("n") > 1).drop("n"), ["row_count", "hash_sum"])
+        earliest = undecided.groupBy(*_FINGERPRINT).agg(F.min(_BATCH).alias(_ORIGINAL), F.count("*").alias("alike"))
+        suspects = salted_join(undecided, earliest.where(F.col("alike") > 1), _FINGERPRINT, "inner")
         verdicts = checkpoint(_compare_with_originals(rows, Lookup(suspects, [_BATCH])))
         replays.append(verdicts.where("is_equal").select(_BATCH, _ORIGINAL, "row_count"))
-        undecided = verdicts.where(~F.col("is_equal")).select(_BATCH, "row_count", "hash_sum")
+        undecided = verdicts.where(~F.col("is_equal")).select(_BATCH, *_FINGERPRINT)
     return union_all(replays)
 
 
@@ -87,16 +87,15 @@ def without_batches(transactions: DataFrame, batches: DataFrame) -> DataFrame:
 
 def _compare_with_originals(rows: DataFrame, suspects: Lookup) -> DataFrame:
     """Batches of one size are equal if every payment of one occurs as often in the other."""
-    counted = (
+    counted = checkpoint(
         suspects.attach_to(rows, "inner")
-        .groupBy(_BATCH, _ORIGINAL, "row_count", "hash_sum", F.struct(*STANDARD_COLUMNS).alias("payment"))
+        .groupBy(_BATCH, _ORIGINAL, *_FINGERPRINT, F.struct(*STANDARD_COLUMNS).alias("payment"))
         .count()
     )
     is_original = F.col(_BATCH) == F.col(_ORIGINAL)
     originals = counted.where(is_original).select(_ORIGINAL, "payment", F.col("count").alias("original_count"))
     return (
-        counted.where(~is_original)
-        .join(originals, [_ORIGINAL, "payment"], "left")
-        .groupBy(_BATCH, _ORIGINAL, "row_count", "hash_sum")
+        salted_join(counted.where(~is_original), originals, [_ORIGINAL, "payment"])
+        .groupBy(_BATCH, _ORIGINAL, *_FINGERPRINT)
         .agg(F.bool_and(F.col("count").eqNullSafe(F.col("original_count"))).alias("is_equal"))
     )

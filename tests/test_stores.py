@@ -162,6 +162,13 @@ def test_replays_are_exact_even_if_all_hashes_collide(spark):
     assert sorted_rows(found) == [(at(days=2), at(days=0), 2), (at(days=3), at(days=1), 2)]
 
 
+def test_a_batch_that_is_replayed_very_often(strained_spark):
+    amounts = [0.0, -0.0, float("nan")] * 100
+    rows = [{"processed_timestamp": at(seconds=n), "transaction_amount": x} for n, x in enumerate(amounts)]
+    found = replayed_batches(frame(strained_spark, "stored_transactions", rows))
+    assert sorted_rows(found.groupBy("original_timestamp").count()) == [(at(), 199), (at(seconds=2), 99)]
+
+
 def test_the_source_layout_is_lossless_and_pruned(spark, stored, tmp_path):
     folder = str(tmp_path)
     source_layout.write_by_source(stored.withColumn("data_source", F.lit("gone")).limit(1), folder)
