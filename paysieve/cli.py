@@ -9,10 +9,12 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from paysieve.feeds import FEEDS
+from paysieve.feeds import BANK, CARD, FEEDS
 from paysieve.jobs import ingest, maintenance, reporting, training
 from paysieve.jobs.daily_run import daily_run
+from paysieve.jobs.release import release_bank_feed
 from paysieve.models.fraud_scores import RECIPES
 from paysieve.operators.enrichment import amount_standing
 from paysieve.plans.catalog import named_queries
@@ -20,14 +22,16 @@ from paysieve.session import build_session
 from paysieve.sources.csv_files import read_csv_lines
 from paysieve.sources.database import Connection, DatabaseStore
 from paysieve.sources.reports import ReportFolder, today
+from paysieve.sources.source_layout import write_by_source
 from paysieve.sources.store import ParquetStore, Store
 from paysieve.sources.tables import read_table, write_table
 from paysieve.sources.topics import FolderTopic, KafkaTopic, Topic
 from paysieve.streaming import alerts, consumers, live_tables, scoring
 
 _KAFKA_SCHEME = "kafka://"
-# Database credentials come from the environment, where other users of the machine can't read them.
+# Secrets come from the environment, where other users of the machine can't read them.
 _CREDENTIAL_VARIABLES = {"user": "PAYSIEVE_DB_USER", "password": "PAYSIEVE_DB_PASSWORD"}
+_TOKEN_KEY_VARIABLE = "PAYSIEVE_TOKEN_KEY"
 
 _CONSUMERS = {
     "plain": consumers.consume,
@@ -103,8 +107,14 @@ def _parser() -> ArgumentParser:
     command("report", _report, *store, "reports", "date")
     command("backfill", _backfill, *store, "reports")
     command("compare", _compare, "tables", "reports", "date")
-    command("rewrite", _rewrite, *store, "output").add_argument("how", choices=["enrich", "score", "drop-replays"])
+    command("append", _append, "tables", "store")
+    rewrite = command("rewrite", _rewrite, *store, "output")
+    rewrite.add_argument("how", choices=["enrich", "score", "drop-replays"])
+    rewrite.add_argument("--rule", help="SQL expression for the score; the amount's standing in its source by default")
+    command("split", _split, *store, "output")
+    command("release", _release, "tables", "output")
     command("train", _train, "tables", "output").add_argument("feed", choices=_RECIPES)
+    command("refresh", _refresh, "tables", *stream, "output")
     query = command("query", _query, "tables")
     query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="one of: %(choices)s")
     query.add_argument("--output", help="write the result to <output>/<name>.parquet")
@@ -170,22 +180,38 @@ def _backfill(spark: SparkSession, options: Namespace) -> None:
 
 def _compare(spark: SparkSession, options: Namespace) -> None:
     """Write the side-by-side report of the two loaded feeds."""
-    card, bank = (read_table(spark, options.tables, feed.table) for feed in FEEDS)
-    report = reporting.comparison_report(card, bank, ReportFolder(spark, options.reports), options.date)
+    report = reporting.comparison_report(*_feeds(spark, options), ReportFolder(spark, options.reports), options.date)
     report["feed_comparison"].orderBy("position").show()
 
 
+def _append(spark: SparkSession, options: Namespace) -> None:
+    """Append the two loaded feeds to a Parquet store under new ids, without going through a topic."""
+    maintenance.append_feeds(*_feeds(spark, options), ParquetStore(spark, options.store))
+
+
 def _rewrite(spark: SparkSession, options: Namespace) -> None:
     """Write an enriched, scored or repaired copy of the store's detail table to a new store."""
     transactions, target = _store(spark, options).transactions(), ParquetStore(spark, options.output)
     if options.how == "enrich":
         maintenance.enrich_store(transactions, target)
     elif options.how == "score":
-        maintenance.score_store(transactions, target, amount_standing)
+        maintenance.score_store(transactions, target, F.expr(options.rule) if options.rule else amount_standing)
     else:
         maintenance.drop_replays(transactions, target).show()
 
 
+def _split(spark: SparkSession, options: Namespace) -> None:
+    """Write the store's detail table in folders by source and processing date."""
+    write_by_source(_store(spark, options).transactions(), options.output)
+
+
+def _release(spark: SparkSession, options: Namespace) -> None:
+    """Write the bank feed with account names replaced by tokens keyed with PAYSIEVE_TOKEN_KEY."""
+    if not os.environ.get(_TOKEN_KEY_VARIABLE):
+        raise SystemExit(f"a release needs a secret key in {_TOKEN_KEY_VARIABLE}")
+    release_bank_feed(read_table(spark, options.tables, BANK.table), os.environ[_TOKEN_KEY_VARIABLE], options.output)
+
+
 def _train(spark: SparkSession, options: Namespace) -> None:
     """Train and save a feed's fraud model, score the held-out payments and show the model's quality."""
     recipe = _RECIPES[options.feed]
@@ -193,6 +219,11 @@ def _train(spark: SparkSession, options: Namespace) -> None:
     read_table(spark, options.output, "quality").show()
 
 
+def _refresh(spark: SparkSession, options: Namespace) -> None:
+    """Retrain the card model on labelled messages and keep the best so far in <output>/current.json."""
+    scoring.refresh_model(read_table(spark, options.tables, CARD.table), _topic(options), options.output).show()
+
+
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made query on a folder of tables, and show or write its result."""
     result = named_queries()[options.name](spark, options.tables)
@@ -207,6 +238,10 @@ def _lines(spark: SparkSession, options: Namespace) -> DataFrame:
     return spark.read.parquet(options.input) if is_table else read_csv_lines(spark, options.input)
 
 
+def _feeds(spark: SparkSession, options: Namespace) -> list[DataFrame]:
+    return [read_table(spark, options.tables, feed.table) for feed in FEEDS]
+
+
 def _topic(options: Namespace) -> Topic:
     return open_topic(options.topic, options.poll_interval, options.batch_limit)
 

@@ -6,8 +6,9 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paysieve.jobs.release import release_bank_feed
 from paysieve.operators import accounts, backtest, networks, sketches, transfers
-from paysieve.sources.tables import read_table, write_table
+from paysieve.sources.tables import read_table
 from paysieve.workspace import working_folder
 
 TOKEN_KEY_SETTING = "spark.paysieve.tokenSecret"
@@ -41,8 +42,7 @@ def pseudonymize_bank_feed(spark: SparkSession, data_dir: str, key: str | None =
     key = key or spark.conf.get(TOKEN_KEY_SETTING, None)
     if not key:
         logger.warning("%s is not set: these tokens use a public trial key and must not be released", TOKEN_KEY_SETTING)
-    released = accounts.pseudonymize(_bank(spark, data_dir), (key or _TRIAL_KEY).encode())
-    return write_table(released, working_folder(spark, "release"), "released_bank_feed")
+    return release_bank_feed(_bank(spark, data_dir), key or _TRIAL_KEY, working_folder(spark, "release"))
 
 
 def approx_active_senders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ writing it again replaces that folder instead of adding rows.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from paysieve.schemas import Schema, conform, ddl
 from paysieve.sources.files import Files
 
+_DEFINITION = "_definition.json"
 _WRITE_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
@@ -54,6 +56,11 @@ class KeyedTable:
         self._written_schema = {**schema, "version": "bigint"}
         self._snapshot_every = snapshot_every
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> KeyedTable:
+        """A table that a job has written, for reading it from elsewhere, even while that job runs."""
+        return cls(spark, path, **json.loads(Files(spark).read_text(f"{path}/{_DEFINITION}")))
+
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Insert or update ``rows``, which have distinct keys. ``version`` rises with each micro-batch."""
         earlier = self._live_folders(before=version)
@@ -66,6 +73,9 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make ``rows`` the whole table."""
+        files, definition = Files(self._spark), f"{self._path}/{_DEFINITION}"
+        if not files.exists(definition):
+            files.write_text(definition, json.dumps({"schema": self._schema, "keys": self._keys}))
         self._write(rows, version, "snapshot")
 
     def exists(self) -> bool:

@@ -19,11 +19,20 @@ from paysieve.operators.messages import decode_messages
 from paysieve.operators.standardize import standardize
 from paysieve.operators.summaries import TOTALS, amount_figures, group_totals, merge_totals
 from paysieve.operators.trends import fraud_counts
-from paysieve.schemas import LABEL_AND_SOURCE, MESSAGE_KEY
+from paysieve.schemas import LABEL_AND_SOURCE, MESSAGE_KEY, Schema
 from paysieve.sources.batch_tables import KeyedTable
 from paysieve.sources.topics import MessageSource
 from paysieve.streaming.sinks import batch_sink
 
+SESSIONS: Schema = {
+    "data_source": "string",
+    "session_start": "timestamp",
+    "session_end": "timestamp",
+    "message_count": "bigint",
+    "fraud_count": "bigint",
+    "total_amount": "double",
+}
+
 
 def running_totals(stored: DataFrame, source: MessageSource, folder: str) -> DataFrame:
     """The report's summary table, starting from the ``stored`` detail rows and taking in every message."""
@@ -101,11 +110,22 @@ def publish_sessions(spark: SparkSession, source: MessageSource, folder: str, si
             F.sum("transaction_amount").alias("total_amount"),
         )
     )
+    known_slots = KeyedTable(spark, f"{folder}/slots", dict(slots.dtypes), ["data_source", "slot"])
+    sessions = KeyedTable(spark, f"{folder}/table", SESSIONS, ["data_source", "session_start"])
+
+    def write(changed_slots: DataFrame, batch_id: int) -> None:
+        known_slots.upsert(changed_slots, batch_id)
+        sessions.replace(_stitch(known_slots.read(), silence), batch_id)
+
+    source.run(batch_sink(slots, write, f"{folder}/progress", output_mode="update"))
+    return sessions.read()
+
+
+def _stitch(slots: DataFrame, silence_micros: int) -> DataFrame:
     in_time_order = Window.partitionBy("data_source").orderBy("slot")
     gap = F.unix_micros("first_sent") - F.unix_micros(F.lag("last_sent").over(in_time_order))
     return (
-        _keep_current(slots, ["data_source", "slot"], source, folder)
-        .withColumn("follows_silence", gap > silence)
+        slots.withColumn("follows_silence", gap > silence_micros)
         .withColumn("session", F.count_if("follows_silence").over(in_time_order))
         .groupBy("data_source", "session")
         .agg(

@@ -5,9 +5,12 @@ from __future__ import annotations
 import pytest
 
 from paysieve.cli import main
+from paysieve.jobs.release import RELEASED_TABLE
+from paysieve.sources import source_layout
+from paysieve.sources.batch_tables import KeyedTable
 from paysieve.sources.store import ParquetStore
 from paysieve.sources.tables import read_table
-from tests.support import assert_same_rows, read_pandas, sql_result
+from tests.support import assert_same_rows, read_pandas, sorted_rows, sql_result
 
 
 @pytest.fixture(scope="module")
@@ -50,3 +53,31 @@ def test_loaded_tables_can_be_queried(spark, sample_dir, csv_dir, tmp_path):
 def test_a_report_on_a_missing_store_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         run(f"report --store {tmp_path}/nothing --reports {tmp_path}")
+
+
+def test_feeds_can_be_appended_scored_and_split(spark, awkward_dir, tmp_path):
+    run(f"append --tables {awkward_dir} --store {tmp_path}/store")
+    run(f"rewrite score --rule id/10 --store {tmp_path}/store --output {tmp_path}/scored")
+    run(f"split --store {tmp_path}/scored --output {tmp_path}")
+    card = source_layout.read_source(spark, str(tmp_path), "kaggle_fraud").select("id", "fraud_score")
+    assert sorted_rows(card) == [(number, number / 10) for number in range(1, 301)]
+
+
+def test_a_release_needs_a_key_and_holds_neither_key_nor_names(spark, sample_dir, tmp_path, monkeypatch):
+    command = f"release --tables {sample_dir} --output {tmp_path}"
+    monkeypatch.delenv("PAYSIEVE_TOKEN_KEY", raising=False)
+    with pytest.raises(SystemExit):
+        run(command)
+
+    # The key is made up for the test.
+    monkeypatch.setenv("PAYSIEVE_TOKEN_KEY", "not-a-real-key")
+    run(command)
+    bank = read_pandas(sample_dir, "bank_feed")
+    secrets = {"not-a-real-key", *bank["name_orig"], *bank["name_dest"]} - {"", None}
+    assert secrets.isdisjoint(read_pandas(str(tmp_path), RELEASED_TABLE).to_numpy().ravel())
+
+
+def test_a_watched_table_is_kept_in_its_folder(spark, sample_dir, tmp_path):
+    run(f"watch balances --topic {sample_dir}/topic_messages.parquet --output {tmp_path}")
+    balances = KeyedTable.open(spark, f"{tmp_path}/table").read()
+    assert_same_rows(balances, sql_result(sample_dir, "stream_account_balances"))
