@@ -15,6 +15,7 @@ class Files:
 
     def __init__(self, spark: SparkSession):
         self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._as_sequence = spark._jvm.scala.Predef.genericWrapArray
         self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
 
     def exists(self, path: str) -> bool:
@@ -42,7 +43,9 @@ class Files:
         system, location = self._resolve(folder)
         if not system.exists(location):
             return []
-        names = (status.getPath().getName() for status in system.listStatus(location))
+        # Joined in the JVM, a long listing takes one call rather than several per entry.
+        paths = self._as_sequence(self._hadoop.FileUtil.stat2Paths(system.listStatus(location))).mkString("\0")
+        names = (path.rpartition("/")[2] for path in paths.split("\0") if path)
         return sorted(name for name in names if name.startswith(prefix))
 
     def make_folder(self, path: str) -> None:

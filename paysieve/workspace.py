@@ -63,7 +63,8 @@ def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
 
 def spread_if_small(frame: DataFrame) -> DataFrame:
     """Share the rows of a few small files among all cores before costly work. Large inputs are never shuffled."""
-    spark, paths = frame.sparkSession, frame.inputFiles()
+    # DataFrame.inputFiles would fetch the paths one by one, even if there are a million.
+    spark, paths = frame.sparkSession, frame._jdf.inputFiles()
     cores = spark.sparkContext.defaultParallelism
     if len(paths) >= min(cores, _FEW_FILES):
         return frame

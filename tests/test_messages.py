@@ -127,6 +127,7 @@ def test_messages_spell_out_missing_fields(spark):
 
 
 def test_standard_columns_and_rejection_reasons(spark):
+    # The messages, some of them deliberately damaged, are made up for the test.
     cases = {
         b'{"Time":10,"Amount":5.5,"Class":1.0,"data_source":"kaggle_fraud"}': (10, 5.5, 1, "kaggle_fraud", None),
         b'{"step":3,"amount":7.5,"isFraud":1,"data_source":"bank_sim"}': (3, 7.5, 1, "bank_sim", None),

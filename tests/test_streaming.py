@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from pathlib import Path
@@ -152,6 +153,27 @@ def test_a_failing_sink_ends_a_running_job(spark, awkward_dir, tmp_path):
     assert "healthy" not in [query.name for query in spark.streams.active]
 
 
+def test_a_polling_consumer_picks_up_later_deliveries(spark, tmp_path):
+    session = spark.newSession()
+    topic = FolderTopic(f"{tmp_path}/topic", poll_interval="0 seconds")
+    store = ParquetStore(session, f"{tmp_path}/store")
+    bodies = frame(session, {"body": "binary"}, [(b"{}",)])
+    topic.publish(bodies)
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(consumers.consume, topic, store)
+        while not (session.streams.active or job.done()):
+            time.sleep(0.1)
+        (query,) = session.streams.active
+        try:
+            query.processAllAvailable()
+            topic.publish(bodies)
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        job.result()
+    assert sorted_rows(store.transactions().select("id")) == [(1,), (2,)]
+
+
 def test_state_can_be_bounded_at_the_price_of_very_late_messages(spark, tmp_path):
     deliveries, store = Deliveries(tmp_path / "topic"), ParquetStore(spark, f"{tmp_path}/store")
     amounts_and_days = [[(1, 0), (1, 0), (2, 10)], [(2, 10), (3, 9)], [(4, 0), (1, 10)]]
