@@ -19,7 +19,7 @@ from paysieve.models.fraud_scores import RECIPES
 from paysieve.operators.enrichment import amount_standing
 from paysieve.plans.catalog import named_queries
 from paysieve.session import build_session
-from paysieve.sources.csv_files import read_csv_lines
+from paysieve.sources.csv_files import stage_csv_lines
 from paysieve.sources.database import Connection, DatabaseStore
 from paysieve.sources.reports import ReportFolder, today
 from paysieve.sources.source_layout import write_by_source
@@ -27,6 +27,7 @@ from paysieve.sources.store import ParquetStore, Store
 from paysieve.sources.tables import read_table, write_table
 from paysieve.sources.topics import FolderTopic, KafkaTopic, Topic
 from paysieve.streaming import alerts, consumers, live_tables, scoring
+from paysieve.workspace import working_folder
 
 _KAFKA_SCHEME = "kafka://"
 # Secrets come from the environment, where other users of the machine can't read them.
@@ -96,6 +97,7 @@ def _parser() -> ArgumentParser:
     command("daily-run", _daily_run, "input", "topic", *store, "reports", "date", "trial")
     publish = command("publish", _publish, "input", "topic", "output", "trial")
     publish.add_argument("--feed", choices=[feed.name for feed in FEEDS], help="both feeds by default")
+    command("stage", _stage, "input", "output")
     command("load", _load, "input", "output")
     variant = command("consume", _consume, *stream, *store).add_mutually_exclusive_group()
     variant.add_argument("--mode", choices=_CONSUMERS, default="plain")
@@ -136,6 +138,11 @@ def _publish(spark: SparkSession, options: Namespace) -> None:
     rejects[ingest.REJECTED_LINES].groupBy("reason").count().show()
 
 
+def _stage(spark: SparkSession, options: Namespace) -> None:
+    """Write the lines of CSV files to the table feed_lines, for inspecting them or for several runs."""
+    stage_csv_lines(spark, options.input, options.output)
+
+
 def _load(spark: SparkSession, options: Namespace) -> None:
     """Load CSV files into the typed tables card_feed and bank_feed, and a quarantine."""
     ingest.load_feeds(_lines(spark, options), options.output)
@@ -234,8 +241,9 @@ def _query(spark: SparkSession, options: Namespace) -> None:
 
 
 def _lines(spark: SparkSession, options: Namespace) -> DataFrame:
-    is_table = options.input.rstrip("/").endswith(".parquet")
-    return spark.read.parquet(options.input) if is_table else read_csv_lines(spark, options.input)
+    if options.input.rstrip("/").endswith(".parquet"):
+        return spark.read.parquet(options.input)
+    return stage_csv_lines(spark, options.input, working_folder(spark, "lines"))
 
 
 def _feeds(spark: SparkSession, options: Namespace) -> list[DataFrame]:

@@ -2,42 +2,65 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paysieve.operators.joins import Lookup
 from paysieve.sources.files import Files
+from paysieve.sources.tables import write_table
 
 _MIN_SPLITS = "spark.sql.files.minPartitionNum"
 
 
-def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of every file under ``folder``: ``file_name`` (relative), ``line_no`` (from 1) and ``line_text``.
+def stage_csv_lines(spark: SparkSession, csv_folder: str, tables_folder: str) -> DataFrame:
+    """Write every line of every file under ``csv_folder`` to the table ``feed_lines``, and return that table.
 
-    Large files are read in parallel blocks. A first pass counts the lines of each block, which numbers the lines
-    without shuffling them. Every pass has to split the files alike, whereas Spark's default split follows the number
-    of live executors. ``spark.sql.files.minPartitionNum`` is therefore fixed at its current default if it is unset.
+    Its columns are ``file_name`` (relative), ``line_no`` (from 1) and ``line_text``. Jobs read the lines several
+    times, and from a table they can fetch just the headers, or just one feed, without scanning all the text.
     """
-    if spark.conf.get(_MIN_SPLITS, None) is None:
-        spark.conf.set(_MIN_SPLITS, spark.sparkContext.defaultParallelism)
+    with _fixed_file_splits(spark):
+        return write_table(_numbered_lines(spark, csv_folder), tables_folder, "feed_lines")
 
-    path = F.regexp_replace("_metadata.file_path", r"\A[^/]*(//[^/]*)?", "")
-    decoded_path = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
-    root = Files(spark).qualified(folder).rstrip("/") + "/"
+
+def _numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Large files are read in parallel blocks. Counting each block's lines first numbers them without a shuffle."""
     lines = spark.read.text(folder, recursiveFileLookup=True).select(
-        F.substr(decoded_path, F.lit(len(root) + 1)).alias("file_name"),
+        F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("scan_position"),
         F.col("value").alias("line_text"),
     )
 
-    block = ["file_name", "block_start"]
-    up_to_block = Window.partitionBy("file_name").orderBy("block_start")
+    block = ["uri", "block_start"]
+    up_to_block = Window.partitionBy("uri").orderBy("block_start")
     earlier_lines = F.sum("line_count").over(up_to_block) - F.col("line_count")
+    file_name = _path_below(F.col("uri"), Files(spark).qualified(folder)).alias("file_name")
     shifts = (
         lines.groupBy(*block)
         .agg(F.count("*").alias("line_count"), F.min("scan_position").alias("first_position"))
-        .select(*block, (earlier_lines + 1 - F.col("first_position")).alias("shift"))
+        .select(*block, file_name, (earlier_lines + 1 - F.col("first_position")).alias("shift"))
     )
     numbered = Lookup(shifts, block).attach_to(lines)
     return numbered.select("file_name", (F.col("scan_position") + F.col("shift")).alias("line_no"), "line_text")
+
+
+def _path_below(uri: Column, folder: str) -> Column:
+    without_scheme_and_host = F.regexp_replace(uri, r"\A[^/]*(//[^/]*)?", "")
+    path = F.url_decode(F.replace(without_scheme_and_host, F.lit("+"), F.lit("%2B")))
+    return F.substr(path, F.lit(len(folder.rstrip("/")) + 2))
+
+
+@contextmanager
+def _fixed_file_splits(spark: SparkSession) -> Iterator[None]:
+    """Make all scans within a block split files alike. By default the split follows the number of live executors."""
+    was_unset = spark.conf.get(_MIN_SPLITS, None) is None
+    if was_unset:
+        spark.conf.set(_MIN_SPLITS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        if was_unset:
+            spark.conf.unset(_MIN_SPLITS)

@@ -42,8 +42,11 @@ def test_the_separate_steps_produce_the_summary(spark, sample_dir, csv_dir, tmp_
     assert ParquetStore(spark, f"{tmp_path}/enriched").transactions().where("processed_hour is null").isEmpty()
 
 
-def test_loaded_tables_can_be_queried(spark, sample_dir, csv_dir, tmp_path):
-    run(f"load --input {csv_dir} --output {tmp_path}")
+def test_staged_and_loaded_tables_can_be_queried(spark, sample_dir, csv_dir, tmp_path):
+    run(f"stage --input {csv_dir} --output {tmp_path}")
+    assert_same_rows(*(read_table(spark, folder, "feed_lines") for folder in (str(tmp_path), sample_dir)))
+
+    run(f"load --input {tmp_path}/feed_lines.parquet --output {tmp_path}")
     run(f"query feed_fraud_rate --tables {tmp_path} --output {tmp_path}")
     counts = dict(read_table(spark, str(tmp_path), "feed_fraud_rate").select("data_source", "row_count").collect())
     published = {"kaggle_fraud": "publish_card_feed", "bank_sim": "publish_bank_feed"}

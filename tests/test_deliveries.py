@@ -13,7 +13,7 @@ from paysieve.functions.csv_cells import cell_value, split_cells
 from paysieve.jobs import ingest
 from paysieve.operators.deliveries import is_file_of, profile_files
 from paysieve.operators.standardize import standardize
-from paysieve.sources.csv_files import read_csv_lines
+from paysieve.sources.csv_files import stage_csv_lines
 from paysieve.sources.tables import read_table
 from paysieve.sources.topics import FolderTopic
 from tests.support import frame, sorted_rows
@@ -49,13 +49,13 @@ def test_which_cells_are_numbers(spark):
 def test_lines_keep_their_numbers_when_files_are_split(spark, tmp_path):
     files = {"bank/a b+c%.csv": [f"line {n}" if n % 7 else "" for n in range(1, 3000)], "card/b.csv": ["x", "y"]}
     for (name, lines), ending in zip(files.items(), ["\n", "\r\n"]):
-        (tmp_path / name).parent.mkdir()
-        (tmp_path / name).write_bytes(ending.join(lines).encode())
+        (tmp_path / "csv" / name).parent.mkdir(parents=True)
+        (tmp_path / "csv" / name).write_bytes(ending.join(lines).encode())
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
 
     expected = [(name, number, line) for name, lines in files.items() for number, line in enumerate(lines, start=1)]
-    assert sorted_rows(read_csv_lines(session, str(tmp_path))) == expected
+    assert sorted_rows(stage_csv_lines(session, f"{tmp_path}/csv", str(tmp_path))) == expected
 
 
 def test_loading_takes_every_line_once(spark, awkward_dir, tmp_path):
