@@ -18,8 +18,9 @@ _MIN_SPLITS = "spark.sql.files.minPartitionNum"
 def stage_csv_lines(spark: SparkSession, csv_folder: str, tables_folder: str) -> DataFrame:
     """Write every line of every file under ``csv_folder`` to the table ``feed_lines``, and return that table.
 
-    Its columns are ``file_name`` (relative), ``line_no`` (from 1) and ``line_text``. Jobs read the lines several
-    times, and from a table they can fetch just the headers, or just one feed, without scanning all the text.
+    Its columns are ``file_name`` (relative), ``line_no`` (from 1) and ``line_text`` (less line ending and byte order
+    mark). Jobs read the lines several times, and from a table they can fetch just the headers, or just one feed,
+    without scanning all the text.
     """
     with _fixed_file_splits(spark):
         return write_table(_numbered_lines(spark, csv_folder), tables_folder, "feed_lines")

@@ -44,7 +44,8 @@ def test_the_separate_steps_produce_the_summary(spark, sample_dir, csv_dir, tmp_
 
 def test_staged_and_loaded_tables_can_be_queried(spark, sample_dir, csv_dir, tmp_path):
     run(f"stage --input {csv_dir} --output {tmp_path}")
-    assert_same_rows(*(read_table(spark, folder, "feed_lines") for folder in (str(tmp_path), sample_dir)))
+    staged, delivered = (sorted_rows(read_table(spark, folder, "feed_lines")) for folder in (str(tmp_path), sample_dir))
+    assert staged == [(name, number, text.removeprefix("\N{BYTE ORDER MARK}")) for name, number, text in delivered]
 
     run(f"load --input {tmp_path}/feed_lines.parquet --output {tmp_path}")
     run(f"query feed_fraud_rate --tables {tmp_path} --output {tmp_path}")
