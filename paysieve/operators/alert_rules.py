@@ -9,7 +9,7 @@ from paysieve.functions.numeric import finite, floor_divide
 from paysieve.functions.payments import is_fraud
 from paysieve.functions.times import MICROS_PER_SECOND
 from paysieve.operators.frames import one_row_each
-from paysieve.operators.joins import Lookup, salted_join
+from paysieve.operators.joins import Lookup, doubly_salted_join, salted_join
 from paysieve.operators.ordered import running_sums
 
 
@@ -98,5 +98,5 @@ def matching_cash_outs(transfers: DataFrame, cash_outs: DataFrame, within_micros
 
     sent = side(transfers, "transfer", F.explode(F.array(period, period + 1)))
     delay = F.col("cash_out_sent") - F.col("transfer_sent")
-    pairs = salted_join(sent, side(cash_outs, "cash_out", period), ["account", "amount", "period"], "inner")
+    pairs = doubly_salted_join(sent, side(cash_outs, "cash_out", period), ["account", "amount", "period"])
     return pairs.where(delay.between(0, within_micros)).withColumn("delay_s", delay / MICROS_PER_SECOND)

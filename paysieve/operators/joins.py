@@ -47,20 +47,26 @@ class HotKeys:
         self._shares = {key_hash: min(tasks, math.ceil(count / sampled_per_share)) for key_hash, count in hottest}
 
     def join(self, facts: DataFrame, other: DataFrame, how: str = "left") -> DataFrame:
-        """Join with the hot keys salted; only for them are the rows of ``other`` copied.
+        """Join with the hot keys salted."""
+        if not self._shares:
+            return null_safe_join(facts, other, self._keys, how)
+        return null_safe_join(*self.salt(facts, other, "_salt"), [*self._keys, "_salt"], how).drop("_salt")
+
+    def salt(self, facts: DataFrame, other: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+        """Add a further join key to both sides. Only the hot keys' rows of ``other`` are copied, once per salt.
 
         A retried task must salt its rows as before. The salt therefore comes from the row's exactly computed columns
         and from its input partition, which also splits identical rows.
         """
         if not self._shares:
-            return null_safe_join(facts, other, self._keys, how)
+            return facts.withColumn(name, F.lit(0)), other.withColumn(name, F.lit(0))
         hashes, counts = zip(*self._shares.items())
         is_hot = self._key_hash.isin(*hashes)
         shares = F.map_from_arrays(literal_array(hashes, "bigint"), literal_array(counts))[self._key_hash]
-        spread = F.hash(F.spark_partition_id(), *(name for name, kind in facts.dtypes if kind in _EXACT_TYPES))
-        salted = facts.withColumn("_salt", F.when(is_hot, F.pmod(spread, shares)).otherwise(0))
-        copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, shares - 1).otherwise(0))))
-        return null_safe_join(salted, copied, [*self._keys, "_salt"], how).drop("_salt")
+        spread = F.hash(F.spark_partition_id(), *(column for column, kind in facts.dtypes if kind in _EXACT_TYPES))
+        one_salt = F.when(is_hot, F.pmod(spread, shares)).otherwise(0)
+        every_salt = F.sequence(F.lit(0), F.when(is_hot, shares - 1).otherwise(0))
+        return facts.withColumn(name, one_salt), other.withColumn(name, F.explode(every_salt))
 
 
 def salted_join(facts: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -68,6 +74,15 @@ def salted_join(facts: DataFrame, other: DataFrame, keys: Sequence[str], how: st
     return HotKeys(facts, keys).join(facts, other, how)
 
 
+def doubly_salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join of two tables either of which may have hot keys."""
+    hot_left, hot_right = HotKeys(left, keys), HotKeys(right, keys)
+    salts = ["_salt", "_second_salt"]
+    left, right = hot_left.salt(left, right, salts[0])
+    right, left = hot_right.salt(right, left, salts[1])
+    return null_safe_join(left, right, [*keys, *salts], "inner").drop(*salts)
+
+
 class Lookup:
     """A table with one row per key, computed and measured once, to attach to much larger tables.
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from paysieve.operators.joins import HotKeys, Lookup, null_safe_join
+from paysieve.operators.joins import HotKeys, Lookup, doubly_salted_join, null_safe_join
 from paysieve.operators.ordered import Slices, running_maxima, running_sums, serial_numbers, with_row_index
 from paysieve.operators.quantiles import box_stats, exact_quantiles
 from tests.support import assert_same_rows, frame, physical_plan, sorted_rows
@@ -90,6 +90,12 @@ def test_salting_spreads_a_hot_key_and_changes_no_row(strained_spark):
     assert largest_share(salted, F.spark_partition_id()) < 0.35 < 0.48 < largest_share(plain, F.spark_partition_id())
 
 
+def test_salting_both_sides_lists_every_pair_once(strained_spark):
+    left = skewed(strained_spark).where("position < 200")
+    right = skewed(strained_spark).where("position >= 5850").toDF("key", "other_position", "other_value")
+    assert_same_rows(doubly_salted_join(left, right, ["key"]), null_safe_join(left, right, ["key"], "inner"))
+
+
 def test_a_lookup_is_broadcast_only_within_the_limit(spark, strained_spark):
     for session, is_broadcast in ((spark, True), (strained_spark, False)):
         facts = skewed(session)
