@@ -27,7 +27,7 @@ def spark():
 
 @pytest.fixture(scope="session")
 def strained_spark(spark):
-    """A session that treats small data as large, and whose time zone and arithmetic mode are not the usual ones."""
+    """A session that treats small data as large, with an unusual time zone, arithmetic mode and case rule."""
     session = spark.newSession()
     settings = {
         "spark.paysieve.broadcastBytes": "0",
@@ -35,6 +35,7 @@ def strained_spark(spark):
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.sql.ansi.enabled": "false",
+        "spark.sql.caseSensitive": "true",
     }
     for key, value in settings.items():
         session.conf.set(key, value)
