@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.functions.numeric import sum_or_zero
@@ -25,26 +25,28 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 class HotKeys:
-    """The keys that are frequent in ``facts``, found from a sample, and over how many tasks to spread each.
+    """The frequent values of ``keys``, by a bigint ``key_hash``, and over how many tasks to spread each.
 
     At most one key per task is listed: any key further down holds less than one task's fair share of the rows.
     """
 
-    def __init__(self, facts: DataFrame, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, keys: Sequence[str], key_hash: Column, rows: Mapping[int, float]):
+        tasks, rows_per_share = shuffle_partitions(spark), hot_key_rows(spark)
+        shares = {value: min(tasks, math.ceil(count / rows_per_share)) for value, count in rows.items()}
         self._keys = keys
-        self._key_hash = F.xxhash64(*(F.col(key).cast(facts.schema[key].dataType) for key in keys))
-        tasks = shuffle_partitions(facts.sparkSession)
-        rows_per_share = hot_key_rows(facts.sparkSession)
-        sampled_per_share = min(rows_per_share, _SAMPLED_ROWS_PER_SHARE)
-        hottest = (
-            facts.sample(sampled_per_share / rows_per_share, seed=0)
-            .groupBy(self._key_hash)
-            .count()
-            .where(F.col("count") > sampled_per_share)
-            .orderBy(F.desc("count"))
-            .take(tasks)
-        )
-        self._shares = {key_hash: min(tasks, math.ceil(count / sampled_per_share)) for key_hash, count in hottest}
+        self._key_hash = key_hash
+        self._shares = {value: count for value, count in shares.items() if count > 1}
+
+    @classmethod
+    def sampled(cls, facts: DataFrame, keys: Sequence[str]) -> HotKeys:
+        """The keys that are frequent in a sample of ``facts``."""
+        spark = facts.sparkSession
+        key_hash = F.xxhash64(*(F.col(key).cast(facts.schema[key].dataType) for key in keys))
+        sampled_per_share = min(hot_key_rows(spark), _SAMPLED_ROWS_PER_SHARE)
+        fraction = sampled_per_share / hot_key_rows(spark)
+        counts = facts.sample(fraction, seed=0).groupBy(key_hash).count().where(F.col("count") > sampled_per_share)
+        hottest = counts.orderBy(F.desc("count")).take(shuffle_partitions(spark))
+        return cls(spark, keys, key_hash, {value: count / fraction for value, count in hottest})
 
     def join(self, facts: DataFrame, other: DataFrame, how: str = "left") -> DataFrame:
         """Join with the hot keys salted."""
@@ -71,12 +73,12 @@ class HotKeys:
 
 def salted_join(facts: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join with the hot keys of ``facts`` salted. ``facts`` is read twice and should be cheap to compute."""
-    return HotKeys(facts, keys).join(facts, other, how)
+    return HotKeys.sampled(facts, keys).join(facts, other, how)
 
 
 def doubly_salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join of two tables either of which may have hot keys."""
-    hot_left, hot_right = HotKeys(left, keys), HotKeys(right, keys)
+    hot_left, hot_right = HotKeys.sampled(left, keys), HotKeys.sampled(right, keys)
     salts = ["_salt", "_second_salt"]
     left, right = hot_left.salt(left, right, salts[0])
     right, left = hot_right.salt(right, left, salts[1])

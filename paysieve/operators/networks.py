@@ -6,6 +6,8 @@ neighbours in one place, and the loops' state is written to the shared folder, s
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from paysieve.operators.frames import one_row_each, union_all
 from paysieve.operators.joins import HotKeys, null_safe_join, salted_join
 from paysieve.operators.ordered import with_row_index
 from paysieve.operators.transfers import transfers
-from paysieve.session import hot_key_rows
+from paysieve.session import shuffle_partitions
 from paysieve.workspace import Keep, checkpoint, scratch_tables
 
 _PASSES_BETWEEN_WRITES = 5
@@ -46,7 +48,8 @@ def transfer_components(bank: DataFrame) -> DataFrame:
         sent = union_all(ends).groupBy("account").agg(*(F.sum(name).alias(name) for name in counts))
         accounts = keep(sent.withColumn("node", F.monotonically_increasing_id()))
 
-        edges = _relabel(pairs.select("sender", "recipient"), accounts.select("account", "node"))
+        named = pairs.select("sender", "recipient").toDF("a", "b")
+        edges = _relabel(named, accounts.select("account", "node"), lambda end: HotKeys.sampled(named, [end]))
         members = keep(accounts.join(connected_components(keep(edges), keep), "node"))
         components = members.groupBy("label").agg(
             F.min("account").alias("component"),
@@ -64,22 +67,22 @@ def connected_components(edges: DataFrame, keep: Keep) -> DataFrame:
     time, so even one long chain needs only logarithmically many passes. Hashing a single bigint is one-to-one, so
     separate components never meet.
     """
-    levels = []
-    while (edge_count := edges.count()) or not levels:
+    spark, levels = edges.sparkSession, []
+    while not levels or not edges.isEmpty():
         lowest = F.least(F.xxhash64("a"), F.xxhash64("b"))
         ends = edges.select(F.explode(F.array("a", "b")).alias("node"), lowest.alias("leader"))
-        leaders = ends.groupBy("node").agg(F.min("leader").alias("leader"))
-        may_have_hubs = edge_count > hot_key_rows(edges.sparkSession)
-        levels.append((len(levels), leaders, may_have_hubs))
-        edges = keep(_relabel(edges, leaders, may_have_hubs))
+        leaders = keep(ends.groupBy("node").agg(F.min("leader").alias("leader"), F.count("*").alias("degree")))
+        busiest = leaders.orderBy(F.desc("degree")).select(F.xxhash64("node"), "degree")
+        hubs, leaders = dict(busiest.take(shuffle_partitions(spark))), leaders.drop("degree")
+        levels.append((len(levels), leaders, HotKeys(spark, ["leader"], F.col("leader"), hubs)))
+        edges = keep(_relabel(edges, leaders, lambda end: HotKeys(spark, [end], F.xxhash64(end), hubs)))
 
     # Back from the last pass: a node takes its leader's label, or names the component if that leader was all of it.
     labels = None
-    for depth, leaders, may_have_hubs in reversed(levels):
+    for depth, leaders, hot_leaders in reversed(levels):
         label = F.struct(F.lit(depth).alias("depth"), "leader")
         if labels is not None:
-            join = salted_join if may_have_hubs else null_safe_join
-            leaders, label = join(leaders, labels.toDF("leader", "label"), ["leader"]), F.coalesce("label", label)
+            leaders, label = hot_leaders.join(leaders, labels.toDF("leader", "label")), F.coalesce("label", label)
         labels = leaders.select("node", label.alias("label"))
     return labels
 
@@ -103,7 +106,7 @@ def risk_rank(bank: DataFrame, passes: int = 20, damping: float = 0.85) -> DataF
             accounts, seed_count = accounts.withColumn("is_seed", F.lit(True)), max(account_count, 1)
 
         flows = keep(_risk_flows(pairs, accounts, seed_count, damping))
-        hubs = HotKeys(flows, ["account"])
+        hubs = HotKeys.sampled(flows, ["account"])
         held = bank.sparkSession.range(1).select(F.lit(_POOL).alias("account"), F.lit(1.0).alias("risk"))
         for done in range(1, passes + 1):
             passed_on = hubs.join(flows, held, "inner").groupBy(F.col("recipient").alias("account"))
@@ -130,7 +133,7 @@ def fraud_rings(bank: DataFrame, passes: int = 10, min_accounts: int = 3) -> Dat
         members = _propagate_labels(pairs, passes, keep)
         grouped = pairs
         for end in ("sender", "recipient"):
-            grouped = HotKeys(pairs, [end]).join(grouped, members.toDF(end, f"{end}_group"), "inner")
+            grouped = HotKeys.sampled(pairs, [end]).join(grouped, members.toDF(end, f"{end}_group"), "inner")
         traffic = grouped.select(
             F.explode(F.array_distinct(F.array("sender_group", "recipient_group"))).alias("group"),
             F.col("transfer_count").alias("touching"),
@@ -155,15 +158,11 @@ def fraud_rings(bank: DataFrame, passes: int = 10, min_accounts: int = 3) -> Dat
         return checkpoint(salted_join(members, ranked, ["group"], "inner").select(*columns))
 
 
-def _relabel(edges: DataFrame, names: DataFrame, may_have_hubs: bool = True) -> DataFrame:
-    """The distinct undirected edges left when both ends take their new name from ``names`` (old, new)."""
-    renamed = edges = edges.toDF("a", "b")
+def _relabel(edges: DataFrame, names: DataFrame, hubs_at: Callable[[str], HotKeys]) -> DataFrame:
+    """The distinct undirected edges left when both ends, ``a`` and ``b``, take a new name from ``names`` (old, new)."""
+    renamed = edges
     for end in edges.columns:
-        new_names = names.toDF(end, f"new_{end}")
-        if may_have_hubs:
-            renamed = HotKeys(edges, [end]).join(renamed, new_names, "inner")
-        else:
-            renamed = renamed.join(new_names, end)
+        renamed = hubs_at(end).join(renamed, names.toDF(end, f"new_{end}"), "inner")
     ends = [F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")]
     return renamed.where(F.col("new_a") != F.col("new_b")).select(*ends).distinct()
 
@@ -197,7 +196,7 @@ def _propagate_labels(pairs: DataFrame, passes: int, keep: Keep) -> DataFrame:
     own = neighbours.groupBy("account", F.col("account").alias("voter")).agg(F.max("weight").alias("weight"))
     votes = keep(neighbours.unionByName(own))
 
-    hubs = HotKeys(votes, ["voter"])
+    hubs = HotKeys.sampled(votes, ["voter"])
     groups = votes.where(F.col("account") == F.col("voter")).select("account", F.col("account").alias("group"))
     for done in range(1, passes + 1):
         tallies = hubs.join(votes, groups.toDF("voter", "group"), "inner").groupBy("account", "group").sum("weight")

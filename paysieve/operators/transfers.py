@@ -75,7 +75,7 @@ def round_trips(bank: DataFrame, within_steps: int = 72) -> DataFrame:
         .select(one_row_each(*rotations))
         .where((first <= second) & (second <= third) & (third - first <= within_steps))
     )
-    repeated_links = HotKeys(legs, ["link"])
+    repeated_links = HotKeys.sampled(legs, ["link"])
     for turn in turns:
         leg = legs.withColumnsRenamed({"record_id": f"{turn}_id", "frauds": f"{turn}_frauds"})
         trips = repeated_links.join(leg, trips.withColumn("link", F.col(turn)), "inner")
@@ -105,7 +105,7 @@ def trace_fraud_money(bank: DataFrame, within_steps: int = 24) -> DataFrame:
     with scratch_tables(bank.sparkSession) as keep:
         period = _period(F.col("step"), within_steps).alias("period")
         unreached = keep(timed.where(~is_fraud()).select(*columns, period))
-        busy_senders = HotKeys(unreached, ["name_orig", "period"])
+        busy_senders = HotKeys.sampled(unreached, ["name_orig", "period"])
         frauds = timed.where(is_fraud()).select(*columns, F.col("record_id").alias("origin_id"), F.lit(0).alias("hops"))
         settled, recent = [], [keep(frauds)]
         for hops in itertools.count(1):
@@ -211,7 +211,7 @@ def _triangles(links: DataFrame, within_steps: int) -> DataFrame:
     )
     ranked = links
     for end in ("name_orig", "name_dest"):
-        ranked = HotKeys(links, [end]).join(ranked, standings.toDF(end, f"{end}_standing"), "inner")
+        ranked = HotKeys.sampled(links, [end]).join(ranked, standings.toDF(end, f"{end}_standing"), "inner")
     is_uphill = F.col("name_orig_standing") < F.col("name_dest_standing")
     ranked = checkpoint(ranked.select(F.struct(*links.columns).alias("link"), is_uphill.alias("uphill")))
 

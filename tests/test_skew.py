@@ -85,7 +85,7 @@ def test_salting_spreads_a_hot_key_and_changes_no_row(strained_spark):
     facts = skewed(session)
     other = frame(session, {"key": "string", "note": "int"}, [("hot", 1), (None, 2), ("k1", 3), ("k1", 4), ("x", 5)])
 
-    salted, plain = HotKeys(facts, ["key"]).join(facts, other), null_safe_join(facts, other, ["key"])
+    salted, plain = HotKeys.sampled(facts, ["key"]).join(facts, other), null_safe_join(facts, other, ["key"])
     assert_same_rows(salted, plain)
     assert largest_share(salted, F.spark_partition_id()) < 0.35 < 0.48 < largest_share(plain, F.spark_partition_id())
 
