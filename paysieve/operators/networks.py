@@ -1,4 +1,4 @@
-"""The graph of transfers between accounts: its components, the spread of risk through it, and its tight groups.
+"""The graph of transfers between accounts: its components and the spread of risk through it.
 
 Each algorithm is a loop of joins and aggregations over the distinct account pairs. Nothing gathers an account's
 neighbours in one place, and the loops' state is written to the shared folder, so they survive lost executors.
@@ -14,14 +14,12 @@ from pyspark.sql import functions as F
 from paysieve.functions.numeric import finite, sum_or_zero
 from paysieve.functions.payments import is_fraud
 from paysieve.operators.frames import one_row_each, union_all
-from paysieve.operators.joins import HotKeys, null_safe_join, salted_join
-from paysieve.operators.ordered import with_row_index
+from paysieve.operators.joins import HotKeys, salted_join
 from paysieve.operators.transfers import transfers
 from paysieve.session import shuffle_partitions
 from paysieve.workspace import Keep, checkpoint, scratch_tables
 
 _PASSES_BETWEEN_WRITES = 5
-_WEIGHT_UNITS = 1_000_000_000
 # No account has an empty name.
 _POOL = ""
 
@@ -65,13 +63,16 @@ def connected_components(edges: DataFrame, keep: Keep) -> DataFrame:
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node takes the lowest hash among itself and its
     neighbours as its new name, and edges that close on themselves go. The graph shrinks by a constant factor each
     time, so even one long chain needs only logarithmically many passes. Hashing a single bigint is one-to-one, so
-    separate components never meet.
+    separate components never meet. In every other pass a node with one edge takes its neighbour's hash regardless,
+    which folds a star of any size at once.
     """
     spark, levels = edges.sparkSession, []
     while not levels or not edges.isEmpty():
-        lowest = F.least(F.xxhash64("a"), F.xxhash64("b"))
-        ends = edges.select(F.explode(F.array("a", "b")).alias("node"), lowest.alias("leader"))
-        leaders = keep(ends.groupBy("node").agg(F.min("leader").alias("leader"), F.count("*").alias("degree")))
+        ends = edges.select(one_row_each({"node": "a", "neighbour": "b"}, {"node": "b", "neighbour": "a"}))
+        nearest, degree = F.min(F.xxhash64("neighbour")), F.count("*")
+        folds = (degree == 1) & F.lit(len(levels) % 2 == 0)
+        leader = F.when(folds, nearest).otherwise(F.least(nearest, F.xxhash64("node")))
+        leaders = keep(ends.groupBy("node").agg(leader.alias("leader"), degree.alias("degree")))
         busiest = leaders.orderBy(F.desc("degree")).select(F.xxhash64("node"), "degree")
         hubs, leaders = dict(busiest.take(shuffle_partitions(spark))), leaders.drop("degree")
         levels.append((len(levels), leaders, HotKeys(spark, ["leader"], F.col("leader"), hubs)))
@@ -119,45 +120,6 @@ def risk_rank(bank: DataFrame, passes: int = 20, damping: float = 0.85) -> DataF
         return checkpoint(accounts.join(held, "account", "left").select("account", "is_seed", risk.alias("risk")))
 
 
-def fraud_rings(bank: DataFrame, passes: int = 10, min_accounts: int = 3) -> DataFrame:
-    """Tightly knit groups of accounts, one row per member, ranked from the most suspect ring down.
-
-    A ``ring`` is named by its smallest account. ``transfer_count``, ``fraud_count`` and ``amount`` cover the transfers
-    among its members, and ``cohesion`` is their share of all transfers that touch a member. ``suspicion`` is the
-    share of frauds among them, damped for small counts, times the cohesion.
-    """
-    inside = F.col("sender_group") == F.col("recipient_group")
-    figures = ["transfer_count", "fraud_count", "amount"]
-    with scratch_tables(bank.sparkSession) as keep:
-        pairs = keep(account_pairs(bank))
-        members = _propagate_labels(pairs, passes, keep)
-        grouped = pairs
-        for end in ("sender", "recipient"):
-            grouped = HotKeys.sampled(pairs, [end]).join(grouped, members.toDF(end, f"{end}_group"), "inner")
-        traffic = grouped.select(
-            F.explode(F.array_distinct(F.array("sender_group", "recipient_group"))).alias("group"),
-            F.col("transfer_count").alias("touching"),
-            *(F.when(inside, F.col(name)).alias(name) for name in figures),
-        )
-        rings = (
-            union_all([members, traffic])
-            .groupBy("group")
-            .agg(
-                F.min("account").alias("ring"),
-                F.count("account").alias("account_count"),
-                *(sum_or_zero(name).alias(name) for name in figures),
-                (sum_or_zero("transfer_count") / F.sum("touching")).alias("cohesion"),
-            )
-            .where(F.col("account_count") >= min_accounts)
-            .withColumn("suspicion", F.col("cohesion") * F.col("fraud_count") / (F.col("transfer_count") + 2))
-        )
-        by_suspicion = keep(rings.withColumns({"by_suspicion": -F.col("suspicion"), "by_cohesion": -F.col("cohesion")}))
-        ranked = with_row_index(by_suspicion, ["by_suspicion", "by_cohesion", "ring"], "index")
-        ranked = ranked.withColumn("ring_rank", F.col("index") + 1)
-        columns = ["ring_rank", "ring", "account", "account_count", *figures, "cohesion", "suspicion"]
-        return checkpoint(salted_join(members, ranked, ["group"], "inner").select(*columns))
-
-
 def _relabel(edges: DataFrame, names: DataFrame, hubs_at: Callable[[str], HotKeys]) -> DataFrame:
     """The distinct undirected edges left when both ends, ``a`` and ``b``, take a new name from ``names`` (old, new)."""
     renamed = edges
@@ -178,30 +140,3 @@ def _risk_flows(pairs: DataFrame, accounts: DataFrame, seed_count: int, damping:
     own = union_all([paid, returned])
     pool = own.where("is_seed").groupBy(F.lit(_POOL).alias("account"), "recipient")
     return own.select("account", "recipient", "share").union(pool.agg(F.sum("share") / seed_count))
-
-
-def _propagate_labels(pairs: DataFrame, passes: int, keep: Keep) -> DataFrame:
-    """A ``group`` per ``account`` by weighted label propagation (Raghavan, Albert and Kumara, 2007).
-
-    A neighbour votes with the share of its own transfers that it has with the account, so a hub's vote counts little
-    and can't pull a whole network together. An account votes for its own group as strongly as its closest neighbour
-    does, which stops pairs from swapping groups for ever. Ties go by a hash that changes from pass to pass.
-    """
-    directions = one_row_each({"account": "sender", "voter": "recipient"}, {"account": "recipient", "voter": "sender"})
-    both_ways = pairs.select(directions, "transfer_count")
-    ties = keep(both_ways.groupBy("account", "voter").agg(F.sum("transfer_count").alias("n")))
-    volumes = ties.groupBy("voter").agg(F.sum("n").alias("volume"))
-    weight = F.ceil(F.col("n") / F.col("volume") * _WEIGHT_UNITS)
-    neighbours = salted_join(ties, volumes, ["voter"]).select("account", "voter", weight.alias("weight"))
-    own = neighbours.groupBy("account", F.col("account").alias("voter")).agg(F.max("weight").alias("weight"))
-    votes = keep(neighbours.unionByName(own))
-
-    hubs = HotKeys.sampled(votes, ["voter"])
-    groups = votes.where(F.col("account") == F.col("voter")).select("account", F.col("account").alias("group"))
-    for done in range(1, passes + 1):
-        tallies = hubs.join(votes, groups.toDF("voter", "group"), "inner").groupBy("account", "group").sum("weight")
-        winner = F.max_by("group", F.struct("sum(weight)", F.xxhash64("group", F.lit(done))))
-        groups = tallies.groupBy("account").agg(winner.alias("group"))
-        if done % _PASSES_BETWEEN_WRITES == 0 or done == passes:
-            groups = keep(groups)
-    return groups

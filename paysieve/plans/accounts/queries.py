@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 import logging
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
 from paysieve.jobs.release import release_bank_feed
-from paysieve.operators import accounts, backtest, networks, sketches, transfers
+from paysieve.operators import accounts, backtest, networks, rings, sketches, transfers
 from paysieve.sources.tables import read_table
 from paysieve.workspace import working_folder
 
 TOKEN_KEY_SETTING = "spark.paysieve.tokenSecret"
-_TRIAL_KEY = "public key for trial runs only"
 
 logger = logging.getLogger(__name__)
 
@@ -38,11 +38,14 @@ def account_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pseudonymize_bank_feed(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
-    """Write and return the feed with keyed tokens for names. The key defaults to ``spark.paysieve.tokenSecret``."""
+    """Write and return the feed with keyed tokens for names. The key defaults to ``spark.paysieve.tokenSecret``.
+
+    Without either, a random key is used once and kept nowhere, so the release is safe but links up with no other.
+    """
     key = key or spark.conf.get(TOKEN_KEY_SETTING, None)
     if not key:
-        logger.warning("%s is not set: these tokens use a public trial key and must not be released", TOKEN_KEY_SETTING)
-    return release_bank_feed(_bank(spark, data_dir), key or _TRIAL_KEY, working_folder(spark, "release"))
+        logger.warning("%s is not set: these tokens will match those of no other release", TOKEN_KEY_SETTING)
+    return release_bank_feed(_bank(spark, data_dir), key or secrets.token_hex(32), working_folder(spark, "release"))
 
 
 def approx_active_senders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +91,7 @@ def account_risk_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_ring_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members of tightly knit groups of accounts, ranked as suspected fraud rings."""
-    return networks.fraud_rings(_bank(spark, data_dir))
+    return rings.fraud_rings(_bank(spark, data_dir))
 
 
 def _bank(spark: SparkSession, data_dir: str) -> DataFrame:
