@@ -1,12 +1,14 @@
 """Strict reading of JSON message bodies with ``from_json``.
 
 A body is readable if it is valid UTF-8 and exactly one JSON object; bare NaN and Infinity are allowed. Left to itself
-``from_json`` is more forgiving in two ways that this module corrects:
+``from_json`` is more forgiving in three ways that this module corrects:
 
 * It stops after the first value, so it accepts trailing junk. An extra member, the seal, is therefore put in front of
   a body's last brace. The parser only sees the seal if the first object runs to the very end.
 * It cannot say which type a value had, and when a repeated key ends on a mistyped value it keeps the earlier one.
-  Where that matters, string values get a leading mark and everything is read as text.
+  Where that matters, string values get a leading mark, numbers become strings with another mark, which also keeps
+  their spelling, and everything is read as text.
+* It takes ``+INF``, ``-INF`` and ``+Infinity`` for numbers.
 """
 
 from __future__ import annotations
@@ -28,6 +30,13 @@ _JSON_WHITE_SPACE = " \t\r\n"
 _MARK = "'"
 _REST_OF_STRING = r'(?:[^"\\]++|\\.)*+"'
 _UP_TO_STRING_VALUE = rf'\G((?:[^"]++|"{_REST_OF_STRING}(?=\s*+:))*+")'
+_NUMBER_MARK = "#"
+_NUMBER_VALUE = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+(?=\s*+[,\]}])"
+_UP_TO_NUMBER = rf'\G((?:[^"\d-]++|"{_REST_OF_STRING}|(?!{_NUMBER_VALUE})[\d-][^",\]}}]*+)*+)'
+_UP_TO_MARKED_NUMBER = rf'\G((?:[^"]++|"{_REST_OF_STRING}(?=:)|"{_MARK}{_REST_OF_STRING})*+)'
+_HAS_ODD_INFINITY = rf'\A(?:[^"+I]++|"{_REST_OF_STRING}|\+(?!I)|I(?!NF))*+[+I]'
+# How a value read as text starts if it wasn't a string and may have been respelled. NaN and Infinity come in quotes.
+_MAY_BE_RESPELLED = r'\A["{\[\d-]'
 
 
 def read_fields(body: Column, fields: Sequence[Field]) -> Column:
@@ -50,26 +59,25 @@ def read_fields(body: Column, fields: Sequence[Field]) -> Column:
         return sent.cast(struct_type(columns, number_type))
 
     def if_well_typed(record: Column) -> Column:
-        # Read as text, a bare NaN or Infinity comes back in quotes, just like a string that holds quotes.
         is_plain = _is_intact(record)
         for name in texts:
-            is_plain &= ~record[name].startswith('"').eqNullSafe(True)
+            is_plain &= ~record[name].rlike(_MAY_BE_RESPELLED).eqNullSafe(True)
         return F.when(is_plain, record)
 
     def from_marked_text(record: Column) -> Column:
-        values = (_plain_text(record[name]) if name in texts else record[name].try_cast("double") for name in columns)
+        values = (_plain_text(record[name]) if name in texts else _number(record[name]) for name in columns)
         typed = F.struct(*values, record[_SEAL], record[_FAULT]).cast(struct_type(columns, "double"))
         return F.when(_is_intact(record), typed)
 
     sealed = _sealed_text(body)
     return F.coalesce(
-        _let(parse(sealed, "double"), if_well_typed), _let(parse(_mark_strings(sealed), "string"), from_marked_text)
+        _let(parse(sealed, "double"), if_well_typed), _let(parse(_mark_values(sealed), "string"), from_marked_text)
     )
 
 
 def read_members(body: Column) -> Column:
     """All top-level members in order, as ``(key, value)`` structs for the functions below."""
-    wrapped = F.concat(F.lit('{"body":'), _mark_strings(_sealed_text(body)), F.lit("}"))
+    wrapped = F.concat(F.lit('{"body":'), _mark_values(_sealed_text(body)), F.lit("}"))
 
     def unsealed(parsed: Column) -> Column:
         members = parsed["body"]
@@ -116,23 +124,31 @@ def _sealed_text(body: Column) -> Column:
     def before_brace(data: Column) -> Column:
         return F.when(F.substring(data, -1, 1) == F.lit(b"}"), F.substring(data, 1, F.length(data) - 1))
 
-    trimmed = F.rtrim(body.cast("string"), F.lit(_JSON_WHITE_SPACE)).cast("binary")
+    text = body.cast("string")
+    trimmed = F.rtrim(text, F.lit(_JSON_WHITE_SPACE)).cast("binary")
     opening = F.try_validate_utf8(F.coalesce(before_brace(body), before_brace(trimmed)).cast("string"))
-    has_members = body.cast("string").contains('"')
-    return F.concat(opening, F.when(has_members, ",").otherwise(""), F.lit(f'"{_SEAL}":""}}'))
+    separator = F.when(text.contains('"'), ",").otherwise("")
+    has_odd_infinity = (text.contains("INF") | text.contains("+I")) & text.rlike(_HAS_ODD_INFINITY)
+    return F.when(~has_odd_infinity, F.concat(opening, separator, F.lit(f'"{_SEAL}":""}}')))
 
 
 def _is_intact(record: Column) -> Column:
     return record[_SEAL].isNotNull() & record[_FAULT].isNull()
 
 
-def _mark_strings(text: Column) -> Column:
-    return F.regexp_replace(text, f"{_UP_TO_STRING_VALUE}({_REST_OF_STRING})", f"$1{_MARK}$2")
+def _mark_values(text: Column) -> Column:
+    strings_marked = F.regexp_replace(text, f"{_UP_TO_STRING_VALUE}({_REST_OF_STRING})", f"$1{_MARK}$2")
+    return F.regexp_replace(strings_marked, f"{_UP_TO_NUMBER}({_NUMBER_VALUE})", f'$1"{_NUMBER_MARK}$2"')
+
+
+def _number(value: Column) -> Column:
+    return F.ltrim(value, F.lit(_NUMBER_MARK)).try_cast("double")
 
 
 def _plain_text(value: Column) -> Column:
+    numbers_restored = F.regexp_replace(value, f'{_UP_TO_MARKED_NUMBER}"{_NUMBER_MARK}([^"]*+)"', "$1$2")
     return (
-        F.when(value.startswith(_MARK), F.substr(value, F.lit(2)))
+        F.when(value.startswith(_MARK) | value.startswith(_NUMBER_MARK), F.substr(value, F.lit(2)))
         .when(value.startswith('"'), F.btrim(value, F.lit('"')))
-        .otherwise(F.regexp_replace(value, f"{_UP_TO_STRING_VALUE}{_MARK}?({_REST_OF_STRING})", "$1$2"))
+        .otherwise(F.regexp_replace(numbers_restored, f"{_UP_TO_STRING_VALUE}{_MARK}?({_REST_OF_STRING})", "$1$2"))
     )

@@ -28,11 +28,18 @@ MESSAGE_FIELDS: dict[str, Field] = {
 }
 
 
-def encode_messages(rows: DataFrame, feed: Feed) -> DataFrame:
-    """One ``body`` per row of a loaded feed: a flat UTF-8 JSON object of its fields, nulls included, and its tag."""
-    members = (F.col(field.column).alias(field.name) for field in feed.fields)
-    record = F.struct(*members, F.lit(feed.tag).alias("data_source"))
-    return rows.select(F.to_json(record, {"ignoreNullFields": "false"}).cast("binary").alias("body"))
+def encode_messages(rows: DataFrame, feed: Feed, others: Column | None = None) -> DataFrame:
+    """One ``body`` per row of a loaded feed: a flat UTF-8 JSON object of its fields, nulls included, and its tag.
+
+    JSON has no NaN or infinity, so they are sent as null. The entries of the map ``others`` become further members.
+    """
+    values = {field.name: (finite if field.data_type == "double" else F.col)(field.column) for field in feed.fields}
+    record = F.struct(*(value.alias(name) for name, value in values.items()), F.lit(feed.tag).alias("data_source"))
+    body = F.to_json(record, {"ignoreNullFields": "false"})
+    if others is not None:
+        opening = F.when(F.size(others) > 0, F.regexp_replace(F.to_json(others), r"\}\z", ",")).otherwise("{")
+        body = F.concat(opening, F.substr(body, F.lit(2)))
+    return rows.select(body.cast("binary").alias("body"))
 
 
 def decode_messages(messages: DataFrame, columns: Sequence[str] = tuple(MESSAGE_FIELDS)) -> DataFrame:

@@ -54,6 +54,12 @@ ODD_BODIES = [
     b'{"type": NaN, "nameOrig": "\\"NaN\\"", "nameDest": "\'", "data_source": -Infinity}',
     b'{"type": {"a": ["b", {"c": "\'d"}]}, "nameOrig": [1, "x"], "nameDest": true, "Amount": "1"}',
     b'{":": 1, "a:": ":", "type": "x\\": \\"y", "Amount": "", "": null}',
+    b'{"type": 1.50, "nameOrig": 1e2, "nameDest": 1e999, "data_source": -0}',
+    b'{"type": {"#1": [1.0E+1 , "#2", "2.50"]}, "nameOrig": "1.50", "nameDest": "#1", "Amount": "#1"}',
+    b'{"Amount": +INF}',
+    b'{"Amount": -INF}',
+    b'{"other": [+Infinity]}',
+    b'{"type": "-INF \\" +I", "Amount": 1e+2, "Time": Infinity}',
 ]
 
 
@@ -69,9 +75,24 @@ def damaged_bodies(count):
         yield text.encode()
 
 
+class Number(float):
+    """A JSON number that remembers its spelling."""
+
+    def __init__(self, spelling):
+        self.spelling = spelling
+
+
+def json_text(value):
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{json_text(key)}:{json_text(member)}" for key, member in value.items()) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(json_text, value)) + "]"
+    return value.spelling if isinstance(value, Number) else json.dumps(value, ensure_ascii=False)
+
+
 def python_members(body):
     try:
-        members = json.loads(body.decode())
+        members = json.loads(body.decode(), parse_float=Number, parse_int=Number, parse_constant=Number)
     except ValueError:
         return None
     return members if isinstance(members, dict) else None
@@ -80,7 +101,7 @@ def python_members(body):
 def python_value(value, data_type):
     if data_type == "string":
         is_text = value is None or isinstance(value, str)
-        return value if is_text else json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+        return value if is_text else json_text(value)
     if isinstance(value, bool) or not isinstance(value, int | float) or not math.isfinite(value):
         return None
     if data_type == "int":
@@ -102,7 +123,7 @@ def test_decoding_agrees_with_python(spark):
 
 def test_key_census_agrees_with_python(spark):
     bodies = [*ODD_BODIES, *damaged_bodies(3000)]
-    names = {int: "number", float: "number", str: "string", bool: "boolean", dict: "object", list: "array"}
+    names = {Number: "number", str: "string", bool: "boolean", dict: "object", list: "array"}
     expected = Counter(
         (python_value(members.get("data_source"), "string"), key, names.get(type(value), "null"))
         for members in filter(None, map(python_members, bodies))
@@ -120,9 +141,10 @@ def test_decoding_inverts_encoding(spark, awkward_dir, feed):
     assert_same_rows(decode_feed(encode_messages(rows, feed), feed), expected)
 
 
-def test_messages_spell_out_missing_fields(spark):
+def test_missing_and_non_finite_values_are_sent_as_null(spark):
     bank = FEEDS[1]
-    body = encode_messages(frame(spark, bank.table, [{"step": 3}]), bank).first()["body"]
+    rows = frame(spark, bank.table, [{"step": 3, "amount": math.nan, "old_balance_orig": -math.inf}])
+    body = encode_messages(rows, bank).first()["body"]
     assert json.loads(body) == {field.name: None for field in bank.fields} | {"step": 3, "data_source": "bank_sim"}
 
 
