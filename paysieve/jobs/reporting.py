@@ -18,12 +18,13 @@ from paysieve.workspace import checkpoint
 
 def daily_report(transactions: DataFrame, reports: ReportFolder, run_date: date) -> dict[str, DataFrame]:
     """Save the headline figures, the summary table and the four chart series of the detail table."""
-    totals = checkpoint(summaries.group_totals(transactions))
+    counts = summaries.amount_counts(transactions)
+    totals = checkpoint(summaries.totals_of_counts(counts))
     tables = {
         "headline": lambda: summaries.headline_metrics(totals),
         "summary": lambda: summaries.fraud_summary(totals),
     }
-    return reports.save_all(run_date, {**tables, **_chart_series(transactions, totals)})
+    return reports.save_all(run_date, {**tables, **_chart_series(counts, totals)})
 
 
 def report_figures(report: Mapping[str, DataFrame], run_date: date) -> DataFrame:
@@ -62,11 +63,11 @@ def overview_report(transactions: DataFrame, reports: ReportFolder, run_date: da
 
 def comparison_report(card: DataFrame, bank: DataFrame, reports: ReportFolder, run_date: date) -> dict[str, DataFrame]:
     """Save the side-by-side figures and the chart series of the two whole feeds, without topic or store."""
-    transactions = union_feeds(card, bank)
-    totals = checkpoint(summaries.group_totals(transactions))
+    counts = summaries.amount_counts(union_feeds(card, bank))
+    totals = checkpoint(summaries.totals_of_counts(counts))
     tables = {
-        "comparison": lambda: comparison.compare_as_text(transactions, totals),
-        **_chart_series(transactions, totals),
+        "comparison": lambda: comparison.compare_as_text(counts, totals),
+        **_chart_series(counts, totals),
     }
     return reports.save_all(run_date, {f"feed_{name}": build for name, build in tables.items()})
 
@@ -76,10 +77,10 @@ def backfill_summaries(transactions: DataFrame, reports: ReportFolder) -> DataFr
     return reports.save_dates("summary_to_date", trends.summaries_to_date(transactions))
 
 
-def _chart_series(transactions: DataFrame, totals: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+def _chart_series(counts: DataFrame, totals: DataFrame) -> dict[str, Callable[[], DataFrame]]:
     return {
         "class_counts": lambda: summaries.class_counts(totals),
-        "amount_boxes": lambda: summaries.amount_boxes(transactions),
+        "amount_boxes": lambda: summaries.amount_boxes(counts),
         "source_shares": lambda: summaries.source_shares(totals),
         "mean_amounts": lambda: summaries.mean_amounts(totals),
     }

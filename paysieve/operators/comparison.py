@@ -44,9 +44,9 @@ def compare_as_numbers(totals: DataFrame) -> DataFrame:
     return _by_metric(figures, {title: F.col(name).cast("double") for title, name in metrics.items()})
 
 
-def compare_as_text(transactions: DataFrame, totals: DataFrame) -> DataFrame:
-    """Size, fraud rate and mean, exact median and greatest amount of each dataset, formatted for display."""
-    medians = exact_quantiles(with_datasets(transactions), ["dataset"], "transaction_amount", {"median": 0.5})
+def compare_as_text(counts: DataFrame, totals: DataFrame) -> DataFrame:
+    """Size, fraud rate and mean, exact median and greatest amount of each dataset of ``amount_counts``, as text."""
+    medians = exact_quantiles(with_datasets(counts), ["dataset"], "transaction_amount", {"median": 0.5}, "row_count")
     figures = _dataset_figures(union_all([with_datasets(totals), medians]), F.max("median").alias("median"))
     # The table's row titles, in order.
     metrics = {

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paysieve.functions.numeric import finite
+from paysieve.functions.numeric import finite, sum_or_zero
 from paysieve.operators.joins import Lookup
 from paysieve.operators.ordered import Slices
 
@@ -15,13 +15,17 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 WHISKER_REACH = 1.5
 
 
-def exact_quantiles(frame: DataFrame, keys: Sequence[str], column: str, fractions: Mapping[str, float]) -> DataFrame:
+def exact_quantiles(
+    frame: DataFrame, keys: Sequence[str], column: str, fractions: Mapping[str, float], weight: str | None = None
+) -> DataFrame:
     """Per key, ``value_count`` and the linearly interpolated quantiles of the finite values of ``column``.
 
+    A row stands for as many values as its column ``weight`` says, or for one.
+
     This selects rather than sorts. Counting the values in each slice of the value range shows which slices hold the
     wanted ranks, and only the distinct values of those few slices are shuffled.
     """
-    values = _finite_values(frame, keys, column)
+    values = _finite_values(frame, keys, column, weight)
     sliced = Slices(values, [*keys, "value"]).assign(values, "slice")
 
     whole_key = Window.partitionBy(*keys)
@@ -29,7 +33,7 @@ def exact_quantiles(frame: DataFrame, keys: Sequence[str], column: str, fraction
     ranks = F.array(*(bound(position) for position in positions for bound in (F.floor, F.ceil)))
     wanted_slices = (
         sliced.groupBy(*keys, "slice")
-        .count()
+        .agg(F.sum("weight").alias("count"))
         .withColumn("value_count", F.sum("count").over(whole_key))
         .withColumn("first_rank", F.sum("count").over(whole_key.orderBy("slice")) - F.col("count"))
         .where(F.exists(ranks, _holds))
@@ -41,35 +45,36 @@ def exact_quantiles(frame: DataFrame, keys: Sequence[str], column: str, fraction
         Lookup(wanted_slices, [*keys, "slice"])
         .attach_to(sliced, "inner")
         .groupBy(*keys, "slice", "value_count", "first_rank", "value")
-        .count()
+        .agg(F.sum("weight").alias("count"))
         .withColumn("first_rank", F.col("first_rank") + F.sum("count").over(up_to_value) - F.col("count"))
     )
     quantiles = (_interpolated(position).alias(name) for name, position in zip(fractions, positions))
     return ranked.groupBy(*keys, "value_count").agg(*quantiles)
 
 
-def box_stats(frame: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+def box_stats(frame: DataFrame, keys: Sequence[str], column: str, weight: str | None = None) -> DataFrame:
     """Per key, the quartiles, whiskers and number of outliers of the finite values of ``column``.
 
     A whisker ends at the last value within one and a half box lengths of the box, and never inside the box.
     """
-    quartiles = Lookup(exact_quantiles(frame, keys, column, QUARTILES), keys)
+    quartiles = Lookup(exact_quantiles(frame, keys, column, QUARTILES, weight), keys)
     value, q1, q3 = F.col("value"), F.col("q1"), F.col("q3")
     reach = (q3 - q1) * WHISKER_REACH
     too_low, too_high = value < q1 - reach, value > q3 + reach
     return (
-        quartiles.attach_to(_finite_values(frame, keys, column))
+        quartiles.attach_to(_finite_values(frame, keys, column, weight))
         .groupBy(*keys, "value_count", *QUARTILES)
         .agg(
             F.least(F.min(F.when(~too_low, value)), q1).alias("whisker_low"),
             F.greatest(F.max(F.when(~too_high, value)), q3).alias("whisker_high"),
-            F.count_if(too_low | too_high).alias("outliers"),
+            sum_or_zero(F.when(too_low | too_high, F.col("weight"))).alias("outliers"),
         )
     )
 
 
-def _finite_values(frame: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    return frame.where(finite(column).isNotNull()).select(*keys, F.col(column).cast("double").alias("value"))
+def _finite_values(frame: DataFrame, keys: Sequence[str], column: str, weight: str | None) -> DataFrame:
+    figures = [F.col(column).cast("double").alias("value"), (F.col(weight) if weight else F.lit(1)).alias("weight")]
+    return frame.where(finite(column).isNotNull()).select(*keys, *figures)
 
 
 def _holds(rank: Column) -> Column:

@@ -1,8 +1,9 @@
 """The report's tables: counts, rates and amounts by label and source.
 
 ``group_totals`` reduces the detail rows to one row per label and source in a single pass. Most tables are derived
-from those totals, so a whole report scans the detail table once and its windows only ever see the totals. Null labels
-and null tags form groups of their own, which keeps the counts adding up to the table.
+from those totals, so their windows never see a detail row. Reports with medians start from ``amount_counts``, which
+yields the totals too, so they also scan the detail table once. Null labels and null tags form groups of their own,
+which keeps the counts adding up to the table.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from paysieve.functions.payments import LABEL_NAMES, label_name
 from paysieve.operators.frames import one_row_each, union_all, with_placeholders
 from paysieve.operators.quantiles import box_stats, exact_quantiles
 from paysieve.schemas import LABEL_AND_SOURCE, TRANSACTIONS, Schema, conform
+from paysieve.workspace import checkpoint
 
 COMBINED = "Combined"
 DATASETS = (*(feed.tag for feed in FEEDS), COMBINED)
@@ -55,6 +57,19 @@ def group_totals(transactions: DataFrame, also_by: Sequence[Column] = (), also:
     )
 
 
+def amount_counts(transactions: DataFrame) -> DataFrame:
+    """The ``row_count`` per label, source and amount, computed now. Amounts that aren't finite are null."""
+    amounts = transactions.groupBy(*LABEL_AND_SOURCE, finite("transaction_amount").alias("transaction_amount"))
+    return checkpoint(amounts.agg(F.count("*").alias("row_count")))
+
+
+def totals_of_counts(counts: DataFrame) -> DataFrame:
+    """``group_totals`` of the rows behind ``amount_counts``."""
+    amount, rows = F.col("transaction_amount"), F.col("row_count")
+    figures = [rows, F.when(amount.isNull(), 0).otherwise(rows), amount * rows, amount, amount]
+    return merge_totals(counts.select(*LABEL_AND_SOURCE, *figures).toDF(*TOTALS))
+
+
 def merge_totals(*totals: DataFrame) -> DataFrame:
     """The totals of the rows behind all of ``totals`` together."""
     merged = (merge(name).alias(name) for name, merge in MERGE_TOTALS.items())
@@ -164,14 +179,14 @@ def mean_amounts(totals: DataFrame) -> DataFrame:
     return totals.select("data_source", "is_fraud", fraud_label, mean.alias("avg_amount"))
 
 
-def class_medians(transactions: DataFrame) -> DataFrame:
-    """The number of finite amounts and their exact median per label."""
-    return exact_quantiles(transactions, ["is_fraud"], "transaction_amount", {"median_amount": 0.5})
+def class_medians(counts: DataFrame) -> DataFrame:
+    """The number of finite amounts and their exact median per label, from ``amount_counts``."""
+    return exact_quantiles(counts, ["is_fraud"], "transaction_amount", {"median_amount": 0.5}, "row_count")
 
 
-def amount_boxes(transactions: DataFrame) -> DataFrame:
-    """The exact box plot of the amounts per label, for all rows and for each feed."""
-    return box_stats(with_datasets(transactions), ["dataset", "is_fraud"], "transaction_amount")
+def amount_boxes(counts: DataFrame) -> DataFrame:
+    """The exact box plot of the amounts per label, for all rows and for each feed, from ``amount_counts``."""
+    return box_stats(with_datasets(counts), ["dataset", "is_fraud"], "transaction_amount", "row_count")
 
 
 def source_overview(transactions: DataFrame) -> DataFrame:

@@ -48,12 +48,12 @@ def avg_by_source_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def median_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact median amount per label."""
-    return summaries.class_medians(_transactions(spark, data_dir))
+    return summaries.class_medians(summaries.amount_counts(_transactions(spark, data_dir)))
 
 
 def amount_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quartiles, whiskers and outliers of the amount per label, overall and for each feed."""
-    return summaries.amount_boxes(_transactions(spark, data_dir))
+    return summaries.amount_boxes(summaries.amount_counts(_transactions(spark, data_dir)))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
