@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.functions.payments import is_fraud, is_labelled
+from paysieve.models.convergence import MAX_ITERATIONS, require_convergence
 from paysieve.sources.files import Files
 
 # A model's inputs by name. Each expression must be a finite double for every row.
@@ -80,6 +81,7 @@ def as_examples(training: DataFrame, names: list[str]) -> DataFrame:
 
 def fit_weights(examples: DataFrame, penalty: float, standardize: bool) -> tuple[float, list[float]]:
     """The intercept and weights that minimize the mean log loss plus ``penalty`` / 2 times the squared weights."""
-    estimator = LogisticRegression(labelCol="is_fraud", regParam=penalty, standardization=standardize, maxIter=200)
-    model = estimator.fit(examples)
+    estimator = LogisticRegression(labelCol="is_fraud", regParam=penalty, standardization=standardize)
+    model = estimator.setMaxIter(MAX_ITERATIONS).fit(examples)
+    require_convergence(model.summary.totalIterations)
     return model.intercept, model.coefficients.toArray().tolist()

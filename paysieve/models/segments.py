@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from paysieve.feeds import PAY_TYPES
 from paysieve.functions.payments import account, is_fraud
+from paysieve.models.convergence import MAX_ITERATIONS, require_convergence
 from paysieve.session import map_together
 from paysieve.workspace import checkpoint
 
@@ -36,8 +37,10 @@ def account_segments(bank: DataFrame, segments: int = 6, starts: int = 3) -> Dat
 
     def cluster(seed: int) -> KMeansModel:
         # Unlike the block solver, the row solver copes with fewer distinct mixes than segments.
-        estimator = KMeans(k=segments, seed=seed, weightCol="count", predictionCol="segment", maxIter=50, solver="row")
-        return estimator.fit(mixes)
+        estimator = KMeans(k=segments, seed=seed, weightCol="count", predictionCol="segment", solver="row")
+        model = estimator.setMaxIter(MAX_ITERATIONS).fit(mixes)
+        require_convergence(model.summary.numIter)
+        return model
 
     models = map_together(bank.sparkSession, cluster, range(starts))
     tightest = min(models, key=lambda model: model.summary.trainingCost)

@@ -33,11 +33,11 @@ def cross_validate(
     ``is_best`` marks the lowest loss, ties going to the larger penalty.
     """
     names = list(inputs)
-    labelled = with_inputs(rows, inputs, F.pmod("record_id", F.lit(folds)).cast("int").alias("fold"))
+    labelled = checkpoint(with_inputs(rows, inputs, F.pmod("record_id", F.lit(folds)).cast("int").alias("fold")))
     folds_by_class = labelled.groupBy("is_fraud").agg(F.count_distinct("fold").alias("folds"))
     log_odds = F.lit(None).cast("double")
     if folds_by_class.where(F.col("folds") > 1).count() == 2:
-        examples = as_examples(labelled, names)
+        examples = checkpoint(as_examples(labelled, names))
 
         def fit_without_fold(choice: tuple[float, int]) -> tuple[float, list[float]]:
             penalty, fold = choice
