@@ -21,11 +21,13 @@ from paysieve.plans.catalog import named_queries
 from paysieve.session import build_session
 from paysieve.sources.csv_files import stage_csv_lines
 from paysieve.sources.database import Connection, DatabaseStore
+from paysieve.sources.files import Files
+from paysieve.sources.pacing import PacedByCount
 from paysieve.sources.reports import ReportFolder, today
 from paysieve.sources.source_layout import write_by_source
 from paysieve.sources.store import ParquetStore, Store
 from paysieve.sources.tables import read_table, write_table
-from paysieve.sources.topics import FolderTopic, KafkaTopic, Topic
+from paysieve.sources.topics import BatchSource, FolderTopic, KafkaTopic, Topic
 from paysieve.streaming import alerts, consumers, live_tables, scoring
 from paysieve.workspace import working_folder
 
@@ -48,6 +50,8 @@ _WATCHES_OF_TOPIC = {
     "cash-out-alerts": alerts.cash_out_alerts,
 }
 _WATCHES_WITH_STORE = {"totals": live_tables.running_totals, "fraud-alerts": alerts.fraud_alerts}
+# These need the messages as one stream, for a second sink or for state, and a paced folder isn't one.
+_UNPACED_JOBS = ("monitored", "first-copies", "fraud-rates", "balances", "sessions")
 _RECIPES = {recipe.feed.name: recipe for recipe in RECIPES}
 
 _OPTIONS = {
@@ -59,7 +63,8 @@ _OPTIONS = {
     "output": {"required": True, "help": "folder that the job writes to"},
     "jdbc-url": {"help": "keep the store's two tables in this database"},
     "poll-interval": {"help": "keep running and look for new messages this often, such as '10 seconds'"},
-    "batch-limit": {"type": int, "help": "most messages (Kafka) or files (folder) per micro-batch"},
+    "batch-limit": {"type": int, "help": "most messages per micro-batch"},
+    "file-limit": {"type": int, "help": "most files of a folder topic per micro-batch, if there is no batch limit"},
     "date": {"type": date.fromisoformat, "help": "run date as YYYY-MM-DD; today by default"},
     "trial": {"action": "store_true", "help": "publish a sample of at most 1,000 rows per feed"},
 }
@@ -73,12 +78,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options.run(build_session(f"paysieve {options.command}"), options)
 
 
-def open_topic(location: str, poll_interval: str | None = None, batch_limit: int | None = None) -> Topic:
+def open_topic(
+    location: str, poll_interval: str | None = None, batch_limit: int | None = None, file_limit: int | None = None
+) -> Topic | PacedByCount:
     """The topic at ``kafka://<servers>/<topic>``, or else in the folder ``location``."""
     if location.startswith(_KAFKA_SCHEME):
         servers, name = location.removeprefix(_KAFKA_SCHEME).split("/")
         return KafkaTopic(servers, name, batch_limit, poll_interval=poll_interval)
-    return FolderTopic(location, batch_limit or FolderTopic.max_files_per_batch, poll_interval=poll_interval)
+    if batch_limit is not None:
+        return PacedByCount(location, batch_limit, poll_interval=poll_interval)
+    return FolderTopic(location, file_limit or FolderTopic.max_files_per_batch, poll_interval=poll_interval)
 
 
 def _parser() -> ArgumentParser:
@@ -92,11 +101,12 @@ def _parser() -> ArgumentParser:
         subparser.set_defaults(run=run, date=today())
         return subparser
 
-    stream = ("topic", "poll-interval", "batch-limit")
+    stream = ("topic", "poll-interval", "batch-limit", "file-limit")
     store = ("store", "jdbc-url")
-    command("daily-run", _daily_run, "input", "topic", *store, "reports", "date", "trial")
-    publish = command("publish", _publish, "input", "topic", "output", "trial")
-    publish.add_argument("--feed", choices=[feed.name for feed in FEEDS], help="both feeds by default")
+    command("daily-run", _daily_run, "input", "topic", *store, "reports", "date")
+    publish = command("publish", _publish, "topic", "output", "trial")
+    publish.add_argument("--input", required=True, nargs="+", help=f"CSV files, or one {_OPTIONS['input']['help']}")
+    publish.add_argument("--feed", choices=[feed.name for feed in FEEDS], help="needed for named files; else both")
     command("stage", _stage, "input", "output")
     command("load", _load, "input", "output")
     variant = command("consume", _consume, *stream, *store).add_mutually_exclusive_group()
@@ -106,6 +116,7 @@ def _parser() -> ArgumentParser:
     watch.add_argument("what", choices=[*_WATCHES_OF_TOPIC, *_WATCHES_WITH_STORE])
     watch.add_argument("--store", help=f"folder of the store; needed for {' and '.join(_WATCHES_WITH_STORE)}")
     command("reset", _reset, *store)
+    command("compact", _compact, "store").add_argument("--rows-per-file", type=int, default=1_000_000)
     command("report", _report, *store, "reports", "date")
     command("backfill", _backfill, *store, "reports")
     command("compare", _compare, "tables", "reports", "date")
@@ -126,16 +137,21 @@ def _parser() -> ArgumentParser:
 def _daily_run(spark: SparkSession, options: Namespace) -> None:
     """Reset the store, publish both feeds, drain the topic and write the report."""
     places = (open_topic(options.topic), _store(spark, options), ReportFolder(spark, options.reports))
-    daily_run(_lines(spark, options), *places, options.date, options.trial)["summary"].show()
+    daily_run(_lines(spark, options.input), *places, options.date)["summary"].show()
 
 
 def _publish(spark: SparkSession, options: Namespace) -> None:
     """Publish CSV files to a topic; the lines that can't be published go to the output folder."""
     feeds = [feed for feed in FEEDS if options.feed in (None, feed.name)]
-    topic = open_topic(options.topic)
-    rejects = ingest.publish_feeds(_lines(spark, options), topic, options.output, feeds, options.trial)
-    rejects[ingest.REJECTED_FILES].show(truncate=80)
-    rejects[ingest.REJECTED_LINES].groupBy("reason").count().show()
+    topic, (location, *more) = open_topic(options.topic), options.input
+    if not more and (_is_table(location) or Files(spark).is_folder(location)):
+        rejects = ingest.publish_feeds(_lines(spark, location), topic, options.output, feeds, options.trial)
+        rejects[ingest.REJECTED_FILES].show(truncate=80)
+    elif options.feed and not options.trial:
+        ingest.publish_files(spark, options.input, feeds[0], topic, options.output)
+    else:
+        raise SystemExit("named files need --feed, and are always published in full")
+    read_table(spark, options.output, ingest.REJECTED_LINES).groupBy("reason").count().show()
 
 
 def _stage(spark: SparkSession, options: Namespace) -> None:
@@ -144,13 +160,13 @@ def _stage(spark: SparkSession, options: Namespace) -> None:
 
 
 def _load(spark: SparkSession, options: Namespace) -> None:
-    """Load CSV files into the typed tables card_feed and bank_feed, and a quarantine."""
-    ingest.load_feeds(_lines(spark, options), options.output)
+    """Load new and corrected CSV files into the typed tables card_feed and bank_feed, and a quarantine."""
+    ingest.load_feeds(_lines(spark, options.input), options.output).groupBy("action").count().show()
 
 
 def _consume(spark: SparkSession, options: Namespace) -> None:
     """Standardize a topic's messages and append them and their batch summaries to the store."""
-    topic, store = _topic(options), _store(spark, options)
+    topic, store = _topic(options, options.mode), _store(spark, options)
     if options.model:
         scoring.consume_with_scores(topic, store, options.model)
     else:
@@ -159,10 +175,11 @@ def _consume(spark: SparkSession, options: Namespace) -> None:
 
 def _watch(spark: SparkSession, options: Namespace) -> None:
     """Keep a live table or an alert table current."""
+    topic = _topic(options, options.what)
     if options.what in _WATCHES_OF_TOPIC:
-        _WATCHES_OF_TOPIC[options.what](spark, _topic(options), options.output).show()
+        _WATCHES_OF_TOPIC[options.what](spark, topic, options.output).show()
     elif options.store:
-        _WATCHES_WITH_STORE[options.what](_store(spark, options).transactions(), _topic(options), options.output).show()
+        _WATCHES_WITH_STORE[options.what](_store(spark, options).transactions(), topic, options.output).show()
     else:
         raise SystemExit(f"watching {options.what} needs --store")
 
@@ -172,6 +189,12 @@ def _reset(spark: SparkSession, options: Namespace) -> None:
     _store(spark, options).reset()
 
 
+def _compact(spark: SparkSession, options: Namespace) -> None:
+    """Merge a Parquet store's detail files by date, and list the folders that are no longer part of the table."""
+    for folder in ParquetStore(spark, options.store).compact(options.rows_per_file):
+        print(folder)
+
+
 def _report(spark: SparkSession, options: Namespace) -> None:
     """Write the dated report, the overview and the tab-separated totals of the store."""
     arguments = (_store(spark, options).transactions(), ReportFolder(spark, options.reports), options.date)
@@ -240,18 +263,25 @@ def _query(spark: SparkSession, options: Namespace) -> None:
         result.show()
 
 
-def _lines(spark: SparkSession, options: Namespace) -> DataFrame:
-    if options.input.rstrip("/").endswith(".parquet"):
-        return spark.read.parquet(options.input)
-    return stage_csv_lines(spark, options.input, working_folder(spark, "lines"))
+def _lines(spark: SparkSession, location: str) -> DataFrame:
+    if _is_table(location):
+        return spark.read.parquet(location)
+    return stage_csv_lines(spark, location, working_folder(spark, "lines"))
+
+
+def _is_table(location: str) -> bool:
+    return location.rstrip("/").endswith(".parquet")
 
 
 def _feeds(spark: SparkSession, options: Namespace) -> list[DataFrame]:
     return [read_table(spark, options.tables, feed.table) for feed in FEEDS]
 
 
-def _topic(options: Namespace) -> Topic:
-    return open_topic(options.topic, options.poll_interval, options.batch_limit)
+def _topic(options: Namespace, job: str | None = None) -> BatchSource:
+    topic = open_topic(options.topic, options.poll_interval, options.batch_limit, options.file_limit)
+    if job in _UNPACED_JOBS and not isinstance(topic, Topic):
+        raise SystemExit(f"on a folder topic, {job} takes --file-limit in place of --batch-limit")
+    return topic
 
 
 def _store(spark: SparkSession, options: Namespace) -> Store:

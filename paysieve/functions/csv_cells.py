@@ -18,6 +18,8 @@ MISSING_CELLS = ("", "NA", "NaN", "null")
 
 _CELL_AND_COMMA = r'\G("(?:[^"]++|"")*+"|[^,]*+),'
 _ONLY_NEEDLESS_QUOTES = r'\A(?:(?:"[^",]*+"|[^",]*+)(?:,|\z))*+\z'
+_OPEN_QUOTE = r'"(?:[^"]++|"")*+'
+_ENDS_IN_QUOTES = rf'\A(?:(?:{_OPEN_QUOTE}"|(?!"))[^,]*+,)*+{_OPEN_QUOTE}\z'
 _DECIMAL = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
 _INTEGER = r"\A *+[+-]?+\d++ *+\z"
 # Everyday spellings that are too short to overflow their type.
@@ -34,6 +36,11 @@ def split_cells(line: Column) -> Column:
     )
 
 
+def ends_in_quotes(line: Column) -> Column:
+    """Whether a line that starts a record ends inside a quoted cell. Only a cell's first character opens quotes."""
+    return line.contains('"') & line.rlike(_ENDS_IN_QUOTES)
+
+
 def header_cells(line: Column) -> Column:
     """The column names in a file's first line, less any byte order mark."""
     return split_cells(F.regexp_replace(line, r"\A\x{FEFF}", ""))

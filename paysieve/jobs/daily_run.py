@@ -5,9 +5,11 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from paysieve.jobs.ingest import publish_feeds
 from paysieve.jobs.reporting import daily_report
+from paysieve.operators.deliveries import per_feed
 from paysieve.sources.reports import ReportFolder
 from paysieve.sources.store import Store
 from paysieve.sources.topics import Topic
@@ -15,17 +17,20 @@ from paysieve.streaming.consumers import consume
 
 
 def daily_run(
-    lines: DataFrame, topic: Topic, store: Store, reports: ReportFolder, run_date: date, trial: bool = False
+    lines: DataFrame, topic: Topic, store: Store, reports: ReportFolder, run_date: date
 ) -> dict[str, DataFrame]:
     """Reset the store, publish both feeds, drain the topic into the store, and save and return the report.
 
     Any failure is raised. A retry doubles nothing, because every run starts from an empty store and consumes only the
-    messages that it published itself. Rejected lines are kept in the store's side folder ``rejects``.
+    messages that it published itself. Rejected lines are kept in the store's side folder ``rejects``. A delivery
+    that has files, but none of a feed, fails before the store and the report are touched.
     """
     if topic.poll_interval:
         raise ValueError("the daily run has to end, so its topic can't have a poll interval")
+    if lines.where(per_feed(lambda feed: F.lit(True))).isEmpty() and (stray := lines.select("file_name").first()):
+        raise ValueError(f"no delivered file lies in a feed's folder; one of them is {stray['file_name']}")
     store.reset()
     own_messages = topic.for_new_run()
-    publish_feeds(lines, own_messages, store.side_folder("rejects"), trial=trial)
+    publish_feeds(lines, own_messages, store.side_folder("rejects"))
     consume(own_messages, store)
     return daily_report(store.transactions(), reports, run_date)

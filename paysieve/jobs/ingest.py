@@ -1,12 +1,13 @@
-"""Taking in delivered CSV files: publishing them to a topic, or loading them into typed tables."""
+"""Taking in delivered CSV files: publishing them to a topic, or loading them into typed tables.
+
+Every job splits and judges each line once, keeps the outcome, and writes all its outputs from that.
+"""
 
 from __future__ import annotations
 
-import functools
-import operator
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.feeds import FEEDS, Feed
@@ -14,15 +15,18 @@ from paysieve.operators import deliveries
 from paysieve.operators.frames import union_all
 from paysieve.operators.joins import Lookup
 from paysieve.operators.messages import encode_messages
+from paysieve.operators.ordered import running_sums
 from paysieve.operators.sampling import capped_sample
 from paysieve.session import map_together
+from paysieve.sources.csv_files import read_csv_records
 from paysieve.sources.files import Files
-from paysieve.sources.tables import table_path, write_table
+from paysieve.sources.loaded_feeds import QUARANTINE, LoadedFeeds
+from paysieve.sources.tables import write_table
 from paysieve.sources.topics import Topic
+from paysieve.workspace import checkpoint, scratch_tables
 
 REJECTED_LINES = "rejected_lines"
 REJECTED_FILES = "rejected_files"
-QUARANTINE = "quarantine"
 
 
 def publish_feeds(
@@ -31,39 +35,75 @@ def publish_feeds(
     """Publish every sound line of the files of ``feeds`` as a tagged JSON message; a ``trial`` publishes a sample.
 
     The tables ``rejected_files`` and ``rejected_lines`` are written first, so that nothing is published unless its
-    rejects are on record. Returns the two tables by name.
+    rejects are on record. They include the files that belong to no feed. Returns the two tables by name.
     """
-    own_lines = lines.where(functools.reduce(operator.or_, map(deliveries.is_file_of, feeds)))
-    checked = deliveries.check_lines(own_lines)
-    rejects = {
-        REJECTED_FILES: deliveries.incomplete_files(own_lines),
-        REJECTED_LINES: deliveries.rejected_lines(checked),
-    }
-    written = map_together(lines.sparkSession, lambda name: write_table(rejects[name], rejects_folder, name), rejects)
+    for other in set(FEEDS) - set(feeds):
+        lines = lines.where(~deliveries.is_file_of(other))
+    with scratch_tables(lines.sparkSession) as keep:
+        judged = keep(deliveries.judge_lines(lines, feeds))
+        rejects = {REJECTED_FILES: deliveries.rejected_files(lines), REJECTED_LINES: deliveries.rejected_lines(judged)}
+        saved = map_together(lines.sparkSession, lambda name: write_table(rejects[name], rejects_folder, name), rejects)
 
-    def bodies(feed: Feed) -> DataFrame:
-        rows = deliveries.sound_rows(checked, feed)
-        return encode_messages(capped_sample(rows, ["file_name", "line_no"]) if trial else rows, feed)
+        def bodies(feed: Feed) -> DataFrame:
+            rows = deliveries.sound_rows(judged, feed)
+            return encode_messages(capped_sample(rows, ["file_name", "line_no"]) if trial else rows, feed)
 
-    topic.publish(union_all(map(bodies, feeds)))
-    return dict(zip(rejects, written))
+        topic.publish(union_all(map(bodies, feeds)))
+    return dict(zip(rejects, saved))
 
 
-def load_feeds(lines: DataFrame, folder: str) -> dict[str, DataFrame]:
-    """Append sound lines to the tables ``card_feed`` and ``bank_feed``, and all others to ``quarantine``.
+def publish_files(
+    spark: SparkSession, paths: Sequence[str], feed: Feed, topic: Topic, rejects_folder: str
+) -> DataFrame:
+    """Publish the named CSV files as ``feed``, wherever they lie: one message per record, with all its columns.
 
-    Each table takes only the lines beyond those it already has of a file, so a rerun, even after a failure between
-    two of the writes, adds nothing twice. A loaded row's ``record_id`` rises with load, file name and line number.
-    Returns the three tables by name.
+    Quoted cells may span lines, and columns that the feed doesn't know are sent as text. Nothing is published if a file
+    is absent or its header lacks a field of the feed. Returns the table ``rejected_lines`` with the unsound records.
     """
-    checked = deliveries.check_lines(deliveries.with_record_ids(lines))
-    tables = {feed.table: deliveries.sound_rows(checked, feed, also=["record_id"]) for feed in FEEDS}
-    tables[QUARANTINE] = deliveries.rejected_lines(checked)
-
-    def append(name: str) -> DataFrame:
-        return _append_new_lines(tables[name], table_path(folder, name))
-
-    return dict(zip(tables, map_together(lines.sparkSession, append, tables)))
+    files, folder = Files(spark), f"{feed.name}/"
+    if absent := [path for path in paths if not files.is_file(path)]:
+        raise FileNotFoundError(f"no such file: {', '.join(absent)}")
+    with scratch_tables(spark) as keep:
+        records = read_csv_records(spark, paths, keep).withColumn("file_name", F.concat(F.lit(folder), "file_name"))
+        complete = {name for (name,) in deliveries.complete_files(records).collect()}
+        if unfit := [path for path in paths if folder + files.qualified(path).lstrip("/") not in complete]:
+            raise ValueError(f"the header lacks a field of the {feed.name} feed in: {', '.join(unfit)}")
+
+        judged = keep(deliveries.judge_lines(records, [feed], also=[deliveries.other_cells(feed).alias("others")]))
+        rejected = write_table(deliveries.rejected_lines(judged), rejects_folder, REJECTED_LINES)
+        topic.publish(encode_messages(deliveries.sound_rows(judged, feed, also=["others"]), feed, F.col("others")))
+    return rejected
+
+
+def load_feeds(lines: DataFrame, folder: str) -> DataFrame:
+    """Load a delivery into the tables ``card_feed``, ``bank_feed`` and, for unsound lines, ``quarantine``.
+
+    Returns each delivered file's ``action``: ``new`` for an unseen name, ``replaced`` if the content differs from the
+    one loaded under that name, whose rows then leave all three tables, and else ``unchanged``. A retry therefore loses
+    and doubles nothing. A loaded row's ``record_id`` rises with load, file name and line number. ``read_table`` reads
+    the tables from ``folder``.
+    """
+    loaded = LoadedFeeds(lines.sparkSession, folder)
+    catalog = loaded.catalog()
+    action = (
+        F.when(F.col("known_digest").isNull(), "new")
+        .when(F.col("known_digest") != F.col("digest"), "replaced")
+        .otherwise("unchanged")
+    )
+    known = catalog.select("file_name", F.col("digest").alias("known_digest"))
+    files = checkpoint(deliveries.file_digests(lines).join(known, "file_name", "left").withColumn("action", action))
+    changed = files.where(F.col("action") != "unchanged")
+    if not (loaded.exists() and changed.isEmpty()):
+        ids_before = F.col("last_line_before") + (catalog.agg(F.max("last_record_id")).first()[0] or 0)
+        placed = running_sums(changed, [], ["file_name"], ["last_line"]).withColumn("ids_before", ids_before)
+        taken = Lookup(placed.select("file_name", "digest", "ids_before", "last_line"), ["file_name"])
+        record_id = (F.col("ids_before") + F.col("line_no")).alias("record_id")
+        with scratch_tables(lines.sparkSession) as keep:
+            judged = keep(deliveries.judge_lines(taken.attach_to(lines, "inner"), also=[record_id]))
+            tables = {feed.table: deliveries.sound_rows(judged, feed, also=["record_id"]) for feed in FEEDS}
+            tables[QUARANTINE] = deliveries.rejected_lines(judged)
+            loaded.commit(taken.rows.withColumn("last_record_id", F.col("ids_before") + F.col("last_line")), tables)
+    return files.select("file_name", "action")
 
 
 def standardize_files(lines: DataFrame, rejects_folder: str) -> DataFrame:
@@ -71,18 +111,3 @@ def standardize_files(lines: DataFrame, rejects_folder: str) -> DataFrame:
     resolved, rejected = deliveries.resolve_columns(lines)
     write_table(rejected, rejects_folder, REJECTED_FILES)
     return resolved
-
-
-def _append_new_lines(rows: DataFrame, path: str) -> DataFrame:
-    spark = rows.sparkSession
-    new = rows
-    if Files(spark).exists(path):
-        loaded = spark.read.schema(rows.schema).parquet(path)
-        last_lines = loaded.groupBy("file_name").agg(F.max("line_no").alias("_last"))
-        is_new = F.col("_last").isNull() | (F.col("line_no") > F.col("_last"))
-        new = Lookup(last_lines, ["file_name"]).attach_to(rows).where(is_new).drop("_last")
-        if "record_id" in rows.columns:
-            last_id = loaded.agg(F.max("record_id")).first()[0] or 0
-            new = new.withColumn("record_id", F.col("record_id") + last_id)
-    new.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)

@@ -23,8 +23,8 @@ from paysieve.functions.csv_cells import (
 )
 from paysieve.operators.frames import literal_array, with_column_once
 from paysieve.operators.joins import Lookup
-from paysieve.operators.ordered import running_sums
-from paysieve.workspace import checkpoint, spread_if_small
+
+_REJECTED_COLUMNS = ("file_name", "line_no", "reason", "bad_field", "line_text")
 
 
 def is_file_of(feed: Feed) -> Column:
@@ -32,9 +32,9 @@ def is_file_of(feed: Feed) -> Column:
     return F.col("file_name").startswith(f"{feed.name}/")
 
 
-def per_feed(value: Callable[[Feed], Column]) -> Column:
-    """``value`` for the feed that a line's file belongs to; null for a file of no feed."""
-    return F.coalesce(*(F.when(is_file_of(feed), value(feed)) for feed in FEEDS))
+def per_feed(value: Callable[[Feed], Column], feeds: Sequence[Feed] = FEEDS) -> Column:
+    """``value`` for the feed that a line's file belongs to; null for a file of none of ``feeds``."""
+    return F.coalesce(*(F.when(is_file_of(feed), value(feed)) for feed in feeds))
 
 
 def profile_files(lines: DataFrame) -> DataFrame:
@@ -48,10 +48,23 @@ def profile_files(lines: DataFrame) -> DataFrame:
     )
 
 
-def incomplete_files(lines: DataFrame) -> DataFrame:
-    """The feeds' files that can't be loaded at all, each with the ``missing_columns`` of its header."""
+def complete_files(lines: DataFrame) -> DataFrame:
+    """The names of the files whose header has every field of their feed. Only the headers are read."""
+    return _headers(lines).where(_is_complete()).select("file_name")
+
+
+def rejected_files(lines: DataFrame) -> DataFrame:
+    """The files that can't be loaded at all: an ``unknown_feed``, or an ``incomplete_file`` with ``missing_columns``."""
+    reason = F.when(_field_names().isNull(), "unknown_feed").otherwise("incomplete_file").alias("reason")
     lacking = F.array_except(_field_names(), "header").alias("missing_columns")
-    return _files(lines).select("file_name", lacking).where(F.size("missing_columns") > 0)
+    return _files(lines).where(~_is_complete()).select("file_name", reason, lacking)
+
+
+def file_digests(lines: DataFrame) -> DataFrame:
+    """Per file, its ``last_line`` and a 128-bit ``digest`` of its numbered lines, in whatever order they are read."""
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "line_no", "line_text")) for half in range(2))
+    digest = F.format_string("%016x%016x", *halves)
+    return lines.groupBy("file_name").agg(digest.alias("digest"), F.max("line_no").alias("last_line"))
 
 
 def preview_files(lines: DataFrame, rows: int = 5) -> DataFrame:
@@ -111,15 +124,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     )
 
 
-def with_record_ids(lines: DataFrame) -> DataFrame:
-    """Add ``record_id``: a line's number if all files were joined end to end in the order of their names."""
-    lengths = checkpoint(lines.groupBy("file_name").agg(F.max("line_no").alias("lines")))
-    starts = running_sums(lengths, [], ["file_name"], ["lines"]).select("file_name", "lines_before")
-    placed = Lookup(starts, ["file_name"]).attach_to(lines)
-    return placed.withColumn("record_id", F.col("lines_before") + F.col("line_no")).drop("lines_before")
-
-
-def check_lines(lines: DataFrame) -> DataFrame:
+def judge_lines(lines: DataFrame, feeds: Sequence[Feed] = FEEDS, also: Sequence[Column] = ()) -> DataFrame:
     """Judge every data line. ``reason`` is null for a line that can be loaded, else the first of:
 
     * ``unknown_feed``: the file belongs to no feed;
@@ -127,7 +132,8 @@ def check_lines(lines: DataFrame) -> DataFrame:
     * ``cell_count``: the line has more or fewer cells than the header;
     * ``bad_number``: a numeric field, the leftmost of which is ``bad_field``, is neither missing nor a valid number.
 
-    Pass the result to ``sound_rows`` or ``rejected_lines``.
+    The result holds the typed values of the sound lines of ``feeds``, the text of the others, and the columns ``also``.
+    Store it, and pass it to ``sound_rows`` and ``rejected_lines``.
     """
     layouts = _headers(lines).select(
         "*",
@@ -152,26 +158,32 @@ def check_lines(lines: DataFrame) -> DataFrame:
     )
     bad_field = F.get("header", F.array_min(F.zip_with("field_cells", field_types, index_if_bad)))
     split = _split_data_lines(lines, Lookup(layouts, ["file_name"]))
-    judged = with_column_once(split, "bad_field", F.when(layout_fault.isNull() & ~per_feed(is_plain), bad_field))
-    return judged.withColumn("reason", layout_fault.when(F.col("bad_field").isNotNull(), "bad_number"))
+    judged = with_column_once(split, "bad_field", F.when(layout_fault.isNull() & ~per_feed(is_plain, feeds), bad_field))
+    is_sound = F.col("reason").isNull()
+    return judged.withColumn("reason", layout_fault.when(F.col("bad_field").isNotNull(), "bad_number")).select(
+        *_REJECTED_COLUMNS[:-1],
+        F.when(~is_sound, F.col("line_text")).alias("line_text"),
+        *(F.when(is_sound & is_file_of(feed), _typed_values(feed)).alias(feed.table) for feed in feeds),
+        *also,
+    )
 
 
-def sound_rows(checked: DataFrame, feed: Feed, also: Sequence[str] = ()) -> DataFrame:
-    """The loadable lines of ``feed`` as typed rows, with the ``file_name`` and ``line_no`` they came from."""
+def other_cells(feed: Feed) -> Column:
+    """For ``judge_lines``: a line's text by column name, for the columns that are neither of ``feed`` nor its tag."""
+    names = F.array_except("header", literal_array([*(field.name for field in feed.fields), "data_source"]))
+    texts = F.transform(names, lambda name: cell_value(F.get("cells", _index_of(name)), "string"))
+    return F.map_from_arrays(names, texts)
 
-    def value(position: int, field: Field) -> Column:
-        # The numbers were checked already, so a cast is enough.
-        text = cell_value(_field_cell(position), "string")
-        typed = text if field.data_type == "string" else text.try_cast("double").try_cast(field.data_type)
-        return typed.alias(field.column)
 
-    values = (value(position, field) for position, field in enumerate(feed.fields))
-    return checked.where(is_file_of(feed) & F.col("reason").isNull()).select(*also, *values, "file_name", "line_no")
+def sound_rows(judged: DataFrame, feed: Feed, also: Sequence[str] = ()) -> DataFrame:
+    """The loadable lines of ``feed`` as typed rows, with the ``file_name`` and ``line_no`` they came from."""
+    sound = judged.where(is_file_of(feed) & F.col("reason").isNull())
+    return sound.select(*also, f"{feed.table}.*", "file_name", "line_no")
 
 
-def rejected_lines(checked: DataFrame) -> DataFrame:
-    """The checked lines that can't be loaded, unchanged and with their reason."""
-    return checked.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "bad_field", "line_text")
+def rejected_lines(judged: DataFrame) -> DataFrame:
+    """The judged lines that can't be loaded, unchanged and with their reason."""
+    return judged.where(F.col("reason").isNotNull()).select(*_REJECTED_COLUMNS)
 
 
 def resolve_columns(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -221,10 +233,21 @@ def _files(lines: DataFrame) -> DataFrame:
 
 def _split_data_lines(lines: DataFrame, layouts: Lookup) -> DataFrame:
     """The data lines with their ``cells`` and their file's row of ``layouts``."""
-    placed = layouts.attach_to(spread_if_small(_data_lines(lines)))
+    placed = layouts.attach_to(_data_lines(lines))
     return with_column_once(placed, "cells", split_cells(F.col("line_text")))
 
 
+def _typed_values(feed: Feed) -> Column:
+    """The fields of a sound line as a struct. Its numbers were checked already, so a cast is enough."""
+
+    def value(position: int, field: Field) -> Column:
+        text = cell_value(_field_cell(position), "string")
+        typed = text if field.data_type == "string" else text.try_cast("double").try_cast(field.data_type)
+        return typed.alias(field.column)
+
+    return F.struct(*(value(position, field) for position, field in enumerate(feed.fields)))
+
+
 def _field_cell(position: int) -> Column:
     """The cell of a checked line that holds its feed's field at ``position``."""
     return F.expr(f"get(cells, get(field_cells, {position}))")

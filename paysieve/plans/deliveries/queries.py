@@ -11,6 +11,7 @@ from paysieve.jobs import ingest
 from paysieve.jobs.daily_run import daily_run
 from paysieve.operators import deliveries
 from paysieve.operators.messages import decode_feed
+from paysieve.sources.loaded_feeds import QUARANTINE
 from paysieve.sources.reports import ReportFolder, today
 from paysieve.sources.store import ParquetStore
 from paysieve.sources.tables import read_table
@@ -40,7 +41,9 @@ def resolve_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_csv_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the files into typed tables; returns the lines that were set aside, with the reason."""
-    return ingest.load_feeds(_lines(spark, data_dir), working_folder(spark, "loaded"))[ingest.QUARANTINE]
+    folder = working_folder(spark, "feeds")
+    ingest.load_feeds(_lines(spark, data_dir), folder)
+    return read_table(spark, folder, QUARANTINE)
 
 
 def publish_card_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from paysieve.models.anomalies import with_anomaly_score
 from paysieve.models.fraud_scores import BANK_RECIPE, CARD_RECIPE, RECIPES, Recipe, calibration, score_reasons
 from paysieve.operators.frames import union_all
 from paysieve.session import map_together
-from paysieve.sources.backlog import PacedBacklog
+from paysieve.sources.pacing import PacedByDate
 from paysieve.sources.store import ParquetStore
 from paysieve.sources.tables import read_table, table_path
 from paysieve.sources.topics import FolderTopic
@@ -76,12 +76,16 @@ def stream_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.consume_with_scores(topic, ParquetStore(spark, f"{folder}/store"), training.model_path(folder))
 
 
-def stream_model_refresh(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
-    """Start from the first day's card model and challenge it after each micro-batch; returns the decisions."""
-    folder = working_folder(spark, "model-refresh")
-    backlog = PacedBacklog.in_parts(read_table(spark, data_dir, "topic_messages"), f"{folder}/backlog", batches)
+def stream_model_refresh(spark: SparkSession, data_dir: str, table: str = "topic_messages") -> DataFrame:
+    """Start from the first day's card model and challenge it with each day of messages; returns the decisions."""
     first_day = _card(spark, data_dir).where(CARD_RECIPE.in_training_period())
-    return scoring.refresh_model(first_day, backlog, folder)
+    days = PacedByDate(table_path(data_dir, table))
+    return scoring.refresh_model(first_day, days, working_folder(spark, "model-refresh"))
+
+
+def card_topic_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``stream_model_refresh`` on the table ``card_messages``, a later topic whose fraud pattern shifts."""
+    return stream_model_refresh(spark, data_dir, "card_messages")
 
 
 def _card(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,6 @@ from paysieve.operators import store_audits
 from paysieve.operators.enrichment import ScoringRule, amount_standing
 from paysieve.operators.frames import one_row_each, union_all
 from paysieve.operators.joins import salted_join
-from paysieve.operators.summaries import batch_summaries
 from paysieve.schemas import LABEL_AND_SOURCE, STANDARD_COLUMNS
 from paysieve.sources import source_layout
 from paysieve.sources.database import Connection, DatabaseStore, embedded_database
@@ -100,8 +99,10 @@ def store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The summary table as it should be, rebuilt from the detail rows for when the log has lost or doubled batches."""
-    return batch_summaries(_transactions(spark, data_dir)).drop("batch_id")
+    """Write and return the summary table rebuilt from the detail rows, for when the log has lost or doubled batches."""
+    store = _working_store(spark)
+    maintenance.rebuild_summaries(_transactions(spark, data_dir), store)
+    return store.summaries()
 
 
 def drop_replayed_batches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.operators.frames import union_all, union_labelled
 from paysieve.operators.summaries import group_totals
 from paysieve.schemas import LABEL_AND_SOURCE, MESSAGE_KEY, STANDARD_COLUMNS
-from paysieve.sources.backlog import PacedBacklog
+from paysieve.sources.pacing import PacedByCount, PacedByDate
 from paysieve.sources.store import ParquetStore
 from paysieve.sources.tables import read_table, table_path
 from paysieve.sources.topics import FolderTopic
@@ -29,13 +31,14 @@ def consume_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
 def consume_batch_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drain the topic one sending date at a time; returns the summary table."""
     store = _new_store(spark)
-    consumers.consume(PacedBacklog.by_date(_topic(data_dir).read(spark), working_folder(spark, "backlog")), store)
+    consumers.consume(PacedByDate(_topic(data_dir).path), store)
     return store.summaries().select("batch_id", *LABEL_AND_SOURCE, *_COUNT_AND_TOTAL)
 
 
 def consume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the consumer between its two writes and restart it twice; returns both tables' totals side by side."""
-    backlog, root = _in_batches(spark, data_dir, 3), working_folder(spark, "store")
+    backlog = PacedByCount(_topic(data_dir).path, _share_of_messages(spark, data_dir, parts=3))
+    root = working_folder(spark, "store")
     consume_until_stop(spark, backlog, root, complete_batches=1)
     consumers.consume(backlog, ParquetStore(spark, root))
     store = ParquetStore(spark, root)
@@ -56,10 +59,11 @@ def stream_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_labelled("sink", sinks).select("sink", *LABEL_AND_SOURCE, *_COUNT_AND_TOTAL)
 
 
-def stream_rate_limit(spark: SparkSession, data_dir: str, batches: int = 8) -> DataFrame:
-    """Drain the topic in bounded micro-batches; returns each message with the batch that delivered it."""
-    rows = consumers.consume_traceably(spark, _in_batches(spark, data_dir, batches), working_folder(spark, "drained"))
-    return rows.select(*MESSAGE_KEY, "transaction_amount", "batch_id")
+def stream_rate_limit(spark: SparkSession, data_dir: str, max_messages: int | None = None) -> DataFrame:
+    """Drain the topic ``max_messages`` at a time, by default an eighth of it; returns each message with its batch."""
+    store, limit = _new_store(spark), max_messages or _share_of_messages(spark, data_dir, parts=8)
+    consumers.consume(PacedByCount(_topic(data_dir).path, limit), store)
+    return store.traced_transactions().select(*MESSAGE_KEY, "transaction_amount", "batch_id")
 
 
 def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,8 +120,8 @@ def _topic(data_dir: str) -> FolderTopic:
     return FolderTopic(table_path(data_dir, "topic_messages"))
 
 
-def _in_batches(spark: SparkSession, data_dir: str, batches: int) -> PacedBacklog:
-    return PacedBacklog.in_parts(_topic(data_dir).read(spark), working_folder(spark, "backlog"), batches)
+def _share_of_messages(spark: SparkSession, data_dir: str, parts: int) -> int:
+    return max(1, math.ceil(_topic(data_dir).read(spark).count() / parts))
 
 
 def _new_store(spark: SparkSession) -> ParquetStore:

@@ -44,6 +44,7 @@ INPUT_TABLES: dict[str, Schema] = {
     "feed_lines": {"file_name": "string", "line_no": "bigint", "line_text": "string"},
     **{feed.table: {"record_id": "bigint", **{f.column: f.data_type for f in feed.fields}} for feed in FEEDS},
     "topic_messages": MESSAGES,
+    "card_messages": MESSAGES,
     "stored_transactions": TRANSACTIONS,
     "stored_summaries": SUMMARIES,
 }

@@ -30,6 +30,7 @@ def build_session(app_name: str = "paysieve", settings: Mapping[str, str] | None
     spark = (
         SparkSession.builder.appName(app_name)
         .config("spark.ui.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config(map=dict(settings or {}))
         .getOrCreate()
     )

@@ -12,11 +12,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paysieve.functions.numeric import floor_divide
 from paysieve.schemas import Schema, conform, ddl
 from paysieve.sources.files import Files
+from paysieve.workspace import cached
+
+WRITE_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 _DEFINITION = "_definition.json"
-_WRITE_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+_SNAPSHOTS_KEPT = 3
 
 
 def empty_frame(spark: SparkSession, schema: Schema) -> DataFrame:
@@ -44,17 +48,44 @@ class AppendTable:
         return self._spark.read.schema(ddl(schema)).parquet(self._path)
 
 
+class History:
+    """Rows that are only ever added, in a folder per period of their time ``sent``. Reading adds ``batch_id``."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: Schema, period_micros: int):
+        self._spark, self._path, self._schema, self._period_micros = spark, path, schema, period_micros
+
+    def append(self, rows: DataFrame, batch_id: int, margin_micros: int) -> DataFrame:
+        """Write one micro-batch, and return the periods that come within a margin of its rows.
+
+        No other period is listed or read, so a batch costs the same however long the history and however late a row.
+        """
+        dated = conform(rows, self._schema).withColumn("period", floor_divide("sent", self._period_micros))
+        with cached(dated):
+            spans = dated.groupBy("period").agg(F.min("sent") - margin_micros, F.max("sent") + margin_micros).collect()
+            writer = dated.hint("rebalance", "period").withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+            writer.option("partitionOverwriteMode", "dynamic").parquet(self._path, partitionBy=["period", "batch_id"])
+
+        files, width, schema = Files(self._spark), self._period_micros, {**self._schema, "batch_id": "bigint"}
+        periods = {period for _, first, last in spans for period in range(first // width, last // width + 1)}
+        folders = list(filter(files.exists, (f"{self._path}/period={period}" for period in sorted(periods))))
+        if not folders:
+            return empty_frame(self._spark, schema)
+        return self._spark.read.schema(ddl(schema)).option("basePath", self._path).parquet(*folders).select(*schema)
+
+
 class KeyedTable:
     """One current row per key.
 
     A micro-batch writes only the rows it changes, so its cost doesn't grow with the table. Every ``snapshot_every``
-    batches the whole table is written instead, and readers start from the newest such snapshot.
+    batches the whole table is written instead, and readers start from the newest such snapshot. What this object
+    wrote before the third newest snapshot is removed; the two between serve repeated batches and slow readers.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: Schema, keys: Sequence[str], snapshot_every: int = 32):
         self._spark, self._path, self._schema, self._keys = spark, path, schema, keys
         self._written_schema = {**schema, "version": "bigint"}
         self._snapshot_every = snapshot_every
+        self._files = Files(spark)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> KeyedTable:
@@ -73,11 +104,15 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make ``rows`` the whole table."""
-        files, definition = Files(self._spark), f"{self._path}/{_DEFINITION}"
-        if not files.exists(definition):
-            files.write_text(definition, json.dumps({"schema": self._schema, "keys": self._keys}))
+        definition = json.dumps({"schema": self._schema, "keys": self._keys})
+        self._files.publish_text(f"{self._path}/{_DEFINITION}", definition)
         self._write(rows, version, "snapshot")
 
+        names = self._files.names(self._path, prefix="v")
+        oldest_kept = [name for name in names if name.endswith("snapshot")][-_SNAPSHOTS_KEPT:][0]
+        for name in names[: names.index(oldest_kept)]:
+            self._files.remove_if_own(f"{self._path}/{name}")
+
     def exists(self) -> bool:
         """Whether any version has been written in full."""
         return bool(self._live_folders())
@@ -94,8 +129,9 @@ class KeyedTable:
         return conform(rows.withColumn("version", F.lit(version)), self._written_schema)
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        writer = self._versioned(rows, version).write.option(_WRITE_SUCCESS_MARKER, True)
-        writer.mode("overwrite").parquet(f"{self._path}/v{version:012d}-{kind}")
+        folder = f"{self._path}/v{version:012d}-{kind}"
+        self._files.claim(folder)
+        self._versioned(rows, version).write.option(WRITE_SUCCESS_MARKER, True).mode("overwrite").parquet(folder)
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         return self._spark.read.schema(ddl(self._written_schema)).parquet(*folders)
@@ -105,11 +141,10 @@ class KeyedTable:
         return rows.groupBy(*self._keys).agg(*values)
 
     def _live_folders(self, before: int | None = None) -> list[str]:
-        files = Files(self._spark)
         live = []
-        for name in reversed(files.names(self._path, prefix="v")):
+        for name in reversed(self._files.names(self._path, prefix="v")):
             version, kind = name.removeprefix("v").split("-")
-            if (before is None or int(version) < before) and files.exists(f"{self._path}/{name}/_SUCCESS"):
+            if (before is None or int(version) < before) and self._files.exists(f"{self._path}/{name}/_SUCCESS"):
                 live.append(f"{self._path}/{name}")
                 if kind == "snapshot":
                     break

@@ -1,16 +1,19 @@
-"""Delivered CSV files as a table of numbered lines."""
+"""Delivered CSV files as a table of numbered lines or records."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from paysieve.functions.csv_cells import ends_in_quotes
 from paysieve.operators.joins import Lookup
-from paysieve.sources.files import Files
+from paysieve.operators.ordered import running_maxima, running_sums
+from paysieve.sources.files import Files, literal_path, path_below
 from paysieve.sources.tables import write_table
+from paysieve.workspace import Keep
 
 _MIN_SPLITS = "spark.sql.files.minPartitionNum"
 
@@ -23,12 +26,47 @@ def stage_csv_lines(spark: SparkSession, csv_folder: str, tables_folder: str) ->
     without scanning all the text.
     """
     with _fixed_file_splits(spark):
-        return write_table(_numbered_lines(spark, csv_folder), tables_folder, "feed_lines")
+        text = spark.read.text(csv_folder, recursiveFileLookup=True)
+        return write_table(_numbered_lines(text, Files(spark).qualified(csv_folder)), tables_folder, "feed_lines")
 
 
-def _numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+def read_csv_records(spark: SparkSession, paths: Sequence[str], keep: Keep) -> DataFrame:
+    """The records of the named files, in the columns of ``feed_lines`` and numbered by their first line.
+
+    A line break within quotes ends no record and stays as it is. Unlike with Spark's ``multiLine`` option, many tasks
+    still read one file. ``file_name`` is the absolute path less its first slash.
+    """
+    with _fixed_file_splits(spark):
+        lines = keep(_numbered_lines(spark.read.text(sorted(set(map(literal_path, paths))), lineSep="\n"), "/"))
+    if not lines.where(ends_in_quotes(F.col("line_text"))).isEmpty():
+        in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
+        records = lines.join(_first_lines(lines, keep), ["file_name", "line_no"]).groupBy("file_name", "first_line")
+        lines = keep(records.agg(F.array_join(in_order, "\n")).toDF(*lines.columns))
+    return lines.withColumn("line_text", F.regexp_replace("line_text", r"\r\z", ""))
+
+
+def _first_lines(lines: DataFrame, keep: Keep) -> DataFrame:
+    """For each line, the ``first_line`` of its record.
+
+    A line ends inside or outside quotes whatever came before it, or it keeps or swaps the state in which it starts. So
+    that state follows from the last line of the first kind and the number of swaps since.
+    """
+    in_file_order = (["file_name"], ["line_no"])
+    text, opens, stays = F.col("line_text"), F.col("opens"), F.col("stays")
+    outcomes = {"opens": ends_in_quotes(text), "stays": ends_in_quotes(F.concat(F.lit('"'), text))}
+    turns = keep(lines.withColumns(outcomes).withColumn("swaps", (opens & ~stays).cast("int")).drop("line_text"))
+    settled = F.when(opens == stays, F.struct("line_no", (opens.cast("int") + F.col("swaps_before")).alias("parity")))
+    turns = keep(running_sums(turns, *in_file_order, ["swaps"]).withColumn("settled", settled))
+    starts_outside = (F.coalesce("settled_before.parity", F.lit(0)) + F.col("swaps_before")) % 2 == 0
+    start = F.when(starts_outside, F.col("line_no")).alias("start")
+    starts = keep(running_maxima(turns, *in_file_order, ["settled"]).select("file_name", "line_no", start))
+    first_line = F.coalesce("start", "start_before").alias("first_line")
+    return running_maxima(starts, *in_file_order, ["start"]).select("file_name", "line_no", first_line)
+
+
+def _numbered_lines(text: DataFrame, folder: str) -> DataFrame:
     """Large files are read in parallel blocks. Counting each block's lines first numbers them without a shuffle."""
-    lines = spark.read.text(folder, recursiveFileLookup=True).select(
+    lines = text.select(
         F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("scan_position"),
@@ -38,7 +76,7 @@ def _numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     block = ["uri", "block_start"]
     up_to_block = Window.partitionBy("uri").orderBy("block_start")
     earlier_lines = F.sum("line_count").over(up_to_block) - F.col("line_count")
-    file_name = _path_below(F.col("uri"), Files(spark).qualified(folder)).alias("file_name")
+    file_name = path_below(F.col("uri"), folder).alias("file_name")
     shifts = (
         lines.groupBy(*block)
         .agg(F.count("*").alias("line_count"), F.min("scan_position").alias("first_position"))
@@ -48,12 +86,6 @@ def _numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     return numbered.select("file_name", (F.col("scan_position") + F.col("shift")).alias("line_no"), "line_text")
 
 
-def _path_below(uri: Column, folder: str) -> Column:
-    without_scheme_and_host = F.regexp_replace(uri, r"\A[^/]*(//[^/]*)?", "")
-    path = F.url_decode(F.replace(without_scheme_and_host, F.lit("+"), F.lit("%2B")))
-    return F.substr(path, F.lit(len(folder.rstrip("/")) + 2))
-
-
 @contextmanager
 def _fixed_file_splits(spark: SparkSession) -> Iterator[None]:
     """Make all scans within a block split files alike. By default the split follows the number of live executors."""

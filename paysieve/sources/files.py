@@ -2,12 +2,26 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+
+def literal_path(path: str) -> str:
+    """``path`` escaped so that Spark's readers don't take it for a pattern."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+
+
+def path_below(uri: Column, folder: str) -> Column:
+    """A file's URI as its path within the absolute ``folder``."""
+    without_scheme_and_host = F.regexp_replace(uri, r"\A[^/]*(//[^/]*)?", "")
+    path = F.url_decode(F.replace(without_scheme_and_host, F.lit("+"), F.lit("%2B")))
+    return F.substr(path, F.lit(len(folder.rstrip("/")) + 2))
 
 
 class Files:
@@ -17,6 +31,7 @@ class Files:
         self._hadoop = spark._jvm.org.apache.hadoop.fs
         self._as_sequence = spark._jvm.scala.Predef.genericWrapArray
         self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
+        self._own_folders: set[str] = set()
 
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at ``path``."""
@@ -28,10 +43,9 @@ class Files:
         system, location = self._resolve(path)
         return system.isFile(location)
 
-    def size(self, path: str) -> int:
-        """The length of a file in bytes."""
-        system, location = self._resolve(path)
-        return system.getFileStatus(location).getLen()
+    def is_folder(self, path: str) -> bool:
+        """Whether there is a folder at ``path``."""
+        return self.exists(path) and not self.is_file(path)
 
     def qualified(self, path: str) -> str:
         """The absolute path of ``path`` within its file system."""
@@ -70,22 +84,43 @@ class Files:
         with closing(system.create(location)) as stream:
             stream.write(text.encode())
 
+    def publish_text(self, path: str, text: str) -> None:
+        """Write a small UTF-8 file unless it exists, such that readers see all of it or nothing."""
+        if not self.exists(path):
+            draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+            self.write_text(draft, text)
+            self.move(draft, path)
+
     def read_text(self, path: str) -> str:
         """Read a small UTF-8 file."""
         system, location = self._resolve(path)
         with closing(system.open(location)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
+    def claim(self, folder: str) -> None:
+        """Announce that ``folder`` is about to be written. Only if it doesn't exist yet is it this object's own."""
+        if not self.exists(folder):
+            self._own_folders.add(folder)
+
+    def remove_if_own(self, folder: str) -> bool:
+        """Remove ``folder`` if this object has claimed it, and say so. What another run made is never removed."""
+        if folder not in self._own_folders:
+            return False
+        system, location = self._resolve(folder)
+        system.delete(location, True)
+        self._own_folders.remove(folder)
+        return True
+
     @contextmanager
     def temporary_folder(self, parent: str) -> Iterator[str]:
         """Make a uniquely named folder under ``parent`` and remove that folder, and nothing else, afterwards."""
         folder = f"{parent}/scratch-{uuid.uuid4().hex}"
+        self.claim(folder)
         self.make_folder(folder)
-        system, location = self._resolve(folder)
         try:
             yield folder
         finally:
-            system.delete(location, True)
+            self.remove_if_own(folder)
 
     def _resolve(self, path: str) -> tuple[JavaObject, JavaObject]:
         location = self._hadoop.Path(path)

@@ -6,20 +6,23 @@ import logging
 import uuid
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.operators.ordered import serial_numbers
 from paysieve.operators.summaries import batch_summaries
-from paysieve.schemas import SUMMARIES, TRANSACTIONS, Schema, conform, ddl
+from paysieve.schemas import SUMMARIES, TRANSACTIONS, Schema
 from paysieve.sources.batch_tables import empty_frame
 from paysieve.sources.files import Files
+from paysieve.sources.load_folders import LoadFolders
 from paysieve.workspace import cached
 
 # The names of the two tables, as folders and in a database.
 DETAIL_TABLE = "transactions"
 SUMMARY_TABLE = "transaction_summary"
 TABLE_SCHEMAS: dict[str, Schema] = {DETAIL_TABLE: TRANSACTIONS, SUMMARY_TABLE: SUMMARIES}
+# In Parquet, a consumer's detail rows also say where they came from.
+TRACED_TRANSACTIONS: Schema = {**TRANSACTIONS, "msg_partition": "bigint", "msg_offset": "bigint", "batch_id": "bigint"}
 
 _GENERATION = "generation-"
 
@@ -103,16 +106,20 @@ class ParquetStore(Store):
             self.write(table, empty_frame(self.spark, schema), load="schema")
 
     def read(self, table: str) -> DataFrame:
-        path = f"{self._generation()}/{table}"
-        if not self._files.exists(path):
-            return empty_frame(self.spark, TABLE_SCHEMAS[table])
-        return self.spark.read.schema(ddl(TABLE_SCHEMAS[table])).option("recursiveFileLookup", True).parquet(path)
+        return self._folders(table).read().select(*TABLE_SCHEMAS[table])
 
-    def write(self, table: str, rows: DataFrame, load: str | None = None) -> None:
+    def traced_transactions(self) -> DataFrame:
+        """The detail table with each row's topic position and micro-batch, which are null for bulk loads."""
+        return self._folders(DETAIL_TABLE).read()
+
+    def write(self, table: str, rows: DataFrame, load: str | None = None, folder_by: Column | None = None) -> None:
         """Add ``rows``, which bring their own ids, to a table. Writing under the same ``load`` name replaces them."""
         self.create()
-        folder = f"{self._generation()}/{table}/load={load or f'bulk-{uuid.uuid4().hex}'}"
-        conform(rows, TABLE_SCHEMAS[table]).write.mode("overwrite").parquet(folder)
+        self._folders(table).write(rows, load or f"bulk-{uuid.uuid4().hex}", folder_by)
+
+    def compact(self, max_rows_per_file: int = 1_000_000) -> list[str]:
+        """Replace the detail table's small files by the fewest per UTC processing date; see ``LoadFolders.compact``."""
+        return self._folders(DETAIL_TABLE).compact(max_rows_per_file)
 
     def last_id(self, table: str) -> int:
         """The greatest id in a table; 0 if it is empty."""
@@ -126,8 +133,13 @@ class ParquetStore(Store):
         with cached(rows):
             ids, row_count = serial_numbers(rows, first_id)
             if row_count:
-                detail, load = rows.withColumn("id", ids), f"{consumer}-{batch_id:012d}"
-                self.write(DETAIL_TABLE, detail, load)
+                detail, load = rows.withColumns({"id": ids, "batch_id": F.lit(batch_id)}), f"{consumer}-{batch_id:012d}"
+                if not self._folders(DETAIL_TABLE).is_compacted(load):
+                    self.write(DETAIL_TABLE, detail, load)
                 self.write(SUMMARY_TABLE, batch_summaries(detail, batch_id), load)
         self._next_id = first_id + row_count
         logger.info("%s stored %d rows from batch %d", consumer, row_count, batch_id)
+
+    def _folders(self, table: str) -> LoadFolders:
+        schema = TRACED_TRANSACTIONS if table == DETAIL_TABLE else TABLE_SCHEMAS[table]
+        return LoadFolders(self.spark, self._files, f"{self._generation()}/{table}", schema)

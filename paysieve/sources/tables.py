@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paysieve.schemas import INPUT_TABLES, ddl
+from paysieve.sources.loaded_feeds import LOADED_TABLES, LoadedFeeds
 
 
 def table_path(folder: str, name: str) -> str:
@@ -13,7 +14,12 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read the table ``name``, with its declared schema if it is one of the input tables."""
+    """Read the table ``name``, with its declared schema if it is one of the input tables.
+
+    Where deliveries have been loaded into ``folder``, the feeds and the quarantine are those of the loads.
+    """
+    if name in LOADED_TABLES and (loaded := LoadedFeeds(spark, folder)).exists():
+        return loaded.read(name)
     reader = spark.read.schema(ddl(INPUT_TABLES[name])) if name in INPUT_TABLES else spark.read
     return reader.parquet(table_path(folder, name))
 

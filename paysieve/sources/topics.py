@@ -8,7 +8,7 @@ from __future__ import annotations
 import time
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,35 +27,49 @@ KAFKA_PRODUCER_OPTIONS = {
     "kafka.max.block.ms": "60000",
 }
 
+PACED_PROGRESS = "paced"
+
+# By default Spark passes over files that are a week older than the newest, such as restored or backfilled ones.
+_ANY_FILE_AGE = "1000000d"
 _RUN_HEADER = "paysieve_run"
 _CLOCK_TOLERANCE_MS = 10 * 60 * 1000
 _WATCH_SECONDS = 0.05
 
+Prepare = Callable[[DataFrame], DataFrame]
+Write = Callable[[DataFrame, int], object]
 
-class MessageSource(ABC):
-    """What a streaming job needs: a stream of messages, and a way to run its sinks over that stream."""
 
-    @abstractmethod
-    def read_stream(self, spark: SparkSession) -> DataFrame:
-        """The messages as a stream, from the earliest on."""
+class BatchSource(ABC):
+    """What a job needs that treats each micro-batch of messages on its own."""
 
     @abstractmethod
-    def run(self, *sinks: DataStreamWriter) -> None:
-        """Run ``sinks`` side by side until they are done. The first failure stops them all and is raised."""
+    def deliver(self, spark: SparkSession, prepare: Prepare, write: Write, progress_folder: str) -> None:
+        """Call ``write(prepare(messages), batch_id)`` per micro-batch, carrying on where the last run ended.
+
+        ``prepare`` works row by row. ``write`` must tolerate a repeat, which keeps its id and its processing time.
+        """
 
 
 @dataclass(frozen=True, kw_only=True)
-class Topic(MessageSource):
-    """A message source that can be published to.
+class Topic(BatchSource):
+    """Messages that can be published, and read as a table or as a stream.
 
     Jobs drain the backlog and stop, unless a ``poll_interval`` such as ``"10 seconds"`` keeps them running.
     """
 
     poll_interval: str | None = None
 
+    def deliver(self, spark: SparkSession, prepare: Prepare, write: Write, progress_folder: str) -> None:
+        self.run(batch_sink(prepare(self.read_stream(spark)), write, progress_folder))
+
     def run(self, *sinks: DataStreamWriter) -> None:
+        """Run ``sinks`` side by side until they are done. The first failure stops them all and is raised."""
         run_sinks(sinks, self.poll_interval)
 
+    @abstractmethod
+    def read_stream(self, spark: SparkSession) -> DataFrame:
+        """The messages as a stream, from the earliest on."""
+
     @abstractmethod
     def publish(self, bodies: DataFrame) -> None:
         """Send one keyless message per ``body``; return only when all are written."""
@@ -96,7 +110,7 @@ class FolderTopic(Topic):
             # The file stream source takes a folder or a glob, but not a file.
             folder, separator, name = path.rpartition("/")
             path = f"{folder}{separator}{{{name}}}"
-        reader = spark.readStream.schema(ddl(MESSAGES))
+        reader = spark.readStream.schema(ddl(MESSAGES)).option("maxFileAge", _ANY_FILE_AGE)
         return reader.options(recursiveFileLookup=True, maxFilesPerTrigger=self.max_files_per_batch).parquet(path)
 
     def for_new_run(self) -> FolderTopic:
@@ -167,6 +181,13 @@ class KafkaTopic(Topic):
         return replace(self, run_id=uuid.uuid4().hex, options={**self.options, **start})
 
 
+def batch_sink(stream: DataFrame, write: Write, progress_folder: str, output_mode: str = "append") -> DataStreamWriter:
+    """A sink that calls ``write(rows, batch_id)`` and records its progress. ``write`` must tolerate a repeat."""
+    if Files(stream.sparkSession).exists(f"{progress_folder}/{PACED_PROGRESS}"):
+        raise ValueError(f"the job at {progress_folder} began paced, and without pacing it would read the topic again")
+    return stream.writeStream.outputMode(output_mode).option("checkpointLocation", progress_folder).foreachBatch(write)
+
+
 def run_sinks(sinks: Sequence[DataStreamWriter], poll_interval: str | None = None) -> None:
     """Start ``sinks`` and wait for all of them; without a ``poll_interval`` they stop once the backlog is drained."""
     trigger = {"processingTime": poll_interval} if poll_interval else {"availableNow": True}

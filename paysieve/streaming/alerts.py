@@ -1,7 +1,8 @@
 """Alerts on the live stream. Each job keeps its tables and its progress under ``folder`` and returns all its alerts.
 
 Alerts that relate several messages must hold however late one of them is. Rather than an ever-growing state per
-account, these jobs append to a history table and read back only the hours around each micro-batch's messages.
+account, these jobs append to a history table. A micro-batch reads back only the periods around its own messages, and
+of those only the rows of its own accounts.
 """
 
 from __future__ import annotations
@@ -18,13 +19,15 @@ from paysieve.operators.alert_rules import (
     suspicious_payments,
     with_recent_activity,
 )
+from paysieve.operators.joins import Lookup
 from paysieve.operators.standardize import standardize
 from paysieve.schemas import MESSAGE_KEY, Schema
-from paysieve.sources.batch_tables import AppendTable, KeyedTable
-from paysieve.sources.topics import MessageSource
-from paysieve.streaming.sinks import batch_sink
+from paysieve.sources.batch_tables import AppendTable, History, KeyedTable
+from paysieve.sources.topics import BatchSource
 from paysieve.workspace import scratch_tables
 
+HISTORY_PERIOD_MICROS = 12 * MICROS_PER_HOUR
+
 FRAUD_ALERTS: Schema = {
     "msg_partition": "bigint",
     "msg_offset": "bigint",
@@ -51,81 +54,83 @@ CASH_OUT_ALERTS: Schema = {
 }
 
 
-def fraud_alerts(stored: DataFrame, source: MessageSource, folder: str, large_ratio: float = 10) -> DataFrame:
+def fraud_alerts(stored: DataFrame, source: BatchSource, folder: str, large_ratio: float = 10) -> DataFrame:
     """Alert on labelled frauds, flagged payments, and amounts far above the source's mean in the ``stored`` rows."""
     spark = stored.sparkSession
     baselines = source_baselines(stored)
     alerts = AppendTable(spark, f"{folder}/alerts", FRAUD_ALERTS)
 
+    def payments(messages: DataFrame) -> DataFrame:
+        columns = [*MESSAGE_KEY, "data_source", "transaction_amount", "is_fraud", "is_flagged"]
+        return standardize(messages, also=["is_flagged"]).select(*columns)
+
     def write(batch: DataFrame, batch_id: int) -> None:
         alerts.append(suspicious_payments(batch, baselines, large_ratio), batch_id)
 
-    payments = standardize(source.read_stream(spark), also=["is_flagged"]).select(
-        *MESSAGE_KEY, "data_source", "transaction_amount", "is_fraud", "is_flagged"
-    )
-    source.run(batch_sink(payments, write, f"{folder}/progress"))
+    source.deliver(spark, payments, write, f"{folder}/progress")
     return alerts.read().drop("batch_id")
 
 
 def velocity_alerts(
-    spark: SparkSession, source: MessageSource, folder: str, min_payments: int = 5, window_minutes: int = 60
+    spark: SparkSession, source: BatchSource, folder: str, min_payments: int = 5, window_minutes: int = 60
 ) -> DataFrame:
     """Alert on each message that ends a window in which its sender made ``min_payments`` or more.
 
     A late message adds alerts for the messages after it, or corrects their figures.
     """
     window = window_minutes * MICROS_PER_MINUTE
-    payments = (
-        standardize(source.read_stream(spark), also=["name_orig"])
-        .where(account("name_orig").isNotNull())
-        .select(*MESSAGE_KEY, "name_orig", F.unix_micros("sent_at").alias("sent"), "transaction_amount")
-    )
-    history = AppendTable(spark, f"{folder}/history", dict(payments.dtypes))
     alerts = KeyedTable(spark, f"{folder}/alerts", VELOCITY_ALERTS, MESSAGE_KEY)
 
+    def payments(messages: DataFrame) -> DataFrame:
+        return (
+            standardize(messages, also=["name_orig"])
+            .where(account("name_orig").isNotNull())
+            .select(*MESSAGE_KEY, "name_orig", F.unix_micros("sent_at").alias("sent"), "transaction_amount")
+        )
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        nearby = _history_around(history, history.append(batch, batch_id), 2 * window)
         with scratch_tables(spark) as keep:
+            nearby = keep(_with_history(spark, folder, batch, batch_id, "name_orig", 2 * window))
             busy = keep(in_busy_periods(nearby, F.col("batch_id") == batch_id, window, min_payments))
             counted = with_recent_activity(busy, window)
             alerts.upsert(counted.where(F.col("may_alert") & (F.col("recent_count") >= min_payments)), batch_id)
 
-    source.run(batch_sink(payments, write, f"{folder}/progress"))
+    source.deliver(spark, payments, write, f"{folder}/progress")
     return alerts.read()
 
 
-def cash_out_alerts(spark: SparkSession, source: MessageSource, folder: str, within_hours: int = 6) -> DataFrame:
+def cash_out_alerts(spark: SparkSession, source: BatchSource, folder: str, within_hours: int = 6) -> DataFrame:
     """Alert whenever a transfer's recipient cashes out the same amount soon after, whichever message arrives first."""
     within = within_hours * MICROS_PER_HOUR
     is_transfer = F.col("pay_type") == "TRANSFER"
     holder = F.when(is_transfer, F.col("name_dest")).when(F.col("pay_type") == "CASH_OUT", F.col("name_orig"))
-    legs = (
-        standardize(source.read_stream(spark), also=["pay_type", "name_orig", "name_dest"])
-        .where(account(holder).isNotNull() & (F.col("transaction_amount") > 0))
-        .select(
-            *MESSAGE_KEY,
-            "pay_type",
-            holder.alias("account"),
-            F.col("transaction_amount").alias("amount"),
-            F.unix_micros("sent_at").alias("sent"),
-        )
-    )
-    history = AppendTable(spark, f"{folder}/history", dict(legs.dtypes))
     alerts = AppendTable(spark, f"{folder}/alerts", CASH_OUT_ALERTS)
 
+    def legs(messages: DataFrame) -> DataFrame:
+        renamed = {"account": holder, "amount": F.col("transaction_amount"), "sent": F.unix_micros("sent_at")}
+        return (
+            standardize(messages, also=["pay_type", "name_orig", "name_dest"])
+            .where(account(holder).isNotNull() & (F.col("transaction_amount") > 0))
+            .select(*MESSAGE_KEY, "pay_type", *(value.alias(name) for name, value in renamed.items()))
+        )
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        new = history.append(batch, batch_id)
-        known = _history_around(history, new, within)
-        waiting = known.where(F.col("batch_id") < batch_id)
-        of_new_transfers = matching_cash_outs(new.where(is_transfer), known.where(~is_transfer), within)
-        of_waiting_transfers = matching_cash_outs(waiting.where(is_transfer), new.where(~is_transfer), within)
-        alerts.append(of_new_transfers.unionByName(of_waiting_transfers), batch_id)
-
-    source.run(batch_sink(legs, write, f"{folder}/progress"))
+        with scratch_tables(spark) as keep:
+            known = keep(_with_history(spark, folder, batch, batch_id, "account", within))
+            new, waiting = known.where(F.col("batch_id") == batch_id), known.where(F.col("batch_id") < batch_id)
+            of_new_transfers = matching_cash_outs(new.where(is_transfer), known.where(~is_transfer), within)
+            of_waiting_transfers = matching_cash_outs(waiting.where(is_transfer), new.where(~is_transfer), within)
+            alerts.append(of_new_transfers.unionByName(of_waiting_transfers), batch_id)
+
+    source.deliver(spark, legs, write, f"{folder}/progress")
     return alerts.read().drop("batch_id")
 
 
-def _history_around(history: AppendTable, new: DataFrame, margin_micros: int) -> DataFrame:
-    """The history sent within a margin of the ``new`` rows. Parquet's statistics skip the files outside it."""
-    earliest, latest = new.agg(F.min("sent") - margin_micros, F.max("sent") + margin_micros).first()
-    return history.read().where(F.col("sent").between(F.lit(earliest), F.lit(latest)))
+def _with_history(
+    spark: SparkSession, folder: str, batch: DataFrame, batch_id: int, key: str, margin_micros: int
+) -> DataFrame:
+    """Add ``batch`` to the history. Returns it with the rows that share a ``key`` with it and were sent near it."""
+    history = History(spark, f"{folder}/history", dict(batch.dtypes), HISTORY_PERIOD_MICROS)
+    nearby = history.append(batch, batch_id, margin_micros)
+    own_keys = nearby.where(F.col("batch_id") == batch_id).select(key).distinct()
+    return Lookup(own_keys, [key]).attach_to(nearby, "inner")

@@ -2,95 +2,88 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.operators.standardize import rejection_reason, stamp_processed, standardize
 from paysieve.operators.summaries import TOTALS, group_totals, merge_totals
-from paysieve.schemas import MESSAGES, STANDARD_COLUMNS, TRANSACTIONS, Schema
+from paysieve.schemas import MESSAGE_KEY, MESSAGES, STANDARD_COLUMNS, Schema
 from paysieve.sources.batch_tables import AppendTable
 from paysieve.sources.store import Store
-from paysieve.sources.topics import MessageSource
-from paysieve.streaming.sinks import batch_sink, store_sink
+from paysieve.sources.topics import BatchSource, Topic, Write, batch_sink
 from paysieve.workspace import cached
 
 QUARANTINE: Schema = {**MESSAGES, "reason": "string"}
-TRACEABLE_ROWS: Schema = {
-    "msg_partition": "bigint",
-    "msg_offset": "bigint",
-    **{name: TRANSACTIONS[name] for name in (*STANDARD_COLUMNS, "processed_timestamp")},
-}
+STORED_COLUMNS = (*MESSAGE_KEY, *STANDARD_COLUMNS, "processed_timestamp")
 
+_PLAIN_CONSUMER = "consumer"
 
-def standard_stream(spark: SparkSession, source: MessageSource) -> DataFrame:
-    """The messages of ``source``, standardized and stamped with their processing time."""
-    return stamp_processed(standardize(source.read_stream(spark)))
 
-
-def consume(source: MessageSource, store: Store) -> None:
+def consume(source: BatchSource, store: Store) -> None:
     """Store one detail row per message and one summary per micro-batch, carrying on where the last run ended."""
-    source.run(store_sink(standard_stream(store.spark, source), store, "consumer"))
+    store.create()
+    source.deliver(store.spark, _stored_rows, _into(store, _PLAIN_CONSUMER), store.progress_folder(_PLAIN_CONSUMER))
 
 
-def consume_and_monitor(source: MessageSource, store: Store, shown_rows: int = 20) -> DataFrame:
+def consume_and_monitor(topic: Topic, store: Store, shown_rows: int = 20) -> DataFrame:
     """``consume``, while an independent monitor prints each micro-batch. Returns the totals that the monitor saw."""
-    stream = standard_stream(store.spark, source)
-    to_store = store_sink(stream, store, "consumer")
+    store.create()
+    stream = _stored_rows(topic.read_stream(store.spark))
     seen = AppendTable(store.spark, store.side_folder("monitor_totals"), TOTALS)
 
     def monitor(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id)).show(shown_rows)
         seen.append(group_totals(batch), batch_id)
 
-    shown = stream.select(*STANDARD_COLUMNS, "processed_timestamp")
-    source.run(to_store, batch_sink(shown, monitor, store.progress_folder("monitor")))
+    topic.run(
+        batch_sink(stream, _into(store, _PLAIN_CONSUMER), store.progress_folder(_PLAIN_CONSUMER)),
+        batch_sink(stream.drop(*MESSAGE_KEY), monitor, store.progress_folder("monitor")),
+    )
     return merge_totals(seen.read())
 
 
-def consume_strictly(source: MessageSource, store: Store) -> DataFrame:
+def consume_strictly(source: BatchSource, store: Store) -> DataFrame:
     """Store the messages that need no default value. Returns the quarantine: all others, unchanged, with a reason."""
     consumer = "strict-consumer"
     store.create()
     quarantine = AppendTable(store.spark, store.side_folder("quarantine"), QUARANTINE)
     is_valid = F.col("reason").isNull()
-    judged = standard_stream(store.spark, source).withColumn("reason", rejection_reason())
+
+    def judge(messages: DataFrame) -> DataFrame:
+        judged = stamp_processed(standardize(messages)).withColumn("reason", rejection_reason())
+        return judged.select(*STORED_COLUMNS, "sent_at", "reason", F.when(~is_valid, F.col("body")).alias("body"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             quarantine.append(batch.where(~is_valid), batch_id)
-            valid = batch.where(is_valid).select(*STANDARD_COLUMNS, "processed_timestamp")
-            store.append_batch(valid, consumer, batch_id)
+            store.append_batch(batch.where(is_valid).select(*STORED_COLUMNS), consumer, batch_id)
 
-    rows = judged.select(*TRACEABLE_ROWS, "sent_at", "reason", F.when(~is_valid, F.col("body")).alias("body"))
-    source.run(batch_sink(rows, write, store.progress_folder(consumer)))
+    source.deliver(store.spark, judge, write, store.progress_folder(consumer))
     return quarantine.read()
 
 
-def consume_first_copies(source: MessageSource, store: Store, forget_after: str | None = None) -> None:
+def consume_first_copies(topic: Topic, store: Store) -> None:
     """Store each distinct body once, however far apart its copies are sent. Null bodies are dropped.
 
     The state holds a SHA-256 digest per body, with the first and last batch time it was seen at; a body is new while
     the two are equal. Unlike ``dropDuplicates``, an aggregation merges copies before the shuffle, so a flood of one
     message doesn't land on one task.
-
-    A time ``forget_after``, such as ``"30 days"``, bounds the state instead. Copies sent further apart may then be
-    stored again, and a message that is later than that is dropped.
     """
-    stream = standard_stream(store.spark, source).where(F.col("body").isNotNull())
-    digest = F.unhex(F.sha2("body", 256)).alias("digest")
-    rows = stream.select(digest, "sent_at", *STANDARD_COLUMNS, "processed_timestamp")
-    if forget_after:
-        first_copies = rows.withWatermark("sent_at", forget_after).dropDuplicatesWithinWatermark(["digest"])
-    else:
-        sightings = rows.groupBy("digest", *STANDARD_COLUMNS).agg(
-            F.min("processed_timestamp").alias("first_seen"), F.max("processed_timestamp").alias("processed_timestamp")
-        )
-        first_copies = sightings.where(F.col("first_seen") == F.col("processed_timestamp"))
-    source.run(store_sink(first_copies, store, "first-copy-consumer", output_mode="update"))
-
-
-def consume_traceably(spark: SparkSession, source: MessageSource, folder: str) -> DataFrame:
-    """Write standard rows that keep their topic position and their ``batch_id`` under ``folder``, and return them."""
-    table = AppendTable(spark, f"{folder}/rows", TRACEABLE_ROWS)
-    source.run(batch_sink(standard_stream(spark, source).select(*TRACEABLE_ROWS), table.append, f"{folder}/progress"))
-    return table.read()
+    consumer = "first-copy-consumer"
+    store.create()
+    first_copies = (
+        stamp_processed(standardize(topic.read_stream(store.spark).where(F.col("body").isNotNull())))
+        .groupBy(F.unhex(F.sha2("body", 256)).alias("digest"), *STANDARD_COLUMNS)
+        .agg(F.min("processed_timestamp").alias("first_seen"), F.max("processed_timestamp").alias("last_seen"))
+        .where(F.col("first_seen") == F.col("last_seen"))
+        .select(*STANDARD_COLUMNS, F.col("last_seen").alias("processed_timestamp"))
+    )
+    topic.run(batch_sink(first_copies, _into(store, consumer), store.progress_folder(consumer), output_mode="update"))
+
+
+def _stored_rows(messages: DataFrame) -> DataFrame:
+    return stamp_processed(standardize(messages)).select(*STORED_COLUMNS)
+
+
+def _into(store: Store, consumer: str) -> Write:
+    return lambda batch, batch_id: store.append_batch(batch, consumer, batch_id)

@@ -1,7 +1,7 @@
 """Tables that a stream keeps current. Each job keeps its table and its progress under ``folder`` and returns the table.
 
-Messages can be days late and must still count, so by default no watermark is set. The state doesn't grow with the
-messages regardless: it has one row per time slot and source, or one per account.
+Messages can be days late and must still count, so no watermark is set. The state doesn't grow with the messages
+regardless: it has one row per time slot and source, or one per account.
 """
 
 from __future__ import annotations
@@ -21,8 +21,7 @@ from paysieve.operators.summaries import TOTALS, amount_figures, group_totals, m
 from paysieve.operators.trends import fraud_counts
 from paysieve.schemas import LABEL_AND_SOURCE, MESSAGE_KEY, Schema
 from paysieve.sources.batch_tables import KeyedTable
-from paysieve.sources.topics import MessageSource
-from paysieve.streaming.sinks import batch_sink
+from paysieve.sources.topics import BatchSource, Topic, batch_sink
 
 SESSIONS: Schema = {
     "data_source": "string",
@@ -34,7 +33,7 @@ SESSIONS: Schema = {
 }
 
 
-def running_totals(stored: DataFrame, source: MessageSource, folder: str) -> DataFrame:
+def running_totals(stored: DataFrame, source: BatchSource, folder: str) -> DataFrame:
     """The report's summary table, starting from the ``stored`` detail rows and taking in every message."""
     spark = stored.sparkSession
     table = KeyedTable(spark, f"{folder}/table", TOTALS, LABEL_AND_SOURCE)
@@ -45,35 +44,28 @@ def running_totals(stored: DataFrame, source: MessageSource, folder: str) -> Dat
         version = batch_id + 1
         table.replace(merge_totals(table.read(before=version), group_totals(batch)), version)
 
-    rows = standardize(source.read_stream(spark)).select(*LABEL_AND_SOURCE, "transaction_amount")
-    source.run(batch_sink(rows, merge, f"{folder}/progress"))
+    def amounts(messages: DataFrame) -> DataFrame:
+        return standardize(messages).select(*LABEL_AND_SOURCE, "transaction_amount")
+
+    source.deliver(spark, amounts, merge, f"{folder}/progress")
     return table.read().select(*LABEL_AND_SOURCE, *amount_figures())
 
 
 def window_fraud_rates(
-    spark: SparkSession,
-    source: MessageSource,
-    folder: str,
-    length: str = "1 hour",
-    every: str = "15 minutes",
-    close_after: str | None = None,
+    spark: SparkSession, topic: Topic, folder: str, length: str = "1 hour", every: str = "15 minutes"
 ) -> DataFrame:
-    """Each source's volume and fraud rate in sliding windows of sending time.
-
-    Late messages correct their windows, for ever or for the time ``close_after``, such as ``"3 days"``.
-    """
-    messages = source.read_stream(spark)
+    """Each source's volume and fraud rate in sliding windows of sending time, which late messages correct."""
     windows = (
-        standardize(messages.withWatermark("sent_at", close_after) if close_after else messages)
+        standardize(topic.read_stream(spark))
         .groupBy(F.window("sent_at", length, every), "data_source")
         .agg(*fraud_counts(), F.sum("transaction_amount").alias("total_amount"))
         .select(F.col("window.start").alias("window_start"), "*")
         .drop("window")
     )
-    return _keep_current(windows, ["window_start", "data_source"], source, folder)
+    return _keep_current(windows, ["window_start", "data_source"], topic, folder)
 
 
-def account_balances(spark: SparkSession, source: MessageSource, folder: str) -> DataFrame:
+def account_balances(spark: SparkSession, topic: Topic, folder: str) -> DataFrame:
     """Each customer's latest reported balance. The payment's own step decides which is latest, not its arrival."""
     sides = one_row_each(
         {"is_recipient": F.lit(False), "account": "name_orig", "balance": "new_balance_orig"},
@@ -82,17 +74,17 @@ def account_balances(spark: SparkSession, source: MessageSource, folder: str) ->
     fields = ["step", "name_orig", "new_balance_orig", "name_dest", "new_balance_dest"]
     report = F.struct("step", "sent_at", *MESSAGE_KEY, "is_recipient", "balance")
     balances = (
-        decode_messages(source.read_stream(spark), fields)
+        decode_messages(topic.read_stream(spark), fields)
         .select("step", "sent_at", *MESSAGE_KEY, sides)
         .where(F.col("step").isNotNull() & F.col("balance").isNotNull() & is_customer("account"))
         .groupBy("account")
         .agg(F.max(report).alias("latest"), F.count("*").alias("report_count"))
         .select("account", "latest.balance", "latest.step", "report_count")
     )
-    return _keep_current(balances, ["account"], source, folder)
+    return _keep_current(balances, ["account"], topic, folder)
 
 
-def publish_sessions(spark: SparkSession, source: MessageSource, folder: str, silence_minutes: int = 10) -> DataFrame:
+def publish_sessions(spark: SparkSession, topic: Topic, folder: str, silence_minutes: int = 10) -> DataFrame:
     """Each source's runs of messages, split wherever it is silent for more than ``silence_minutes``.
 
     ``session_window`` would sort all of a source's messages in one task. The stream instead keeps totals per slot of
@@ -100,7 +92,7 @@ def publish_sessions(spark: SparkSession, source: MessageSource, folder: str, si
     """
     silence = silence_minutes * MICROS_PER_MINUTE
     slots = (
-        standardize(source.read_stream(spark))
+        standardize(topic.read_stream(spark))
         .groupBy("data_source", floor_divide(F.unix_micros("sent_at"), silence).alias("slot"))
         .agg(
             F.min("sent_at").alias("first_sent"),
@@ -117,7 +109,7 @@ def publish_sessions(spark: SparkSession, source: MessageSource, folder: str, si
         known_slots.upsert(changed_slots, batch_id)
         sessions.replace(_stitch(known_slots.read(), silence), batch_id)
 
-    source.run(batch_sink(slots, write, f"{folder}/progress", output_mode="update"))
+    topic.run(batch_sink(slots, write, f"{folder}/progress", output_mode="update"))
     return sessions.read()
 
 
@@ -137,8 +129,8 @@ def _stitch(slots: DataFrame, silence_micros: int) -> DataFrame:
     )
 
 
-def _keep_current(aggregate: DataFrame, keys: Sequence[str], source: MessageSource, folder: str) -> DataFrame:
+def _keep_current(aggregate: DataFrame, keys: Sequence[str], topic: Topic, folder: str) -> DataFrame:
     """Run a streaming aggregation and upsert the groups that each micro-batch changes."""
     table = KeyedTable(aggregate.sparkSession, f"{folder}/table", dict(aggregate.dtypes), keys)
-    source.run(batch_sink(aggregate, table.upsert, f"{folder}/progress", output_mode="update"))
+    topic.run(batch_sink(aggregate, table.upsert, f"{folder}/progress", output_mode="update"))
     return table.read()

@@ -6,7 +6,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from paysieve.sources.store import SUMMARY_TABLE, ParquetStore
-from paysieve.sources.topics import MessageSource
+from paysieve.sources.topics import BatchSource
 from paysieve.streaming.consumers import consume
 
 
@@ -27,7 +27,7 @@ class _StoppingStore(ParquetStore):
         super().write(table, rows, load)
 
 
-def consume_until_stop(spark: SparkSession, source: MessageSource, root: str, complete_batches: int) -> bool:
+def consume_until_stop(spark: SparkSession, source: BatchSource, root: str, complete_batches: int) -> bool:
     """Run the consumer and stop it halfway through the batch after ``complete_batches``.
 
     Returns whether it got that far. ``consume`` on the same store then repairs the batch and finishes the backlog.

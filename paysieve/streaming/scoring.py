@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.feeds import CARD, CARD_FEATURES
@@ -10,12 +10,12 @@ from paysieve.functions.payments import is_fraud
 from paysieve.models.fraud_scores import CARD_RECIPE, card_inputs
 from paysieve.models.logistic import FraudModel, fit, log_loss, with_inputs
 from paysieve.operators.standardize import of_source, stamp_processed, standardize
-from paysieve.schemas import MESSAGE_KEY, STANDARD_COLUMNS, Schema
+from paysieve.schemas import Schema
 from paysieve.sources.batch_tables import AppendTable
 from paysieve.sources.files import Files
 from paysieve.sources.store import Store
-from paysieve.sources.topics import MessageSource
-from paysieve.streaming.sinks import batch_sink
+from paysieve.sources.topics import BatchSource
+from paysieve.streaming.consumers import STORED_COLUMNS
 from paysieve.workspace import cached, checkpoint
 
 CARD_SCORES: Schema = {"msg_partition": "bigint", "msg_offset": "bigint", "is_fraud": "int", "fraud_score": "double"}
@@ -24,11 +24,16 @@ REFRESH_LOG: Schema = {
     "test_frauds": "bigint",
     "current_log_loss": "double",
     "challenger_log_loss": "double",
+    "gain_standard_error": "double",
     "is_promoted": "boolean",
 }
 
+# A challenger must gain this many standard errors, on test rows with at least so many of each class.
+REQUIRED_STANDARD_ERRORS = 2
+MIN_TEST_ROWS_PER_CLASS = 10
 
-def consume_with_scores(source: MessageSource, store: Store, model_path: str) -> DataFrame:
+
+def consume_with_scores(source: BatchSource, store: Store, model_path: str) -> DataFrame:
     """Store every message, card messages with a ``fraud_score`` from the saved model.
 
     Returns the card messages' scores by topic position, each with its label as sent.
@@ -37,77 +42,83 @@ def consume_with_scores(source: MessageSource, store: Store, model_path: str) ->
     store.create()
     model = FraudModel.load(store.spark, model_path)
     scores = AppendTable(store.spark, store.side_folder("card_scores"), CARD_SCORES)
-    stored = [*STANDARD_COLUMNS, "processed_timestamp", "fraud_score"]
-    scored = stamp_processed(_with_card_fields(store.spark, source)).withColumn(
-        "fraud_score", F.when(F.col("data_source") == CARD.tag, model.score(card_inputs()))
-    )
+    stored = [*STORED_COLUMNS, "fraud_score"]
+
+    def scored(messages: DataFrame) -> DataFrame:
+        score = F.when(F.col("data_source") == CARD.tag, model.score(card_inputs()))
+        rows = stamp_processed(_with_card_fields(messages)).withColumn("fraud_score", score)
+        return rows.select("card_label", *stored)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             scores.append(of_source(batch, CARD.tag).withColumn("is_fraud", F.col("card_label")), batch_id)
             store.append_batch(batch.select(*stored), consumer, batch_id)
 
-    source.run(batch_sink(scored.select(*MESSAGE_KEY, "card_label", *stored), write, store.progress_folder(consumer)))
+    source.deliver(store.spark, scored, write, store.progress_folder(consumer))
     return scores.read().drop("batch_id")
 
 
-def is_test_row() -> Column:
-    """Whether a row of card inputs is in the quarter kept for comparing models. Copies fall on the same side."""
-    return F.pmod(F.xxhash64(*CARD_FEATURES, "amount"), F.lit(4)) == 0
+def refresh_model(history: DataFrame, source: BatchSource, folder: str, training_batches: int = 100) -> DataFrame:
+    """Retrain the card model after each micro-batch with labels, and adopt the result once it has proved better.
 
-
-def refresh_model(history: DataFrame, source: MessageSource, folder: str, recent_batches: int = 100) -> DataFrame:
-    """Retrain the card model after each micro-batch with labels, and adopt the result only if it predicts better.
-
-    Models learn from the labelled card ``history`` and the labelled card messages of the ``recent_batches``. They are
-    compared on held-out messages only, since it is live traffic that they have to predict. The model in use is always
-    at ``<folder>/current.json``. Returns the log of decisions by ``batch_id``.
+    A challenger learns from the labelled card ``history`` and the labelled card messages of the latest
+    ``training_batches``. It then meets the model in use on all labelled messages of the next micro-batch, which
+    neither has seen, and is promoted only if its gain in log loss is too large to be chance. The model in use is
+    always at ``<folder>/current.json``. Returns the log of contests by ``batch_id``.
     """
     spark = history.sparkSession
     inputs = card_inputs()
     prepared = {name: F.col(name) for name in inputs}
-    is_test = is_test_row()
     known = checkpoint(with_inputs(history, inputs))
-    cards = of_source(_with_card_fields(spark, source), CARD.tag)
-    arriving = with_inputs(cards.withColumn("is_fraud", F.col("card_label")), inputs)
-    examples = AppendTable(spark, f"{folder}/examples", dict(arriving.dtypes))
+    examples = AppendTable(spark, f"{folder}/examples", dict(known.dtypes))
     decisions = AppendTable(spark, f"{folder}/decisions", REFRESH_LOG)
 
-    def model_before(batch_id: int) -> str:
-        return f"{folder}/models/before-batch-{batch_id:012d}.json"
+    def labelled_cards(messages: DataFrame) -> DataFrame:
+        cards = of_source(_with_card_fields(messages), CARD.tag)
+        return with_inputs(cards.withColumn("is_fraud", F.col("card_label")), inputs)
+
+    def model_paths(batch_id: int) -> list[str]:
+        return [f"{folder}/models/{role}-before-batch-{batch_id:012d}.json" for role in ("current", "challenger")]
 
-    def adopt(model: FraudModel, next_batch_id: int) -> None:
-        model.save(spark, model_before(next_batch_id))
-        model.save(spark, f"{folder}/current.json")
+    def line_up(current: FraudModel, challenger: FraudModel, batch_id: int) -> None:
+        for model, path in zip((current, challenger), model_paths(batch_id)):
+            model.save(spark, path)
+        current.save(spark, f"{folder}/current.json")
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        current = FraudModel.load(spark, model_before(batch_id))
-        if not examples.append(batch, batch_id).isEmpty():
-            recent = examples.read().where(F.col("batch_id") > batch_id - recent_batches).drop("batch_id")
-            challenger = fit(known.unionByName(recent).where(~is_test), prepared, CARD_RECIPE.penalty)
-            if decisions.append(_contest(recent.where(is_test), current, challenger), batch_id).first()["is_promoted"]:
-                current = challenger
-        adopt(current, batch_id + 1)
+        current, challenger = (FraudModel.load(spark, path) for path in model_paths(batch_id))
+        arrived = examples.append(batch, batch_id)
+        if not arrived.isEmpty():
+            if challenger != current:
+                decision = decisions.append(_contest(arrived, current, challenger), batch_id).first()
+                current = challenger if decision["is_promoted"] else current
+            recent = examples.read().where(F.col("batch_id") > batch_id - training_batches).drop("batch_id")
+            challenger = fit(known.unionByName(recent), prepared, CARD_RECIPE.penalty)
+        line_up(current, challenger, batch_id + 1)
 
     if not Files(spark).exists(f"{folder}/current.json"):
-        adopt(fit(known.where(~is_test), prepared, CARD_RECIPE.penalty), 0)
-    source.run(batch_sink(arriving, refresh, f"{folder}/progress"))
+        first = fit(known, prepared, CARD_RECIPE.penalty)
+        line_up(first, first, 0)
+    source.deliver(spark, labelled_cards, refresh, f"{folder}/progress")
     return decisions.read().select("batch_id", *REFRESH_LOG)
 
 
-def _with_card_fields(spark: SparkSession, source: MessageSource) -> DataFrame:
-    return standardize(source.read_stream(spark), also=CARD_FEATURES).withColumn("amount", F.col("card_amount"))
+def _with_card_fields(messages: DataFrame) -> DataFrame:
+    return standardize(messages, also=CARD_FEATURES).withColumn("amount", F.col("card_amount"))
 
 
 def _contest(test_rows: DataFrame, current: FraudModel, challenger: FraudModel) -> DataFrame:
-    """One row of ``REFRESH_LOG``. Without both classes among the test rows there is no evidence for a change."""
+    """One row of ``REFRESH_LOG``, from the two models' losses paired row by row."""
     prepared = {name: F.col(name) for name in test_rows.columns}
     odds = {"current": current.log_odds(prepared), "challenger": challenger.log_odds(prepared)}
+    losses = {name: log_loss(F.col(name)) for name in odds}
     figures = test_rows.withColumns(odds).agg(
         F.count("*").alias("test_rows"),
         F.count_if(is_fraud()).alias("test_frauds"),
-        *(F.avg(log_loss(F.col(name))).alias(f"{name}_log_loss") for name in odds),
+        *(F.avg(loss).alias(f"{name}_log_loss") for name, loss in losses.items()),
+        (F.stddev(losses["current"] - losses["challenger"]) / F.sqrt(F.count("*"))).alias("gain_standard_error"),
     )
-    has_both_classes = F.col("test_frauds").between(1, F.col("test_rows") - 1)
-    is_better = F.col("challenger_log_loss") < F.col("current_log_loss")
-    return figures.withColumn("is_promoted", has_both_classes & is_better)
+    rarer_class = F.least("test_frauds", F.col("test_rows") - F.col("test_frauds"))
+    gain = F.col("current_log_loss") - F.col("challenger_log_loss")
+    is_better = gain > REQUIRED_STANDARD_ERRORS * F.col("gain_standard_error")
+    return figures.withColumn("is_promoted", (rarer_class >= MIN_TEST_ROWS_PER_CLASS) & is_better)

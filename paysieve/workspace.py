@@ -2,23 +2,20 @@
 
 from __future__ import annotations
 
+import functools
 import itertools
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from paysieve.session import is_local
 from paysieve.sources.files import Files
 
-Keep = Callable[[DataFrame], DataFrame]
-
-_FEW_FILES = 16
-_BYTES_WORTH_A_TASK = 256 * 2**10
-_SMALL_INPUT_BYTES = 256 * 2**20
+# Takes a frame, and optionally the names of columns to lay its table out by.
+Keep = Callable[..., DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         if not configured and not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="paysieve-"))
+        context.setCheckpointDir(configured or _local_folder().name)
     return (configured or context.getCheckpointDir()).rstrip("/")
 
 
@@ -53,26 +50,14 @@ def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
     numbers = itertools.count()
     with Files(spark).temporary_folder(f"{shared_folder(spark)}/paysieve") as folder:
 
-        def keep(frame: DataFrame) -> DataFrame:
+        def keep(frame: DataFrame, *folders_by: str) -> DataFrame:
             path = f"{folder}/table-{next(numbers)}"
-            frame.write.parquet(path)
+            frame.write.parquet(path, partitionBy=folders_by or None)
             return spark.read.schema(frame.schema).parquet(path)
 
         yield keep
 
 
-def spread_if_small(frame: DataFrame) -> DataFrame:
-    """Share the rows of a few small files among all cores before costly work. Large inputs are never shuffled."""
-    # DataFrame.inputFiles would fetch the paths one by one, even if there are a million.
-    spark, paths = frame.sparkSession, frame._jdf.inputFiles()
-    cores = spark.sparkContext.defaultParallelism
-    if len(paths) >= min(cores, _FEW_FILES):
-        return frame
-    size = sum(Files(spark).size(unquote(path)) for path in paths)
-    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-    return frame.repartition(tasks) if len(paths) < tasks and size <= _SMALL_INPUT_BYTES else frame
-
-
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache ``frame`` for the length of a block. Its lineage stays, so lost blocks are computed again."""
@@ -81,3 +66,9 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         yield frame
     finally:
         frame.unpersist()
+
+
+@functools.cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """The stand-in for a shared folder in a local session. It goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="paysieve-", ignore_cleanup_errors=True)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from paysieve.cli import main
+from paysieve.feeds import BANK
 from paysieve.jobs.release import RELEASED_TABLE
 from paysieve.sources import source_layout
 from paysieve.sources.batch_tables import KeyedTable
@@ -54,6 +55,19 @@ def test_staged_and_loaded_tables_can_be_queried(spark, sample_dir, csv_dir, tmp
     assert counts == {tag: sql_result(sample_dir, query).num_rows for tag, query in published.items()}
 
 
+def test_a_named_file_is_published_consumed_in_portions_and_compacted(spark, tmp_path, capsys):
+    records = (f"{step},DEBIT,1,C1,1,0,C2,0,1,0,0" for step in range(3))
+    (tmp_path / "x.csv").write_text("\n".join([",".join(field.name for field in BANK.fields), *records]))
+    run(f"publish --input {tmp_path}/x.csv --feed bank --topic {tmp_path}/topic --output {tmp_path}/rejects")
+    run(f"consume --topic {tmp_path}/topic --store {tmp_path}/store --batch-limit 2")
+    capsys.readouterr()
+    run(f"compact --store {tmp_path}/store")
+
+    stored = ParquetStore(spark, f"{tmp_path}/store").traced_transactions()
+    assert sorted_rows(stored.select("batch_id", "transaction_time")) == [(0, 0), (0, 1), (1, 2)]
+    assert (len(stored.inputFiles()), len(capsys.readouterr().out.splitlines())) == (1, 2)
+
+
 def test_a_report_on_a_missing_store_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         run(f"report --store {tmp_path}/nothing --reports {tmp_path}")

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import csv
 import io
+import json
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
 from paysieve.feeds import BANK, CARD
@@ -13,11 +15,16 @@ from paysieve.functions.csv_cells import cell_value, split_cells
 from paysieve.jobs import ingest
 from paysieve.operators.deliveries import is_file_of, profile_files
 from paysieve.operators.standardize import standardize
-from paysieve.sources.csv_files import stage_csv_lines
+from paysieve.sources.csv_files import read_csv_records, stage_csv_lines
+from paysieve.sources.files import Files
+from paysieve.sources.loaded_feeds import LOADED_TABLES
 from paysieve.sources.tables import read_table
 from paysieve.sources.topics import FolderTopic
+from paysieve.workspace import scratch_tables
 from tests.support import frame, sorted_rows
 
+BANK_HEADER = ",".join(field.name for field in BANK.fields)
+
 
 def data_line_count(lines):
     return profile_files(lines).agg(F.sum("row_count")).first()[0]
@@ -62,7 +69,8 @@ def test_loading_takes_every_line_once(spark, awkward_dir, tmp_path):
     lines = read_table(spark, awkward_dir, "feed_lines")
     ingest.load_feeds(lines.where(F.col("line_no") < 10), str(tmp_path))
     ingest.load_feeds(lines, str(tmp_path))
-    tables = ingest.load_feeds(lines, str(tmp_path))
+    assert {action for _, action in ingest.load_feeds(lines, str(tmp_path)).collect()} == {"unchanged"}
+    tables = {name: read_table(spark, str(tmp_path), name) for name in LOADED_TABLES}
 
     origins = [row for table in tables.values() for row in sorted_rows(table.select("file_name", "line_no"))]
     assert len(origins) == len(set(origins)) == data_line_count(lines)
@@ -72,22 +80,78 @@ def test_loading_takes_every_line_once(spark, awkward_dir, tmp_path):
         assert loaded.select("record_id").distinct().count() == loaded.count() > 0
 
 
+def test_a_corrected_file_replaces_its_rows_in_all_tables(spark, tmp_path, monkeypatch):
+    def load(**files):
+        texts = {name: [BANK_HEADER, *(f"1,DEBIT,{x},C1,1,0,C2,0,1,0,0" for x in xs)] for name, xs in files.items()}
+        rows = [(f"bank/{name}", *line) for name, lines in texts.items() for line in enumerate(lines, start=1)]
+        return dict(ingest.load_feeds(frame(spark, "feed_lines", rows), str(tmp_path)).collect())
+
+    def contents():
+        bank, quarantine = (read_table(spark, str(tmp_path), name) for name in ("bank_feed", "quarantine"))
+        return sorted_rows(bank.select("record_id", "file_name", "amount")), sorted_rows(quarantine.select("line_no"))
+
+    assert load(a="1x3y", b="9") == {"bank/a": "new", "bank/b": "new"}
+    before = contents()
+    with monkeypatch.context() as patch, pytest.raises(AttributeError):
+        patch.delattr(Files, "publish_text")
+        load(a="72z4")
+    assert contents() == before == ([(2, "bank/a", 1), (4, "bank/a", 3), (7, "bank/b", 9)], [(3,), (5,)])
+
+    assert load(a="72z4", b="9") == {"bank/a": "replaced", "bank/b": "unchanged"}
+    assert contents() == ([(7, "bank/b", 9), (9, "bank/a", 7), (10, "bank/a", 2), (12, "bank/a", 4)], [(4,)])
+
+
+def test_records_that_span_lines_and_file_splits_equal_pythons(spark, tmp_path):
+    random, path = Random(3), tmp_path / "any [name].csv"
+    cells = ['""', '"\n"', '"a""\r\n\n,"', '"""\n"""', '",\n"",b"', 'stray " quote', "plain", ""]
+    text = "".join(",".join(random.choices(cells, k=3)) + random.choice(["\n", "\r\n"]) for _ in range(400))
+    path.write_bytes(text.encode())
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+
+    with scratch_tables(session) as keep:
+        records = read_csv_records(session, [str(path)], keep).orderBy("line_no")
+        found = [cells for (cells,) in records.select(split_cells(F.col("line_text"))).collect()]
+    assert found == list(csv.reader(io.StringIO(text, newline="")))
+
+
+def test_named_files_are_published_whole_or_not_at_all(spark, tmp_path):
+    sound, unsound = "NA,1,DEBIT,2.5,C1,1,0,C2,0,1,0,0,x, é ", "too,short"
+    header = f"\N{BYTE ORDER MARK}note,{BANK_HEADER},data_source,memo"
+    texts = {"good": f"{header}\n{sound}\n{unsound}", "bad": "step\n1", "empty": ""}
+    for name, text in texts.items():
+        (tmp_path / name).write_text(text, encoding="utf-8")
+    topic = FolderTopic(f"{tmp_path}/topic")
+
+    def publish(*names):
+        return ingest.publish_files(spark, [f"{tmp_path}/{name}" for name in names], BANK, topic, str(tmp_path))
+
+    for other, error in [("absent", FileNotFoundError), ("bad", ValueError), ("empty", ValueError)]:
+        with pytest.raises(error, match=f"/{other}$"):
+            publish("good", other)
+    assert sorted_rows(publish("good").select("line_no", "reason")) == [(3, "cell_count")]
+    (message,) = topic.read(spark).collect()
+    expected = {"note": None, "memo": " é ", "step": 1, "amount": 2.5, "data_source": "bank_sim"}
+    assert json.loads(message["body"]).items() >= expected.items()
+
+
 def test_published_and_rejected_lines_add_up(spark, awkward_dir, tmp_path):
     lines = read_table(spark, awkward_dir, "feed_lines")
     topic = FolderTopic(f"{tmp_path}/topic")
     rejects = ingest.publish_feeds(lines, topic, str(tmp_path), [BANK])
 
     rejected = read_table(spark, str(tmp_path), ingest.REJECTED_LINES).count()
-    missing_columns = dict(rejects[ingest.REJECTED_FILES].collect())
+    missing_columns = dict(rejects[ingest.REJECTED_FILES].drop("reason").collect())
+    strays = lines.where(~is_file_of(BANK) & ~is_file_of(CARD)).select("file_name", F.lit("unknown_feed")).distinct()
+    assert set(rejects[ingest.REJECTED_FILES].select("file_name", "reason").collect()) >= set(strays.collect()) != set()
     assert missing_columns["bank/short.csv"] == ["step"]
     assert len(missing_columns["bank/headless.csv"]) == len(BANK.fields)
     assert "bank/header_only.csv" not in missing_columns
-    assert topic.read(spark).count() + rejected == data_line_count(lines.where(is_file_of(BANK)))
+    assert topic.read(spark).count() + rejected == data_line_count(lines.where(~is_file_of(CARD)))
 
 
 def test_a_trial_publishes_a_sample(spark, tmp_path):
-    header = ",".join(field.name for field in BANK.fields)
-    texts = [header, *(f"{step},DEBIT,1,C1,1,0,C2,0,1,0,0" for step in range(1500))]
+    texts = [BANK_HEADER, *(f"{step},DEBIT,1,C1,1,0,C2,0,1,0,0" for step in range(1500))]
     lines = frame(spark, "feed_lines", [("bank/a.csv", number, text) for number, text in enumerate(texts, start=1)])
     topic = FolderTopic(f"{tmp_path}/topic")
     ingest.publish_feeds(lines, topic, str(tmp_path), trial=True)

@@ -9,9 +9,9 @@ import pytest
 from paysieve.jobs import reporting
 from paysieve.jobs.daily_run import daily_run
 from paysieve.operators.comparison import compare_as_text
-from paysieve.operators.summaries import group_totals
+from paysieve.operators.summaries import amount_boxes, amount_counts, group_totals
 from paysieve.sources.reports import ReportFolder
-from paysieve.sources.store import ParquetStore
+from paysieve.sources.store import DETAIL_TABLE, ParquetStore
 from paysieve.sources.tables import read_table
 from paysieve.sources.topics import FolderTopic
 from tests.support import assert_same_rows, at, frame, sorted_rows, sql_result
@@ -41,7 +41,7 @@ def reports(spark, tmp_path):
 
 
 def test_the_comparison_by_hand(transactions):
-    assert sorted_rows(compare_as_text(transactions, group_totals(transactions))) == [
+    assert sorted_rows(compare_as_text(amount_counts(transactions), group_totals(transactions))) == [
         (1, "Total Transactions", "4", "4", "8"),
         (2, "Fraud Transactions", "1", "2", "3"),
         (3, "Fraud Rate (%)", "25.0000%", "50.0000%", "37.5000%"),
@@ -96,3 +96,28 @@ def test_the_daily_run_can_be_retried(spark, awkward_dir, reports, tmp_path):
         daily_run(lines, topic, store, BrokenReports(spark, str(tmp_path)), MONDAY)
     summary = daily_run(lines, topic, store, reports, MONDAY)["summary"]
     assert_same_rows(summary.drop("position", "fraud_label"), sql_result(awkward_dir, "feeds_to_summary"))
+
+
+def test_a_delivery_of_no_feed_leaves_the_store_alone(spark, transactions, reports, tmp_path):
+    store = ParquetStore(spark, f"{tmp_path}/store")
+    store.write(DETAIL_TABLE, transactions)
+    with pytest.raises(ValueError, match="payments.csv"):
+        lines = frame(spark, "feed_lines", [("payments.csv", 1, "step")])
+        daily_run(lines, FolderTopic(f"{tmp_path}/topic"), store, reports, MONDAY)
+    assert store.transactions().count() == 8
+
+
+def test_reports_read_their_input_once(spark, sample_dir, reports):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    tables = [read_table(spark, sample_dir, name) for name in ("card_feed", "bank_feed", "stored_transactions")]
+    card, bank, stored = (table.mapInArrow(counting, table.schema) for table in tables)
+    reporting.comparison_report(card, bank, reports, MONDAY)
+    reporting.daily_report(stored, reports, MONDAY)
+    amount_boxes(amount_counts(stored)).collect()
+    assert rows_read.value == sum(table.count() for table in [*tables, tables[-1]])

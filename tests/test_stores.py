@@ -10,11 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from paysieve.jobs import maintenance
-from paysieve.operators.store_audits import replayed_batches
+from paysieve.operators.store_audits import reconcile, replayed_batches
 from paysieve.schemas import STANDARD_COLUMNS, SUMMARIES, TRANSACTIONS
 from paysieve.sources import source_layout
 from paysieve.sources.batch_tables import KeyedTable
 from paysieve.sources.database import Connection, DatabaseStore, embedded_database
+from paysieve.sources.files import Files
 from paysieve.sources.store import DETAIL_TABLE, ParquetStore
 from paysieve.sources.tables import read_table, table_path
 from paysieve.sources.topics import FolderTopic
@@ -101,6 +102,69 @@ def test_retried_tasks_double_nothing_in_a_database(spark, tmp_path, doubled_att
         assert store.table_names() == {"transactions", "transaction_summary"}
 
 
+def test_an_interrupted_database_reset_is_finished_by_the_next_job(spark, awkward_dir, tmp_path):
+    class FailingStore(DatabaseStore):
+        def _execute(self, sql, *parameters):
+            if sql.startswith("TRUNCATE"):
+                raise OSError("the connection is lost")
+            super()._execute(sql, *parameters)
+
+    topic = FolderTopic(table_path(awkward_dir, "topic_messages"))
+    with embedded_database(spark) as connection:
+        store = DatabaseStore(spark, str(tmp_path), connection)
+        consume(topic, store)
+        with pytest.raises(OSError):
+            FailingStore(spark, str(tmp_path), connection).reset()
+        consume(topic, store)
+        assert store.transactions().count() == topic.read(spark).count()
+
+
+def file_sizes(store):
+    by_file = store.transactions().groupBy(F.to_date("processed_timestamp").alias("day"), F.input_file_name())
+    return sorted_rows(by_file.count().select(F.dayofmonth("day"), "count"))
+
+
+def test_compaction_leaves_the_fewest_files_per_date_and_rewrites_only_new_dates(spark, target, tmp_path):
+    days = [0] * 5 + [1] * 4 + [None]
+    rows = [{"id": n, "processed_timestamp": None if day is None else at(days=day, hours=n)} for n, day in enumerate(days)]
+    stored = frame(spark, "stored_transactions", rows)
+    target.write(DETAIL_TABLE, stored, folder_by=F.col("id"))
+    assert target.compact(max_rows_per_file=4) == []
+    assert file_sizes(target) == [(25, 1), (25, 4), (26, 4), (None, 1)]
+    assert_same_rows(target.transactions(), stored)
+
+    files = set(tmp_path.rglob("*.parquet"))
+    assert target.compact(max_rows_per_file=4) == [] and set(tmp_path.rglob("*.parquet")) == files and len(files) == 4
+    target.append_batch(batch(spark, 0, [1.0, 2.0]), "consumer", 0)
+    target.compact(max_rows_per_file=4)
+    assert file_sizes(target) == [(25, 3), (25, 4), (26, 4), (None, 1)]
+    assert len(files & set(tmp_path.rglob("*.parquet"))) == 2
+
+
+def test_stopped_compactions_and_repeated_batches_double_nothing(spark, target, tmp_path, monkeypatch):
+    def amounts():
+        return [amount for (amount,) in sorted_rows(target.transactions().select("transaction_amount"))]
+
+    target.append_batch(batch(spark, 0, [1.0, 2.0]), "consumer", 0)
+    other_run = ParquetStore(spark, str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(AttributeError):
+        patch.delattr(Files, "publish_text")
+        other_run.compact()
+    assert amounts() == [1, 2]
+
+    (superseded,) = other_run.compact()
+    assert Files(spark).exists(superseded) and amounts() == [1, 2]
+    for batch_id, new in enumerate([[1.0, 2.0], [3.0]]):
+        target.append_batch(batch(spark, batch_id, new), "consumer", batch_id)
+    assert amounts() == [1, 2, 3]
+
+
+def test_rebuilt_summaries_reconcile_with_the_detail_rows(stored, target):
+    maintenance.rebuild_summaries(stored, target)
+    assert target.summaries().dtypes == list(SUMMARIES.items())
+    assert reconcile(stored, target.summaries()).isEmpty()
+
+
 def test_a_missing_store_is_an_error(target):
     with pytest.raises(FileNotFoundError):
         target.transactions()
@@ -126,6 +190,15 @@ def test_a_keyed_table_keeps_the_latest_row_across_snapshots(spark, tmp_path):
         assert dict(table.read().collect()) == expected
 
 
+def test_a_keyed_table_removes_its_superseded_versions(spark, tmp_path):
+    schema = {"key": "int"}
+    table = KeyedTable(spark, str(tmp_path), {**schema, "value": "int"}, ["key"], snapshot_every=2)
+    for version in range(7):
+        table.upsert(frame(spark, schema, [(version,)]), version)
+    assert min(tmp_path.glob("v*")).name == "v000000000002-snapshot"
+    assert (table.read().count(), table.read(before=6).count()) == (7, 6)
+
+
 def test_appending_feeds_leaves_stored_rows_alone(spark, awkward_dir, stored, target):
     target.write(DETAIL_TABLE, stored)
     card, bank = (read_table(spark, awkward_dir, name) for name in ("card_feed", "bank_feed"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -14,19 +15,18 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from paysieve.models.fraud_scores import card_inputs
 from paysieve.models.logistic import FraudModel
 from paysieve.operators.store_audits import reconcile
-from paysieve.plans.scoring.queries import stream_model_scores
+from paysieve.plans.scoring.queries import card_topic_model_refresh, stream_model_scores
 from paysieve.plans.streams.queries import stream_rate_limit
 from paysieve.schemas import MESSAGE_KEY, STANDARD_COLUMNS
-from paysieve.sources.backlog import PacedBacklog
+from paysieve.sources.batch_tables import History
+from paysieve.sources.pacing import PacedByCount
 from paysieve.sources.store import ParquetStore
 from paysieve.sources.tables import read_table, table_path
-from paysieve.sources.topics import FolderTopic
+from paysieve.sources.topics import FolderTopic, batch_sink
 from paysieve.streaming import alerts, consumers, live_tables, scoring
 from paysieve.streaming.recovery import consume_until_stop
-from paysieve.streaming.sinks import batch_sink
 from tests.support import arrow_table, assert_same_rows, at, frame, pairwise_auc, sorted_rows, sql_result
 
 
@@ -69,9 +69,11 @@ class Deliveries:
     def topic(self):
         return FolderTopic(str(self.folder), max_files_per_batch=1)
 
-    def add(self, messages):
+    def add(self, messages, age_days=0):
         self.folder.mkdir(exist_ok=True)
-        pq.write_table(messages, self.folder / f"{len(list(self.folder.iterdir()))}.parquet")
+        path = self.folder / f"{len(list(self.folder.iterdir()))}.parquet"
+        pq.write_table(messages, path)
+        os.utime(path, (path.stat().st_mtime - age_days * 86_400,) * 2)
 
 
 def forget_last_commit(folder):
@@ -110,12 +112,12 @@ def test_late_messages_restarts_and_repeated_batches_change_nothing(interrupted_
 
 def test_a_stop_between_the_two_writes_is_repaired(spark, awkward_dir, tmp_path):
     messages, root = read_table(spark, awkward_dir, "topic_messages"), f"{tmp_path}/store"
-    assert consume_until_stop(spark, PacedBacklog.by_count(messages, str(tmp_path), 200), root, complete_batches=1)
+    backlog = PacedByCount(table_path(awkward_dir, "topic_messages"), 200)
+    assert consume_until_stop(spark, backlog, root, complete_batches=1)
     store = ParquetStore(spark, root)
     assert store.transactions().count() == 400
     assert store.summaries().agg(F.sum("transaction_count")).first()[0] == 200
 
-    backlog = PacedBacklog.by_count(messages, str(tmp_path), 200)
     consumers.consume(backlog, store)
     assert reconcile(store.transactions(), store.summaries()).isEmpty()
     assert store.transactions().select("id").distinct().count() == messages.count()
@@ -153,38 +155,66 @@ def test_a_failing_sink_ends_a_running_job(spark, awkward_dir, tmp_path):
     assert "healthy" not in [query.name for query in spark.streams.active]
 
 
-def test_a_polling_consumer_picks_up_later_deliveries(spark, tmp_path):
+@pytest.mark.parametrize("is_paced", [False, True])
+def test_a_polling_consumer_picks_up_later_deliveries(spark, tmp_path, is_paced):
     session = spark.newSession()
     topic = FolderTopic(f"{tmp_path}/topic", poll_interval="0 seconds")
     store = ParquetStore(session, f"{tmp_path}/store")
     bodies = frame(session, {"body": "binary"}, [(b"{}",)])
     topic.publish(bodies)
+    source = PacedByCount(topic.path, 1, poll_interval="0 seconds") if is_paced else topic
+    store.create()
+
+    def wait_for(summaries):
+        deadline = time.monotonic() + 300
+        while store.summaries().count() < summaries and not job.done() and time.monotonic() < deadline:
+            time.sleep(0.5)
+
     with ThreadPoolExecutor(1) as pool:
-        job = pool.submit(consumers.consume, topic, store)
-        while not (session.streams.active or job.done()):
-            time.sleep(0.1)
-        (query,) = session.streams.active
+        job = pool.submit(consumers.consume, source, store)
         try:
-            query.processAllAvailable()
+            wait_for(1)
             topic.publish(bodies)
-            query.processAllAvailable()
+            wait_for(2)
         finally:
-            query.stop()
+            for query in session.streams.active:
+                query.processAllAvailable()
+            for query in session.streams.active:
+                query.stop()
         job.result()
     assert sorted_rows(store.transactions().select("id")) == [(1,), (2,)]
 
 
-def test_state_can_be_bounded_at_the_price_of_very_late_messages(spark, tmp_path):
+def numbered_messages(offsets):
+    return arrow_table("topic_messages", [(offset, 0, at(), b"{}") for offset in offsets])
+
+
+def test_an_old_file_that_is_added_later_is_consumed_once(spark, tmp_path):
     deliveries, store = Deliveries(tmp_path / "topic"), ParquetStore(spark, f"{tmp_path}/store")
-    amounts_and_days = [[(1, 0), (1, 0), (2, 10)], [(2, 10), (3, 9)], [(4, 0), (1, 10)]]
-    for batch in amounts_and_days:
-        rows = [(0, 0, at(days=day), json.dumps({"Amount": amount}).encode()) for amount, day in batch]
-        deliveries.add(arrow_table("topic_messages", rows))
-        consumers.consume_first_copies(deliveries.topic, store, forget_after="2 days")
-        days = live_tables.window_fraud_rates(spark, deliveries.topic, f"{tmp_path}/days", "1 day", "1 day", "2 days")
+    for offsets, age_days in [([1], 0), ([2], 30), ([], 0)]:
+        deliveries.add(numbered_messages(offsets), age_days)
+        consumers.consume(deliveries.topic, store)
+    assert sorted_rows(store.traced_transactions().select("msg_offset")) == [(1,), (2,)]
 
-    assert sorted_rows(store.transactions().select("transaction_amount")) == [(1,), (1,), (2,), (3,)]
-    assert [row[-1] for row in sorted_rows(days)] == [2, 3, 5]
+
+def test_a_paced_consumer_splits_large_files_and_serves_later_ones(spark, tmp_path):
+    deliveries, store = Deliveries(tmp_path / "a topic"), ParquetStore(spark, f"{tmp_path}/store")
+    for offsets, age_days, limit in [([5, 1, 4, 2, 3], 0, 2), ([9, 8, 7, 6], 30, 3), ([], 0, 3)]:
+        deliveries.add(numbered_messages(offsets), age_days)
+        consumers.consume(PacedByCount(str(deliveries.folder), limit), store)
+    stored = store.traced_transactions().select("msg_offset", "batch_id")
+    assert sorted_rows(stored) == list(enumerate([0, 0, 1, 1, 2, 3, 3, 3, 4], start=1))
+    with pytest.raises(ValueError, match="began paced"):
+        consumers.consume(deliveries.topic, store)
+
+
+def test_a_late_row_reads_only_the_periods_around_it(spark, tmp_path):
+    schema = {"sent": "bigint"}
+    history = History(spark, str(tmp_path), schema, period_micros=10)
+    history.append(frame(spark, schema, [(hour,) for hour in range(100)]), 0, margin_micros=2)
+    nearby = history.append(frame(spark, schema, [(31,), (105,)]), 1, margin_micros=2)
+    assert {Path(uri).parts[-3] for uri in nearby.inputFiles()} == {"period=2", "period=3", "period=10"}
+    assert sorted_rows(nearby) == sorted([*((hour, 0) for hour in range(20, 40)), (31, 1), (105, 1)])
 
 
 def test_live_scores_find_frauds(spark, large_sample_dir):
@@ -210,30 +240,39 @@ def test_live_scores_fill_both_score_columns(spark, tmp_path):
     assert summaries == [("bank_sim", None), ("kaggle_fraud", pytest.approx(0.625))]
 
 
-def test_the_model_is_replaced_only_by_a_better_one(spark, tmp_path):
+def test_the_model_is_replaced_only_by_one_that_is_clearly_better(spark, tmp_path):
     random = Random(6)
 
-    def payments(telling_feature):
-        labels = (int(random.random() < 0.2) for _ in range(400))
+    def payments(telling_feature, count=400):
+        labels = (int(random.random() < 0.2) for _ in range(count))
         return [
             {"Class": label, **{name: random.gauss(4 * label * (name == telling_feature), 1) for name in ("V1", "V2")}}
             for label in labels
         ]
 
+    def refresh(batch):
+        deliveries.add(card_messages(batch))
+        decisions = scoring.refresh_model(history, deliveries.topic, f"{tmp_path}/job")
+        return decisions.orderBy("batch_id").collect(), FraudModel.load(spark, f"{tmp_path}/job/current.json")
+
     earlier = [{"is_fraud": payment["Class"], "v1": payment["V1"], "v2": payment["V2"]} for payment in payments("V1")]
-    history = frame(spark, "card_feed", earlier)
-    deliveries = Deliveries(tmp_path / "topic")
-    deliveries.add(card_messages(payments("V2")))
-    (decision,) = scoring.refresh_model(history, deliveries.topic, f"{tmp_path}/job").collect()
-    assert decision["is_promoted"] and decision["challenger_log_loss"] < decision["current_log_loss"]
-    promoted = FraudModel.load(spark, f"{tmp_path}/job/current.json")
-    assert promoted.weights["v2"] > 1
-
-    # Wrong labels that reach only the training side give a challenger that loses on the test rows.
-    candidates = frame(spark, "card_feed", [{"v2": 4 + number / 100} for number in range(300)])
-    for_training = candidates.withColumns({"raw": F.col("v2"), **card_inputs()}).where(~scoring.is_test_row())
-    deliveries.add(card_messages([{"V2": row["raw"], "Class": 0} for row in for_training.collect()], 1000))
-    deliveries.add(card_messages([{"V2": 1}], 2000))
-    decisions = scoring.refresh_model(history, deliveries.topic, f"{tmp_path}/job").orderBy("batch_id")
-    assert [row["is_promoted"] for row in decisions.collect()] == [True, False]
-    assert FraudModel.load(spark, f"{tmp_path}/job/current.json") == promoted
+    history, deliveries = frame(spark, "card_feed", earlier), Deliveries(tmp_path / "topic")
+    decisions, first = refresh(payments("V2"))
+    assert decisions == []
+
+    # The challenger knows the new pattern, but only two of this batch's frauds follow it.
+    frauds = [{"Class": 1, "V2": 4}] * 2 + [{"Class": 1, "V1": 4}] * 10
+    (narrow_win,), current = refresh(frauds + [{"Class": 0, "V1": -2, "V2": -2}] * 40)
+    assert narrow_win["challenger_log_loss"] < narrow_win["current_log_loss"]
+    assert not narrow_win["is_promoted"] and current == first
+
+    (_, clear_win), promoted = refresh(payments("V2"))
+    assert clear_win["is_promoted"] and clear_win["test_rows"] == 400 and promoted.weights["v2"] > 1
+    assert refresh([{"V2": 1}]) == ([narrow_win, clear_win], promoted)
+
+
+def test_the_model_follows_a_shifting_fraud_pattern(spark, large_sample_dir):
+    decisions = card_topic_model_refresh(spark, large_sample_dir).toPandas()
+    gain = decisions["current_log_loss"] - decisions["challenger_log_loss"]
+    assert list(decisions["is_promoted"]) == list(gain > 2 * decisions["gain_standard_error"])
+    assert 0 < decisions["is_promoted"].sum() < len(decisions)

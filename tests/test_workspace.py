@@ -8,7 +8,7 @@ from unittest.mock import Mock
 import pytest
 
 from paysieve import workspace
-from paysieve.sources.tables import read_table
+from paysieve.sources.files import Files
 
 
 def cluster_session(configured_folder):
@@ -37,11 +37,12 @@ def test_scratch_tables_are_removed(spark):
     assert not any(file.exists() for file in files)
 
 
-def test_only_inputs_that_would_leave_cores_idle_are_spread(spark, sample_dir, large_sample_dir, tmp_path):
-    tiny, one_file = (read_table(spark, folder, "feed_lines") for folder in (sample_dir, large_sample_dir))
-    one_file.repartition(32).write.parquet(f"{tmp_path}/many")
-    many_files = spark.read.parquet(f"{tmp_path}/many")
-
-    assert workspace.spread_if_small(tiny) is tiny
-    assert workspace.spread_if_small(many_files) is many_files
-    assert workspace.spread_if_small(one_file).rdd.getNumPartitions() >= min(2, spark.sparkContext.defaultParallelism)
+def test_only_folders_that_were_new_when_claimed_are_removed(spark, tmp_path):
+    files, (old, new, unclaimed) = Files(spark), (tmp_path / name for name in ("old", "new", "unclaimed"))
+    old.mkdir()
+    for folder in (old, new):
+        files.claim(str(folder))
+    for folder in (new, unclaimed):
+        folder.mkdir()
+    assert [files.remove_if_own(str(folder)) for folder in (old, new, unclaimed)] == [False, True, False]
+    assert set(tmp_path.iterdir()) == {old, unclaimed}
