@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from paysieve.functions.numeric import finite, floor_divide
 from paysieve.functions.payments import account, is_fraud
 from paysieve.operators.frames import one_row_each, union_all
-from paysieve.operators.joins import HotKeys, salted_join
+from paysieve.operators.joins import HotKeys, doubly_salted_join, salted_join
 from paysieve.operators.ordered import running_maxima
-from paysieve.workspace import checkpoint, scratch_tables
+from paysieve.workspace import Keep, checkpoint, scratch_tables
 
 # Amounts are grouped in bands a little narrower than the range from nine tenths of a transfer to all of it. That
 # range therefore reaches into at most three bands, and never starts and ends within the same one.
@@ -21,6 +21,9 @@ _BAND_RATIO = 1.1
 _BANDS_IN_RANGE = 3
 
 _HOPS_BETWEEN_MERGES = 8
+# A trace lays the transfers out in folders by period, wrapping around after so many, and by a hash of the sender.
+_PERIOD_FOLDERS = 32
+_TRANSFERS_PER_FOLDER = 2_000_000
 
 
 def transfers(bank: DataFrame) -> DataFrame:
@@ -61,20 +64,15 @@ def cash_out_pairs(bank: DataFrame, within_steps: int = 24) -> DataFrame:
 def round_trips(bank: DataFrame, within_steps: int = 72) -> DataFrame:
     """Every three successive transfers that take money from an account through two others and back to it.
 
-    Triangles are first found among the distinct links (sender, recipient, step); only then are a link's transfers
-    attached, so that repeated transfers cost nothing unless they are part of the answer.
+    Cycles are first found among the account pairs of each stretch of time, then the steps at which money can really
+    have gone round. Only then are transfers attached, so that busy pairs cost nothing unless they are in the answer.
     """
     legs = _with_step(transfers(bank)).select(
         F.struct("name_orig", "name_dest", "step").alias("link"), "record_id", is_fraud().cast("int").alias("frauds")
     )
     turns = ["first", "second", "third"]
-    rotations = (dict(zip(turns, links)) for links in ("xyz", "yzx", "zxy"))
-    first, second, third = (F.col(turn)["step"] for turn in turns)
-    trips = (
-        _triangles(legs.select("link.*").distinct(), within_steps)
-        .select(one_row_each(*rotations))
-        .where((first <= second) & (second <= third) & (third - first <= within_steps))
-    )
+    with scratch_tables(bank.sparkSession) as keep:
+        trips = checkpoint(timed_cycles(legs.select("link.*"), within_steps, keep))
     repeated_links = HotKeys.sampled(legs, ["link"])
     for turn in turns:
         leg = legs.withColumnsRenamed({"record_id": f"{turn}_id", "frauds": f"{turn}_frauds"})
@@ -84,17 +82,45 @@ def round_trips(bank: DataFrame, within_steps: int = 72) -> DataFrame:
     return trips.where((first_at < second_at) & (second_at < third_at)).select(
         *(f"{turn}_id" for turn in turns),
         *(F.col(turn)["name_orig"].alias(f"account_{letter}") for turn, letter in zip(turns, "abc")),
-        (third - first).cast("int").alias("span_steps"),
+        (F.col("third.step") - F.col("first.step")).cast("int").alias("span_steps"),
         sum(F.col(f"{turn}_frauds") for turn in turns).alias("fraud_count"),
     )
 
 
+def timed_cycles(links: DataFrame, within_steps: int, keep: Keep) -> DataFrame:
+    """The distinct links (sender, recipient, step) ``first``, ``second`` and ``third`` that go round in time.
+
+    A round trip lies within the period of its first step and the next one. Each such window is a graph of its own, with
+    one edge per account pair that lists the pair's steps, so every join has the time in its key.
+    """
+    step = F.col("step")
+    edges = keep(
+        links.withColumn("window", _each_period(step - within_steps - 1, step, within_steps))
+        .groupBy("window", "name_orig", "name_dest")
+        .agg(F.collect_set("step").alias("steps"))
+    )
+    turns = ["first", "second", "third"]
+    rotations = one_row_each(*(dict(zip(turns, order)) for order in ("xyz", "yzx", "zxy")))
+    start, middle = F.col("first_step"), F.col("second_step")
+    starts = F.filter("first.steps", lambda at: _period(at, within_steps) == F.col("window"))
+    return (
+        _cycles(edges, keep)
+        .select("window", rotations)
+        .withColumn("first_step", F.explode(starts))
+        .withColumn("deadline", F.array_max(F.filter("third.steps", lambda at: at <= start + within_steps)))
+        .withColumn("second_step", F.explode(F.filter("second.steps", lambda at: at.between(start, F.col("deadline")))))
+        .withColumn("third_step", F.explode(F.filter("third.steps", lambda at: at.between(middle, F.col("deadline")))))
+        .select(*(F.col(turn).dropFields("steps").withField("step", F.col(f"{turn}_step")).alias(turn) for turn in turns))
+    )
+
+
 def trace_fraud_money(bank: DataFrame, within_steps: int = 24) -> DataFrame:
     """The fraud transfers and all that follow from them, with the least ``hops`` and the fraud they go back to.
 
     A transfer follows another if its sender received that one at most ``within_steps`` earlier. The search is breadth
     first and runs until nothing new is reached. Each hop reduces the money's arrivals to one row per account and
-    period before the join, so incoming and outgoing transfers are never paired.
+    period before the join, so incoming and outgoing transfers are never paired, and it reads only the folders of those
+    accounts and periods.
     """
     timed = _with_step(transfers(bank))
     columns = ["record_id", "name_orig", "name_dest", "step"]
@@ -102,25 +128,27 @@ def trace_fraud_money(bank: DataFrame, within_steps: int = 24) -> DataFrame:
     def origin_if_followed(arrival: Column) -> Column:
         return F.when((F.col("step") - arrival["step"]).between(0, within_steps), arrival["origin_id"])
 
+    buckets = timed.count() // (_PERIOD_FOLDERS * _TRANSFERS_PER_FOLDER) + 1
+    folder = F.pmod("period", F.lit(_PERIOD_FOLDERS)) * buckets + F.pmod(F.xxhash64("name_orig"), F.lit(buckets))
     with scratch_tables(bank.sparkSession) as keep:
-        period = _period(F.col("step"), within_steps).alias("period")
-        unreached = keep(timed.where(~is_fraud()).select(*columns, period))
-        busy_senders = HotKeys.sampled(unreached, ["name_orig", "period"])
+        others = timed.where(~is_fraud()).select(*columns, _period(F.col("step"), within_steps).alias("period"))
+        others = keep(others.withColumn("folder", folder).hint("rebalance", "folder"), "folder")
+        busy_senders = HotKeys.sampled(others, ["name_orig", "period"])
         frauds = timed.where(is_fraud()).select(*columns, F.col("record_id").alias("origin_id"), F.lit(0).alias("hops"))
         settled, recent = [], [keep(frauds)]
         for hops in itertools.count(1):
+            arrivals = _arrivals(recent[-1], within_steps)
+            if not (folders := arrivals.agg(F.collect_set(folder)).first()[0]):
+                break
             reached = keep(
-                busy_senders.join(unreached, _arrivals(recent[-1], within_steps), "inner")
+                busy_senders.join(others.where(F.col("folder").isin(folders)), _by_sender(arrivals), "inner")
                 .select(*columns, F.array_min(F.transform("arrivals", origin_if_followed)).alias("origin_id"))
                 .where(F.col("origin_id").isNotNull())
-                .join(union_all(recent), "record_id", "anti")
+                .join(union_all(settled + recent), "record_id", "anti")
                 .withColumn("hops", F.lit(hops))
             )
-            if reached.isEmpty():
-                break
             if len(recent) == _HOPS_BETWEEN_MERGES:
-                settled.append(keep(union_all(recent)))
-                unreached, recent = keep(unreached.join(settled[-1], "record_id", "anti")), []
+                settled, recent = [keep(union_all(settled + recent))], []
             recent.append(reached)
         traced = union_all(settled + recent)
         return checkpoint(traced.select("record_id", "name_orig", "name_dest", "hops", "origin_id"))
@@ -194,48 +222,48 @@ def _first_match_in_cell(searches: DataFrame, cash_outs: DataFrame) -> DataFrame
     return scanned.where("is_search").select("account", "transfer", match.alias("match"))
 
 
-def _triangles(links: DataFrame, within_steps: int) -> DataFrame:
-    """Each cycle of three links ``x``, ``y``, ``z`` once, unless ``x`` and ``y`` lie too far apart in time.
+def _cycles(edges: DataFrame, keep: Keep) -> DataFrame:
+    """Each cycle of three edges ``x``, ``y``, ``z`` of one ``window``, once.
 
     A cycle is looked for only from its least connected account, between ``x`` and ``y``. An account has few
-    neighbours that are better connected than itself, so a hub's links to its many customers are never paired up.
+    neighbours that are better connected than itself, so a hub's edges to its many customers are never paired up.
     """
-    links = checkpoint(links)
     ends = one_row_each({"name": "name_orig", "sends": F.lit(True)}, {"name": "name_dest", "sends": F.lit(False)})
-    standings = checkpoint(
-        links.select(ends)
-        .groupBy("name")
+    standings = keep(
+        edges.select("window", ends)
+        .groupBy("window", "name")
         .agg(F.count("*").alias("degree"), (F.min("sends") != F.max("sends")).alias("sends_and_receives"))
         .where("sends_and_receives")
-        .select("name", F.struct("degree", "name").alias("standing"))
+        .select("window", "name", F.struct("degree", "name").alias("standing"))
     )
-    ranked = links
+    ranked = edges
     for end in ("name_orig", "name_dest"):
-        ranked = HotKeys.sampled(links, [end]).join(ranked, standings.toDF(end, f"{end}_standing"), "inner")
-    is_uphill = F.col("name_orig_standing") < F.col("name_dest_standing")
-    ranked = checkpoint(ranked.select(F.struct(*links.columns).alias("link"), is_uphill.alias("uphill")))
-
-    x, y = F.col("x"), F.col("y")
-    into = ranked.where(~F.col("uphill")).select(F.col("link").alias("x"))
-    out_of = ranked.where("uphill").select(F.col("link").alias("y"))
-    open_paths = (
-        into.join(out_of, x["name_dest"] == y["name_orig"])
-        .where((x["name_orig"] != y["name_dest"]) & (F.abs(x["step"] - y["step"]) <= within_steps))
-        .withColumns({"name_orig": y["name_dest"], "name_dest": x["name_orig"]})
-    )
-    closing = ranked.select("link.name_orig", "link.name_dest", F.col("link").alias("z"))
-    return salted_join(open_paths, closing, ["name_orig", "name_dest"], "inner")
+        of_end = standings.toDF("window", end, f"{end}_standing")
+        ranked = HotKeys.sampled(edges, ["window", end]).join(ranked, of_end, "inner")
+    is_uphill = (F.col("name_orig_standing") < F.col("name_dest_standing")).alias("uphill")
+    ranked = keep(ranked.select(*edges.columns, is_uphill))
+
+    def named(rows: DataFrame, sender: str, recipient: str, edge: str) -> DataFrame:
+        whole = F.struct("name_orig", "name_dest", "steps")
+        return rows.select("window", "name_orig", "name_dest", whole).toDF("window", sender, recipient, edge)
+
+    into = named(ranked.where(~F.col("uphill")), "start", "middle", "x")
+    out_of = named(ranked.where("uphill"), "middle", "end", "y")
+    open_paths = keep(doubly_salted_join(into, out_of, ["window", "middle"]).where(F.col("start") != F.col("end")))
+    return salted_join(open_paths, named(ranked, "end", "start", "z"), ["window", "end", "start"], "inner")
 
 
 def _arrivals(reached: DataFrame, within_steps: int) -> DataFrame:
-    """Per sender and period, the steps at which traced money arrived in time for it, each with its lowest origin.
+    """Each arrival of traced money, under its recipient as the next sender, once per period that it can be spent in."""
+    periods = _each_period(F.col("step"), F.col("step") + within_steps, within_steps)
+    return reached.select(F.col("name_dest").alias("name_orig"), "step", "origin_id", periods.alias("period"))
 
-    A list holds at most two periods' steps.
-    """
+
+def _by_sender(arrivals: DataFrame) -> DataFrame:
+    """Per sender and period, the steps of its ``arrivals``, two periods' at most, each with its lowest origin."""
     return (
-        reached.groupBy(F.col("name_dest").alias("name_orig"), "step")
+        arrivals.groupBy("name_orig", "period", "step")
         .agg(F.min("origin_id").alias("origin_id"))
-        .withColumn("period", _each_period(F.col("step"), F.col("step") + within_steps, within_steps))
         .groupBy("name_orig", "period")
         .agg(F.collect_list(F.struct("step", "origin_id")).alias("arrivals"))
     )

@@ -10,8 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from paysieve.operators import networks, transfers
+from paysieve.operators.rings import fraud_rings
 from paysieve.plans.accounts.queries import fraud_ring_discovery, fraud_rule_backtest, pseudonymize_bank_feed
 from paysieve.sources.tables import read_table
+from paysieve.workspace import scratch_tables
 from tests.support import frame, read_pandas, sorted_rows, sql_result, transfer
 
 
@@ -65,25 +67,53 @@ def test_a_hub_is_matched_without_pairing_its_payments(spark):
     assert transfers.trace_fraud_money(through_hub).where("hops = 1 and origin_id = 0").count() == count
 
 
+def test_busy_pairs_that_never_close_in_time_make_next_to_no_candidates(spark):
+    steps = {("A", "B"): range(1, 301), ("B", "C"): range(1, 301), ("C", "A"): range(400, 745)}
+    schema = {"name_orig": "string", "name_dest": "string", "step": "bigint"}
+    links, sizes = frame(spark, schema, [(*pair, step) for pair in steps for step in steps[pair]]), []
+    with scratch_tables(spark) as keep:
+
+        def keep_and_count(rows):
+            sizes.append((kept := keep(rows)).count())
+            return kept
+
+        assert transfers.timed_cycles(links, 72, keep_and_count).isEmpty()
+    assert max(sizes) < 20
+
+
 def test_planted_rings_are_separated_and_ranked_by_their_fraud(spark):
     rings = {name: [f"{name}{member}" for member in range(6)] for name in "ABCD"}
     inner = [pair for members in rings.values() for pair in itertools.combinations(members, 2)]
     bridges = [("A0", "B0"), ("B1", "C1"), ("C2", "D2")]
     payroll = [("hub", name) for name in ["A3", "B3", "C3", "D3", *(f"P{number}" for number in range(40))]]
     frauds = {pair for pair in inner if pair[0][0] == "C"} | {("A1", "A2")}
-    pairs = inner + bridges + payroll
+    pairs = inner + bridges + payroll + list(itertools.pairwise(["D4", "T1", "T2", "T3"]))
     rows = [transfer(index, *pair, is_fraud=int(pair in frauds)) for index, pair in enumerate(pairs)]
 
-    members = networks.fraud_rings(frame(spark, "bank_feed", rows)).toPandas()
+    members = fraud_rings(frame(spark, "bank_feed", rows)).toPandas()
     found = [sorted(accounts) for _, accounts in members.groupby("ring_rank")["account"]]
     assert found[:2] == [rings["C"], rings["A"]]
-    assert rings["B"] in found and rings["D"] in found
+    assert sorted(found[2:]) == [rings["B"], rings["D"]]
+
+
+def test_dense_groups_planted_in_a_large_graph_come_first(spark, large_sample_dir):
+    random, bank = Random(7), read_pandas(large_sample_dir, "bank_feed").query("pay_type == 'TRANSFER'")
+    outsiders = sorted(set(bank["name_dest"]) - {None, ""})
+    groups = [[f"{name}{member}" for member in range(size)] for name, size in zip("XYZ", (6, 8, 12))]
+    inner = [pair for members in groups for pair in itertools.combinations(members, 2) if random.random() < 0.85]
+    outer = [(member, random.choice(outsiders)) for members in groups for member in members]
+    planted = frame(spark, "bank_feed", [transfer(-index, *pair) for index, pair in enumerate(inner + outer, start=1)])
+
+    members = fraud_rings(read_table(spark, large_sample_dir, "bank_feed").union(planted)).toPandas()
+    assert (members["link_count"] >= members["account_count"]).all()
+    top = [set(accounts) for _, accounts in members.query("ring_rank <= 10").groupby("ring_rank")["account"]]
+    assert all(set(group) in top for group in groups)
 
 
 def test_suspect_rings_hold_frauds_whose_labels_were_hidden(spark, large_sample_dir):
     bank = read_table(spark, large_sample_dir, "bank_feed").withColumn("is_hidden", F.xxhash64("record_id") < 0)
-    rings = networks.fraud_rings(bank.withColumn("is_fraud", F.when(~F.col("is_hidden"), F.col("is_fraud"))))
-    ring_of = rings.where("suspicion > 0").toPandas().set_index("account")["ring"]
+    rings = fraud_rings(bank.withColumn("is_fraud", F.when(~F.col("is_hidden"), F.col("is_fraud"))))
+    ring_of = rings.where("fraud_count > 0").toPandas().set_index("account")["ring"]
 
     hidden = transfers.transfers(bank).where("is_hidden").toPandas()
     is_fraud = hidden["is_fraud"] == 1
@@ -138,3 +168,8 @@ def test_released_tokens_link_exactly_the_same_names(spark, awkward_dir):
     assert len(links) == len(names) == len(tokens)
     assert names & tokens == tokens & set(other["orig_token"]) == {None}
     assert list(rows["dest_is_merchant"]) == [(name or "").startswith("M") for name in rows["name_dest"]]
+
+
+def test_releases_without_a_key_share_no_token(spark, awkward_dir):
+    one, other = (set(pseudonymize_bank_feed(spark, awkward_dir).toPandas()["orig_token"]) for _ in range(2))
+    assert one & other == {None}
