@@ -56,6 +56,7 @@ def _identities(texts: DataFrame, block_bytes: int, keep: Keep) -> DataFrame:
     sampled_rows = _SAMPLED_ROWS_PER_TASK * shuffle_partitions(texts.sparkSession)
 
     def sample(rows: DataFrame, documents: int) -> DataFrame:
+        """Some documents' rows, to find the frequent values. They tune the balance only: every row is named."""
         return rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(documents, 1))) < sampled_rows)
 
     level = keep(_name_values(_blocks(texts, block_bytes), _blocks(sample(texts, texts.count()), block_bytes)))

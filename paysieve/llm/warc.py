@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.operators.ordered import running_sums
-from paysieve.sources.files import Files
+from paysieve.sources.files import Files, path_below
 from paysieve.workspace import Keep
 
 _RECORD_START = "WARC/1."
@@ -61,14 +61,14 @@ def hash_records(spark: SparkSession, folder: str, keep: Keep) -> DataFrame:
     """
     reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}", lineSep=_RECORD_START)
     content = F.col("value").cast("binary")
-    path = F.url_decode(F.replace(F.regexp_replace("_metadata.file_path", "^[^/]*(//[^/]*)?", ""), F.lit("+"), F.lit("%2B")))
+    url = F.regexp_extract(F.substring_index("value", _RECORD_END, 1), "\nWARC-Target-URI: (.*)", 1)
     pieces = reader.text(folder).select(
-        F.substr(path, F.lit(len(Files(spark).qualified(folder)) + 2)).alias("archive"),
+        path_below(F.col("_metadata.file_path"), Files(spark).qualified(folder)).alias("archive"),
         F.col("_metadata.file_size").alias("file_size"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("index"),
         (F.length(content).cast("bigint") + len(_RECORD_START)).alias("length"),
-        F.nullif(F.regexp_extract(F.substring_index("value", _RECORD_END, 1), "\nWARC-Target-URI: (.*)", 1), F.lit("")).alias("url"),
+        F.nullif(url, F.lit("")).alias("url"),
         F.sha2(content, 256).alias("digest"),
     )
     placed = running_sums(keep(pieces), ["archive"], ["split", "index"], ["length"])
@@ -78,4 +78,4 @@ def hash_records(spark: SparkSession, folder: str, keep: Keep) -> DataFrame:
     is_last = (end + len(_RECORD_START) == F.col("length_total")) & ~F.col("archive").endswith(".gz")
     offset = F.when(is_first, 0).otherwise(F.col("length_before") - len(_RECORD_START))
     length = F.when(is_last, F.col("file_size")).otherwise(end) - offset
-    return placed.select("archive", offset.alias("offset"), length.alias("length"), "url", "digest").where(F.col("length") > 0)
+    return placed.where(length > 0).select("archive", offset.alias("offset"), length.alias("length"), "url", "digest")
