@@ -49,13 +49,14 @@ def embedding_duplicate_classes(
         nodes = equals.select(F.col("node").alias("vec_id"), "copies")
 
         tiles = _tiles(keep(codes.drop("digest").join(nodes, "vec_id")), tile_rows)
-        doubtful = _by_tile(tiles).mapInArrow(search.screen, tiles.schema)
-        found = _by_tile(doubtful.join(vectors, "vec_id")).mapInArrow(search.confirm, "a bigint, b bigint, links bigint")
+        doubtful = _by_tile(tiles).mapInArrow(search.screen, tiles.schema).join(vectors, "vec_id")
+        found = _by_tile(doubtful).mapInArrow(search.confirm, "a bigint, b bigint, links bigint")
         found = keep(found.groupBy("a", "b").agg(F.sum("links").alias("links")))
 
         classes = smallest_reachable(found.where(F.col("a") != F.col("b")), keep)
         links = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
-        outcomes = equals.join(links, "node", "left").join(classes, "node", "left").select(
+        linked = equals.join(links, "node", "left").join(classes, "node", "left")
+        outcomes = linked.select(
             "digest",
             (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
             F.coalesce("component_id", "node").alias("component_id"),
@@ -70,7 +71,7 @@ def embedding_duplicate_classes(
 
 
 def _tiles(codes: DataFrame, tile_rows: int) -> DataFrame:
-    """Each code in its tiles. A large bucket is sliced, and a tile pairs two slices, told apart by ``side``, or is one."""
+    """Each code in its tiles. Large buckets are sliced; a tile is one slice, or two that ``side`` tells apart."""
     entries = codes.select("*", F.posexplode("keys").alias("table", "key"))
     entries = entries.withColumn("bucket", F.xxhash64("dimension", "table", "key")).drop("keys", "key")
     sizes = entries.groupBy("bucket").agg(F.ceil(F.count("*") / tile_rows).alias("slices"))
@@ -145,7 +146,7 @@ class _Search:
         bits = np.unpackbits(text_bytes(tile["code"])[0]).reshape(len(tile), -1)
         corrections = flat_lists(tile["corrections"])[0].reshape(-1, 2)
         rows, columns = np.flatnonzero(sides <= 0), np.flatnonzero(sides >= 0)
-        estimates = coder.decode(bits[rows], corrections[rows], 0) @ coder.decode(bits[columns], corrections[columns], 1).T
+        estimates = coder.decode(bits, corrections, 0)[rows] @ coder.decode(bits, corrections, 1)[columns].T
         errors = coder.standard_error(self._threshold, corrections[rows, :1], corrections[:, 1].min())
         left, right = np.nonzero(estimates >= self._threshold - _CONFIDENCE_DEVIATIONS * errors - _ROUNDING_MARGIN)
         left, right = rows[left], columns[right]

@@ -24,7 +24,7 @@ _NODE = "archive string, node bigint, digest string, parent bigint"
 
 @dataclass(frozen=True)
 class TreeShape:
-    """Leaves span ``leaf_bytes``, nodes have ``fanout`` children, and a root takes all nodes of the last level below it.
+    """Leaves span ``leaf_bytes``, nodes have ``fanout`` children, and a root takes the whole level below it.
 
     Only trees of one shape can be compared.
     """

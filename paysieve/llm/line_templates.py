@@ -89,7 +89,7 @@ def _lines_of_busy_leaves(texts: DataFrame, tree: TemplateTree, keep: Keep) -> D
     wanted = keep(busy.groupBy("doc_id", "voter").agg(F.collect_list("line_no").alias("line_nos")))
 
     lines = with_column_once(texts.join(broadcast_if_small(wanted), "doc_id"), "lines", F.split("text", "\n"))
-    picked = F.transform("line_nos", lambda number: F.struct(number.alias("line_no"), F.col("lines")[number].alias("line")))
+    picked = F.transform("line_nos", lambda at: F.struct(at.alias("line_no"), F.col("lines")[at].alias("line")))
     lines = with_column_once(lines.select("doc_id", "voter", F.inline(picked)), "tokens", _tokens(F.col("line")))
     # A line of nothing but values, such as a row of numbers, has no constant to be recognised by and stays as it is.
     only_values = F.forall("tokens", lambda token: token.rlike(_LOOKS_LIKE_A_VALUE))

@@ -128,8 +128,8 @@ def _schedule(quotas: DataFrame, words: int, block_words: int, keep: Keep) -> Da
         .select(F.col("id").alias("slot"), F.floor(_van_der_corput(F.col("id"), slot_count) * words).alias("point"))
         .withColumn("cell", quotient(F.col("point"), cell_words))
     )
-    slots = points.join(intervals, "cell").where(F.col("point").between(low, high))
-    ranked = running_sums(keep(slots.select("slot", "source", F.lit(1).alias("slots"))), ["source"], ["slot"], ["slots"])
+    slots = keep(points.join(intervals, "cell").where(F.col("point").between(low, high)).select("slot", "source"))
+    ranked = running_sums(slots.withColumn("slots", F.lit(1)), ["source"], ["slot"], ["slots"])
     return ranked.select("slot", "source", F.col("slots_before").alias("block"))
 
 

@@ -79,8 +79,8 @@ def fit_quality_model(
     """Learn ``labels.quality`` from at most ``max_training_rows`` labelled documents, chosen by a hash of their id.
 
     Labels other than 0 and 1, and those of absent or null ids, are ignored; of conflicting labels the lower counts, and
-    of rows that share an id the greatest text. With no example at all every score is 0.5. Columns other than ``doc_id``,
-    ``text`` and the metadata are ignored. The model doesn't depend on how the rows are partitioned.
+    of rows that share an id the greatest text. With no example at all every score is 0.5. Columns other than
+    ``doc_id``, ``text`` and the metadata are ignored. The model doesn't depend on how the rows are partitioned.
     """
     chosen = (
         labels.where(F.col("quality").isin(0, 1))

@@ -26,6 +26,7 @@ from paysieve.operators.frames import with_column_once
 from paysieve.operators.joins import salted_join
 from paysieve.workspace import checkpoint, scratch_tables
 
+_KINDS = ("repeated", "removed")
 _NO_SPANS = "array<struct<start: bigint, end: bigint>>"
 _POSITION_MASK = 2**32 - 1
 
@@ -94,16 +95,17 @@ class SparseSuffixArray:
         to be compared with the earliest of the others.
         """
         for batch in whole_groups(batches, "bucket"):
+            places = batch.select(["doc_id", "positions"])
             exists, is_shared, is_later = self._match_windows(batch)
             for flags, later in ((is_shared & ~is_later, False), (is_later, True)):
                 rows, edges = np.nonzero(np.diff(flags, axis=1, prepend=False, append=False))
-                yield _spans(batch, rows[::2], 1 - edges[1::2], self.min_words - edges[::2], later)
+                yield _spans(places.take(rows[::2]), 1 - edges[1::2], self.min_words - edges[::2], later)
             rows, reaches = np.nonzero(exists & ~is_later & (batch["buckets"].to_numpy() > 1)[:, None])
             digests = [self._digest(batch, row, reach) for row, reach in zip(rows.tolist(), reaches.tolist())]
-            yield _spans(batch, rows, -reaches, self.min_words - reaches, False, digests)
+            yield _spans(places.take(rows), -reaches, self.min_words - reaches, False, digests)
 
     def _match_windows(self, batch: pa.RecordBatch) -> np.ndarray:
-        """Per suffix and window, by how far left it reaches: whether it exists, is in another and in an earlier document.
+        """Per suffix and leftward reach: whether that window exists, is in another document, and in an earlier one.
 
         Two suffixes share a window if they match far enough to the right and to the left. In the order of the suffixes,
         and in that of the words before them read backwards, each of the two means lying in one run of neighbours.
@@ -176,10 +178,11 @@ def cut_repeated_passages(docs: DataFrame, index: SparseSuffixArray = SparseSuff
     """
     texts = one_row_per_id(docs.select("doc_id", "text"))
     joined = texts.join(broadcast_if_small(repeated_spans(texts, index)), "doc_id", "left").withColumns(
-        {kind: F.coalesce(kind, F.array().cast(_NO_SPANS)) for kind in ("repeated", "removed")}
+        {kind: F.coalesce(kind, F.array().cast(_NO_SPANS)) for kind in _KINDS}
     )
     is_cut = F.size("removed") > 0
-    joined = with_column_once(joined, "words", F.when(is_cut, F.regexp_extract_all("text", F.lit(f"{WORD}[{SPACES}]*"), 0)))
+    spaced_words = F.regexp_extract_all("text", F.lit(f"{WORD}[{SPACES}]*"), 0)
+    joined = with_column_once(joined, "words", F.when(is_cut, spaced_words))
     gaps = F.zip_with(
         F.array_prepend("removed.end", F.lit(0).cast("bigint")),
         F.array_append("removed.start", F.size("words").cast("bigint")),
@@ -189,7 +192,7 @@ def cut_repeated_passages(docs: DataFrame, index: SparseSuffixArray = SparseSuff
     return joined.select(
         "doc_id",
         F.when(is_cut, shortened).otherwise(F.col("text")).alias("text"),
-        *(_words_in(kind).alias(f"{kind}_words") for kind in ("repeated", "removed")),
+        *(_words_in(kind).alias(f"{kind}_words") for kind in _KINDS),
         "repeated",
         "removed",
     )
@@ -221,8 +224,9 @@ def _maximal_spans(matches: DataFrame) -> DataFrame:
         .groupBy("doc_id", "kind", "start")
         .agg(F.max("end").alias("end"))
     )
-    of_kind = {kind: F.when(F.col("kind") == kind, F.struct("start", "end")) for kind in ("repeated", "removed")}
-    return maximal.groupBy("doc_id").agg(*(F.sort_array(F.collect_list(span)).alias(kind) for kind, span in of_kind.items()))
+    of_kind = {kind: F.when(F.col("kind") == kind, F.struct("start", "end")) for kind in _KINDS}
+    lists = (F.sort_array(F.collect_list(span)).alias(kind) for kind, span in of_kind.items())
+    return maximal.groupBy("doc_id").agg(*lists)
 
 
 def _words_in(spans: str) -> Column:
@@ -243,8 +247,15 @@ def _neighbour_matches(matrix: np.ndarray) -> np.ndarray:
 
 
 def _spans(
-    batch: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray, later: bool, digests: list | None = None
+    suffixes: pa.RecordBatch, starts: np.ndarray, ends: np.ndarray, later: bool, digests: list[bytes] | None = None
 ) -> pa.RecordBatch:
-    columns = {name: batch[name].take(rows) for name in ("doc_id", "positions")}
-    digest = pa.nulls(len(rows), pa.binary()) if digests is None else pa.array(digests, pa.binary())
-    return pa.record_batch({**columns, "start": starts, "end": ends, "is_later": np.full(len(rows), later), "digest": digest})
+    return pa.record_batch(
+        {
+            "doc_id": suffixes["doc_id"],
+            "positions": suffixes["positions"],
+            "start": starts,
+            "end": ends,
+            "is_later": np.full(len(starts), later),
+            "digest": pa.array(digests or [None] * len(starts), pa.binary()),
+        }
+    )

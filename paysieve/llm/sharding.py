@@ -28,7 +28,7 @@ Stretch = tuple[int, int]
 
 
 def assign_shards(docs: DataFrame, shards: int, summary_cells: int = 2**14) -> DataFrame:
-    """Per row: ``doc_id``, the ``digest`` and ``crc32`` of its text, its ``size``, its ``shard`` and its ``slot`` there.
+    """Per row: ``doc_id``, the ``digest`` and ``crc32`` of its text, and its ``size``, ``shard`` and ``slot``.
 
     A row's size is its text's UTF-8 bytes plus ``ROW_OVERHEAD_BYTES``; a null text is empty. Every row gets a slot,
     also a repeated one or one without an id, and other columns are ignored. The largest shard is as small as the order
@@ -38,9 +38,9 @@ def assign_shards(docs: DataFrame, shards: int, summary_cells: int = 2**14) -> D
     if shards < 1:
         raise ValueError("there must be at least one shard")
     content = text_or_empty().cast("binary")
-    size = F.length(content).cast("bigint") + ROW_OVERHEAD_BYTES
+    size = (F.length(content).cast("bigint") + ROW_OVERHEAD_BYTES).alias("size")
     with scratch_tables(docs.sparkSession) as keep:
-        rows = keep(docs.select("doc_id", _digest().alias("digest"), F.crc32(content).alias("crc32"), size.alias("size")))
+        rows = keep(docs.select("doc_id", _digest().alias("digest"), F.crc32(content).alias("crc32"), size))
         placed = keep(running_sums(rows.withColumn("rows", F.lit(1)), [], ["digest", "doc_id"], ["size", "rows"]))
         groups = placed.groupBy("digest").agg(
             F.max(F.col("size_before") + F.col("size")).alias("end"), F.max(F.col("rows_before") + 1).alias("rows")
@@ -133,9 +133,11 @@ def _count_up_to(ascending: Sequence[int], value: Column) -> Column:
     """How many of the numbers are at most ``value``, by binary search."""
     numbers = literal_array(ascending, "bigint")
     steps = literal_array([2**bit for bit in reversed(range(len(ascending).bit_length()))])
-    return F.aggregate(
-        steps, F.lit(0), lambda count, step: count + F.when(F.get(numbers, count + step - 1) <= value, step).otherwise(0)
-    )
+
+    def advance(count: Column, step: Column) -> Column:
+        return count + F.when(F.get(numbers, count + step - 1) <= value, step).otherwise(0)
+
+    return F.aggregate(steps, F.lit(0), advance)
 
 
 def _digest() -> Column:

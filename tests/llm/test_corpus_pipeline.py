@@ -16,7 +16,7 @@ from tests.support import frame, read_pandas
 
 @pytest.fixture(scope="module")
 def outputs(spark, sample_dir, tmp_path_factory):
-    """Each stage's input and output. The odd rows join again before every stage, whatever the earlier ones made of them."""
+    """Each stage's input and output. The odd rows join again before every stage."""
     folder, seen = str(tmp_path_factory.mktemp("stages")), {}
     docs = with_clashing_columns(read_table(spark, sample_dir, "documents"))
     for name, stage in corpus_pipeline.STAGES:

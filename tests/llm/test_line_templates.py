@@ -38,7 +38,7 @@ def test_templates_equal_those_of_plain_counting(strained_spark):
     random = Random(9)
 
     def line():
-        return " ".join(random.choices(["a", "b", "c", "d", "e", "7", "x1"], [9, 5, 2, 1, 1, 1, 1], k=random.randrange(7)))
+        return " ".join(random.choices([*"abcde7", "x1"], [9, 5, 2, 1, 1, 1, 1], k=random.randrange(7)))
 
     texts = ["\n".join(line() for _ in range(random.randrange(9))) for _ in range(250)]
     rows, tree = [*enumerate(texts + texts[:5] * 6), *ODD_ROWS], TemplateTree(min_documents=4)

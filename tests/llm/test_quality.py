@@ -55,9 +55,9 @@ def test_held_out_documents_of_both_classes_are_recognised(spark, large_sample_d
 
 def test_held_out_labels_partitions_languages_and_sources_change_nothing(spark, sample_dir):
     docs, labels = (read_table(spark, sample_dir, name) for name in ("documents", "labels"))
-    flipped = labels.withColumn("quality", F.when(queries.is_held_out(), 1 - F.col("quality")).otherwise(F.col("quality")))
+    flipped = labels.withColumn("quality", F.col("quality").bitwiseXOR(queries.is_held_out().cast("int")))
     disguised = docs.withColumns({"lang": F.lit("xx"), "source": F.lit(None)}).repartition(5)
-    one, other = (queries.production_quality_model(*inputs).machine for inputs in [(docs, labels), (disguised, flipped)])
+    one, other = (queries.production_quality_model(*pair).machine for pair in [(docs, labels), (disguised, flipped)])
     assert np.array_equal(one.weights, other.weights) and np.array_equal(one.factors, other.factors)
 
 

@@ -40,8 +40,10 @@ def outcomes(result):
         assert len(listed) == row[f"{kind}_words"]
         return listed
 
-    rows = result.where("doc_id is not null").collect()
-    return {row["doc_id"]: (positions(row, "repeated"), positions(row, "removed"), words_of(row["text"])) for row in rows}
+    return {
+        row["doc_id"]: (positions(row, "repeated"), positions(row, "removed"), words_of(row["text"]))
+        for row in result.where("doc_id is not null").collect()
+    }
 
 
 @pytest.mark.parametrize("session, bucket_documents", [("spark", 1000), ("strained_spark", 4)])
