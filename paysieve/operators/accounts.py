@@ -137,7 +137,8 @@ def history_features(bank: DataFrame, recent_steps: int = 24) -> DataFrame:
     )
     keys = payments.select("record_id", "name_orig", "name_dest", "step")
     with_senders = salted_join(keys, senders, ["name_orig", "step"])
-    return HotKeys.sampled(keys, ["name_dest", "step"]).join(with_senders, recipients).drop("name_orig", "name_dest", "step")
+    busy_recipients = HotKeys.sampled(keys, ["name_dest", "step"])
+    return busy_recipients.join(with_senders, recipients).drop("name_orig", "name_dest", "step")
 
 
 def pseudonymize(bank: DataFrame, key: bytes) -> DataFrame:

@@ -54,7 +54,7 @@ def complete_files(lines: DataFrame) -> DataFrame:
 
 
 def rejected_files(lines: DataFrame) -> DataFrame:
-    """The files that can't be loaded at all: an ``unknown_feed``, or an ``incomplete_file`` with ``missing_columns``."""
+    """The files that can't be loaded: an ``unknown_feed``, or an ``incomplete_file`` with ``missing_columns``."""
     reason = F.when(_field_names().isNull(), "unknown_feed").otherwise("incomplete_file").alias("reason")
     lacking = F.array_except(_field_names(), "header").alias("missing_columns")
     return _files(lines).where(~_is_complete()).select("file_name", reason, lacking)

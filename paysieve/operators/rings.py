@@ -24,13 +24,14 @@ _SIDES = (("a", "b"), ("a", "c"), ("b", "c"))
 def fraud_rings(bank: DataFrame, min_similarity: float = 0.2) -> DataFrame:
     """One row per member of a ring, ranked from the most suspect ring down. A ``ring`` is named by its least account.
 
-    ``link_count``, ``transfer_count``, ``fraud_count`` and ``amount`` cover the transfers among the members. ``density``
-    is the share of member pairs that are linked, and ``cohesion`` the inner transfers' share of all that touch a member.
-    ``suspicion``, from 0 to 1, is the product of density, the root of cohesion, the share of links beyond those of a
-    tree, and a weight that rises from a half to one with the share of frauds.
+    ``link_count``, ``transfer_count``, ``fraud_count`` and ``amount`` cover the transfers among the members.
+    ``density`` is the share of member pairs that are linked, and ``cohesion`` the inner transfers' share of all that
+    touch a member. ``suspicion``, from 0 to 1, is the product of density, the root of cohesion, the share of links
+    beyond those of a tree, and a weight that rises from a half to one with the share of frauds.
     """
     inside = F.col("a_group") == F.col("b_group")
     accounts, links = F.col("account_count"), F.col("link_count")
+    tightness = F.col("density") * F.sqrt("cohesion") * (1 - (accounts - 1) / links)
     fraud_weight = (1 + F.col("fraud_count") / (F.col("transfer_count") + 2)) / 2
     with scratch_tables(bank.sparkSession) as keep:
         nodes, edges = _graph(bank, keep)
@@ -55,7 +56,7 @@ def fraud_rings(bank: DataFrame, min_similarity: float = 0.2) -> DataFrame:
                 (sum_or_zero("transfer_count") / F.sum("touching")).alias("cohesion"),
             )
             .withColumn("density", 2 * links / accounts / (accounts - 1))
-            .withColumn("suspicion", F.col("density") * F.sqrt("cohesion") * (1 - (accounts - 1) / links) * fraud_weight)
+            .withColumn("suspicion", tightness * fraud_weight)
             .withColumn("by_suspicion", -F.col("suspicion"))
         )
         ranked = with_row_index(rings, ["by_suspicion", "ring"], "index").withColumn("ring_rank", F.col("index") + 1)

@@ -103,6 +103,7 @@ def timed_cycles(links: DataFrame, within_steps: int, keep: Keep) -> DataFrame:
     rotations = one_row_each(*(dict(zip(turns, order)) for order in ("xyz", "yzx", "zxy")))
     start, middle = F.col("first_step"), F.col("second_step")
     starts = F.filter("first.steps", lambda at: _period(at, within_steps) == F.col("window"))
+    at_steps = (F.col(turn).dropFields("steps").withField("step", F.col(f"{turn}_step")).alias(turn) for turn in turns)
     return (
         _cycles(edges, keep)
         .select("window", rotations)
@@ -110,7 +111,7 @@ def timed_cycles(links: DataFrame, within_steps: int, keep: Keep) -> DataFrame:
         .withColumn("deadline", F.array_max(F.filter("third.steps", lambda at: at <= start + within_steps)))
         .withColumn("second_step", F.explode(F.filter("second.steps", lambda at: at.between(start, F.col("deadline")))))
         .withColumn("third_step", F.explode(F.filter("third.steps", lambda at: at.between(middle, F.col("deadline")))))
-        .select(*(F.col(turn).dropFields("steps").withField("step", F.col(f"{turn}_step")).alias(turn) for turn in turns))
+        .select(*at_steps)
     )
 
 

@@ -42,7 +42,7 @@ class LoadFolders:
         self._path, self._compacted = path, f"{path}-compacted"
 
     def write(self, rows: DataFrame, load: str, folder_by: Column | None = None) -> None:
-        """Add ``rows``, in place of any written under the name ``load``, with a subfolder per value of ``folder_by``."""
+        """Add ``rows``, in place of an earlier ``load`` of that name, with a subfolder per value of ``folder_by``."""
         if self.is_compacted(load):
             raise ValueError(f"the load {load} has been compacted and can no longer be replaced")
         folder = self._load_folder(load)
@@ -76,7 +76,7 @@ class LoadFolders:
         if max_rows_per_file < 1:
             raise ValueError("a file must hold at least one row")
         manifest = self._manifest()
-        loads = [load for load in self._new_loads(manifest) if self._files.exists(f"{self._load_folder(load)}/_SUCCESS")]
+        loads = list(filter(self._is_written, self._new_loads(manifest)))
         superseded = list(map(self._load_folder, loads))
         date = F.coalesce(utc_date("processed_timestamp").cast("string"), F.lit("none")).alias("date")
         dates = {day for (day,) in self._scan(superseded).select(date).distinct().collect()}
@@ -108,6 +108,9 @@ class LoadFolders:
         loads = {name.removeprefix(_LOAD) for name in self._files.names(self._path, _LOAD)}
         return sorted(loads.difference(manifest.absorbed_loads))
 
+    def _is_written(self, load: str) -> bool:
+        return self._files.exists(f"{self._load_folder(load)}/_SUCCESS")
+
     def _load_folder(self, load: str) -> str:
         return f"{self._path}/{_LOAD}{load}"
 

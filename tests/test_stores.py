@@ -125,8 +125,8 @@ def file_sizes(store):
 
 
 def test_compaction_leaves_the_fewest_files_per_date_and_rewrites_only_new_dates(spark, target, tmp_path):
-    days = [0] * 5 + [1] * 4 + [None]
-    rows = [{"id": n, "processed_timestamp": None if day is None else at(days=day, hours=n)} for n, day in enumerate(days)]
+    times = [*(at(hours=hour) for hour in range(19, 28)), None]
+    rows = [{"id": number, "processed_timestamp": time} for number, time in enumerate(times)]
     stored = frame(spark, "stored_transactions", rows)
     target.write(DETAIL_TABLE, stored, folder_by=F.col("id"))
     assert target.compact(max_rows_per_file=4) == []
