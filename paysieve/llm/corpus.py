@@ -36,7 +36,7 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text")
     if repeated.isEmpty():
         return rows
     chosen = rows.join(repeated, key, "semi").groupBy(key).agg(F.max_by(F.struct("*"), F.struct(content)).alias("row"))
-    return _without_ids(rows, repeated, key).union(chosen.select("row.*"))
+    return _without_ids(rows, repeated, key).unionByName(chosen.select("row.*"))
 
 
 def named_texts(docs: DataFrame) -> DataFrame:
