@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from paysieve.llm.exact_dedup import drop_exact_duplicates
 from paysieve.llm.jaccard_join import Similarity, drop_near_duplicates
 from paysieve.llm.queries import QUALITY_THRESHOLD, production_mix, production_packing, production_quality_model
+from paysieve.session import build_session
 from paysieve.sources.tables import read_table, write_table
 from paysieve.workspace import working_folder
 
@@ -54,3 +57,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = write_table(stage(spark, docs, sf_dir), folder, name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.tables).write.parquet(options.output)
