@@ -1,7 +1,9 @@
 """Sharding as a minimax contiguous partition, in DataFrame operations only.
 
 Groups of equal texts are atomic and lie in the order of their digests. A binary search finds the smallest capacity at
-which filling one shard after the other, each as far as it goes, leaves nothing over; the shards are cut there.
+which filling one shard after the other, each as far as it goes, leaves nothing over; the shards are cut there. A group
+that alone exceeds the capacity fills a shard of its own. The largest shard is then still as small as it can be, and a
+flood of copies doesn't make all others as large.
 
 The search needs only the group ends near the cuts. It starts from a coarse summary of all ends, narrows down where
 each cut can lie, and has Spark summarise those stretches more finely until they are known exactly. What it holds
@@ -12,6 +14,7 @@ from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,8 +35,8 @@ def assign_shards(docs: DataFrame, shards: int, summary_cells: int = 2**14) -> D
 
     A row's size is its text's UTF-8 bytes plus ``ROW_OVERHEAD_BYTES``; a null text is empty. Every row gets a slot,
     also a repeated one or one without an id, and other columns are ignored. The largest shard is as small as the order
-    allows. With few groups, or one far larger than a fair share, the last shards stay empty. ``summary_cells`` is the
-    resolution of one step of the search and never affects the result.
+    allows. With very few groups the last shards stay empty. ``summary_cells`` is the resolution of one step of the
+    search and never affects the result.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -42,13 +45,18 @@ def assign_shards(docs: DataFrame, shards: int, summary_cells: int = 2**14) -> D
     with scratch_tables(docs.sparkSession) as keep:
         rows = keep(docs.select("doc_id", _digest().alias("digest"), F.crc32(content).alias("crc32"), size))
         placed = keep(running_sums(rows.withColumn("rows", F.lit(1)), [], ["digest", "doc_id"], ["size", "rows"]))
-        groups = placed.groupBy("digest").agg(
-            F.max(F.col("size_before") + F.col("size")).alias("end"), F.max(F.col("rows_before") + 1).alias("rows")
+        groups = keep(
+            placed.groupBy("digest")
+            .agg(
+                F.min("size_before").alias("start"),
+                F.max(F.col("size_before") + F.col("size")).alias("end"),
+                F.max(F.col("rows_before") + 1).alias("rows"),
+            )
+            .drop("digest")
         )
-        ends = keep(groups.select("end", "rows"))
-        cuts = minimax_cuts(ends, shards, summary_cells)
+        cuts = minimax_cuts(groups, shards, summary_cells)
 
-        rows_up_to = dict(ends.where(F.col("end").isin(cuts)).collect())
+        rows_up_to = dict(groups.where(F.col("end").isin(cuts)).select("end", "rows").collect())
         first_rows = literal_array([rows_up_to.get(cut, 0) for cut in [0, *cuts]], "bigint")
         sharded = placed.withColumn("shard", _count_up_to(cuts, F.col("size_before")))
         slot = F.col("rows_before") - first_rows[F.col("shard")]
@@ -70,39 +78,50 @@ def write_shards(docs: DataFrame, assignment: DataFrame, path: str) -> None:
     slots.orderBy("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
-def minimax_cuts(ends: DataFrame, shards: int, summary_cells: int) -> list[int]:
-    """Where each shard ends under the smallest feasible capacity, given the running total ``end`` of every group."""
-    total = ends.agg(F.max("end")).first()[0] or 0
-    capacities = range(-(-total // shards), total + 1)
+def minimax_cuts(groups: DataFrame, shards: int, summary_cells: int) -> list[int]:
+    """Where each shard ends under the smallest feasible capacity, given every group's ``start`` and ``end``."""
+    total = groups.agg(F.max("end")).first()[0] or 0
+    capacities = range(total + 1)
     stretches = [(0, total)] * shards
     cell_width = 2 * total
     while any(first < last for first, last in stretches):
         unknown = _merged(stretches)
         cell_width = max(1, min(cell_width // 2, sum(last - first for first, last in unknown) // summary_cells))
-        greedy = _Greedy(_summarise(ends, unknown, cell_width), stretches)
+        greedy = _Greedy(_summarise(groups, unknown, cell_width), stretches)
         low, high = (greedy.smallest_capacity(capacities, total, hopeful) for hopeful in (True, False))
         capacities = range(low, high + 1)
         stretches = list(zip(greedy.cuts(low, hopeful=False), greedy.cuts(high, hopeful=True)))
     return [first for first, _ in stretches]
 
 
+class _Cell(NamedTuple):
+    """Consecutive groups: where the first starts and ends, and where the last ends."""
+
+    start: int
+    first: int
+    last: int
+
+
 class _Greedy:
-    """Fills shards when only the first and last group end of each cell, and a stretch for each cut, are known.
+    """Fills shards when only cells of groups, and a stretch for each cut, are known.
 
-    A hopeful run assumes that a group ends wherever a shard gets full inside a cell, and a wary one that none does.
-    The true cuts lie between theirs.
+    A hopeful run assumes that the groups inside a cell end wherever that takes it furthest, and a wary one the
+    opposite. The true cuts lie between theirs.
     """
 
-    def __init__(self, cells: Sequence[Stretch], stretches: Sequence[Stretch]):
-        self._cells = [(0, 0), *cells]
+    def __init__(self, cells: Sequence[_Cell], stretches: Sequence[Stretch]):
+        self._cells = [_Cell(0, 0, 0), *cells]
         self._stretches = stretches
 
     def cuts(self, capacity: int, hopeful: bool) -> list[int]:
         cuts = [0]
         for earliest, latest in self._stretches:
-            reach = min(cuts[-1] + capacity, latest)
-            first, last = self._cells[bisect_right(self._cells, reach, key=lambda cell: cell[0]) - 1]
-            cuts.append(max(earliest, min(last, reach) if hopeful or last <= reach else first))
+            reach = cuts[-1] + capacity
+            opening = self._cells[bisect_right(self._cells, cuts[-1], key=lambda cell: cell.start) - 1]
+            closing = self._cells[bisect_right(self._cells, reach, key=lambda cell: cell.first) - 1]
+            one_group = opening.last if hopeful and opening.start < cuts[-1] else opening.first
+            filled = min(closing.last, reach) if hopeful or closing.last <= reach else closing.first
+            cuts.append(min(latest, max(earliest, one_group, filled)))
         return cuts[1:]
 
     def smallest_capacity(self, capacities: range, total: int, hopeful: bool) -> int:
@@ -110,12 +129,12 @@ class _Greedy:
         return capacities[bisect_left(capacities[:-1], True, key=lambda size: self.cuts(size, hopeful)[-1] == total)]
 
 
-def _summarise(ends: DataFrame, stretches: Sequence[Stretch], cell_width: int) -> list[Stretch]:
-    """The first and last group end of every cell within the disjoint ``stretches``."""
+def _summarise(groups: DataFrame, stretches: Sequence[Stretch], cell_width: int) -> list[_Cell]:
+    """The cells of the groups that end within the disjoint ``stretches``."""
     edges = [edge for first, last in stretches for edge in (first, last + 1)]
-    inside = ends.where(_count_up_to(edges, F.col("end")) % 2 == 1)
-    cells = inside.groupBy(quotient(F.col("end"), cell_width)).agg(F.min("end"), F.max("end"))
-    return sorted((first, last) for _, first, last in cells.collect())
+    inside = groups.where(_count_up_to(edges, F.col("end")) % 2 == 1)
+    cells = inside.groupBy(quotient(F.col("end"), cell_width)).agg(F.min("start"), F.min("end"), F.max("end"))
+    return sorted(_Cell(*row[1:]) for row in cells.collect())
 
 
 def _merged(stretches: Sequence[Stretch]) -> list[Stretch]:

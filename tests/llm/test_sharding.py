@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import zlib
+from bisect import bisect_right
 from random import Random
 
 import pytest
@@ -14,22 +15,31 @@ from tests.llm.support import ODD_ROWS, documents
 from tests.support import frame, read_pandas, sorted_rows
 
 
-def cuts_at_smallest_capacity(sizes, shards):
-    ends = [0, *itertools.accumulate(sizes)]
-    for capacity in itertools.count(max([sum(sizes) // shards, *sizes])):
+def cuts_at_smallest_capacity(ends, shards):
+    for capacity in itertools.count():
         cuts = [0]
         for _ in range(shards):
-            cuts.append(max(end for end in ends if end <= cuts[-1] + capacity))
+            fitting, next_group = bisect_right(ends, cuts[-1] + capacity) - 1, bisect_right(ends, cuts[-1])
+            cuts.append(ends[min(max(fitting, next_group), len(ends) - 1)])
         if cuts[-1] == ends[-1]:
             return cuts[1:]
 
 
+def least_possible_largest_shard(ends, shards):
+    best = ends
+    for _ in range(shards - 1):
+        best = [min(max(best[cut], end - ends[cut]) for cut in range(index + 1)) for index, end in enumerate(ends)]
+    return best[-1]
+
+
 @pytest.mark.parametrize("groups, shards, cells", [(400, 7, 16), (300, 24, 64), (50, 1, 8), (3, 5, 8), (0, 3, 8)])
 def test_the_cuts_are_those_of_the_smallest_capacity(spark, groups, shards, cells):
     random = Random(groups)
-    sizes = [int(8 * random.paretovariate(1.3)) for _ in range(groups)]
-    ends = frame(spark, {"end": "bigint"}, [(end,) for end in itertools.accumulate(sizes)])
-    assert minimax_cuts(ends, shards, cells) == cuts_at_smallest_capacity(sizes, shards)
+    ends = [0, *itertools.accumulate(int(8 * random.paretovariate(1.3)) for _ in range(groups))]
+    cuts = minimax_cuts(frame(spark, {"start": "bigint", "end": "bigint"}, itertools.pairwise(ends)), shards, cells)
+    assert cuts == cuts_at_smallest_capacity(ends, shards)
+    largest = max(end - start for start, end in itertools.pairwise([0, *cuts]))
+    assert largest == least_possible_largest_shard(ends, shards)
 
 
 def test_written_shards_hold_every_row_and_keep_equal_texts_together(strained_spark, tmp_path):
