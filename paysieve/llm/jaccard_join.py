@@ -6,9 +6,10 @@ whose bound is high enough are opened and compared exactly.
 
 Three things keep the work near linear, and none of them can lose a link:
 
-* Equal sets are represented once, and a set with too many tokens that nobody else has never enters the matrix.
-* Grouping starts from *families*, sets already proven to be connected. A query ignores its own family's tokens in the
-  matrix, so a million near copies are never compared with each other.
+* Equal sets are represented once, and sets that are proven to link with a common pivot form a *family*. Only links
+  between families are then looked for, so a million near copies are never compared with each other.
+* A token that only one family has can't add to such a link. It stays out of the matrix, and so does a set with too
+  many such tokens. Most sets are ruled out early, by their lowest tokens alone.
 * A query looks up only its rarest tokens and takes the others as present, so frequent shingles pair nobody up.
 """
 
@@ -77,16 +78,19 @@ def near_duplicate_classes(
 
         linkable = keep(_linkable(filled.join(broadcast_if_small(copies), "doc_id", "anti"), similarity))
         schema = "doc_id bigint, oddity double, size bigint, tokens array<bigint>"
-        sets = keep(texts.join(broadcast_if_small(linkable), "doc_id").mapInArrow(partial(_sets, similarity), schema))
+        sets = texts.join(broadcast_if_small(linkable), "doc_id").mapInArrow(partial(_sets, similarity), schema)
+        sets = keep(sets.withColumn("min_hashes", F.slice("tokens", 1, _MIN_HASHES)))
 
         families = smallest_reachable(_links_to_pivots(sets, similarity, keep), keep)
-        members = keep(_grouped(sets, families, block_tokens, keep))
-        sets = sets.select("doc_id", "size", "tokens").join(broadcast_if_small(members), "doc_id")
-        qualifying = keep(_qualifying_groups(sets, similarity, keep))
-        further_links = _open_groups(sets, qualifying, similarity, block_tokens)
+        owned = sets.select("doc_id").join(families.toDF("doc_id", "family"), "doc_id", "left")
+        owned = keep(owned.withColumn("family", F.coalesce("family", "doc_id")))
+        rivals = keep(_contested_sets(sets, owned, similarity, keep))
+        members = keep(salted_join(rivals, _groups(rivals, block_tokens), ["family"]))
+        qualifying = keep(_qualifying_groups(members, keep(_token_group_matrix(members)), similarity))
+        further_links = _open_groups(members, qualifying, similarity, block_tokens)
 
         merged = smallest_reachable(further_links, keep).withColumnRenamed("node", "family")
-        classes = salted_join(members, merged, ["family"]).select(
+        classes = salted_join(owned, merged, ["family"]).select(
             F.col("doc_id").alias("node"), F.coalesce("component_id", "family").alias("component_id")
         )
         nodes = outlines.select("doc_id", "size").join(copies, "doc_id", "left")
@@ -128,86 +132,107 @@ def _linkable(outlines: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _links_to_pivots(sets: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
     """Verified links from each set to the most typical set among those that share one of its min-hashes."""
-    keyed = sets.select("doc_id", "oddity", F.explode(F.slice("tokens", 1, _MIN_HASHES)).alias("token"))
-    pivots = keyed.groupBy("token").agg(F.min_by("doc_id", F.struct("oddity", "doc_id")).alias("pivot"))
-    pairs = salted_join(keyed, pivots, ["token"], "inner").where(F.col("doc_id") != F.col("pivot"))
-    pairs = keep(pairs.select("doc_id", "pivot").distinct())
-    pivot_sets = sets.select(F.col("doc_id").alias("pivot"), F.col("tokens").alias("pivot_tokens"))
-    both = HotKeys.sampled(pairs, ["pivot"]).join(sets.join(broadcast_if_small(pairs), "doc_id"), pivot_sets, "inner")
+    keyed = sets.select("doc_id", "size", "oddity", F.explode("min_hashes").alias("token"))
+    typical = F.min(F.struct("oddity", F.col("doc_id").alias("pivot"), F.col("size").alias("pivot_size")))
+    pivots = keyed.groupBy("token").agg(typical.alias("typical")).select("token", "typical.pivot", "typical.pivot_size")
+    sizes = F.col("size"), F.col("pivot_size")
+    pairs = keep(
+        salted_join(keyed, pivots, ["token"], "inner")
+        .where((F.col("doc_id") != F.col("pivot")) & similarity.links(F.least(*sizes), *sizes))
+        .select("doc_id", "pivot")
+        .distinct()
+    )
+    wanted = broadcast_if_small(pairs)
+    pivot_sets = sets.select("doc_id", "size", "tokens").toDF("pivot", "pivot_size", "pivot_tokens")
+    both = HotKeys.sampled(pairs, ["pivot"]).join(
+        sets.join(wanted, "doc_id"), pivot_sets.join(wanted, "pivot", "semi"), "inner"
+    )
     overlap = F.size(F.array_intersect("tokens", "pivot_tokens")).cast("bigint")
-    linked = both.where(similarity.links(overlap, F.col("size"), F.size("pivot_tokens")))
+    linked = both.where(similarity.links(overlap, *sizes))
     return linked.select(F.col("doc_id").alias("a"), F.col("pivot").alias("b"))
 
 
-def _grouped(sets: DataFrame, families: DataFrame, block_tokens: int, keep: Keep) -> DataFrame:
-    """Each set's ``family``, its ``group``, and its ``block`` within the group.
+def _contested_sets(sets: DataFrame, owned: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
+    """The sets that may link with another family, reduced to the ``tokens`` that other families have, rarest first."""
+    each_token, families = F.explode("tokens").alias("token"), broadcast_if_small(owned)
+    contested = (
+        sets.join(families, "doc_id")
+        .select("family", each_token)
+        .groupBy("token")
+        .agg(F.count("*").alias("holders"), (F.min("family") != F.max("family")).alias("is_contested"))
+        .where("is_contested")
+    )
+    return (
+        salted_join(sets.select("doc_id", "size", each_token), keep(contested), ["token"], "inner")
+        .groupBy("doc_id", "size")
+        .agg(F.collect_list(F.struct("holders", "token")).alias("contested"))
+        .where(100.0 * F.size("contested") >= similarity.percent * F.col("size"))
+        .join(families, "doc_id")
+        .select("doc_id", "size", "family", F.sort_array("contested")["token"].alias("tokens"))
+        .withColumn("min_hash", F.array_min("tokens"))
+    )
+
+
+def _groups(sets: DataFrame, block_tokens: int) -> DataFrame:
+    """Each family's ``group``, and into how many ``blocks`` that is cut when it is opened.
 
     Small families with the same min-hash share groups of about one block. A large family is a group of its own.
     """
-    sets = sets.select("doc_id", "size", F.col("tokens")[0].alias("min_hash"))
-    joined = sets.join(families.toDF("doc_id", "family"), "doc_id", "left")
-    sets = keep(joined.withColumn("family", F.coalesce("family", "doc_id")))
-    families = sets.groupBy("family").agg(F.sum("size").alias("tokens"), F.min("min_hash").alias("min_hash"))
-    is_small = F.col("tokens") <= block_tokens
-    shares = families.where(is_small).groupBy("min_hash").agg(F.ceil(F.sum("tokens") / block_tokens).alias("groups"))
+    families = sets.groupBy("family").agg(F.sum("size").alias("size"), F.min("min_hash").alias("min_hash"))
+    is_small = F.col("size") <= block_tokens
+    shares = families.where(is_small).groupBy("min_hash").agg(F.ceil(F.sum("size") / block_tokens).alias("groups"))
     shared_group = F.xxhash64("min_hash", F.pmod(F.xxhash64("family"), F.col("groups")))
-    groups = salted_join(families, shares, ["min_hash"]).select(
+    return salted_join(families, shares, ["min_hash"]).select(
         "family",
         F.when(is_small, shared_group).otherwise(F.xxhash64("family")).alias("group"),
-        F.ceil(F.col("tokens") / block_tokens).alias("blocks"),
+        F.ceil(F.col("size") / block_tokens).alias("blocks"),
+    )
+
+
+def _token_group_matrix(members: DataFrame) -> DataFrame:
+    """Each group's token union, one row per token, with the range of the families and sizes that have it there."""
+    entries = members.select("group", "family", "size", F.explode("tokens").alias("token"))
+    return entries.groupBy("token", "group").agg(
+        F.min("family").alias("first_family"),
+        F.max("family").alias("last_family"),
+        F.min("size").alias("smallest"),
+        F.max("size").alias("largest"),
     )
-    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
-    return salted_join(sets, groups, ["family"], "inner").select("doc_id", "family", "group", block.alias("block"))
 
 
-def _qualifying_groups(sets: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
+def _qualifying_groups(members: DataFrame, matrix: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs of ``doc_id`` and ``group`` whose overlap bound allows a link with a set of another family.
 
     Every pair of sets is looked for from its smaller side, which must find ``2t / (1 + t)`` of its tokens in the other.
     """
-    entries = sets.select("doc_id", "size", "family", "group", F.explode("tokens").alias("token"))
-    holders = [F.min("family").alias("first_family"), F.max("family").alias("last_family")]
-    matrix = keep(entries.groupBy("token", "group").agg(*holders, F.max("size").alias("largest")))
-    contested = keep(
-        matrix.groupBy("token")
-        .agg(F.count("*").alias("groups"), (F.min("first_family") != F.max("last_family")).alias("is_contested"))
-        .where("is_contested")
-        .select("token", "groups")
-    )
-
-    needed = F.ceil(F.col("size") * 2 * similarity.percent / (100 + similarity.percent))
-    unprobed = F.greatest(F.col("needed") - 1 - _SPARE_PROBES, F.lit(0))
-    rarest = F.slice(F.col("by_rarity.token"), 1, (F.size("by_rarity") - unprobed).cast("int"))
-    probes = keep(
-        salted_join(entries.drop("group"), contested, ["token"], "inner")
-        .groupBy("doc_id", "size", "family")
-        .agg(F.sort_array(F.collect_list(F.struct("groups", "token"))).alias("by_rarity"))
-        .withColumn("needed", needed)
-        .where(F.size("by_rarity") >= F.col("needed"))
-        .select("doc_id", "size", "family", "needed", F.explode(rarest).alias("token"))
-    )
-    held_by_others = (F.col("first_family") != F.col("family")) | (F.col("last_family") != F.col("family"))
+    size, family = F.col("size"), F.col("family")
+    needed = F.ceil(size * 2 * similarity.percent / (100 + similarity.percent))
+    unprobed = F.greatest(needed - 1 - _SPARE_PROBES, F.lit(0))
+    rarest = F.slice("tokens", 1, (F.size("tokens") - unprobed).cast("int"))
+    probes = members.where(F.size("tokens") >= needed).select("doc_id", size, family, F.explode(rarest).alias("token"))
+    held_by_others = (F.col("first_family") != family) | (F.col("last_family") != family)
+    sizes_fit = (F.col("largest") >= size) & (F.col("smallest") * similarity.percent <= size * 100)
     return (
         doubly_salted_join(probes, matrix, ["token"])
-        .where(held_by_others & (F.col("largest") >= F.col("size")))
-        .groupBy("doc_id", "size", "needed", "group")
-        .agg(F.count("*").alias("hits"))
-        .where(F.col("hits") + unprobed >= F.col("needed"))
-        .select("doc_id", "size", "group")
+        .where(held_by_others & sizes_fit)
+        .groupBy("doc_id", "size", "group")
+        .agg((F.count("*") + unprobed).alias("overlap_bound"))
+        .where(F.col("overlap_bound") >= needed)
     )
 
 
-def _open_groups(sets: DataFrame, qualifying: DataFrame, similarity: Similarity, block_tokens: int) -> DataFrame:
+def _open_groups(members: DataFrame, qualifying: DataFrame, similarity: Similarity, block_tokens: int) -> DataFrame:
     """Links between families. Each tile compares one block of a group with about a block's worth of its queries."""
+    members = members.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
     demand = qualifying.groupBy("group").agg(F.ceil(F.sum("size") / block_tokens).alias("turns"))
-    blocks = sets.select("group", "block").distinct().join(demand, "group")
-    stored = sets.join(blocks, ["group", "block"]).withColumn("turn", F.explode(F.sequence(F.lit(1), "turns")))
+    blocks = members.select("group", "block").distinct().join(demand, "group")
+    stored = members.join(blocks, ["group", "block"]).withColumn("turn", F.explode(F.sequence(F.lit(1), "turns")))
     asking = (
-        doubly_salted_join(qualifying, blocks, ["group"])
-        .join(sets.select("doc_id", "family", "tokens"), "doc_id")
+        salted_join(qualifying.select("doc_id", "group"), blocks, ["group"], "inner")
+        .join(members.select("doc_id", "size", "family", "tokens"), "doc_id")
         .withColumn("turn", F.pmod(F.xxhash64("doc_id", "group"), F.col("turns")) + 1)
     )
-    columns = [F.xxhash64("group", "block", "turn").alias("tile"), "family", "tokens"]
+    columns = [F.xxhash64("group", "block", "turn").alias("tile"), "size", "family", "tokens"]
     tiles = stored.select(*columns, F.lit(False).alias("asks")).union(asking.select(*columns, F.lit(True)))
     tiles = tiles.repartition("tile").sortWithinPartitions("tile")
     return tiles.mapInArrow(partial(_compare_tiles, similarity), "a bigint, b bigint").distinct()
@@ -254,13 +279,12 @@ def _compare_tiles(similarity: Similarity, batches: Batches) -> Iterator[pa.Reco
 def _tile_links(stored: pa.RecordBatch, asking: pa.RecordBatch, similarity: Similarity) -> Iterator[tuple[int, int]]:
     """Count exact overlaps through the block's postings. Families that a query has joined count as one from then on."""
     tokens, offsets = flat_lists(stored["tokens"])
-    sizes, order = np.diff(offsets), np.argsort(tokens)
-    postings, holders = tokens[order], np.repeat(np.arange(len(stored)), sizes)[order]
+    sizes, order = stored["size"].to_numpy(), np.argsort(tokens)
+    postings, holders = tokens[order], np.repeat(np.arange(len(stored)), np.diff(offsets))[order]
     families = stored["family"].to_numpy().copy()
-    queries, query_offsets = flat_lists(asking["tokens"])
-    for family, query in zip(asking["family"].to_numpy(), np.split(queries, query_offsets[1:-1])):
+    for family, size, query in zip(*(asking[name].to_numpy(False) for name in ("family", "size", "tokens"))):
         first, last = np.searchsorted(postings, query, "left"), np.searchsorted(postings, query, "right")
         overlaps = np.bincount(holders[ranges(first, last - first)], minlength=len(stored))
-        reached = np.setdiff1d(families[similarity.links(overlaps, len(query), sizes)], family)
+        reached = np.setdiff1d(families[similarity.links(overlaps, size, sizes)], family)
         families[np.isin(families, reached)] = family
         yield from ((family, other) for other in reached)
