@@ -7,7 +7,6 @@ totals turn those into offsets in the whole stream, and the second pass cuts. No
 from __future__ import annotations
 
 import itertools
-import json
 from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
@@ -17,60 +16,13 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from paysieve.llm.batches import Batches, binary_array, by_text_size, offsets_of, text_bytes
+from paysieve.llm.batches import Batches, binary_array, by_text_size, offsets_of
 from paysieve.llm.corpus import quotient, text_or_empty
+from paysieve.llm.encoding import ID_TYPE, Encoder
 from paysieve.operators.frames import literal_array
 from paysieve.workspace import working_folder
 
-ID_TYPE = np.dtype("<u4")
-
-_REMEMBERED_BYTES = 96 * 2**20
-_BYTES_PER_ENTRY = 150
-_WORDS_PER_CALL = 10_000
-
-
-class Encoder:
-    """A ``tokenizers`` tokenizer that encodes each distinct word only once, where that can't change the ids.
-
-    A byte-level BPE never merges across a space that precedes a visible character, so its texts are cut there. Any
-    other kind of tokenizer gets whole texts. The spelling of a special token is ordinary text.
-    """
-
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._by_word = _splits_before_spaces(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of non-null texts laid end to end, and each text's offset."""
-        data, text_starts = text_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self._by_word and len(data):
-            is_cut[:-2] = (data[:-1] == ord(" ")) & (data[1:] > ord(" ")) & (data[1:] <= ord("~"))
-        is_cut[text_starts] = True
-        cuts = np.flatnonzero(is_cut)
-        words = binary_array(data, cuts).dictionary_encode()
-        ids, word_starts = text_bytes(self._ids_of(words.dictionary.to_pylist()).take(words.indices))
-        return ids.view(ID_TYPE), word_starts[np.searchsorted(cuts, text_starts)] // ID_TYPE.itemsize
-
-    def _ids_of(self, words: list[bytes]) -> pa.BinaryArray:
-        if self._known_bytes > _REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        new = [word for word in words if word not in self._known]
-        self._known_bytes += _BYTES_PER_ENTRY * len(new) + (1 + ID_TYPE.itemsize) * sum(map(len, new))
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            some = new[start : start + _WORDS_PER_CALL]
-            spellings = [word.decode(errors="replace") for word in some]
-            encodings = self._tokenizer.encode_batch_fast(spellings, add_special_tokens=False)
-            self._known.update(zip(some, (np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings)))
-        return pa.array([self._known[word] for word in words], pa.binary())
-
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, sequence_length: int = 2048) -> DataFrame:
     """One boundary record per piece of a document: where it lies in its sequence and its document, and its ``ids``.
@@ -83,7 +35,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, sequence_l
     spark = docs.sparkSession
     tokenize = partial(_tokenize_partition, Path(tokenizer_file).read_text(encoding="utf-8"), end_id)
     schema = "doc_id bigint, part int, before bigint, doc_tokens bigint, ids binary"
-    texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
+    texts = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8(text_or_empty()).alias("text"))
     path = working_folder(spark, "tokens")
     texts.mapInArrow(tokenize, schema).write.parquet(path, compression="zstd")
     tokens = spark.read.schema(schema).parquet(path)
@@ -110,13 +62,14 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, sequence_l
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, sequence_length: int = 2048) -> DataFrame:
-    """One row per sequence: its ``ids``, padded to full length, how many ``tokens`` are real, and its ``boundaries``."""
+    """One row per sequence: its padded ``ids``, how many ``tokens`` are real, and its ``boundaries``."""
     boundary = F.struct("offset", "doc_id", "start", "length").alias("boundary")
     sequences = pieces.groupBy("sequence_id").agg(
         F.sum("length").alias("tokens"), F.sort_array(F.collect_list(F.struct(boundary, "ids"))).alias("pieces")
     )
-    padding = F.repeat(F.lit(np.array(pad_id, ID_TYPE).tobytes().hex()), (sequence_length - F.col("tokens")).cast("int"))
-    ids = F.concat(F.aggregate("pieces.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more)), F.unhex(padding))
+    unfilled = (sequence_length - F.col("tokens")).cast("int")
+    padding = F.unhex(F.repeat(F.lit(np.array(pad_id, ID_TYPE).tobytes().hex()), unfilled))
+    ids = F.concat(F.aggregate("pieces.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more)), padding)
     return sequences.select("sequence_id", ids.alias("ids"), "tokens", F.col("pieces.boundary").alias("boundaries"))
 
 
@@ -135,13 +88,3 @@ def _tokenize_partition(definition: str, end_id: int, batches: Batches) -> Itera
             }
         )
         before += len(ids)
-
-
-def _splits_before_spaces(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
-    return (
-        (splitter.get("type"), splitter.get("use_regex"), splitter.get("add_prefix_space")) == ("ByteLevel", True, False)
-        and definition.get("normalizer") is None
-        and not definition["model"].get("dropout")
-        and all(token["special"] for token in definition.get("added_tokens", []))
-    )

@@ -13,7 +13,8 @@ import pytest
 from tokenizers import Tokenizer
 
 from paysieve.llm import queries
-from paysieve.llm.packing import ID_TYPE, Encoder, assemble_sequences, pack_documents
+from paysieve.llm.encoding import ID_TYPE, Encoder
+from paysieve.llm.packing import assemble_sequences, pack_documents
 from tests.llm.support import ODD_ROWS, documents, prose
 from tests.support import physical_plan, read_pandas
 
