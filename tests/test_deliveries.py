@@ -150,6 +150,20 @@ def test_published_and_rejected_lines_add_up(spark, awkward_dir, tmp_path):
     assert topic.read(spark).count() + rejected == data_line_count(lines.where(~is_file_of(CARD)))
 
 
+def test_publishing_and_loading_split_each_line_once(spark, awkward_dir, tmp_path, monkeypatch):
+    lines, splits = read_table(spark, awkward_dir, "feed_lines"), spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(line):
+        splits.add(1)
+        return line
+
+    monkeypatch.setattr("paysieve.operators.deliveries.split_cells", lambda line: split_cells(counted(line)))
+    ingest.publish_feeds(lines, FolderTopic(f"{tmp_path}/topic"), str(tmp_path))
+    ingest.load_feeds(lines, str(tmp_path))
+    assert splits.value == 2 * data_line_count(lines)
+
+
 def test_a_trial_publishes_a_sample(spark, tmp_path):
     texts = [BANK_HEADER, *(f"{step},DEBIT,1,C1,1,0,C2,0,1,0,0" for step in range(1500))]
     lines = frame(spark, "feed_lines", [("bank/a.csv", number, text) for number, text in enumerate(texts, start=1)])
