@@ -56,8 +56,9 @@ class FactorisationMachine:
         return self._forward(self.design(dense, sparse))[0]
 
     def design(self, dense: np.ndarray, sparse: SparseRows) -> SparseRows:
-        """The features as the weights see them."""
-        return sparse.after(np.clip((dense - self.centre) / self.spread, -_MAX_DEVIATIONS, _MAX_DEVIATIONS))
+        """The features as the weights see them. A dense value that isn't finite counts as the training mean."""
+        deviations = np.where(np.isfinite(dense), dense - self.centre, 0) / self.spread
+        return sparse.after(np.clip(deviations, -_MAX_DEVIATIONS, _MAX_DEVIATIONS))
 
     def fit(
         self,
@@ -71,7 +72,8 @@ class FactorisationMachine:
         """Minimise the penalised log loss with AdaGrad, until a pass over the rows gains less than ``tolerance``."""
         if not len(labels):
             return
-        self.centre, self.spread = dense.mean(axis=0), np.maximum(dense.std(axis=0), 0.01)
+        known = np.ma.masked_invalid(dense)
+        self.centre, self.spread = known.mean(axis=0).filled(0), np.maximum(known.std(axis=0).filled(np.inf), 0.01)
         rows, random = self.design(dense, sparse), np.random.default_rng(self._seed)
         self.factors = random.normal(0, 0.01, self.factors.shape)
         squared_gradients = np.full((1 + len(self.factors), len(self.weights)), 0.01)

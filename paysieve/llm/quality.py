@@ -29,7 +29,7 @@ _STRUCTURE_FEATURES = len(_BYTE_CLASSES) + 1 + 5
 
 @dataclass(frozen=True)
 class QualityFeatures:
-    """What a score may depend on: the whole text and the numeric ``metadata`` columns."""
+    """What a score may depend on: the whole text and the numeric ``metadata`` columns, where null is neutral."""
 
     metadata: Sequence[str] = ()
     word_buckets: int = 2**15
@@ -40,14 +40,13 @@ class QualityFeatures:
         return [text_or_empty().alias("text"), F.array(*values).cast("array<double>").alias("metadata")]
 
     def extract(self, batch: pa.RecordBatch) -> tuple[np.ndarray, SparseRows]:
-        """Dense statistics and metadata, 0 if null or not finite, and the root of each word bucket's share."""
+        """Dense statistics and metadata, and the root of each word bucket's share of the text."""
         words = Words(pc.ascii_lower(batch["text"]))
         buckets = (words.hashes() % np.uint64(self.word_buckets)).astype(np.int64)
         rows, columns, counts = _count_per_text(words, buckets, self.word_buckets)
         offsets = offsets_of(np.bincount(rows, minlength=len(batch)))
         hashed = SparseRows(offsets, columns.astype(np.int32), np.sqrt(counts / words.counts[rows]).astype(np.float32))
         metadata = flat_lists(batch["metadata"])[0].reshape(len(batch), len(self.metadata))
-        metadata = np.nan_to_num(metadata, posinf=0.0, neginf=0.0)
         return np.hstack([_structure(batch["text"], words), np.arcsinh(metadata)]), hashed
 
 

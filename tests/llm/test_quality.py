@@ -44,6 +44,16 @@ def test_the_machine_learns_an_interaction_that_no_linear_model_can():
     assert np.mean((machine.predict(dense[held_out], sparse.take(held_out)) > 0.5) == labels[held_out]) > 0.95
 
 
+def test_missing_values_count_as_the_mean_of_the_known_ones():
+    def no_words(rows):
+        return SparseRows(np.zeros(rows + 1, int), np.zeros(0, int), np.zeros(0))
+
+    machine = FactorisationMachine(2, 1)
+    machine.fit(np.array([[10, math.nan], [30, math.nan], [math.nan, math.inf]]), no_words(3), np.array([0, 1, 1]))
+    scores = machine.predict(np.array([[20, 5], [math.nan, math.nan], [-math.inf, 0], [10, 0]]), no_words(4))
+    assert scores[0] == scores[1] == scores[2] > scores[3]
+
+
 def test_held_out_documents_of_both_classes_are_recognised(spark, large_sample_dir):
     scores = queries.quality_scores(spark, large_sample_dir).toPandas()
     assert len(scores) == len(read_pandas(large_sample_dir, "documents"))
