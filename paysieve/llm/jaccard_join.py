@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from paysieve.llm.batches import Batches, Words, by_text_size, each_group, flat_lists, ranges
 from paysieve.llm.components import smallest_reachable
-from paysieve.llm.corpus import broadcast_if_small, named_texts, without_documents
+from paysieve.llm.corpus import broadcast_if_small, named_texts, quotient, without_documents
 from paysieve.operators.joins import HotKeys, doubly_salted_join, salted_join
 from paysieve.workspace import Keep, checkpoint, scratch_tables
 
@@ -111,9 +111,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def _linkable(outlines: DataFrame, similarity: Similarity) -> DataFrame:
     """The sets that may have a link, with their ``oddity``: the share of their lowest tokens that only they have.
 
-    A partner lacks at most ``100 - percent`` % of a set's tokens. By the extended prefix principle (Wang, Li and Feng,
-    2012), a set therefore shares with a partner's lowest tokens at least as many of its own as the shorter of the two
-    margins that ``_outline_sets`` adds.
+    Each set lists as many of its lowest tokens as a partner may lack, plus a margin. The lists of two linked sets then
+    share at least the smaller margin of tokens (the extended prefix principle; Wang, Li and Feng, 2012).
     """
     holders = (
         outlines.select("doc_id", F.explode("lowest").alias("token"))
@@ -131,9 +130,13 @@ def _linkable(outlines: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _links_to_pivots(sets: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
-    """Verified links from each set to the most typical set among those that share one of its min-hashes."""
+    """Verified links from each set to the most typical set among those that share one of its min-hashes.
+
+    Ties fall differently for each min-hash, so that one poor pivot can't leave a crowd of near copies unlinked.
+    """
     keyed = sets.select("doc_id", "size", "oddity", F.explode("min_hashes").alias("token"))
-    typical = F.min(F.struct("oddity", F.col("doc_id").alias("pivot"), F.col("size").alias("pivot_size")))
+    lot = F.xxhash64("doc_id", "token")
+    typical = F.min(F.struct("oddity", lot, F.col("doc_id").alias("pivot"), F.col("size").alias("pivot_size")))
     pivots = keyed.groupBy("token").agg(typical.alias("typical")).select("token", "typical.pivot", "typical.pivot_size")
     sizes = F.col("size"), F.col("pivot_size")
     pairs = keep(
@@ -153,7 +156,13 @@ def _links_to_pivots(sets: DataFrame, similarity: Similarity, keep: Keep) -> Dat
 
 
 def _contested_sets(sets: DataFrame, owned: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
-    """The sets that may link with another family, reduced to the ``tokens`` that other families have, rarest first."""
+    """The sets that may link with another family, reduced to the ``tokens`` that other families have, rarest first.
+
+    Even a set that had all those tokens would be too far away if it were larger than ``partner_limit``. The
+    ``min_hash`` is that of the commoner half of the tokens, so that rare edits don't scatter similar sets.
+    """
+    commoner_half = F.slice("tokens", F.shiftright(F.size("tokens"), 1) + 1, F.size("tokens"))
+    both_sizes = quotient(F.size("tokens").cast("bigint") * (100 + similarity.percent), similarity.percent)
     each_token, families = F.explode("tokens").alias("token"), broadcast_if_small(owned)
     contested = (
         sets.join(families, "doc_id")
@@ -169,7 +178,7 @@ def _contested_sets(sets: DataFrame, owned: DataFrame, similarity: Similarity, k
         .where(100.0 * F.size("contested") >= similarity.percent * F.col("size"))
         .join(families, "doc_id")
         .select("doc_id", "size", "family", F.sort_array("contested")["token"].alias("tokens"))
-        .withColumn("min_hash", F.array_min("tokens"))
+        .withColumns({"min_hash": F.array_min(commoner_half), "partner_limit": both_sizes - F.col("size")})
     )
 
 
@@ -190,13 +199,13 @@ def _groups(sets: DataFrame, block_tokens: int) -> DataFrame:
 
 
 def _token_group_matrix(members: DataFrame) -> DataFrame:
-    """Each group's token union, one row per token, with the range of the families and sizes that have it there."""
-    entries = members.select("group", "family", "size", F.explode("tokens").alias("token"))
+    """Each group's token union, one row per token, with the families that have it and the sizes they can match."""
+    entries = members.select("group", "family", "size", "partner_limit", F.explode("tokens").alias("token"))
     return entries.groupBy("token", "group").agg(
         F.min("family").alias("first_family"),
         F.max("family").alias("last_family"),
         F.min("size").alias("smallest"),
-        F.max("size").alias("largest"),
+        F.max(F.least("size", "partner_limit")).alias("largest_query"),
     )
 
 
@@ -209,9 +218,10 @@ def _qualifying_groups(members: DataFrame, matrix: DataFrame, similarity: Simila
     needed = F.ceil(size * 2 * similarity.percent / (100 + similarity.percent))
     unprobed = F.greatest(needed - 1 - _SPARE_PROBES, F.lit(0))
     rarest = F.slice("tokens", 1, (F.size("tokens") - unprobed).cast("int"))
-    probes = members.where(F.size("tokens") >= needed).select("doc_id", size, family, F.explode(rarest).alias("token"))
+    queries = members.where(F.size("tokens") >= needed)
+    probes = queries.select("doc_id", size, family, "partner_limit", F.explode(rarest).alias("token"))
     held_by_others = (F.col("first_family") != family) | (F.col("last_family") != family)
-    sizes_fit = (F.col("largest") >= size) & (F.col("smallest") * similarity.percent <= size * 100)
+    sizes_fit = (size <= F.col("largest_query")) & (F.col("smallest") <= F.col("partner_limit"))
     return (
         doubly_salted_join(probes, matrix, ["token"])
         .where(held_by_others & sizes_fit)

@@ -38,6 +38,21 @@ def test_classes_equal_those_of_all_pairs(request, session, similarity, vocabula
     assert sorted_rows(found) == by_every_pair(rows, similarity)
 
 
+def test_a_crowd_of_variants_without_their_original_is_resolved_exactly(spark):
+    random = Random(2)
+    original = prose(random, 60)
+
+    def variant():
+        replaced = random.sample(range(60), random.randint(1, 3))
+        words = [random.choice("xyz") if index in replaced else word for index, word in enumerate(original)]
+        return " ".join(words[random.randrange(4) :])
+
+    rows, similarity = [(doc_id, variant()) for doc_id in range(500)], Similarity(3, 90)
+    expected = by_every_pair(rows, similarity)
+    assert 50 < len({component for *_, component in expected}) < 450
+    assert sorted_rows(near_duplicate_classes(documents(spark, rows), similarity, block_tokens=1000)) == expected
+
+
 def test_no_documents_have_no_classes(spark):
     assert near_duplicate_classes(documents(spark, [])).isEmpty()
 
