@@ -18,12 +18,14 @@ _REMEMBERED_BYTES = 96 * 2**20
 _BYTES_PER_ENTRY = 150
 _WORDS_PER_CALL = 500
 
-_OTHER, _SPACE, _LINE_FEED, _ALPHANUMERIC, _PUNCTUATION = range(5)
+_OTHER, _SPACE, _LINE_FEED, _VISIBLE, _ALPHANUMERIC, _PUNCTUATION = range(6)
 _KINDS = np.full(256, _OTHER, np.uint8)
 _KINDS[ord(" ")] = _SPACE
 _KINDS[ord("\n")] = _LINE_FEED
 _KINDS[list((string.ascii_letters + string.digits).encode())] = _ALPHANUMERIC
 _KINDS[list(string.punctuation.encode())] = _PUNCTUATION
+# The first bytes in UTF-8 with which no white space character starts.
+_KINDS[[*range(0xC3, 0xE1), *range(0xE4, 0xF5)]] = _VISIBLE
 
 
 class Encoder:
@@ -76,12 +78,12 @@ class Encoder:
 def _safe_cuts(data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
     """The text starts, and places where the byte-level pattern always splits, whatever else surrounds them.
 
-    Those are between a letter or digit and punctuation, before a space that precedes a visible character, and on both
-    sides of a line feed that does. Only ASCII characters are relied on.
+    Those are between an ASCII letter or digit and punctuation, before a space that precedes a visible character, and on
+    both sides of a line feed that does.
     """
     kinds, is_cut = _KINDS[data], np.zeros(len(data) + 1, bool)
     is_cut[text_starts] = True
-    before_visible = (kinds[1:] >= _ALPHANUMERIC) & ~is_cut[1:-1]
+    before_visible = (kinds[1:] >= _VISIBLE) & ~is_cut[1:-1]
     line_feeds = before_visible & (kinds[:-1] == _LINE_FEED)
     is_cut[:-2] |= line_feeds | before_visible & (kinds[:-1] == _SPACE)
     is_cut[1:-1] |= line_feeds | (kinds[:-1] == _ALPHANUMERIC) & (kinds[1:] == _PUNCTUATION)

@@ -37,7 +37,8 @@ def test_remembering_words_changes_no_id(name):
     parts = [*"ab1.'é   \n\t  \u0085\x1c\x7f\U0001f600", "'s", "'ll", " the", "<|endoftext|>"]
     texts = ["".join(random.choices(parts, k=random.randrange(14))) for _ in range(4000)]
     encoder = Encoder(Path(tokenizer_file(name)).read_text(encoding="utf-8"))
-    for some in (texts[:2000], texts[2000:], [""], [" "]):
+    letters = [f"x{chr(code)} {chr(code)}y\n\n{chr(code)}" for code in range(0x3001)]
+    for some in (texts[:2000], texts[2000:], letters, [""], [" "]):
         ids, offsets = encoder.encode(pa.array(some))
         assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == plain_ids(some, name)
 
