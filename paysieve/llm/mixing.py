@@ -21,10 +21,12 @@ from paysieve.llm.corpus import broadcast_if_small, one_row_per_id, quotient, te
 from paysieve.operators.frames import literal_array
 from paysieve.operators.joins import Lookup, null_safe_join
 from paysieve.operators.ordered import running_sums, with_row_index
+from paysieve.session import shuffle_partitions
 from paysieve.workspace import Keep, checkpoint, scratch_tables
 
 _MIN_SLOTS = 100_000
 _GRID_CELLS = 2**16
+_MAX_PARTITION_WORDS = 2**27
 
 
 @dataclass(frozen=True)
@@ -49,7 +51,9 @@ class Mix:
     def whole_documents(self, docs: DataFrame) -> DataFrame:
         """The rows of ``docs``, unchanged, in the order of the mix and once per pass.
 
-        A source's last pass ends inside a document; that one is included if at least half of it is taken.
+        A source's last pass ends inside a document; that one is included if at least half of it is taken. Partitions
+        are equal stretches of the mix. Their bounds are computed, where a sort would sample them, so that a rerun
+        writes the same files.
         """
         passes = (
             self.pieces.groupBy("doc_id", "epoch", "size")
@@ -57,8 +61,15 @@ class Mix:
             .where(2 * F.col("taken") >= F.col("size"))
         )
         rows = one_row_per_id(docs).select("doc_id", F.struct("*").alias("row"))
-        order = broadcast_if_small(checkpoint(passes.select("doc_id", "position")))
-        return rows.join(order, "doc_id").orderBy("position").select("row.*")
+        order = checkpoint(passes.select("doc_id", "position"))
+        last = order.agg(F.max("position")).first()[0] or 0
+        stretch = min(last // shuffle_partitions(docs.sparkSession) + 1, _MAX_PARTITION_WORDS)
+        return (
+            rows.join(broadcast_if_small(order), "doc_id")
+            .repartitionById(last // stretch + 1, quotient(F.col("position"), stretch).cast("int"))
+            .sortWithinPartitions("position")
+            .select("row.*")
+        )
 
 
 def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:

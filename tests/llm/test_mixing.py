@@ -5,6 +5,7 @@ from __future__ import annotations
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from paysieve.llm.mixing import cycled_weights, plan_mix
 from paysieve.llm.queries import production_mix
@@ -77,6 +78,20 @@ def test_whole_documents_repeat_as_often_as_they_are_taken(spark, mix, rows):
     assert mixed["doc_id"].value_counts().to_dict() == {doc_id: count for doc_id, count in passes.items() if count}
 
 
+def test_whole_documents_lie_in_the_same_even_partitions_in_every_run(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    docs = session.range(20_000).selectExpr("id as doc_id", "'one two' as text", "string(id % 3) as source")
+    mix = production_mix(docs)
+    first, second = (
+        mix.whole_documents(given).select(F.spark_partition_id().alias("part"), "doc_id").toPandas()
+        for given in (docs, docs.repartition(5))
+    )
+    assert first.equals(second)
+    assert first["part"].value_counts().to_list() == pytest.approx([30_000 / 8] * 8, rel=0.01)
+    assert first["doc_id"].equals(mix.pieces.where("start = 0").orderBy("position").toPandas()["doc_id"])
+
+
 def test_unweighted_sources_give_nothing_and_the_others_at_most_their_cap(spark):
     docs = documents(spark, [(1, "a b", "x"), (2, "c d e", "y"), (3, "f", "z")])
     weights = frame(spark, {"source": "string", "weight": "double"}, [("x", 1.0), ("y", 0.0), ("absent", 9.0)])
