@@ -4,18 +4,19 @@ from __future__ import annotations
 
 import json
 import string
-from itertools import pairwise
+from array import array
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from paysieve.llm.batches import binary_array, offsets_of, text_bytes
 
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_BYTES = 96 * 2**20
-_BYTES_PER_ENTRY = 150
+_REMEMBERED_BYTES = 20 * 2**20
+_WORD_SLOTS = 2**21
 _WORDS_PER_CALL = 500
 
 _OTHER, _SPACE, _LINE_FEED, _VISIBLE, _ALPHANUMERIC, _PUNCTUATION = range(6)
@@ -35,13 +36,12 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
+        self._token_bytes = _token_lengths(json.loads(definition))
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._token_bytes = _token_lengths(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._forget_words()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null, valid UTF-8 texts laid end to end, and each text's offset."""
@@ -51,30 +51,58 @@ class Encoder:
         data, text_starts = text_bytes(texts)
         cuts = _safe_cuts(data, text_starts)
         words = binary_array(data, cuts).dictionary_encode()
-        ids, word_starts = text_bytes(self._ids_of(words.dictionary.to_numpy(False).tolist()).take(words.indices))
+        ids, word_starts = text_bytes(self._ids_of(words.dictionary).take(words.indices))
         return ids.view(ID_TYPE), word_starts[np.searchsorted(cuts, text_starts)] // ID_TYPE.itemsize
 
-    def _ids_of(self, words: list[bytes]) -> pa.BinaryArray:
-        if self._known_bytes > _REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        found = list(map(self._known.get, words))
-        unknown = [index for index, ids in enumerate(found) if ids is None]
+    def _ids_of(self, words: pa.BinaryArray) -> pa.BinaryArray:
+        """A word's slot points to the last word learnt with that hash. If that is another word, it is learnt anew."""
+        if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+            self._forget_words()
+        slots = np.fromiter(map(hash, words.to_numpy(False)), np.int64, len(words)) % _WORD_SLOTS
+        entries = self._entry_in_slot[slots]
+        unknown = np.flatnonzero(pc.not_equal(self._words.take(entries), words).to_numpy(False))
+        entries[unknown] = self._entry_in_slot[slots[unknown]] = len(self._words) + np.arange(len(unknown))
         for start in range(0, len(unknown), _WORDS_PER_CALL):
-            indexes = unknown[start : start + _WORDS_PER_CALL]
-            new = [words[index] for index in indexes]
-            ids, word_starts = self._encode([word.decode() for word in new]), offsets_of(np.array(list(map(len, new))))
-            edges = np.searchsorted(offsets_of(self._token_bytes[ids]), word_starts) * ID_TYPE.itemsize
-            packed = ids.tobytes()
-            for index, (first, last) in zip(indexes, pairwise(edges.tolist())):
-                found[index] = self._known[words[index]] = packed[first:last]
-            self._known_bytes += _BYTES_PER_ENTRY * len(new) + word_starts[-1] + len(packed)
-        return pa.array(found, pa.binary())
+            self._learn(words.take(unknown[start : start + _WORDS_PER_CALL]))
+        return self._ids.take(entries)
+
+    def _learn(self, words: pa.BinaryArray) -> None:
+        data, word_starts = text_bytes(words)
+        ids = self._encode(words.cast(pa.string()).to_numpy(False).tolist())
+        self._words.extend(data, word_starts)
+        self._ids.extend(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), word_starts) * ID_TYPE.itemsize)
+
+    def _forget_words(self) -> None:
+        self._words, self._ids = _ByteStrings(), _ByteStrings()
+        self._entry_in_slot = np.zeros(_WORD_SLOTS, np.int32)
 
     def _encode(self, pieces: list[str]) -> np.ndarray:
         """The ids of pieces that are each encoded on their own."""
         return np.array(self._tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False).ids, ID_TYPE)
 
 
+class _ByteStrings:
+    """A growing list of byte strings, starting with the empty one, at a fraction of the size of Python objects."""
+
+    def __init__(self):
+        self._data, self._offsets = bytearray(), array("i", [0, 0])
+
+    def __len__(self) -> int:
+        return len(self._offsets) - 1
+
+    @property
+    def nbytes(self) -> int:
+        return len(self._data) + len(self._offsets) * self._offsets.itemsize
+
+    def extend(self, data: np.ndarray, offsets: np.ndarray) -> None:
+        self._offsets.fromlist((len(self._data) + offsets[1:]).tolist())
+        self._data += data.tobytes()
+
+    def take(self, indexes: np.ndarray) -> pa.BinaryArray:
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.binary(), len(self), buffers).take(indexes)
+
+
 def _safe_cuts(data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
     """The text starts, and places where the byte-level pattern always splits, whatever else surrounds them.
 

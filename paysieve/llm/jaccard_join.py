@@ -26,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.llm.batches import Batches, Words, by_text_size, each_group, flat_lists, ranges
+from paysieve.llm.batches import Batches, Words, by_text_size, each_group, flat_lists, limit_batch_bytes, ranges
 from paysieve.llm.components import smallest_reachable
 from paysieve.llm.corpus import broadcast_if_small, named_texts, quotient, without_documents
 from paysieve.operators.joins import HotKeys, doubly_salted_join, salted_join
@@ -67,6 +67,7 @@ def near_duplicate_classes(
 
     ``block_tokens`` is about how many tokens a group holds, and a task compares, at once. It never affects the result.
     """
+    limit_batch_bytes(docs.sparkSession)
     texts = named_texts(docs).withColumn("doc_id", F.col("doc_id").cast("bigint"))
     with scratch_tables(docs.sparkSession) as keep:
         schema = "doc_id bigint, size bigint, digest binary, lowest array<bigint>"

@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.llm.batches import Batches, binary_array, by_text_size, offsets_of
+from paysieve.llm.batches import Batches, binary_array, by_text_size, limit_batch_bytes, offsets_of
 from paysieve.llm.corpus import quotient, text_or_empty
 from paysieve.llm.encoding import ID_TYPE, Encoder
 from paysieve.operators.frames import literal_array
@@ -33,6 +33,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, sequence_l
     result reads the token table that the first pass leaves in the shared folder.
     """
     spark = docs.sparkSession
+    limit_batch_bytes(spark)
     tokenize = partial(_tokenize_partition, Path(tokenizer_file).read_text(encoding="utf-8"), end_id)
     schema = "doc_id bigint, part int, before bigint, doc_tokens bigint, ids binary"
     texts = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8(text_or_empty()).alias("text"))

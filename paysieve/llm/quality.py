@@ -11,7 +11,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.llm.batches import Batches, Words, by_text_size, flat_lists, list_array, offsets_of, text_bytes
+from paysieve.llm.batches import (
+    Batches,
+    Words,
+    by_text_size,
+    flat_lists,
+    limit_batch_bytes,
+    list_array,
+    offsets_of,
+    text_bytes,
+)
 from paysieve.llm.corpus import SPACES, text_or_empty
 from paysieve.llm.factorisation import FactorisationMachine, SparseRows
 
@@ -69,6 +78,7 @@ class QualityModel:
 
     def keep_good(self, docs: DataFrame, threshold: float) -> DataFrame:
         """The rows of ``docs``, unchanged, that score at least ``threshold``."""
+        limit_batch_bytes(docs.sparkSession)
         return docs.where(self.score() >= threshold)
 
 
@@ -81,6 +91,7 @@ def fit_quality_model(
     of rows that share an id the greatest text. With no example at all every score is 0.5. Columns other than
     ``doc_id``, ``text`` and the metadata are ignored. The model doesn't depend on how the rows are partitioned.
     """
+    limit_batch_bytes(docs.sparkSession)
     chosen = (
         labels.where(F.col("quality").isin(0, 1))
         .groupBy("doc_id")

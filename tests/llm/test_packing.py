@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import sys
 import zlib
 from pathlib import Path
 from random import Random
@@ -43,6 +44,23 @@ def test_remembering_words_changes_no_id(name):
         assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == plain_ids(some, name)
 
 
+def test_remembered_words_take_no_python_objects():
+    encoder = Encoder(Path(tokenizer_file()).read_text(encoding="utf-8"))
+    texts = pa.array([f"word{number}" for number in range(20_000)])
+    encoder.encode(texts[:10])
+    objects = sys.getallocatedblocks()
+    encoder.encode(texts)
+    assert sys.getallocatedblocks() - objects < len(texts) / 10
+
+
+def test_words_that_share_a_slot_or_are_forgotten_keep_their_ids(monkeypatch):
+    monkeypatch.setattr("paysieve.llm.encoding._WORD_SLOTS", 16)
+    monkeypatch.setattr("paysieve.llm.encoding._REMEMBERED_BYTES", 2000)
+    random, encoder = Random(8), Encoder(Path(tokenizer_file()).read_text(encoding="utf-8"))
+    texts = [" ".join(f"é{random.randrange(60)}" for _ in range(30)) for _ in range(50)]
+    assert [encoder.encode(pa.array([text]))[0].tolist() for text in texts] == plain_ids(texts)
+
+
 def test_sequences_are_all_rows_in_order_and_then_padding(spark):
     random = Random(7)
     texts = [" ".join(prose(random, count)) for count in [*range(60), 20_000]]
