@@ -69,7 +69,7 @@ def publish_files(
         if unfit := [path for path in paths if folder + files.qualified(path).lstrip("/") not in complete]:
             raise ValueError(f"the header lacks a field of the {feed.name} feed in: {', '.join(unfit)}")
 
-        judged = keep(deliveries.judge_lines(records, [feed], also=[deliveries.other_cells(feed).alias("others")]))
+        judged = keep(deliveries.judge_lines(records, [feed], also=[deliveries.other_cells().alias("others")]))
         rejected = write_table(deliveries.rejected_lines(judged), rejects_folder, REJECTED_LINES)
         topic.publish(encode_messages(deliveries.sound_rows(judged, feed, also=["others"]), feed, F.col("others")))
     return rejected

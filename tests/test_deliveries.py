@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import io
 import json
+from itertools import accumulate
 from random import Random
 
 import pytest
@@ -115,6 +116,43 @@ def test_records_that_span_lines_and_file_splits_equal_pythons(spark, tmp_path):
     assert found == list(csv.reader(io.StringIO(text, newline="")))
 
 
+def test_records_that_span_lines_are_stored_once_and_their_lines_never(spark, tmp_path):
+    path, stored_rows = tmp_path / "notes.csv", []
+    expected = [(4 * number + 1, f'{number},"a\n\nb\nc"') for number in range(1000)]
+    path.write_text("".join(f"{text}\n" for _, text in expected))
+
+    with scratch_tables(spark) as keep:
+
+        def counting_keep(rows):
+            stored = keep(rows)
+            stored_rows.append(stored.count())
+            return stored
+
+        assert sorted_rows(read_csv_records(spark, [str(path)], counting_keep).drop("file_name")) == expected
+    assert sum(stored_rows) < 1.1 * len(expected)
+
+
+def test_records_longer_than_a_split_or_a_batch_stay_whole(spark, tmp_path):
+    # Made up for the test, with a byte that isn't UTF-8 and a quote that is never closed.
+    files = {
+        "a.csv": [b"x,y", b'1,"' + b"plain\n" * 400 + b'"', b'\xff,"\n"', b"", b'2,"' + b'\n","' * 333 + b"open"],
+        "b.csv": [b'"\r\n",y', *[b'3,"\n"'] * 200, b"end"],
+    }
+    expected = []
+    for name, records in files.items():
+        (tmp_path / name).write_bytes(b"\r\n".join(records))
+        numbers = accumulate((record.count(b"\n") + 1 for record in records), initial=1)
+        texts = (record.decode(errors="replace") for record in records)
+        expected += [(f"{tmp_path}/{name}"[1:], number, text) for number, text in zip(numbers, texts)]
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    session.conf.set("spark.sql.files.maxPartitionNum", "2")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+
+    with scratch_tables(session) as keep:
+        assert sorted_rows(read_csv_records(session, [f"{tmp_path}/{name}" for name in files], keep)) == expected
+
+
 def test_named_files_are_published_whole_or_not_at_all(spark, tmp_path):
     sound, unsound = "NA,1,DEBIT,2.5,C1,1,0,C2,0,1,0,0,x, é ", "too,short"
     header = f"\N{BYTE ORDER MARK}note,{BANK_HEADER},data_source,memo"
