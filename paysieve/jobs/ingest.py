@@ -64,12 +64,15 @@ def publish_files(
     if absent := [path for path in paths if not files.is_file(path)]:
         raise FileNotFoundError(f"no such file: {', '.join(absent)}")
     with scratch_tables(spark) as keep:
-        records = read_csv_records(spark, paths, keep).withColumn("file_name", F.concat(F.lit(folder), "file_name"))
-        complete = {name for (name,) in deliveries.complete_files(records).collect()}
+        records = read_csv_records(spark, paths, keep, mark_headers=True)
+        records = records.withColumn("file_name", F.concat(F.lit(folder), "file_name"))
+        headers = records.where("is_header")
+        complete = {name for (name,) in deliveries.complete_files(headers).collect()}
         if unfit := [path for path in paths if folder + files.qualified(path).lstrip("/") not in complete]:
             raise ValueError(f"the header lacks a field of the {feed.name} feed in: {', '.join(unfit)}")
 
-        judged = keep(deliveries.judge_lines(records, [feed], also=[deliveries.other_cells().alias("others")]))
+        others = deliveries.other_cells().alias("others")
+        judged = keep(deliveries.judge_lines(records, [feed], also=[others], headers=headers))
         rejected = write_table(deliveries.rejected_lines(judged), rejects_folder, REJECTED_LINES)
         topic.publish(encode_messages(deliveries.sound_rows(judged, feed, also=["others"]), feed, F.col("others")))
     return rejected

@@ -1,7 +1,10 @@
 """Following the quotes of a CSV file through the blocks in which tasks read it.
 
-Both steps take Arrow batches of lines in the order of the scan. A line says whether it ends within quotes if it starts
-outside them (``opens``) and if it starts within them (``stays``).
+Lines come in Arrow batches, in the order of the scan. A line says whether it ends within quotes if it starts outside
+them (``opens``) and if it starts within them (``stays``).
+
+A task can't know whether its block starts within quotes, so it follows both cases. They usually agree from the first
+closing quote on. Until they do, a batch is joined both ways, and the blocks' outlines later tell which way was right.
 """
 
 from __future__ import annotations
@@ -20,35 +23,79 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK = ("uri", "block_start")
-OUTLINES = "uri string, block_start bigint, first_position bigint, line_count bigint, opens boolean, stays boolean"
-PIECES = "first_position bigint, line_no bigint, line_text binary, is_first boolean, is_last boolean"
+_OUTLINE = {
+    "uri": pa.string(),
+    "block_start": pa.int64(),
+    "line_count": pa.int64(),
+    "opens": pa.bool_(),
+    "stays": pa.bool_(),
+}
+_PIECE = {
+    "scan_position": pa.int64(),
+    "line_text": pa.binary(),
+    "is_first": pa.bool_(),
+    "if_within": pa.bool_(),
+    "may_be_quoted": pa.bool_(),
+}
+# A row is a block's outline or one of its pieces. The first scan position identifies the block.
+BLOCK_ROWS = pa.schema({"first_position": pa.int64(), "is_edge": pa.bool_(), **_OUTLINE, **_PIECE})
+
+_HELD_EDGE_BYTES = 2**20
+
+
+def read_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``outline_blocks`` with the edges side by side, so that a search for them skips most stored pages."""
+    held, held_bytes = [], 0
+    for rows in outline_blocks(batches):
+        yield rows.filter(pc.invert(rows["is_edge"]))
+        if edges := rows.filter(rows["is_edge"]):
+            held.append(edges)
+            held_bytes += edges.nbytes
+        if held_bytes > _HELD_EDGE_BYTES:
+            yield from held
+            held, held_bytes = [], 0
+    yield from held
 
 
 def outline_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per block: its first ``scan_position``, its number of lines, and its ``opens`` and ``stays`` as a whole."""
+    """Per block: its joined lines, then its outline: the number of lines, and ``opens`` and ``stays`` as a whole.
+
+    ``if_within`` is the start of the block for which a piece is right, or null for both. A batch that would lie wholly
+    inside a cell, like any in a file without quotes, comes only once: as single lines that ``may_be_quoted``.
+    """
     for block, stretches in _blocks(batches, BLOCK):
-        outline = {**block, "line_count": 0, "opens": False, "stays": True}
+        # A file's first block never starts within quotes, so there the two cases agree from the outset.
+        outline = {**block, "is_edge": True, "line_count": 0, "opens": False, "stays": block["block_start"] > 0}
         for lines in stretches:
-            outline.setdefault("first_position", lines["scan_position"][0].as_py())
+            first_position = outline.setdefault("first_position", lines["scan_position"][0].as_py())
+            from_outside, from_within = (_within_quotes(lines, outline[name]) for name in ("opens", "stays"))
+            if from_outside[0] == from_within[0]:
+                yield join_lines(lines, from_outside, first_position)
+            elif from_within.all() and not from_outside.any():
+                yield join_lines(lines, from_outside, first_position, if_within=False, may_be_quoted=True)
+            else:
+                yield join_lines(lines, from_outside, first_position, if_within=False)
+                yield join_lines(lines, from_within, first_position, if_within=True)
             outline["line_count"] += len(lines)
-            outline |= {name: bool(_within_quotes(lines, outline[name])[-1]) for name in ("opens", "stays")}
-        yield pa.RecordBatch.from_pylist([outline]).select([*BLOCK, "first_position", "line_count", "opens", "stays"])
+            outline |= {"opens": bool(from_outside[-1]), "stays": bool(from_within[-1])}
+        yield pa.RecordBatch.from_pylist([outline], BLOCK_ROWS)
 
 
-def join_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join the lines of each record, given their block's ``first_position`` and whether it ``starts_within`` quotes.
+def join_lines(lines: pa.RecordBatch, within: np.ndarray, first_position: int, **marks: bool) -> pa.RecordBatch:
+    """Join the lines of each record in a batch, given where they are ``within`` quotes. All pieces get the ``marks``.
 
-    A record that crosses the edge of a block or batch comes in pieces; any other is its own first and last piece.
+    A record that crosses the edge of a block or batch comes in pieces. Those pieces and a file's header are edges.
     """
-    for _, stretches in _blocks(batches, ["first_position"]):
-        within = None
-        for lines in stretches:
-            within = _within_quotes(lines, lines["starts_within"][0].as_py() if within is None else within[-1])
-            bounds = np.flatnonzero(np.r_[True, ~within[1:-1], True])
-            texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), lines["line_text"]), b"\n")
-            places = {name: lines[name].take(bounds[:-1]) for name in ("first_position", "line_no")}
-            ends = {"is_first": ~within[bounds[:-1]], "is_last": ~within[bounds[1:]]}
-            yield pa.record_batch({**places, "line_text": texts, **ends})
+    bounds = np.flatnonzero(np.r_[True, ~within[1:-1], True])
+    texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), lines["line_text"]), b"\n")
+    positions = lines["scan_position"].to_numpy()[bounds[:-1]]
+    is_first, is_last = ~within[bounds[:-1]], ~within[bounds[1:]]
+    is_header = (positions == first_position) & (lines["block_start"][0].as_py() == 0)
+    is_edge = is_header | ~(is_first & is_last)
+    own = {"scan_position": positions, "line_text": texts, "is_first": is_first, "is_edge": is_edge}
+    shared = {"first_position": first_position, **marks}
+    filled = {field.name: pa.repeat(pa.scalar(shared.get(field.name), field.type), len(texts)) for field in BLOCK_ROWS}
+    return pa.record_batch(filled | own, schema=BLOCK_ROWS)
 
 
 def _blocks(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[dict, Iterator[pa.RecordBatch]]]:

@@ -7,10 +7,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from paysieve.functions.csv_cells import ends_in_quotes
 from paysieve.operators.joins import Lookup
-from paysieve.sources.csv_blocks import BLOCK, OUTLINES, PIECES, join_lines, outline_blocks
+from paysieve.sources.csv_blocks import BLOCK, BLOCK_ROWS, read_blocks
 from paysieve.sources.files import Files, literal_path, path_below
 from paysieve.sources.tables import write_table
 from paysieve.workspace import Keep
@@ -30,30 +31,37 @@ def stage_csv_lines(spark: SparkSession, csv_folder: str, tables_folder: str) ->
         return write_table(_numbered_lines(text, Files(spark).qualified(csv_folder)), tables_folder, "feed_lines")
 
 
-def read_csv_records(spark: SparkSession, paths: Sequence[str], keep: Keep) -> DataFrame:
+def read_csv_records(spark: SparkSession, paths: Sequence[str], keep: Keep, mark_headers: bool = False) -> DataFrame:
     """The records of the named files, in the columns of ``feed_lines`` and numbered by their first line.
 
     A line break within quotes ends no record and stays as it is. Unlike with Spark's ``multiLine`` option, many tasks
-    still read one file: a first scan finds which blocks start within quotes, and a second joins the lines where they
-    are read. Only records at the edges of blocks and batches are shuffled. ``file_name`` is the absolute path less its
-    first slash.
+    still read one file: a single scan joins the lines where they are read and outlines each block, and the outlines
+    tell which blocks start within quotes. Only headers and records at the edges of blocks and batches are shuffled.
+    ``file_name`` is the absolute path less its first slash.
+
+    ``mark_headers`` adds the column ``is_header``. A filter on it reads just the few records that were shuffled.
     """
-    text = F.col("line_text")
+    text, is_edge, starts_within = F.col("line_text"), F.col("is_edge"), F.col("starts_within")
     with _fixed_file_splits(spark):
         lines = _scanned_lines(spark.read.text(sorted(set(map(literal_path, paths))), lineSep="\n"))
         stays = ~text.contains('"') | ends_in_quotes(F.concat(F.lit('"'), text))
         lines = lines.withColumns({"opens": ends_in_quotes(text), "stays": stays, "line_text": text.cast("binary")})
-        outlines = lines.drop("line_text").mapInArrow(outline_blocks, OUTLINES)
-        blocks = keep(_with_quote_state(outlines).select(*_numbering("/"), "first_position", "starts_within"))
-        # A broadcast keeps the lines in order. It has a row per block, like the driver's own plan of the scan.
-        placed = lines.join(F.broadcast(blocks), list(BLOCK)).withColumn("line_no", _line_no())
-        joined = placed.drop(*BLOCK, "file_name", "scan_position", "shift").mapInArrow(join_lines, PIECES)
-        named = joined.join(F.broadcast(blocks.select("first_position", "file_name")), "first_position")
-        pieces = keep(named.withColumn("line_text", text.cast("string")))
-
-    is_whole = F.col("is_first") & F.col("is_last")
-    mended = keep(_joined_pieces(pieces.where(~is_whole)))
-    records = pieces.where(is_whole).select(*mended.columns).union(mended)
+        joined = lines.mapInArrow(read_blocks, from_arrow_schema(BLOCK_ROWS))
+        stored = keep(joined.withColumn("line_text", text.cast("string")))
+
+    outlines = stored.where(F.col("line_count").isNotNull())
+    blocks = keep(_with_quote_state(outlines).select(*_numbering("/"), "first_position", "starts_within"))
+    # The broadcast has a row per block, like Spark's own plan of the scan.
+    placed = stored.where(text.isNotNull()).drop(*BLOCK).join(F.broadcast(blocks), "first_position")
+    placed = placed.withColumn("line_no", _line_no())
+    pieces = placed.where(F.col("if_within").isNull() | (F.col("if_within") == starts_within))
+    quoted_lines = placed.where(F.col("may_be_quoted") & starts_within).withColumn("is_first", F.lit(False))
+
+    mended = keep(_joined_pieces(pieces.where(is_edge).union(quoted_lines)))
+    if mark_headers:
+        mended = mended.withColumn("is_header", F.col("line_no") == 1)
+        pieces = pieces.withColumn("is_header", F.lit(False))
+    records = pieces.where(~is_edge).select(*mended.columns).union(mended)
     is_clean = ~text.endswith("\r") & F.is_valid_utf8(text)
     return records.withColumn("line_text", F.when(is_clean, text).otherwise(F.regexp_replace(text, r"\r\z", "")))
 

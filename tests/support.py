@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping
+import uuid
+from collections.abc import Callable, Iterable, Mapping
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -101,6 +102,21 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_moved(spark: SparkSession, action: Callable[[], object]) -> tuple[int, int]:
+    """How many rows all jobs of ``action`` read from their sources, and how many they shuffle."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    core = context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    stages = list(map(core.statusStore().lastStageAttempt, {stage for job in jobs for stage in job.stageIds}))
+    return sum(stage.inputRecords() for stage in stages), sum(stage.shuffleWriteRecords() for stage in stages)
+
+
 def pairwise_auc(rows: pd.DataFrame, score: str) -> float:
     """The AUC by comparing every fraud with every normal row."""
     frauds, normal = (rows.loc[rows["is_fraud"] == label, score].to_numpy() for label in (1, 0))

@@ -22,7 +22,7 @@ from paysieve.sources.loaded_feeds import LOADED_TABLES
 from paysieve.sources.tables import read_table
 from paysieve.sources.topics import FolderTopic
 from paysieve.workspace import scratch_tables
-from tests.support import frame, sorted_rows
+from tests.support import frame, rows_moved, sorted_rows
 
 BANK_HEADER = ",".join(field.name for field in BANK.fields)
 
@@ -153,6 +153,60 @@ def test_records_longer_than_a_split_or_a_batch_stay_whole(spark, tmp_path):
         assert sorted_rows(read_csv_records(session, [f"{tmp_path}/{name}" for name in files], keep)) == expected
 
 
+@pytest.mark.parametrize("batch_lines", [3, 10_000])
+def test_records_are_the_same_wherever_a_split_starts(spark, tmp_path, batch_lines):
+    # Made up for the test: repeated and empty records, and cells whose closing quote could as well open one.
+    random = Random(5)
+    cells = ["", '""', "plain", 'stray " quote', '"a\n"', '",\n,"', '"a\nb"', '"' + "long\n" * 60 + '"']
+    files = {
+        "ambiguous.csv": ['1,"a\n"'] * 300,
+        "blank.csv": [""] * 500,
+        "empty.csv": [],
+        "long_header.csv": ['"' + "name\n" * 200 + '",y', "1,2"],
+        "mixed.csv": [",".join(random.choices(cells, k=random.randrange(3))) for _ in range(300)],
+        "one_cell.csv": [*["1,2"] * 200, '"' + "long\n" * 60 + '"', *["1,2"] * 200],
+        "unquoted.csv": ["1,2", "", "1,2"] * 200,
+    }
+    expected = []
+    for name, records in files.items():
+        (tmp_path / name).write_text("".join(f"{record}\n" for record in records))
+        numbers = accumulate((record.count("\n") + 1 for record in records), initial=1)
+        expected += [(f"{tmp_path}/{name}"[1:], number, record) for number, record in zip(numbers, records)]
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "211")
+    session.conf.set("spark.sql.files.maxPartitionNum", "4")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_lines)
+
+    with scratch_tables(session) as keep:
+        assert sorted_rows(read_csv_records(session, [f"{tmp_path}/{name}" for name in files], keep)) == expected
+
+
+@pytest.mark.parametrize("memo", ["plain", '"a\n\nb"'])
+def test_publishing_reads_named_files_once_and_each_stored_table_once(spark, tmp_path, memo):
+    path, topic, count = tmp_path / "notes.csv", FolderTopic(f"{tmp_path}/topic"), 250_000
+    text = f"{BANK_HEADER},memo\n" + f"1,DEBIT,1,C1,1,0,C2,0,1,0,0,{memo}\n" * count
+    path.write_text(text)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", len(text) // 2 + 1)
+
+    read, _ = rows_moved(session, lambda: ingest.publish_files(session, [str(path)], BANK, topic, str(tmp_path)))
+    # Besides the lines, each record is read once to judge it and once to publish it.
+    assert 2 * count <= read - text.count("\n") < 2.4 * count
+    assert topic.read(session).count() == count
+
+
+def test_text_between_rare_quotes_is_not_shuffled(spark, tmp_path):
+    path = tmp_path / "notes.csv"
+    path.write_text(("1,2\n" * 98 + '1,"a\n"\n') * 100)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "20100")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
+
+    with scratch_tables(session) as keep:
+        _, shuffled = rows_moved(session, lambda: read_csv_records(session, [str(path)], keep))
+    assert shuffled < 10
+
+
 def test_named_files_are_published_whole_or_not_at_all(spark, tmp_path):
     sound, unsound = "NA,1,DEBIT,2.5,C1,1,0,C2,0,1,0,0,x, é ", "too,short"
     header = f"\N{BYTE ORDER MARK}note,{BANK_HEADER},data_source,memo"
