Shuffle payments once per side for account histories

Symptom: account_history_features shuffled over three times as many bytes as its input holds.
Evidence: Each side's hourly totals were shuffled three times, to sum, window and join them, yet they were hardly fewer than the payments: 1,053,502 sender hours for 1,100,000 payments.
Fix: The windows now run over the payments after one shuffle by sender and one by recipient; only busy accounts still use hourly totals, with their payments spread over tasks and those of busy senders checkpointed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 369 -> 293 s, shuffle 1.71 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.50 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 201 -> 134 MB; at 6 GB of input CPU 1256 -> 886 s, shuffle 10.45 -> 4.42 GB, spill 0.00 -> 0.00 GB, read 2.26 -> 3.00 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 403 -> 302 MB; with hot keys, at 1 GB of input CPU 347 -> 310 s, shuffle 1.63 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.49 GB, longest task 4 -> 7 s, peak JVM execution memory of a task 201 -> 134 MB.

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from paysieve.functions.numeric import finite, sum_or_zero
 from paysieve.functions.payments import account, is_customer, is_fraud, is_merchant
 from paysieve.functions.tokens import hmac_sha256
-from paysieve.operators.frames import one_row_each
+from paysieve.operators.frames import one_row_each, union_all
 from paysieve.operators.joins import HotKeys, salted_join
 from paysieve.operators.ordered import running_maxima
+from paysieve.workspace import checkpoint
 
 HALF_CENT = 0.005
 
+_HOURLY_FIGURES = ("rows", "amount", "frauds")
+
 
 def both_sides(bank: DataFrame) -> DataFrame:
     """Each payment twice, as its sender and as its recipient see it, with that side's account and balances."""
@@ -106,39 +109,34 @@ def account_profiles(bank: DataFrame) -> DataFrame:
 def history_features(bank: DataFrame, recent_steps: int = 24) -> DataFrame:
     """Per payment, what was known about its sender and recipient before its hour; null for a side without either.
 
-    The windows run over an account's hourly totals, never over its payments, so their size is bounded by the time
-    span however busy the account is.
+    Payments are shuffled once by sender and once by recipient, and the windows run over them there. A busy account
+    would overload its task, so its payments are spread out and its history comes from its hourly totals.
     """
-    payments = bank.withColumn("step", F.col("step").cast("bigint"))
-
-    def hourly(name: str) -> DataFrame:
-        known = payments.where(account(name).isNotNull() & F.col("step").isNotNull())
-        return known.groupBy(name, "step").agg(
-            F.count("*").alias("rows"), F.sum(finite("amount")).alias("amount"), F.count_if(is_fraud()).alias("frauds")
-        )
-
-    def earlier(name: str, figure: str, since: int) -> Column:
-        hours = Window.partitionBy(name).orderBy("step").rangeBetween(since, -1)
-        return F.coalesce(F.sum(figure).over(hours), F.lit(0))
-
-    previous_step = F.lag("step").over(Window.partitionBy("name_orig").orderBy("step"))
-    senders = hourly("name_orig").select(
+    payments = bank.select(
+        "record_id",
         "name_orig",
-        "step",
-        earlier("name_orig", "rows", -recent_steps).alias("sender_recent_count"),
-        earlier("name_orig", "amount", -recent_steps).alias("sender_recent_amount"),
-        (F.col("step") - previous_step).alias("sender_idle_steps"),
-    )
-    recipients = hourly("name_dest").select(
         "name_dest",
-        "step",
-        earlier("name_dest", "rows", -recent_steps).alias("recipient_recent_count"),
-        earlier("name_dest", "frauds", Window.unboundedPreceding).alias("recipient_prior_frauds"),
+        F.col("step").cast("bigint"),
+        F.lit(1).alias("rows"),
+        finite("amount").alias("amount"),
+        (is_fraud() & F.col("step").isNotNull()).cast("int").alias("frauds"),
     )
-    keys = payments.select("record_id", "name_orig", "name_dest", "step")
-    with_senders = salted_join(keys, senders, ["name_orig", "step"])
-    busy_recipients = HotKeys.sampled(keys, ["name_dest", "step"])
-    return busy_recipients.join(with_senders, recipients).drop("name_orig", "name_dest", "step")
+
+    from_busy = HotKeys.sampled(payments, ["name_orig"]).is_hot()
+    quiet, busy = payments.where(~from_busy), checkpoint(payments.where(from_busy))
+    senders = _with_sender_history(_hourly(busy, "name_orig"), recent_steps).drop(*_HOURLY_FIGURES)
+    joined = salted_join(busy, senders, ["name_orig", "step"])
+    with_senders = _with_sender_history(quiet, recent_steps).unionByName(joined)
+
+    # Splitting by recipient as well would compute the senders' side twice. Instead, each share of a busy recipient's
+    # payments gets a copy of its hourly totals, which count in place of the payments.
+    busy_recipients = HotKeys.sampled(payments, ["name_dest"])
+    to_busy = busy_recipients.is_hot()
+    totals = _hourly(payments.where(to_busy), "name_dest").withColumn("is_total", F.lit(True))
+    singles = with_senders.withColumns({figure: F.when(~to_busy, F.col(figure)) for figure in _HOURLY_FIGURES})
+    entries = union_all(busy_recipients.salt(singles, totals, "share"))
+    with_both = _with_recipient_history(entries, recent_steps).where(F.col("is_total").isNull())
+    return with_both.drop("name_orig", "name_dest", "step", "share", "is_total", *_HOURLY_FIGURES)
 
 
 def pseudonymize(bank: DataFrame, key: bytes) -> DataFrame:
@@ -158,3 +156,38 @@ def pseudonymize(bank: DataFrame, key: bytes) -> DataFrame:
 
 def _side_name() -> Column:
     return F.when(F.col("is_recipient"), "recipient").otherwise("sender").alias("side")
+
+
+def _has_history(name: str) -> Column:
+    return account(name).isNotNull() & F.col("step").isNotNull()
+
+
+def _hourly(payments: DataFrame, name: str) -> DataFrame:
+    totals = (F.sum(figure).alias(figure) for figure in _HOURLY_FIGURES)
+    return payments.where(_has_history(name)).groupBy(name, "step").agg(*totals)
+
+
+def _earlier(figure: str, by_step: WindowSpec, since: int) -> Column:
+    return F.coalesce(F.sum(figure).over(by_step.rangeBetween(since, -1)), F.lit(0))
+
+
+def _with_sender_history(entries: DataFrame, recent_steps: int) -> DataFrame:
+    """Add the sender's columns to payments or hourly totals. Amounts are summed by hour first, so both round alike."""
+    step, by_step = F.col("step"), Window.partitionBy("name_orig").orderBy("step")
+    opens_hour = ~step.eqNullSafe(F.lag(step).over(by_step))
+    entries = entries.withColumn("amount", F.when(opens_hour, F.sum("amount").over(by_step.rangeBetween(0, 0))))
+    features = {
+        "sender_recent_count": _earlier("rows", by_step, -recent_steps),
+        "sender_recent_amount": _earlier("amount", by_step, -recent_steps),
+        "sender_idle_steps": step - F.max(step).over(by_step.rangeBetween(Window.unboundedPreceding, -1)),
+    }
+    return entries.withColumns({name: F.when(_has_history("name_orig"), value) for name, value in features.items()})
+
+
+def _with_recipient_history(entries: DataFrame, recent_steps: int) -> DataFrame:
+    by_step = Window.partitionBy("name_dest", "share").orderBy("step")
+    features = {
+        "recipient_recent_count": _earlier("rows", by_step, -recent_steps),
+        "recipient_prior_frauds": _earlier("frauds", by_step, Window.unboundedPreceding),
+    }
+    return entries.withColumns({name: F.when(_has_history("name_dest"), value) for name, value in features.items()})

@@ -48,6 +48,10 @@ class HotKeys:
         hottest = counts.orderBy(F.desc("count")).take(shuffle_partitions(spark))
         return cls(spark, keys, key_hash, {value: count / fraction for value, count in hottest})
 
+    def is_hot(self) -> Column:
+        """Whether a row's key is one of those to spread; never null."""
+        return self._key_hash.isin(*self._shares).eqNullSafe(True)
+
     def join(self, facts: DataFrame, other: DataFrame, how: str = "left") -> DataFrame:
         """Join with the hot keys salted."""
         if not self._shares:
